@@ -1,0 +1,28 @@
+"""Joins and unions."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def splittable_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti equi-join whose hot keys adaptive execution can always split.
+
+    Spark leaves a skewed join partition whole if a neighbouring aggregate or window shares the
+    join's partitioning, as a distinct count of the join key does. Adding a hash of the keys to
+    the condition gives the join a partitioning of its own. It also speeds up the sort, which
+    looks at the first eight bytes of a key, where posting ids are all alike.
+    """
+    twins = {key: f"_right_{key}" for key in keys}
+    same_hash = f"xxhash64({', '.join(twins)}) = xxhash64({', '.join(twins.values())})"
+    condition = " AND ".join([same_hash, *(f"{key} = {twin}" for key, twin in twins.items())])
+    return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more frames, matched by column name."""
+    return reduce(DataFrame.unionByName, frames)
