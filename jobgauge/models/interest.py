@@ -1,9 +1,10 @@
 """Predicting which postings will draw fewer applications than they have vacancies."""
 
+from collections.abc import Mapping
 from datetime import date
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +41,19 @@ def _area_under_roc(tested: DataFrame) -> float | None:
     )
 
 
+def _risks(examples: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+    """Each id's risk, from the mean log-odds of its rows. The empty term is the intercept."""
+    table = pa.table({"term": list(weights), "weight": list(weights.values())})
+    log_odds = "sum(weight) / count_if(term = '')"
+    return (
+        examples.selectExpr(POSTING_ID, "explode(array_union(terms, array(''))) AS term")
+        # There are no more weights than the vocabulary has room for.
+        .join(F.broadcast(examples.sparkSession.createDataFrame(table)), "term")
+        .groupBy(POSTING_ID)
+        .agg(F.expr(f"round(1 / (1 + exp(-{log_odds})), {_RISK_DIGITS}) AS risk"))
+    )
+
+
 def low_interest_risk(market: Market, held_out_from: date = HELD_OUT_FROM) -> Fit:
     """Each held-out id's risk of too few applications, with the area under the ROC curve.
 
@@ -71,11 +85,7 @@ def low_interest_risk(market: Market, held_out_from: date = HELD_OUT_FROM) -> Fi
     regression = LogisticRegression(
         family="binomial", regParam=_PENALTY / training_rows, standardization=False, tol=1e-4
     ).fit(vectorizer.transform(training))
-    risk = F.round(F.avg(vector_to_array(F.col("probability"))[1]), _RISK_DIGITS)
-    risks = materialize(
-        regression.transform(vectorizer.transform(held_out.drop("label")))
-        .groupBy(POSTING_ID)
-        .agg(risk.alias("risk"))
-    )
+    weights = {**dict(zip(vectorizer.vocabulary, regression.coefficients)), "": regression.intercept}
+    risks = materialize(_risks(held_out, weights))
     tested = held_out.where("label IS NOT NULL").join(risks, POSTING_ID)
     return Fit(risks, _METRIC, _area_under_roc(tested))

@@ -2,8 +2,7 @@
 
 import tempfile
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from jobgauge.sources import files
 
@@ -40,7 +39,6 @@ def materialize(
 
 
 def materialize_and_count(frame: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """``materialize``, also counting the rows that meet a SQL condition while they are written."""
-    observation = Observation()
-    stored = materialize(frame.observe(observation, F.count_if(F.expr(condition)).alias("rows")))
-    return stored, observation.get["rows"]
+    """``materialize``, and the number of rows that meet a SQL condition."""
+    stored = materialize(frame)
+    return stored, stored.where(condition).count()
