@@ -96,12 +96,11 @@ def market_cube(
         cell = F.struct(POSTING_ID, *kept)
         marks[f"first_{grouping_id}"] = ~F.lag(cell).over(order).eqNullSafe(cell)
 
-    names = market.named_links().groupBy(POSTING_ID).agg(F.collect_set(CATEGORY_NAME).alias("names"))
     # Place 0 is the posting's entry in the totals over all categories.
     entries = f"posexplode(array_prepend(coalesce(names, array(NULL)), NULL)) AS (place, {CATEGORY_NAME})"
     finest = (
         variants.withColumns(marks)
-        .join(names, POSTING_ID, "left")
+        .join(market.links.name_sets(), POSTING_ID, "left")
         .selectExpr("*", entries)
         .groupBy(F.expr("IF(place = 0, 4, 0) AS over_categories"), CATEGORY_NAME, *dimensions)
         .agg(*(F.count_if(mark).alias(mark) for mark in marks), *sums)
@@ -147,8 +146,10 @@ def open_vacancies_by_day(market: Market) -> DataFrame:
         " AS (day, postings, vacancies)"
     )
     changes = (
-        periods.join(market.named_links().groupBy(POSTING_ID, CATEGORY_NAME).count(), POSTING_ID)
-        .withColumn("vacancies", F.expr("vacancies * count"))
+        market.links.attach(periods, hot=[])
+        # Two links to one name count twice in sums, but once in postings.
+        .groupBy(POSTING_ID, CATEGORY_NAME, "opens", "uncovered", "closes")
+        .agg(F.sum("vacancies").alias("vacancies"))
         .selectExpr(CATEGORY_NAME, events)
         .groupBy(CATEGORY_NAME, "day")
         .agg(F.sum("postings").alias("postings"), F.sum("vacancies").alias("vacancies"))

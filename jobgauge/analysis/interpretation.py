@@ -1,6 +1,7 @@
 """Reading a ranking: what a shortage signal means, and how far its places can be trusted."""
 
 import math
+from dataclasses import replace
 from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -99,9 +100,9 @@ def ranking_confidence(
 
     totals = standard("total_job_postings", "total_vacancies", "total_applications", "total_views")
     block = F.pmod(F.xxhash64(POSTING_ID, F.lit(seed)), F.lit(blocks))
-    memberships = market.named_links().withColumn("block", block)
+    links = replace(market.links, bridge=market.links.bridge.withColumn("block", block))
     inputs = (
-        summarize(market.postings, [CATEGORY_NAME, "block"], totals, memberships)
+        summarize(market.postings, [CATEGORY_NAME, "block"], totals, links)
         .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
         .withColumn("weight", _poisson_draw("block", "resample", F.lit(seed)))
         .groupBy("resample", CATEGORY_NAME)

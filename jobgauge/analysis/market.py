@@ -5,10 +5,18 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from jobgauge.analysis.links import CategoryLinks
 from jobgauge.analysis.measures import Measure, summarize
 from jobgauge.analysis.selection import Selection, default_selection
-from jobgauge.operators.combining import splittable_join
-from jobgauge.schema import CATEGORY_NAME, LABEL_SOURCES, POSTING_ID, TYPED_COLUMNS, Tables
+from jobgauge.operators.hot_keys import left_join_each
+from jobgauge.schema import (
+    CATEGORY_NAME,
+    LABEL_NAMES,
+    LOOKUPS,
+    POSTING_ID,
+    TYPED_COLUMNS,
+    Tables,
+)
 from jobgauge.sources.tables import open_tables
 
 MARKET_TABLES = ("job_posting", "job_category", "category")
@@ -16,21 +24,19 @@ MARKET_TABLES = ("job_posting", "job_category", "category")
 
 @dataclass(frozen=True)
 class Market:
-    """Postings, links and categories, kept apart so that each report joins only what it needs.
+    """Postings and their links, kept apart so that each report joins only what it needs.
 
     Categories are told apart by name: ids that share a name merge, and a posting counts in full
-    toward each of its categories. No join carries a broadcast hint. Spark broadcasts a table if
-    its size allows, and otherwise shuffles it and splits the hot keys.
+    toward each of its categories.
     """
 
     postings: DataFrame
-    links: DataFrame
-    categories: DataFrame
+    links: CategoryLinks
 
     @classmethod
     def of(cls, tables: Tables) -> "Market":
         """The whole market of a warehouse."""
-        return cls(*(tables[name] for name in MARKET_TABLES))
+        return cls(tables["job_posting"], CategoryLinks(tables["job_category"], tables["category"]))
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Market":
@@ -39,8 +45,8 @@ class Market:
 
     def select(self, selection: Selection) -> "Market":
         """The part that passes a user's filters, which are applied ahead of every join."""
-        categories = self.categories.where(selection.category_filter())
-        return replace(self.where(selection.posting_filter()), categories=categories)
+        links = self.links.only(selection.category_filter()) if selection.categories else self.links
+        return Market(self.postings.where(selection.posting_filter()), links)
 
     def select_default(self) -> "Market":
         """The part that an untouched dashboard shows. This reads the value ranges right away."""
@@ -54,18 +60,13 @@ class Market:
         """The same market with one more posting column, computed before postings fan out."""
         return replace(self, postings=self.postings.withColumn(name, value))
 
-    def named_links(self) -> DataFrame:
-        """(``job_post_id``, ``category_name``) for each link to a known category."""
-        return self.links.join(self.categories, "category_id").select(POSTING_ID, CATEGORY_NAME)
-
     def pairs(self, keep_uncategorised: bool = False) -> DataFrame:
         """Each posting row once for each category of its id, with that ``category_name``."""
-        how = "left" if keep_uncategorised else "inner"
-        return splittable_join(self.postings, self.named_links(), [POSTING_ID], how)
+        return self.links.attach(self.postings, "left" if keep_uncategorised else "inner")
 
     def by_category(self, measures: Mapping[str, Measure]) -> DataFrame:
         """One row per category that has a posting, with a column for each measure."""
-        return summarize(self.postings, [CATEGORY_NAME], measures, self.named_links())
+        return summarize(self.postings, [CATEGORY_NAME], measures, self.links)
 
 
 def posting_categories(tables: Tables) -> DataFrame:
@@ -74,19 +75,13 @@ def posting_categories(tables: Tables) -> DataFrame:
     No posting is lost. One without links keeps a single row, and an unknown id gives a null name.
     """
     postings = tables["job_posting"]
-    for lookup in LABEL_SOURCES:
-        postings = postings.join(tables[lookup], f"{lookup}_id", "left")
-    links = tables["job_category"].selectExpr(POSTING_ID, "category_id AS linked_id")
     categories = tables["category"].selectExpr("category_id AS linked_id", "*")
+    joined_by = {
+        **{f"{lookup}_id": tables[lookup] for lookup in LOOKUPS},
+        POSTING_ID: tables["job_category"].selectExpr(POSTING_ID, "category_id AS linked_id"),
+    }
     return (
-        splittable_join(postings, links, [POSTING_ID], "left")
+        left_join_each(postings, joined_by)
         .join(categories, "linked_id", "left")
-        .select(
-            POSTING_ID,
-            "title",
-            *(f"{lookup}_name" for lookup in LABEL_SOURCES),
-            "category_id",
-            CATEGORY_NAME,
-            *TYPED_COLUMNS,
-        )
+        .select(POSTING_ID, "title", *LABEL_NAMES, "category_id", CATEGORY_NAME, *TYPED_COLUMNS)
     )

@@ -10,7 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobgauge.analysis.links import CategoryLinks
 from jobgauge.functions.arithmetic import from_cents, safe_ratio, to_cents
+from jobgauge.operators.hot_keys import merge_hot_copies
 from jobgauge.operators.order_statistics import doubled_medians
 from jobgauge.schema import POSTING_ID
 
@@ -87,26 +89,24 @@ def summarize(
     rows: DataFrame,
     keys: Sequence[str],
     measures: Mapping[str, Measure],
-    memberships: DataFrame | None = None,
+    links: CategoryLinks | None = None,
 ) -> DataFrame:
     """One row per group of the non-null ``keys``, with a column for each named measure.
 
-    With ``memberships``, the keys come from there: a row counts once for each membership of its
-    posting id. Counts and sums are then reduced to one row per id before that join, and the
-    distinct count needs no shuffle of its own, as an id's rows are already together.
+    With ``links``, the keys come from there: a row counts once for each link of its posting id.
+    Rows are then merged before they fan out. Counts and sums shrink to one row per id, which also
+    spares the distinct count a shuffle, and a much repeated id to its distinct median inputs.
 
-    However many measures are asked for, ``rows`` is read once for all counts and sums, and once
-    for all medians.
+    However many measures are asked for, one aggregation gives all counts and sums, and another
+    all medians.
     """
     parts = {part: f"_m{number}" for number, part in enumerate(dict.fromkeys(_parts(measures)))}
     medians = {part: name for part, name in parts.items() if isinstance(part, Median)}
     additive = {part: name for part, name in parts.items() if part not in medians}
 
-    groups = _totals(rows, keys, additive or {POSTINGS: "_postings"}, memberships)
+    groups = _totals(rows, keys, additive or {POSTINGS: "_postings"}, links)
     if medians:
-        members = rows if memberships is None else rows.join(memberships, POSTING_ID)
-        values = {name: _whole_number(median) for median, name in medians.items()}
-        groups = groups.join(doubled_medians(members, keys, values), list(keys), "left")
+        groups = groups.join(_medians(rows, keys, medians, links), list(keys), "left")
     return groups.select(*keys, *(_finish(m, parts).alias(name) for name, m in measures.items()))
 
 
@@ -119,10 +119,7 @@ def _parts(measures: Mapping[str, Measure]) -> Iterator[Measure]:
 
 
 def _totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    parts: Mapping[Measure, str],
-    memberships: DataFrame | None,
+    rows: DataFrame, keys: Sequence[str], parts: Mapping[Measure, str], links: CategoryLinks | None
 ) -> DataFrame:
     per_id, per_group = [], []
     for part, name in parts.items():
@@ -133,22 +130,31 @@ def _totals(
             per_id.append(F.expr(f"sum({part.expression}) AS {name}"))
             per_group.append(F.expr(f"sum({name}) AS {name}"))
 
-    if memberships is None:
+    if links is None:
         postings = rows.groupBy(*keys, POSTING_ID).agg(*per_id)
     else:
         postings = (
-            rows.groupBy(POSTING_ID)
-            .agg(*per_id)
-            .join(memberships, POSTING_ID)
+            links.attach(rows.groupBy(POSTING_ID).agg(*per_id), hot=[])
             .groupBy(*keys, POSTING_ID)
             .agg(*(F.expr(f"sum({name}) AS {name}") for name in parts.values()))
         )
     return postings.groupBy(*keys).agg(*per_group)
 
 
-def _whole_number(median: Median) -> Column:
-    value = F.expr(median.expression)
-    return to_cents(value) if median.money else value.cast("bigint")
+def _medians(
+    rows: DataFrame, keys: Sequence[str], parts: Mapping[Median, str], links: CategoryLinks | None
+) -> DataFrame:
+    values = {}
+    for median, name in parts.items():
+        value = F.expr(median.expression)
+        values[name] = to_cents(value) if median.money else value.cast("bigint")
+    if links is None:
+        return doubled_medians(rows, keys, values)
+
+    hot = links.hot_ids(rows)
+    merged = merge_hot_copies(rows.withColumns(values).select(POSTING_ID, *values), POSTING_ID, hot)
+    columns = {name: F.col(name) for name in values}
+    return doubled_medians(links.attach(merged, hot=hot), keys, columns, weight="copies")
 
 
 def _finish(measure: Measure, parts: Mapping[Measure, str]) -> Column:

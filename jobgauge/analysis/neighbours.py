@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobgauge.analysis.market import Market
 from jobgauge.operators.graphs import shortest_paths
-from jobgauge.schema import CATEGORY_NAME, POSTING_ID
+from jobgauge.schema import POSTING_ID
 from jobgauge.sources.scratch import materialize
 
 
@@ -18,9 +18,7 @@ def category_overlap(market: Market) -> DataFrame:
     split into pairs, and each of those pairs belongs to a row of the result.
     """
     combinations = materialize(
-        market.named_links()
-        .groupBy(POSTING_ID)
-        .agg(F.sort_array(F.collect_set(CATEGORY_NAME)).alias("names"))
+        market.links.name_sets()
         .join(market.postings.select(POSTING_ID).distinct(), POSTING_ID)
         .groupBy("names")
         .agg(F.count("*").alias("postings"))

@@ -15,9 +15,9 @@ HEADLINE_COUNTS = ("total_unique_job_postings", "total_categories", "total_compa
 
 def category_names(market: Market) -> DataFrame:
     """The names of the categories that have a posting, numbered in code-point order."""
-    used = market.links.join(market.postings, POSTING_ID, "left_semi").select("category_id")
-    names = market.categories.join(used.distinct(), "category_id").select(CATEGORY_NAME)
-    return with_position(names.distinct(), [CATEGORY_NAME])
+    ids = market.postings.select(POSTING_ID).distinct()
+    names = market.links.attach(ids, hot=[]).select(CATEGORY_NAME).distinct()
+    return with_position(names, [CATEGORY_NAME])
 
 
 def headline_numbers(pairs: DataFrame, companies: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -26,17 +26,14 @@ def headline_numbers(pairs: DataFrame, companies: DataFrame, keys: Sequence[str]
     The three distinct counts share one pass. Employer names are looked up after it, when only
     one row per employer is left.
     """
-    counted = [POSTING_ID, CATEGORY_NAME, "company_id", "new_posting_date"]
-    occurring = pairs.groupingSets([[*keys, column] for column in counted], *keys, *counted).agg(
-        F.grouping_id()
-    )
+    counted = [POSTING_ID, CATEGORY_NAME, "company_id"]
+    span = [F.min("earliest").alias("earliest"), F.max("latest").alias("latest")]
     return (
-        occurring.groupBy(*keys, CATEGORY_NAME, "company_id")
-        .agg(
-            F.count(POSTING_ID).alias("postings"),
-            F.min("new_posting_date").alias("earliest"),
-            F.max("new_posting_date").alias("latest"),
-        )
+        pairs.selectExpr("*", "new_posting_date AS earliest", "new_posting_date AS latest")
+        .groupingSets([[*keys, column] for column in counted], *keys, *counted)
+        .agg(*span)
+        .groupBy(*keys, CATEGORY_NAME, "company_id")
+        .agg(F.count(POSTING_ID).alias("postings"), *span)
         .join(companies, "company_id", "left")
         .groupBy(*keys)
         .agg(

@@ -24,7 +24,7 @@ from jobgauge.analysis.scores import MIN_POSTINGS, OPPORTUNITY, SCORES, SHORTAGE
 from jobgauge.analysis.selection import Selection
 from jobgauge.analysis.series import series_in_every_order
 from jobgauge.operators import ranks
-from jobgauge.operators.combining import union_all
+from jobgauge.operators.unions import union_all
 from jobgauge.schema import CATEGORY_NAME, POSTING_ID, WAREHOUSE_TABLES
 from jobgauge.sources.tables import open_tables, read_table
 

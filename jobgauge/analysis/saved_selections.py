@@ -21,7 +21,7 @@ from jobgauge.analysis.scores import (
     large_enough,
 )
 from jobgauge.analysis.selection import unknown_or_between
-from jobgauge.operators.combining import union_all
+from jobgauge.operators.unions import union_all
 from jobgauge.operators.top_k import with_position
 from jobgauge.schema import CATEGORY_NAME
 from jobgauge.sources.scratch import materialize

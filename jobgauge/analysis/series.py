@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobgauge.operators.combining import union_all
+from jobgauge.operators.unions import union_all
 from jobgauge.operators.top_k import nulls_last, top_k, with_position
 from jobgauge.schema import CATEGORY_NAME
 

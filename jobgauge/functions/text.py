@@ -11,10 +11,19 @@ SPACE_SEPARATORS = (
 # Everything that ``str.strip`` removes: the above, plus control, line and paragraph separators.
 WHITE_SPACE = SPACE_SEPARATORS + "\t\n\v\f\r\x1c\x1d\x1e\x1f\x85\u2028\u2029"
 
+# A run of letters that is no part of a number or of an advert code such as "#1D6E0".
+WORD = r"(?<![#\p{L}\p{M}\p{N}])\p{L}[\p{L}\p{M}]*+(?!\p{N})"
+
+
+def _trim(text: Column | str, characters: str) -> Column:
+    # Trimming by a set of characters is slow, and few texts need it.
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(r"^[!-~].*[!-~]\z"), text).otherwise(F.btrim(text, F.lit(characters)))
+
 
 def clean_label(text: Column | str) -> Column:
     """Remove outer space separators and turn a blank into null. Case and tabs are kept."""
-    return F.nullif(F.btrim(text, F.lit(SPACE_SEPARATORS)), F.lit(""))
+    return F.nullif(_trim(text, SPACE_SEPARATORS), F.lit(""))
 
 
 def is_blank(text: Column | str) -> Column:
@@ -24,7 +33,7 @@ def is_blank(text: Column | str) -> Column:
 
 def strip_white_space(text: Column | str) -> Column:
     """Remove outer white space of every kind. A blank becomes the empty string."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return _trim(text, WHITE_SPACE)
 
 
 def title_key(title: Column | str) -> Column:
@@ -43,12 +52,10 @@ def spelling_key(name: Column | str) -> Column:
 
 
 def title_words(title: Column | str) -> Column:
-    """The lower-case words of a whole title, less numbers and advert codes such as ``#1D6E0``."""
-    word = r"(?<![#\p{L}\p{M}\p{N}])[\p{L}\p{M}]++(?!\p{N})"
-    return F.coalesce(F.regexp_extract_all(F.lower(title), F.lit(word), 0), F.array())
+    """The lower-case words of a whole title. A null title has none."""
+    return F.coalesce(F.regexp_extract_all(F.lower(title), F.lit(WORD), 0), F.array())
 
 
-def phrases(words: str, length: int) -> Column:
-    """Every run of ``length`` neighbouring entries in an array column, joined by spaces."""
-    runs = f"transform({words}, (word, place) -> array_join(slice({words}, place + 1, {length}), ' '))"
-    return F.expr(f"slice({runs}, 1, greatest(size({words}) - {length - 1}, 0))")
+def phrases(words: Column | str, length: int) -> Column:
+    """Every run of ``length`` neighbouring words in a text whose words are one space apart."""
+    return F.regexp_extract_all(words, F.lit(rf"(?:^| )(?=((?:[^ ]+ ){{{length - 1}}}[^ ]+))"), 1)

@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobgauge.loading.normalize import (
-    LOOKUPS,
     as_lookup,
     category_tables,
     distinct_labels,
     identified,
     job_postings,
     number_labels,
+    sources_of,
 )
-from jobgauge.operators.combining import union_all
-from jobgauge.schema import EXPORT_ID, LABEL_SOURCES, POSTING_ID, TYPED_FIELDS
+from jobgauge.operators.unions import union_all
+from jobgauge.schema import EXPORT_ID, LABEL_NAMES, LOOKUPS, POSTING_ID, TYPED_COLUMNS
 from jobgauge.sources.scratch import materialize
 from jobgauge.sources.store import TableStore, run_together
 from jobgauge.sources.tables import open_store
@@ -28,7 +28,7 @@ from jobgauge.sources.tables import open_store
 POSTING_TABLES = ("job_posting", *LOOKUPS)
 LINK_TABLES = ("job_category", "category")
 
-_POSTING_SOURCES = ("title", *LABEL_SOURCES.values(), *(field.source for field in TYPED_FIELDS))
+_POSTING_SOURCES = ("title", *sources_of(*LABEL_NAMES, *TYPED_COLUMNS))
 
 
 def latest_exports(updates: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 from jobgauge.functions.casts import SAFE_CASTS
 from jobgauge.functions.category_cells import with_category_items
 from jobgauge.functions.text import clean_label, is_blank
+from jobgauge.operators.hot_keys import left_join_each
 from jobgauge.operators.numbering import dense_ids
 from jobgauge.schema import (
     EXPORT_ID,
+    LABEL_IDS,
+    LABEL_NAMES,
     LABEL_SOURCES,
+    LOOKUPS,
     POSTING_ID,
     TYPED_COLUMNS,
     TYPED_FIELDS,
@@ -23,10 +27,6 @@ from jobgauge.schema import (
 )
 from jobgauge.sources.scratch import materialize
 
-LOOKUPS = tuple(LABEL_SOURCES)
-LABEL_NAMES = tuple(f"{lookup}_name" for lookup in LOOKUPS)
-LABEL_IDS = tuple(f"{lookup}_id" for lookup in LOOKUPS)
-
 _READERS = {
     **{f"{lookup}_name": (source, clean_label) for lookup, source in LABEL_SOURCES.items()},
     **{field.name: (field.source, SAFE_CASTS[field.data_type]) for field in TYPED_FIELDS},
@@ -88,9 +88,8 @@ def job_postings(raw: DataFrame, lookups: Tables) -> DataFrame:
     postings = identified(raw).select(POSTING_ID, "title", *cleaned(*LABEL_NAMES, *TYPED_COLUMNS))
     # Employers go last: theirs is the one lookup that can outgrow a broadcast, and by then the
     # other two labels have shrunk to ids.
-    for lookup in reversed(LOOKUPS):
-        postings = postings.join(lookups[lookup], f"{lookup}_name", "left")
-    return postings.select(POSTING_ID, "title", *LABEL_IDS, *TYPED_COLUMNS)
+    by_name = {f"{lookup}_name": lookups[lookup] for lookup in reversed(LOOKUPS)}
+    return left_join_each(postings, by_name).select(POSTING_ID, "title", *LABEL_IDS, *TYPED_COLUMNS)
 
 
 def extract_categories(raw: DataFrame, *typed: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobgauge.analysis.market import Market
-from jobgauge.operators.combining import union_all
+from jobgauge.operators.unions import union_all
 from jobgauge.schema import CATEGORY_NAME, POSTING_ID, Tables
 
 
@@ -75,10 +75,9 @@ def repeated_posting_impact(market: Market) -> DataFrame:
         per_id += [F.sum(column).alias(total), F.max(column).alias(single)]
         per_name += [F.sum(total).alias(total), F.max(single).alias(single)]
         totals += [F.sum(total).alias(total), F.sum(single).alias(single)]
+    ids = market.postings.groupBy(POSTING_ID).agg(F.expr("count(*) > 1 AS is_repeated"), *per_id)
     return (
-        market.postings.groupBy(POSTING_ID)
-        .agg(F.expr("count(*) > 1 AS is_repeated"), *per_id)
-        .join(market.named_links(), POSTING_ID)
+        market.links.attach(ids, hot=[])
         .groupBy(CATEGORY_NAME, POSTING_ID, "is_repeated")
         .agg(*per_name)
         .groupBy(CATEGORY_NAME)

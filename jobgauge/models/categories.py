@@ -43,10 +43,11 @@ def predict_categories(market: Market, held_out_from: date = HELD_OUT_FROM) -> F
     """
     # Every posting has the term "any", so one with only unseen terms gets the commonest category.
     facts = fact_terms(company="company_id", any="true")
+    word_pairs = phrases(F.array_join("words", " "), 2)
     examples = materialize(
         split_postings(market, held_out_from)
         .withColumn("words", title_words("title"))
-        .withColumn("terms", F.array_distinct(F.concat("words", phrases("words", 2), facts)))
+        .withColumn("terms", F.array_distinct(F.concat("words", word_pairs, facts)))
         .select(POSTING_ID, "held_out", "names", "terms")
     )
     rules = materialize(_learn_rules(examples.where("NOT held_out AND size(names) > 0")))

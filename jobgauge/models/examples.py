@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from jobgauge.analysis.market import Market
 from jobgauge.analysis.selection import USABLE_SALARY
 from jobgauge.functions.text import title_words
-from jobgauge.operators.combining import splittable_join
-from jobgauge.schema import CATEGORY_NAME, POSTING_ID
+from jobgauge.operators.hot_keys import salted_join
+from jobgauge.schema import POSTING_ID
 
 log = logging.getLogger(__name__)
 
@@ -40,17 +40,16 @@ def split_postings(market: Market, held_out_from: date) -> DataFrame:
 
     All copies of an id fall on the same side of the split, so none can give away another.
     """
-    names = market.named_links().groupBy(POSTING_ID).agg(F.collect_set(CATEGORY_NAME).alias("names"))
     ids = (
         market.postings.groupBy(POSTING_ID)
         .agg(
             (F.count_if(F.col("new_posting_date") >= held_out_from) > 0).alias("held_out"),
             F.expr(f"count_if({USABLE_SALARY}) > 0 AS has_salary"),
         )
-        .join(names, POSTING_ID, "left")
+        .join(market.links.name_sets(), POSTING_ID, "left")
         .withColumn("names", F.coalesce("names", F.array()))
     )
-    return splittable_join(market.postings, ids, [POSTING_ID])
+    return salted_join(market.postings, ids, POSTING_ID)
 
 
 def fact_terms(**facts: str) -> Column:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from jobgauge.analysis.market import Market
 from jobgauge.analysis.measures import POSTINGS, summarize
 from jobgauge.analysis.scores import SHORTAGE
-from jobgauge.functions.text import phrases, title_words
-from jobgauge.operators.combining import splittable_join
-from jobgauge.schema import CATEGORY_NAME
+from jobgauge.functions.text import WORD, phrases
+from jobgauge.operators.hot_keys import salted_join
+from jobgauge.schema import CATEGORY_NAME, POSTING_ID
 from jobgauge.sources.scratch import materialize
 
 ROLE_FAMILY = "role_family"
@@ -22,18 +22,16 @@ ROLE_FAMILY = "role_family"
 SENIORITY_WORDS = ("chief", "jr", "junior", "lead", "principal", "senior", "sr", "trainee")
 # No occupation is named in more words than this.
 _MAX_WORDS = 4
-# Brackets, commas, free-standing dashes, symbols and other scripts set off a remark.
-_REMARK_BORDER = r"[^\p{L}\p{M}\p{N}\s#&'.-]|\s-+\s|(?<=\p{IsLatin})\s(?=[\p{L}&&\P{IsLatin}])"
+# Brackets, commas, free-standing dashes, symbols and a change of script set off a remark.
+_REMARK_BORDER = r"[^\p{L}\p{M}\p{N}\s#&'.-]|\s-+\s|(?<=\p{IsLatin})\s+(?=[\p{L}&&\P{IsLatin}])"
 
 
-def _wording(title: Column) -> Column:
-    """The words of a title, in its parts between remark borders, each without leading grades."""
-    grades = rf"^(?:(?:{'|'.join(SENIORITY_WORDS)}) )++"
-
-    def plain(part: Column) -> Column:
-        return F.regexp_replace(F.array_join(title_words(part), " "), grades, "")
-
-    return F.array_remove(F.transform(F.split(title, _REMARK_BORDER), plain), "")
+def _wording(title: str) -> Column:
+    """All words of a title, less leading grades, with ``|`` between it and each remark."""
+    parted = F.regexp_replace(F.lower(title), _REMARK_BORDER, "|")
+    words = F.array_join(F.regexp_extract_all(parted, F.lit(rf"{WORD}|\|"), 0), " ")
+    grades = rf"(?:(?:{'|'.join(SENIORITY_WORDS)}) (?!\|))*+"
+    return F.btrim(F.regexp_replace(words, rf"(?:^| \|)[ |]*{grades}", "|"), F.lit("|"))
 
 
 def assign_occupations(postings: DataFrame, min_plain_uses: int = 3) -> DataFrame:
@@ -43,27 +41,21 @@ def assign_occupations(postings: DataFrame, min_plain_uses: int = 3) -> DataFram
     ``min_plain_uses`` rows. The earliest part of a title that contains one decides. A title that
     contains none founds a family of its own, named after its first part.
     """
-    worded = materialize(postings.withColumn("wording", _wording(F.col("title"))))
-    wordings = materialize(worded.where("size(wording) > 0").groupBy("wording").count())
-    occupations = wordings.where(f"size(wording) = 1 AND count >= {min_plain_uses:d}").selectExpr(
-        "wording[0] AS phrase", "count AS plain_uses"
-    )
-    runs = F.concat(*(phrases("words", length) for length in range(1, _MAX_WORDS + 1)))
-    best = F.expr("min(struct(place, -size(split(phrase, ' ')), -plain_uses, phrase)).phrase")
-    matches = (
-        wordings.selectExpr("sha2(to_json(wording), 256) AS digest", "posexplode(wording) AS (place, part)")
-        .withColumn("words", F.split("part", " "))
-        .select("digest", "place", F.explode(runs).alias("phrase"))
-        .join(occupations, "phrase")
-        .groupBy("digest")
-        .agg(best.alias("occupation"))
-    )
+    worded = materialize(postings.withColumn("wording", _wording("title")))
+    wordings = materialize(worded.where("wording <> ''").groupBy("wording").count())
+    occupations = wordings.where(F.col("count") >= min_plain_uses).toDF("phrase", "plain_uses")
+
+    runs = F.concat(*(phrases("part", length) for length in range(1, _MAX_WORDS + 1)))
+    preference = "plain_uses IS NULL, place, -regexp_count(phrase, ' '), -plain_uses, phrase"
     families = (
-        wordings.selectExpr("wording", "sha2(to_json(wording), 256) AS digest")
-        .join(matches, "digest", "left")
-        .selectExpr("wording", f"coalesce(occupation, wording[0]) AS {ROLE_FAMILY}")
+        wordings.select("wording", F.posexplode(F.split("wording", r"\|")).alias("place", "part"))
+        .withColumn("phrase", F.explode(runs))
+        .join(occupations, "phrase", "left")
+        .withColumn("family", F.expr("IF(plain_uses IS NULL, part, phrase)"))
+        .groupBy("wording")
+        .agg(F.expr(f"min_by(family, struct({preference})) AS {ROLE_FAMILY}"))
     )
-    return splittable_join(worded, materialize(families), ["wording"]).drop("wording")
+    return salted_join(worded, materialize(families), "wording").drop("wording")
 
 
 def title_role_families(market: Market, min_postings: int = 20) -> DataFrame:
@@ -72,14 +64,14 @@ def title_role_families(market: Market, min_postings: int = 20) -> DataFrame:
     Occupations with at least ``min_postings`` postings and all inputs are also ranked against one
     another by the talent shortage signal; for the others it is null.
     """
-    columns = ["job_post_id", "title", "number_of_vacancies", "total_applications", "total_views"]
-    postings = assign_occupations(market.postings.select(*columns, "average_salary"))
+    measured = ["number_of_vacancies", "total_applications", "total_views", "average_salary"]
+    postings = assign_occupations(market.postings.select(POSTING_ID, "title", *measured))
     families = materialize(summarize(postings, [ROLE_FAMILY], SHORTAGE.measures))
     signals = SHORTAGE.apply_distributed(families, min_postings).select(
         ROLE_FAMILY, "demand_score", "weak_interest_score", SHORTAGE.headline
     )
-    pairs = Market(postings, market.links, market.categories).pairs()
     main = F.expr(f"min(struct(-postings, {CATEGORY_NAME})).{CATEGORY_NAME} AS main_category")
+    pairs = market.links.attach(postings)
     categories = (
         summarize(pairs, [ROLE_FAMILY, CATEGORY_NAME], {"postings": POSTINGS})
         .groupBy(ROLE_FAMILY)

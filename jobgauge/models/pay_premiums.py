@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobgauge.analysis.selection import USABLE_SALARY
-from jobgauge.operators.combining import splittable_join
+from jobgauge.operators.hot_keys import salted_join
 from jobgauge.schema import POSTING_ID
 from jobgauge.sources.scratch import materialize, materialize_and_count
 
@@ -30,7 +30,7 @@ def _cells(postings: DataFrame, links: DataFrame) -> DataFrame:
     main_categories = links.groupBy(POSTING_ID).agg(first.alias("category_id"))
     rows = postings.where(f"company_id IS NOT NULL AND {USABLE_SALARY}")
     cells = materialize(
-        splittable_join(rows, main_categories, [POSTING_ID])
+        salted_join(rows, main_categories, POSTING_ID)
         .groupBy("company_id", F.concat_ws("/", "category_id", "position_level_id").alias("role"))
         .agg(F.expr("double(count(*)) AS n"), F.expr("sum(ln(average_salary)) AS y"))
     )

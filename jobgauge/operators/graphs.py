@@ -7,7 +7,7 @@ pass at most.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobgauge.operators.combining import splittable_join
+from jobgauge.operators.hot_keys import salted_join
 from jobgauge.sources.scratch import materialize, materialize_and_count
 
 
@@ -41,7 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             "larger AS node", "lowest AS other"
         )
         lowest = large_star.groupBy("node").agg(F.min("other").alias("lowest"))
-        small_star = splittable_join(large_star, lowest, ["node"]).selectExpr(
+        small_star = salted_join(large_star, lowest, "node").selectExpr(
             "IF(other = lowest, node, other) AS node", "lowest AS other"
         )
         edges = materialize(small_star.distinct())

@@ -1,0 +1,76 @@
+"""Joins in which one key may hold a large share of all rows.
+
+Adaptive execution splits a skewed join partition only if no neighbouring aggregate shares the
+join's partitioning, as a distinct count of the key does, and it judges by compressed bytes, not by
+the rows that the join produces. So the hottest keys are looked for beforehand and salted. The
+sample that finds them decides only where rows go, never which rows come out.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A key is hot from about this many rows on.
+HOT_ROWS = 50_000
+
+_SAMPLE_FRACTION = 0.001
+# Each key beyond these has less than a thousandth of the rows.
+_MAX_HOT_KEYS = 1000
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def find_hot_keys(left: DataFrame, right: DataFrame, key: str) -> list:
+    """The values of ``key``, null included, whose ``left`` rows would crowd a task of the join.
+
+    There are none if Spark can broadcast ``right``. Otherwise this reads that column right away.
+    """
+    if _fits_broadcast(right):
+        return []
+    counts = left.select(key).sample(_SAMPLE_FRACTION, seed=0).groupBy(key).count()
+    hot = counts.where(F.col("count") >= HOT_ROWS * _SAMPLE_FRACTION)
+    return [row[key] for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+
+
+def _is_among(key: str, values: Sequence) -> Column:
+    known = [value for value in values if value is not None]
+    return F.when(F.isnull(key), None in values).otherwise(F.col(key).isin(known))
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, key: str, how: str = "inner", hot: Sequence | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join that spreads the hot keys of ``left`` over all tasks.
+
+    ``right`` should have few rows per key, as those of hot keys are copied to each task. Without
+    hot keys, this is a plain join. The salt is a row's input partition, which a retried task
+    reproduces, unlike a random number, and which also separates rows that are exact copies.
+    """
+    hot = find_hot_keys(left, right, key) if hot is None else hot
+    if not hot:
+        return left.join(right, key, how)
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(_is_among(key, hot), 4 * partitions).otherwise(1)
+    spread = left.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def left_join_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``salted_join`` with several tables in turn, each given under the column that it joins on."""
+    joined = rows
+    for key, table in tables.items():
+        joined = salted_join(joined, table, key, "left", find_hot_keys(rows, table, key))
+    return joined
+
+
+def merge_hot_copies(rows: DataFrame, key: str, hot: Sequence) -> DataFrame:
+    """Add ``copies``, merging the equal rows of hot keys. The other rows aren't shuffled."""
+    if not hot:
+        return rows.withColumn("copies", F.lit(1))
+    merged = rows.where(_is_among(key, hot)).groupBy(*rows.columns).count()
+    return rows.where(~_is_among(key, hot)).withColumn("copies", F.lit(1)).union(merged)

@@ -23,17 +23,19 @@ def partition_by(columns: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(columns)}" if columns else ""
 
 
-def ranked_values(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+def ranked_values(
+    rows: DataFrame, groups: Sequence[str], value: str, weight: str = "1"
+) -> DataFrame:
     """One row per group and distinct non-null number in the column ``value``.
 
     ``ties`` counts the group's rows with that value, ``below`` those with a smaller one, and
-    ``total`` all that have a value.
+    ``total`` all that have a value. A row counts ``weight`` times.
     """
     band = f"bigint(signum({value}) * floor(log1p(abs(double({value}))) * {_BANDS_PER_E_FOLD}))"
     counts = (
         rows.where(f"{value} IS NOT NULL")
         .groupBy(*groups, value)
-        .agg(F.count("*").alias("ties"))
+        .agg(F.expr(f"sum({weight}) AS ties"))
         .selectExpr("*", f"{band} AS _band")
     )
     # Each band gets an opening row without a value, which stands for all rows of lower bands.
@@ -69,16 +71,17 @@ def _holds(place: str) -> str:
 
 
 def doubled_medians(
-    rows: DataFrame, groups: Sequence[str], values: Mapping[str, Column]
+    rows: DataFrame, groups: Sequence[str], values: Mapping[str, Column], weight: str = "1"
 ) -> DataFrame:
     """Per group, the sum of the two middle values of each of several whole-number expressions.
 
     Halving is left to the caller, who knows how to round. Nulls are skipped, and a group without
     any value has no row.
     """
-    stacked = rows.select(*groups, F.posexplode(F.array(*values.values())).alias("_slot", "_value"))
+    stacked = rows.select("*", F.posexplode(F.array(*values.values())).alias("_slot", "_value"))
     lower, upper = _holds("(total - 1) DIV 2"), _holds("total DIV 2")
-    middles = ranked_values(stacked, [*groups, "_slot"], "_value").where(f"{lower} OR {upper}")
+    ranked = ranked_values(stacked, [*groups, "_slot"], "_value", weight)
+    middles = ranked.where(f"{lower} OR {upper}")
 
     def ends_added(slot: int) -> Column:
         own = f"IF(_slot = {slot}, _value, NULL)"

@@ -10,7 +10,7 @@ from jobgauge.analysis.overview import HEADLINE_COUNTS
 from jobgauge.analysis.profile import CategoryProfile
 from jobgauge.analysis.reports import TOP_LISTS
 from jobgauge.analysis.series import metric_series
-from jobgauge.operators.combining import union_all
+from jobgauge.operators.unions import union_all
 
 
 class Report(NamedTuple):

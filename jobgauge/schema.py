@@ -40,6 +40,9 @@ LABEL_SOURCES = {
     "employment_type": "employmenttypes",
     "position_level": "positionlevels",
 }
+LOOKUPS = tuple(LABEL_SOURCES)
+LABEL_NAMES = tuple(f"{lookup}_name" for lookup in LOOKUPS)
+LABEL_IDS = tuple(f"{lookup}_id" for lookup in LOOKUPS)
 
 
 class TypedField(NamedTuple):
@@ -64,7 +67,7 @@ TYPED_FIELDS = (
 )
 TYPED_COLUMNS = tuple(field.name for field in TYPED_FIELDS)
 
-WAREHOUSE_TABLES = ("job_posting", "job_category", "category", *LABEL_SOURCES)
+WAREHOUSE_TABLES = ("job_posting", "job_category", "category", *LOOKUPS)
 
 _EXPORT_DDL = ", ".join(f"{column} string" for column in EXPORT_COLUMNS)
 _TYPED_DDL = ", ".join(f"{field.name} {field.data_type}" for field in TYPED_FIELDS)
@@ -79,7 +82,7 @@ TABLE_SCHEMAS = {
     ),
     "job_category": "job_post_id string, category_id bigint, category_order int",
     "category": "category_id bigint, category_name string",
-    **{lookup: f"{lookup}_id bigint, {lookup}_name string" for lookup in LABEL_SOURCES},
+    **{lookup: f"{lookup}_id bigint, {lookup}_name string" for lookup in LOOKUPS},
     "filter_selections": (
         "selection_id bigint, category_names array<string>, salary_from int, salary_to int, "
         "experience_from int, experience_to int, date_from date, date_to date, top_n int, "

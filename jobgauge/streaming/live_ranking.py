@@ -21,7 +21,7 @@ from jobgauge.loading.normalize import (
     sources_of,
     with_stored_names,
 )
-from jobgauge.operators.combining import union_all
+from jobgauge.operators.unions import union_all
 from jobgauge.operators.top_k import with_position
 from jobgauge.schema import CATEGORY_NAME, POSTING_ID
 from jobgauge.sources.scratch import materialize

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jobgauge.functions.category_cells import with_category_items
 from jobgauge.loading.merge import latest_exports
-from jobgauge.loading.normalize import LABEL_NAMES, cleaned, identified, sources_of
-from jobgauge.schema import EXPORT_ID, POSTING_ID, TYPED_COLUMNS
+from jobgauge.loading.normalize import cleaned, identified, sources_of
+from jobgauge.schema import EXPORT_ID, LABEL_NAMES, POSTING_ID, TYPED_COLUMNS
 from jobgauge.sources.scratch import materialize
 from jobgauge.sources.store import TableStore
 from jobgauge.streaming.keyed_table import KeyedTable
