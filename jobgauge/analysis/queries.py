@@ -165,7 +165,7 @@ def rank_by(spark: SparkSession, folder: str) -> DataFrame:
     """The chart series of both rankings in every offered order, under the default selection."""
     scored = _both_scores(Market.open(spark, folder).select_default())
     series = series_in_every_order(
-        {f"{score.name}_ranking": (rows, score.sort_keys) for score, rows in scored}
+        {score.ranking_name: (rows, score.sort_keys) for score, rows in scored}
     )
     return series.where(f"position <= {reports.TOP_N}")
 

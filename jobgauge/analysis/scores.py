@@ -45,6 +45,11 @@ class Score:
         """The column of the final score."""
         return list(self.components)[-1]
 
+    @property
+    def ranking_name(self) -> str:
+        """The name of the report that ranks categories by this score."""
+        return f"{self.name}_ranking"
+
     @property
     def inputs(self) -> dict[str, Measure]:
         """The measures that are ranked."""

@@ -11,10 +11,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot from about this many rows on.
+# A key is hot from about this many rows on, as estimated from this share of the rows.
 HOT_ROWS = 50_000
+SAMPLE_FRACTION = 0.001
 
-_SAMPLE_FRACTION = 0.001
 # Each key beyond these has less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
 
@@ -31,8 +31,8 @@ def find_hot_keys(left: DataFrame, right: DataFrame, key: str) -> list:
     """
     if _fits_broadcast(right):
         return []
-    counts = left.select(key).sample(_SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    hot = counts.where(F.col("count") >= HOT_ROWS * _SAMPLE_FRACTION)
+    counts = left.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
+    hot = counts.where(F.col("count") >= HOT_ROWS * SAMPLE_FRACTION)
     return [row[key] for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
 
 

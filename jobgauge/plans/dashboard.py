@@ -10,13 +10,20 @@ from jobgauge.analysis.market import MARKET_TABLES, Market
 from jobgauge.analysis.overview import category_names, dataset_summary
 from jobgauge.analysis.profile import CategoryProfile
 from jobgauge.analysis.reports import TOP_LISTS, TOP_N
-from jobgauge.analysis.scores import MIN_POSTINGS, OPPORTUNITY, SCORES, SHORTAGE, large_enough
+from jobgauge.analysis.scores import MIN_POSTINGS, SCORES, Score, large_enough
 from jobgauge.analysis.selection import Selection, default_filter_bounds, default_selection
+from jobgauge.analysis.series import resort_top_k
 from jobgauge.plans.report_pack import Report, ReportPack, top_list_reports
 from jobgauge.sources.tables import open_tables
 
 log = logging.getLogger(__name__)
 
+# The orders that each report offers, its default first.
+SORT_KEYS = {
+    **{top.name: top.sort_keys for top in TOP_LISTS},
+    **{score.ranking_name: score.sort_keys for score in SCORES},
+}
+
 
 @dataclass(frozen=True)
 class Dashboard(ReportPack):
@@ -36,6 +43,25 @@ class Dashboard(ReportPack):
         return options | super().tables()
 
 
+def _check_orders(orders: Mapping[str, tuple[str, bool]]) -> None:
+    for report, (key, _) in orders.items():
+        if key not in SORT_KEYS.get(report, ()):
+            raise ValueError(f"{report} can't be sorted by {key}; the choices are {SORT_KEYS}")
+
+
+def _count_included(score: Score, candidates: DataFrame) -> int:
+    included, scorable = candidates.selectExpr(
+        "count(*)", f"count({', '.join(score.inputs)})"
+    ).first()
+    if not scorable:
+        log.warning(
+            "No category has enough postings and all inputs for the %s score. "
+            "Lower its threshold or widen the filters.",
+            score.name,
+        )
+    return included
+
+
 def refresh_dashboard(
     spark: SparkSession,
     folder: str,
@@ -43,32 +69,32 @@ def refresh_dashboard(
     top_n: int = TOP_N,
     opportunity_min_postings: int = MIN_POSTINGS,
     shortage_min_postings: int = MIN_POSTINGS,
+    orders: Mapping[str, tuple[str, bool]] | None = None,
 ) -> Dashboard:
     """Run the dashboard on a warehouse, under the default selection if none is given.
 
     The five top lists and both rankings are all cut from one aggregation of the postings.
+    ``orders`` gives reports another order, as (one of its ``SORT_KEYS``, whether ascending).
     """
+    orders = orders or {}
+    _check_orders(orders)
     tables = open_tables(spark, folder, *MARKET_TABLES, "company")
     market = Market.of(tables)
     selection = selection or default_selection(market.postings)
     profile = CategoryProfile(market.select(selection), *(r.measures for r in TOP_LISTS + SCORES))
 
     reports = top_list_reports(profile, top_n)
+    for name in reports.keys() & orders.keys():
+        by, ascending = orders[name]
+        reports[name] = Report(resort_top_k(reports[name].rows, by, ascending), by)
+
     included = {}
-    for score, minimum in (OPPORTUNITY, opportunity_min_postings), (SHORTAGE, shortage_min_postings):
+    for score, minimum in zip(SCORES, (opportunity_min_postings, shortage_min_postings)):
         candidates = large_enough(profile.select(score.measures), minimum)
-        included[score.name], scorable = candidates.selectExpr(
-            "count(*)", f"count({', '.join(score.inputs)})"
-        ).first()
-        if not scorable:
-            log.warning(
-                "No category gets a %s score: none has %d postings and all inputs under this "
-                "selection. Lower the threshold or widen the filters.",
-                score.name,
-                minimum,
-            )
-        ranking = score.ranking(score.apply(candidates), top_n)
-        reports[f"{score.name}_ranking"] = Report(ranking, score.headline)
+        included[score.name] = _count_included(score, candidates)
+        by, ascending = orders.get(score.ranking_name, (score.headline, False))
+        ranking = score.ranking(score.apply(candidates), top_n, by, ascending)
+        reports[score.ranking_name] = Report(ranking, by)
 
     return Dashboard(
         summary=dataset_summary(market, tables["company"], selection),
