@@ -97,7 +97,8 @@ def market_cube(
         marks[f"first_{grouping_id}"] = ~F.lag(cell).over(order).eqNullSafe(cell)
 
     # Place 0 is the posting's entry in the totals over all categories.
-    entries = f"posexplode(array_prepend(coalesce(names, array(NULL)), NULL)) AS (place, {CATEGORY_NAME})"
+    names = "array_prepend(coalesce(names, array(NULL)), NULL)"
+    entries = f"posexplode({names}) AS (place, {CATEGORY_NAME})"
     finest = (
         variants.withColumns(marks)
         .join(market.links.name_sets(), POSTING_ID, "left")
@@ -139,7 +140,8 @@ def open_vacancies_by_day(market: Market) -> DataFrame:
             F.expr("unix_date(expiry_date) + 1 AS closes"),
         )
         .agg(F.expr("coalesce(sum(number_of_vacancies), 0) AS vacancies"))
-        .withColumn("uncovered", F.least("closes", F.greatest("opens", F.max("closes").over(earlier))))
+        .withColumn("uncovered", F.greatest("opens", F.max("closes").over(earlier)))
+        .withColumn("uncovered", F.least("uncovered", "closes"))
     )
     events = (
         "stack(4, uncovered, 1, 0L, closes, -1, 0L, opens, 0, vacancies, closes, 0, -vacancies)"

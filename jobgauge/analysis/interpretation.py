@@ -48,13 +48,13 @@ def weight_sensitivity(scored: DataFrame, score: Score, steps: int = 10) -> Data
     grid = [w for w in product(range(steps + 1), repeat=len(parts)) if sum(w) == steps]
     weightings = ", ".join(f"array{weights}" for weights in grid)
     blend = " + ".join(f"weights[{place}] * {part}" for place, part in enumerate(parts))
+    # Times the number of categories, a blend of ranks is a short decimal plus rounding noise.
+    points = f"round(({blend}) * count(*) OVER (PARTITION BY weighting), 5)"
     return (
         scored.selectExpr("*", f"rank() OVER (ORDER BY {score.headline} DESC) AS default_rank")
         .selectExpr("*", f"posexplode(array({weightings})) AS (weighting, weights)")
-        # Blends of ranks are either equal or much further apart than this rounding.
-        .selectExpr(
-            "*", f"rank() OVER (PARTITION BY weighting ORDER BY round({blend}, 8) DESC) AS place"
-        )
+        .selectExpr("*", f"{points} AS points")
+        .selectExpr("*", "rank() OVER (PARTITION BY weighting ORDER BY points DESC) AS place")
         .groupBy(F.lit(score.name).alias("score_name"), CATEGORY_NAME, "default_rank")
         .agg(
             F.min("place").alias("best_rank"),

@@ -1,4 +1,4 @@
-"""Headline numbers, and the choices that the category filter offers."""
+"""Headline numbers, the choices that the category filter offers, and what filters hide."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobgauge.analysis.market import Market
+from jobgauge.analysis.measures import POSTINGS, Postings
 from jobgauge.analysis.selection import Selection
 from jobgauge.operators.top_k import with_position
 from jobgauge.schema import CATEGORY_NAME, POSTING_ID
@@ -53,3 +54,26 @@ def dataset_summary(
     if selection is None:
         return headline_numbers(market.pairs(keep_uncategorised=True), companies)
     return headline_numbers(market.select(selection).pairs(), companies)
+
+
+def filter_losses(market: Market, selection: Selection) -> DataFrame:
+    """Per category, the postings that a selection's ranges hide, together and each on its own.
+
+    A posting is hidden if none of its rows passes. A category that loses a larger share than
+    others is at a disadvantage in the rankings.
+    """
+    ranges = {
+        "hidden_postings": selection,
+        "hidden_by_salary": Selection(salary=selection.salary),
+        "hidden_by_experience": Selection(experience=selection.experience),
+        "hidden_by_date": Selection(dates=selection.dates),
+    }
+    for name, alone in ranges.items():
+        market = market.with_column(f"not_{name}", alone.posting_filter())
+    shown = {f"not_{name}": Postings(f"not_{name}") for name in ranges}
+    return market.by_category({"total_job_postings": POSTINGS, **shown}).selectExpr(
+        CATEGORY_NAME,
+        "total_job_postings",
+        *(f"total_job_postings - not_{name} AS {name}" for name in ranges),
+        "(total_job_postings - not_hidden_postings) / total_job_postings AS hidden_share",
+    )

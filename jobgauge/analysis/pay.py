@@ -76,7 +76,7 @@ def interest_by_salary_quartile(market: Market) -> DataFrame:
 
 
 def salary_experience_slopes(market: Market) -> DataFrame:
-    """Per category, the least-squares line of plausible pay on the years of experience asked for."""
+    """Per category, the least-squares line of plausible pay on the years of experience."""
     salary, years = F.col("average_salary"), F.col("minimum_years_experience")
     plausible = market.where(F.expr(USABLE_SALARY) & years.between(0, EXPERIENCE_CAP))
     return (

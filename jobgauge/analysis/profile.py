@@ -1,29 +1,38 @@
-"""One pass over the postings that serves many category reports."""
+"""One aggregation of the postings that serves many reports."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
 from jobgauge.analysis.market import Market
 from jobgauge.analysis.measures import Measure
-from jobgauge.schema import CATEGORY_NAME
 from jobgauge.sources.scratch import materialize
 
+Measures = Mapping[str, Measure]
 
-class CategoryProfile:
-    """Computes several sets of measures together and stores the result, one row per category.
+
+class Profile:
+    """Lets ``aggregate`` compute several sets of measures together, and stores the result.
 
     A measure that appears in several sets is computed once, whatever it is called there.
     """
 
-    def __init__(self, market: Market, *measure_sets: Mapping[str, Measure]):
+    def __init__(self, aggregate: Callable[[Measures], DataFrame], *measure_sets: Measures):
         distinct = dict.fromkeys(m for measures in measure_sets for m in measures.values())
         self._columns = {measure: f"measure_{number}" for number, measure in enumerate(distinct)}
-        profile = market.by_category({name: measure for measure, name in self._columns.items()})
-        # In one partition, the ranks and cuts of these few rows need no shuffles.
-        self._rows = materialize(profile).coalesce(1)
+        self._rows = materialize(aggregate({name: m for m, name in self._columns.items()}))
+        self._keys = self._rows.drop(*self._columns.values()).columns
 
-    def select(self, measures: Mapping[str, Measure]) -> DataFrame:
-        """What ``Market.by_category`` gives for these measures, without reading postings again."""
+    def select(self, measures: Measures) -> DataFrame:
+        """What ``aggregate`` gives for these measures, without reading the postings again."""
         columns = (f"{self._columns[measure]} AS {name}" for name, measure in measures.items())
-        return self._rows.selectExpr(CATEGORY_NAME, *columns)
+        return self._rows.selectExpr(*self._keys, *columns)
+
+
+class CategoryProfile(Profile):
+    """A ``Profile`` with one row per category of a market."""
+
+    def __init__(self, market: Market, *measure_sets: Measures):
+        super().__init__(market.by_category, *measure_sets)
+        # In one partition, the ranks and cuts of these few rows need no shuffles.
+        self._rows = self._rows.coalesce(1)

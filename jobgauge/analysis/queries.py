@@ -79,6 +79,12 @@ def default_filter_bounds(spark: SparkSession, folder: str) -> DataFrame:
     return selection.default_filter_bounds(_postings(spark, folder))
 
 
+def default_filter_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each category's postings an untouched dashboard hides, and by which filter."""
+    whole = Market.open(spark, folder)
+    return overview.filter_losses(whole, selection.default_selection(whole.postings))
+
+
 def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Postings, categories, employers and date span of the whole warehouse."""
     return overview.dataset_summary(*_market_with(spark, folder, "company"))
@@ -203,6 +209,11 @@ def categories_included(spark: SparkSession, folder: str) -> DataFrame:
     return saved_selections.categories_included(*_market_with(spark, folder, "filter_selections"))
 
 
+def selection_top_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """The five top lists under every saved selection."""
+    return saved_selections.selection_top_lists(*_market_with(spark, folder, "filter_selections"))
+
+
 def selection_rankings(spark: SparkSession, folder: str) -> DataFrame:
     """Both rankings under every saved selection."""
     return saved_selections.selection_rankings(*_market_with(spark, folder, "filter_selections"))

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from jobgauge.analysis.market import Market
 from jobgauge.analysis.measures import (
@@ -23,6 +23,9 @@ TOP_N = 10
 
 ASCENDING, DESCENDING = True, False
 
+# A category appears in a list only if it has a posting in the list's scope.
+IS_LISTED = "postings_in_scope > 0"
+
 _HAS_SALARY = "average_salary IS NOT NULL"
 _HAS_EXPERIENCE = "minimum_years_experience IS NOT NULL"
 
@@ -51,11 +54,15 @@ class TopList:
         """What ``cut`` needs to know about each category."""
         return {**self.columns, "postings_in_scope": Postings(self.scope)}
 
+    @property
+    def sort_order(self) -> list[Column | str]:
+        """``order`` as sort expressions, ending with the name."""
+        return [*(nulls_last(*key) for key in self.order.items()), CATEGORY_NAME]
+
     def cut(self, categories: DataFrame, n: int = TOP_N) -> DataFrame:
         """The list, from one row of ``measures`` per category."""
-        order = [nulls_last(column, ascending) for column, ascending in self.order.items()]
-        listed = categories.where("postings_in_scope > 0").select(CATEGORY_NAME, *self.columns)
-        return top_k(listed, [*order, CATEGORY_NAME], n)
+        listed = categories.where(IS_LISTED).select(CATEGORY_NAME, *self.columns)
+        return top_k(listed, self.sort_order, n)
 
     def run(self, market: Market, n: int = TOP_N) -> DataFrame:
         """The list on its own."""

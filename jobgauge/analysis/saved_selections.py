@@ -5,6 +5,7 @@ equi-join, so the postings are read no more often for a million selections than
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from jobgauge.analysis.market import Market
 from jobgauge.analysis.measures import Measure, Median, Total, summarize
 from jobgauge.analysis.overview import HEADLINE_COUNTS, headline_numbers
+from jobgauge.analysis.profile import Profile
+from jobgauge.analysis.reports import IS_LISTED, TOP_LISTS, TopList
 from jobgauge.analysis.scores import (
     OPPORTUNITY,
     SCORES,
@@ -21,8 +24,8 @@ from jobgauge.analysis.scores import (
     large_enough,
 )
 from jobgauge.analysis.selection import unknown_or_between
-from jobgauge.operators.unions import union_all
 from jobgauge.operators.top_k import with_position
+from jobgauge.operators.unions import union_all
 from jobgauge.schema import CATEGORY_NAME
 from jobgauge.sources.scratch import materialize
 
@@ -100,6 +103,27 @@ def categories_included(market: Market, selections: DataFrame) -> DataFrame:
     return selections.select(SELECTION_ID).join(counted, SELECTION_ID, "left").fillna(0)
 
 
+def selection_top_lists(market: Market, selections: DataFrame) -> DataFrame:
+    """The five top lists of every selection at its own length, with the value they go by."""
+    profile = Profile(partial(_measure, market, selections), *(top.measures for top in TOP_LISTS))
+
+    def listed(top: TopList) -> DataFrame:
+        categories = profile.select(top.measures).where(IS_LISTED)
+        return (
+            with_position(categories, top.sort_order, [SELECTION_ID])
+            .where("position <= top_n")
+            .selectExpr(
+                SELECTION_ID,
+                f"'{top.name}' AS report",
+                "position",
+                CATEGORY_NAME,
+                f"double({top.headline}) AS value",
+            )
+        )
+
+    return union_all(map(listed, TOP_LISTS))
+
+
 def selection_rankings(market: Market, selections: DataFrame) -> DataFrame:
     """Both rankings of every selection, each under its own filters, threshold and length."""
     inputs = materialize(_measure(market, selections, OPPORTUNITY.inputs | SHORTAGE.inputs))

@@ -70,7 +70,8 @@ class Score:
 
     def without(self, component: str) -> "Score":
         """The same score less a component that no blend uses, so its input isn't needed."""
-        return replace(self, components={n: c for n, c in self.components.items() if n != component})
+        kept = {name: recipe for name, recipe in self.components.items() if name != component}
+        return replace(self, components=kept)
 
     def apply(
         self, groups: DataFrame, min_postings: int | Column = 0, within: Sequence[str] = ()

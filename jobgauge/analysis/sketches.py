@@ -107,7 +107,7 @@ def approx_frequent_titles(
     cutoff = min_share - tolerance
     partial = (
         postings.where(has_title("title"))
-        .select(title_key("title").alias("key"), (F.spark_partition_id() % _MERGE_GROUPS).alias("part"))
+        .withColumns({"key": title_key("title"), "part": F.spark_partition_id() % _MERGE_GROUPS})
         .groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(key, {counters}) AS sketch"), F.count("*").alias("n"))
     )

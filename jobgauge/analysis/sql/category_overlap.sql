@@ -13,5 +13,6 @@ WITH members AS (
 SELECT
     *,
     shared_postings / (postings_a + postings_b - shared_postings) AS jaccard,
-    shared_postings * (SELECT count(DISTINCT job_post_id) FROM members) / (postings_a * postings_b) AS lift
+    shared_postings * (SELECT count(DISTINCT job_post_id) FROM members)
+        / (postings_a * postings_b) AS lift
 FROM shared

@@ -12,4 +12,6 @@ WITH RECURSIVE overlap AS {{category_overlap}}, steps(origin, target) AS (
 )
 SELECT *
 FROM walks
-QUALIFY row_number() OVER (PARTITION BY from_category, to_category ORDER BY step_count, next_category) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY from_category, to_category ORDER BY step_count, next_category
+) = 1

@@ -1,5 +1,7 @@
 WITH pairs AS MATERIALIZED {{category_pairs}}, days AS (
-    SELECT *, unnest(generate_series(new_posting_date, expiry_date, INTERVAL 1 DAY))::DATE AS open_day
+    SELECT
+        *,
+        unnest(generate_series(new_posting_date, expiry_date, INTERVAL 1 DAY))::DATE AS open_day
     FROM pairs
 )
 SELECT

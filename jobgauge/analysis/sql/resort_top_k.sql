@@ -15,7 +15,8 @@ WITH offered(report, sort_keys) AS (
     WHERE position <= 10
 ), points AS (
     SELECT *, unnest(['asc', 'desc']) AS direction
-    FROM listed UNPIVOT INCLUDE NULLS (value FOR sort_key IN (COLUMNS(* EXCLUDE (report, category_name))))
+    FROM listed
+    UNPIVOT INCLUDE NULLS (value FOR sort_key IN (COLUMNS(* EXCLUDE (report, category_name))))
 )
 SELECT report, sort_key, direction, row_number() OVER (
     PARTITION BY report, sort_key, direction

@@ -7,10 +7,13 @@ WITH weighted AS (
         FROM (SELECT *, unnest(range(11)) AS a FROM {{opportunity_scores}})
     )
     UNION ALL
-    SELECT 'shortage', category_name, a, 10 - a, a = 6, a * demand_score + (10 - a) * weak_interest_score
+    SELECT 'shortage', category_name, a, 10 - a, a = 6,
+        a * demand_score + (10 - a) * weak_interest_score
     FROM (SELECT *, unnest(range(11)) AS a FROM {{shortage_scores}})
 ), ranked AS (
-    SELECT *, rank() OVER (PARTITION BY score_name, a, b ORDER BY round(score, 7) DESC)::INTEGER AS place
+    SELECT
+        *,
+        rank() OVER (PARTITION BY score_name, a, b ORDER BY round(score, 7) DESC)::INTEGER AS place
     FROM weighted
 )
 SELECT

@@ -1,6 +1,8 @@
 WITH measures AS {{selection_measures}},
 opportunity AS (
-    WITH own_measures AS (SELECT * FROM measures WHERE total_job_postings >= opportunity_min_postings)
+    WITH own_measures AS (
+        SELECT * FROM measures WHERE total_job_postings >= opportunity_min_postings
+    )
     SELECT *, 'opportunity' AS score_name, opportunity_score AS score
     FROM {{opportunity_components large_categories=given_measures}}
 ), shortage AS (

@@ -3,7 +3,8 @@ WITH pairs AS {{category_pairs}}, listed AS (
     SELECT 'top_categories_by_postings' AS report, * FROM pairs
     UNION ALL SELECT 'top_categories_by_vacancies', * FROM pairs
     UNION ALL SELECT 'salary_by_category', * FROM pairs WHERE average_salary IS NOT NULL
-    UNION ALL SELECT 'experience_by_category', * FROM pairs WHERE minimum_years_experience IS NOT NULL
+    UNION ALL SELECT 'experience_by_category', * FROM pairs
+        WHERE minimum_years_experience IS NOT NULL
     UNION ALL SELECT 'entry_level_categories', * FROM pairs WHERE minimum_years_experience <= 1
 ), measured AS (
     SELECT

@@ -3,14 +3,14 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import fields, replace
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from jobgauge.analysis.reports import TOP_N
 from jobgauge.analysis.scores import MIN_POSTINGS
-from jobgauge.analysis.selection import default_selection
+from jobgauge.analysis.selection import Selection, default_selection
 from jobgauge.loading.merge import merge_updates
 from jobgauge.named_queries import NAMED_QUERIES
 from jobgauge.plans.dashboard import refresh_dashboard
@@ -18,7 +18,7 @@ from jobgauge.plans.market_report import build_market_report
 from jobgauge.plans.warehouse import build_warehouse, open_warehouse, warehouse_catalog
 from jobgauge.schema import Tables
 from jobgauge.session import get_session
-from jobgauge.sources.tables import open_tables, read_table, write_tables
+from jobgauge.sources.tables import open_store, open_tables, read_table, write_tables
 from jobgauge.streaming import alerts, live_ranking, postings, weekly_demand
 from jobgauge.streaming.runner import read_arrivals
 
@@ -45,6 +45,12 @@ def _catalog(spark: SparkSession, args: argparse.Namespace) -> Tables:
     return {"catalog": warehouse_catalog(spark, args.warehouse).orderBy("relation_name", "ordinal")}
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    """List the folders of older versions, which can be deleted once nothing reads them."""
+    print(*open_store(spark, args.warehouse).superseded_folders(), sep="\n")
+    return {}
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Run Spark SQL on a warehouse's tables and views."""
     open_warehouse(spark, args.warehouse)
@@ -53,7 +59,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> Tables:
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Run the dashboard. A filter that isn't given keeps its default range."""
-    filters = {name: getattr(args, name) for name in ("categories", "salary", "experience", "dates")}
+    filters = {field.name: getattr(args, field.name) for field in fields(Selection)}
     selection = replace(
         default_selection(read_table(spark, args.warehouse, "job_posting")),
         **{name: tuple(values) for name, values in filters.items() if values},
@@ -131,9 +137,11 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_merge, "updates", "warehouse", shows_tables=False)
     command(_catalog, "warehouse")
+    command(_superseded, "warehouse", shows_tables=False)
     command(_sql, "warehouse", "statement")
     command(_query, "warehouse").add_argument("name", choices=NAMED_QUERIES, metavar="name")
 
+    threshold = {"type": int, "default": MIN_POSTINGS, "metavar": "N"}
     span = {"nargs": 2, "metavar": ("FROM", "TO")}
     order = {"nargs": 2, "metavar": ("REPORT", "COLUMN"), "action": "append", "default": []}
     dashboard = command(_dashboard, "warehouse")
@@ -142,14 +150,14 @@ def _parser() -> argparse.ArgumentParser:
     dashboard.add_argument("--experience", type=int, **span)
     dashboard.add_argument("--dates", type=date.fromisoformat, **span)
     dashboard.add_argument("--top", type=int, default=TOP_N, metavar="N")
-    dashboard.add_argument("--opportunity-min-postings", type=int, default=MIN_POSTINGS, metavar="N")
-    dashboard.add_argument("--shortage-min-postings", type=int, default=MIN_POSTINGS, metavar="N")
+    dashboard.add_argument("--opportunity-min-postings", **threshold)
+    dashboard.add_argument("--shortage-min-postings", **threshold)
     dashboard.add_argument("--highest-first", **order)
     dashboard.add_argument("--lowest-first", **order)
 
     report = command(_report, "warehouse")
     report.add_argument("--top", type=int, default=TOP_N, metavar="N")
-    report.add_argument("--min-postings", type=int, default=MIN_POSTINGS, metavar="N")
+    report.add_argument("--min-postings", **threshold)
 
     stream = command(_stream, shows_tables=False)
     stream.add_argument(

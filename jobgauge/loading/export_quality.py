@@ -1,13 +1,18 @@
 """What is wrong with an export, and what cleaning will take from it."""
 
-from pyspark.sql import DataFrame, Window
+import operator
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobgauge.functions.casts import SAFE_CASTS
 from jobgauge.functions.category_cells import with_category_items
 from jobgauge.functions.text import is_blank
-from jobgauge.loading.normalize import extract_categories
+from jobgauge.loading.normalize import identified
+from jobgauge.operators.hot_keys import salted_join
 from jobgauge.schema import EXPORT_COLUMNS, EXPORT_ID, LABEL_SOURCES, POSTING_ID, TYPED_FIELDS
+from jobgauge.sources.scratch import materialize
 from jobgauge.sources.tables import write_tables
 
 QUARANTINE = "quarantine"
@@ -40,7 +45,8 @@ def raw_column_profile(raw: DataFrame) -> DataFrame:
         F.count(cell).alias("distinct_values"),
         F.max(F.length(cell)).alias("max_length"),
     )
-    columns = raw.sparkSession.tvf.posexplode(F.lit(list(EXPORT_COLUMNS))).toDF("place", "column_name")
+    names = F.lit(list(EXPORT_COLUMNS))
+    columns = raw.sparkSession.tvf.posexplode(names).toDF("place", "column_name")
     is_typed = F.col("column_name").isin([field.source for field in TYPED_FIELDS])
     return (
         columns.join(profile, "place", "left")
@@ -64,31 +70,35 @@ def rows_with_losses(raw: DataFrame) -> DataFrame:
     That test joins on the unique ``source_order``, so a much repeated posting id does no harm.
     """
     first_to_name = (
-        extract_categories(raw)
+        with_category_items(identified(raw))
+        .withColumn("category_id", F.explode("items.category_id"))
         .groupBy(POSTING_ID, "category_id")
-        .agg(F.min("source_order").alias("source_order"))
+        .agg(
+            F.min("source_order").alias("source_order"),
+            F.min_by(F.size("items"), "source_order").alias("item_count"),
+        )
         .groupBy("source_order")
-        .agg(F.count("*").alias("new_links"))
+        .agg(F.expr("count(*) = max(item_count) AS keeps_every_item"))
     )
+    blank_labels = {
+        f"blank_{lookup}": F.isnull(source) | is_blank(source)
+        for lookup, source in LABEL_SOURCES.items()
+    }
+    loses_items = F.expr("keeps_every_item IS NOT TRUE")
+    affected = raw.join(first_to_name, "source_order", "left").where(
+        reduce(operator.or_, blank_labels.values(), loses_items)
+    )
+
     losses = {
-        **{
-            f"blank_{lookup}": F.isnull(source) | is_blank(source)
-            for lookup, source in LABEL_SOURCES.items()
-        },
-        "no_categories": F.expr("items = 0"),
-        "repeated_link": F.expr("items > coalesce(new_links, 0)"),
+        **blank_labels,
+        "no_categories": F.size("items") == 0,
+        "repeated_link": (F.size("items") > 0) & loses_items,
     }
     reasons = F.when(F.isnull(EXPORT_ID), F.lit(["missing_id"])).otherwise(
         F.array_compact(F.array(*(F.when(applies, reason) for reason, applies in losses.items())))
     )
-    return (
-        with_category_items(raw)
-        .withColumn("items", F.size("items"))
-        .join(first_to_name, "source_order", "left")
-        .withColumn("reasons", reasons)
-        .where("size(reasons) > 0")
-        .drop("items", "new_links")
-    )
+    flagged = with_category_items(affected).withColumn("reasons", reasons)
+    return flagged.drop("items", "keeps_every_item")
 
 
 def quarantine_losses(raw: DataFrame, folder: str) -> DataFrame:
@@ -101,7 +111,7 @@ def quarantine_losses(raw: DataFrame, folder: str) -> DataFrame:
 
 def category_name_conflicts(items: DataFrame) -> DataFrame:
     """Every name of the category ids that have several, and which one the lookup keeps."""
-    names = (
+    names = materialize(
         items.groupBy("category_id", "category_name", POSTING_ID)
         .agg(
             F.count("*").alias("items"),
@@ -117,10 +127,13 @@ def category_name_conflicts(items: DataFrame) -> DataFrame:
             F.min("earliest").alias("earliest"),
         )
     )
-    same_id = Window.partitionBy("category_id")
-    return (
-        names.withColumn("is_kept", F.col("earliest") == F.min("earliest").over(same_id))
-        .withColumn("names", F.count("*").over(same_id))
+    contested = (
+        names.groupBy("category_id")
+        .agg(F.count("*").alias("names"), F.min("earliest").alias("kept"))
         .where("names > 1")
-        .drop("earliest", "names")
+    )
+    return (
+        salted_join(names, contested, "category_id")
+        .withColumn("is_kept", F.col("earliest") == F.col("kept"))
+        .drop("earliest", "names", "kept")
     )

@@ -21,8 +21,9 @@ from jobgauge.loading.normalize import (
 )
 from jobgauge.operators.unions import union_all
 from jobgauge.schema import EXPORT_ID, LABEL_NAMES, LOOKUPS, POSTING_ID, TYPED_COLUMNS
+from jobgauge.session import run_together
 from jobgauge.sources.scratch import materialize
-from jobgauge.sources.store import TableStore, run_together
+from jobgauge.sources.store import TableStore
 from jobgauge.sources.tables import open_store
 
 POSTING_TABLES = ("job_posting", *LOOKUPS)

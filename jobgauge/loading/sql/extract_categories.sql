@@ -12,7 +12,8 @@ WITH cells AS (
         lambda token: CASE
             WHEN token = 'None' THEN 'null'
             WHEN token IN ('True', 'False') THEN lower(token)
-            WHEN token LIKE '''%''' THEN '"' || replace(replace(token[2:-2], '\''', ''''), '"', '\"') || '"'
+            WHEN token LIKE '''%'''
+                THEN '"' || replace(replace(token[2:-2], '\''', ''''), '"', '\"') || '"'
             ELSE token
         END
     ), '') END AS text
@@ -22,7 +23,7 @@ WITH cells AS (
     FROM rewritten
     WHERE json_valid(text)
 ), elements AS (
-    SELECT job_post_id, source_order, unnest(elements) AS item, generate_subscripts(elements, 1) AS place
+    SELECT *, unnest(elements) AS item, generate_subscripts(elements, 1) AS place
     FROM lists
 ), items AS (
     SELECT

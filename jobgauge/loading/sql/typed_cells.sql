@@ -8,7 +8,8 @@ WITH cells AS (
         *,
         CASE WHEN regexp_full_match(trim(cell), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
              THEN trim(cell) END AS number,
-        regexp_extract(trim(cell), '^(\d{4})[-/](\d\d?)[-/](\d\d?)(?:$|[ T]\d)', ['y', 'm', 'd']) AS ymd,
+        regexp_extract(trim(cell), '^(\d{4})[-/](\d\d?)[-/](\d\d?)(?:$|[ T]\d)', ['y', 'm', 'd'])
+            AS ymd,
         regexp_extract(trim(cell), '^(\d\d?)/(\d\d?)/(\d{4})$', ['d', 'm', 'y']) AS dmy
     FROM cells
 )

@@ -10,7 +10,8 @@ WITH typed AS (
         max(amount) FILTER (column_name = 'salary_minimum') AS salary_minimum,
         max(amount) FILTER (column_name = 'salary_maximum') AS salary_maximum,
         max(amount) FILTER (column_name = 'average_salary') AS average_salary,
-        max(whole) FILTER (column_name = 'metadata_totalnumberjobapplication') AS total_applications,
+        max(whole) FILTER (column_name = 'metadata_totalnumberjobapplication')
+            AS total_applications,
         max(whole) FILTER (column_name = 'metadata_totalnumberofview') AS total_views,
         max(day) FILTER (column_name = 'metadata_newpostingdate') AS new_posting_date,
         max(day) FILTER (column_name = 'metadata_originalpostingdate') AS original_posting_date,

@@ -6,4 +6,5 @@ WITH links AS (
 SELECT links.*, coalesce(stored.category_name, fresh.category_name) AS category_name
 FROM links
 LEFT JOIN category stored ON stored.category_id = links.category_id
-LEFT JOIN {{category_lookup export_rows=latest_updates}} fresh ON fresh.category_id = links.category_id
+LEFT JOIN {{category_lookup export_rows=latest_updates}} fresh
+  ON fresh.category_id = links.category_id

@@ -1,8 +1,10 @@
 WITH latest AS {{typed_rows export_rows=latest_updates}},
 stored AS (
     SELECT 'company_name' AS lookup, company_name AS label, company_id AS id FROM company
-    UNION ALL SELECT 'employment_type_name', employment_type_name, employment_type_id FROM employment_type
-    UNION ALL SELECT 'position_level_name', position_level_name, position_level_id FROM position_level
+    UNION ALL
+    SELECT 'employment_type_name', employment_type_name, employment_type_id FROM employment_type
+    UNION ALL
+    SELECT 'position_level_name', position_level_name, position_level_id FROM position_level
 ), fresh AS (
     SELECT lookup, label
     FROM (UNPIVOT latest ON company_name, employment_type_name, position_level_name

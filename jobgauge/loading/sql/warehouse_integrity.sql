@@ -7,7 +7,8 @@ UNION ALL
 SELECT 'unknown_company', count(*), count(p.company_id) - count(l.company_id)
 FROM job_posting p LEFT JOIN company l ON p.company_id = l.company_id
 UNION ALL
-SELECT 'unknown_employment_type', count(*), count(p.employment_type_id) - count(l.employment_type_id)
+SELECT 'unknown_employment_type', count(*),
+    count(p.employment_type_id) - count(l.employment_type_id)
 FROM job_posting p LEFT JOIN employment_type l ON p.employment_type_id = l.employment_type_id
 UNION ALL
 SELECT 'unknown_position_level', count(*), count(p.position_level_id) - count(l.position_level_id)
@@ -29,7 +30,7 @@ SELECT 'link_without_category', count(*),
 FROM job_category
 UNION ALL
 SELECT 'unused_company', count(*),
-    count(*) FILTER (company_id NOT IN (SELECT company_id FROM job_posting WHERE company_id IS NOT NULL))
+    count(*) - count(*) FILTER (company_id IN (SELECT company_id FROM job_posting))
 FROM company
 UNION ALL
 SELECT 'unused_category', count(*),

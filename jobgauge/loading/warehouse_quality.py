@@ -12,7 +12,9 @@ from jobgauge.schema import CATEGORY_NAME, POSTING_ID, Tables
 
 def _key_counts(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Per value of ``key``, null included, its rows in either table: ``lefts`` and ``rights``."""
-    sides = left.selectExpr(f"{key} AS key", "true AS is_left").union(right.selectExpr(key, "false"))
+    sides = left.selectExpr(f"{key} AS key", "true AS is_left").union(
+        right.selectExpr(f"{key} AS key", "false AS is_left")
+    )
     return sides.groupBy("key").agg(
         F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights")
     )

@@ -54,7 +54,7 @@ def split_postings(market: Market, held_out_from: date) -> DataFrame:
 
 def fact_terms(**facts: str) -> Column:
     """One term ``name=value`` for each SQL expression. An unknown value is a term of its own."""
-    terms = (f"concat_ws('=', '{name}', coalesce(string({value}), '?'))" for name, value in facts.items())
+    terms = (f"'{name}=' || coalesce(string({value}), '?')" for name, value in facts.items())
     return F.expr(f"array({', '.join(terms)})")
 
 

@@ -38,7 +38,8 @@ def forecast_category_demand(market: Market, horizon: int = 4) -> DataFrame:
     pairs = dated.with_column("week", F.trunc("new_posting_date", "week")).pairs()
     weekly = materialize(summarize(pairs, [CATEGORY_NAME, "week"], {"postings": POSTINGS}))
 
-    weeks_back = f"sequence(greatest(int(datediff(last_week, first_week) / 7), {horizon - 1}), 0, -1)"
+    age = "int(datediff(last_week, first_week) / 7)"
+    weeks_back = f"sequence(greatest({age}, {horizon - 1}), 0, -1)"
     history = f"slice(series, 1, size(series) - {horizon})"
     return (
         weekly.groupBy(CATEGORY_NAME)

@@ -18,6 +18,7 @@ from jobgauge.models.examples import (
     split_postings,
     term_vectorizer,
 )
+from jobgauge.operators.hot_keys import salted_join
 from jobgauge.schema import POSTING_ID
 from jobgauge.sources.scratch import materialize, materialize_and_count
 
@@ -79,13 +80,14 @@ def low_interest_risk(market: Market, held_out_from: date = HELD_OUT_FROM) -> Fi
     )
     training, held_out = examples.where(_IS_TRAINING), examples.where("held_out")
     if not training_rows:
-        return Fit(held_out.selectExpr(POSTING_ID, "double(NULL) AS risk").distinct(), _METRIC, None)
+        unknown = held_out.selectExpr(POSTING_ID, "double(NULL) AS risk")
+        return Fit(unknown.distinct(), _METRIC, None)
 
     vectorizer = term_vectorizer(training)
     regression = LogisticRegression(
         family="binomial", regParam=_PENALTY / training_rows, standardization=False, tol=1e-4
     ).fit(vectorizer.transform(training))
-    weights = {**dict(zip(vectorizer.vocabulary, regression.coefficients)), "": regression.intercept}
+    weights = dict(zip(vectorizer.vocabulary, regression.coefficients)) | {"": regression.intercept}
     risks = materialize(_risks(held_out, weights))
-    tested = held_out.where("label IS NOT NULL").join(risks, POSTING_ID)
+    tested = salted_join(held_out.where("label IS NOT NULL"), risks, POSTING_ID)
     return Fit(risks, _METRIC, _area_under_roc(tested))

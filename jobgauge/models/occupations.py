@@ -23,7 +23,11 @@ SENIORITY_WORDS = ("chief", "jr", "junior", "lead", "principal", "senior", "sr",
 # No occupation is named in more words than this.
 _MAX_WORDS = 4
 # Brackets, commas, free-standing dashes, symbols and a change of script set off a remark.
-_REMARK_BORDER = r"[^\p{L}\p{M}\p{N}\s#&'.-]|\s-+\s|(?<=\p{IsLatin})\s+(?=[\p{L}&&\P{IsLatin}])"
+_REMARK_BORDER = (
+    r"(?![a-z])(?:[^\p{L}\p{M}\p{N}\s#&'.-]"
+    r"|\s-+\s"
+    r"|\s(?![a-z])(?<=\p{IsLatin}\s)(?=[\p{L}&&\P{IsLatin}]))"
+)
 
 
 def _wording(title: str) -> Column:

@@ -90,7 +90,9 @@ def _solve_directly(cells: DataFrame, roles: DataFrame, penalty: float) -> DataF
 def _solve_iteratively(cells: DataFrame, roles: DataFrame, penalty: float) -> DataFrame:
     """Preconditioned conjugate gradients, with every vector held as a table."""
     scaled = f"residual / (rows + {penalty}D)"
-    state = roles.selectExpr("role", "rows", "0D AS effect", "remainder AS residual", "0D AS heading")
+    state = roles.selectExpr(
+        "role", "rows", "0D AS effect", "remainder AS residual", "0D AS heading"
+    )
     previous_energy = float("inf")
     while True:
         energy, worst = state.selectExpr(f"sum(residual * {scaled})", "max(abs(residual))").first()

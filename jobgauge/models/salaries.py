@@ -15,6 +15,7 @@ from jobgauge.models.examples import (
     split_postings,
     term_vectorizer,
 )
+from jobgauge.operators.hot_keys import salted_join
 from jobgauge.schema import POSTING_ID
 from jobgauge.sources.scratch import materialize, materialize_and_count
 
@@ -25,8 +26,9 @@ _SHRINKAGE = 3
 
 
 def _median_relative_error(examples: DataFrame, estimates: DataFrame) -> float | None:
-    tested = examples.where("held_out AND label IS NOT NULL").join(estimates, POSTING_ID)
-    return tested.selectExpr("approx_percentile(abs(estimated_salary / exp(label) - 1), 0.5)").first()[0]
+    tested = salted_join(examples.where("held_out AND label IS NOT NULL"), estimates, POSTING_ID)
+    error = "abs(estimated_salary / exp(label) - 1)"
+    return tested.selectExpr(f"approx_percentile({error}, 0.5)").first()[0]
 
 
 def estimate_salaries(market: Market, held_out_from: date = HELD_OUT_FROM) -> Fit:
@@ -65,8 +67,7 @@ def estimate_salaries(market: Market, held_out_from: date = HELD_OUT_FROM) -> Fi
     estimate = "exp(avg(prediction + coalesce(premium, 0)))"
     plausible = f"least(greatest({estimate}, {PLACEHOLDER_SALARY}), {SALARY_CAP})"
     estimates = materialize(
-        predict(wanted)
-        .join(premiums, "company_id", "left")
+        predict(salted_join(wanted, premiums, "company_id", "left"))
         .groupBy(POSTING_ID, "held_out")
         .agg(F.expr(f"round({plausible}, 2) AS estimated_salary"))
     )

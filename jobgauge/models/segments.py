@@ -1,5 +1,7 @@
 """Segmenting employers by hiring volume, pay, openness to beginners and applicant interest."""
 
+from operator import itemgetter
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
@@ -46,13 +48,14 @@ def employer_segments(
     some = [row.point for row in points.select("point").distinct().take(segments + 1)]
     if len(some) <= segments:
         # Too few different employers to cluster: each kind is a segment of its own.
-        by_pay = F.lit(sorted(some, key=lambda point: (point[1], point))).cast("array<array<double>>")
+        by_pay = F.lit(sorted(some, key=itemgetter(1, 0, 2, 3))).cast("array<array<double>>")
         segment = F.array_position(by_pay, F.col("point"))
     else:
         vectors = points.withColumn("point", array_to_vector(F.col("point")))
         scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
         scaled = materialize(scaler.fit(vectors).transform(vectors))
-        fits = (KMeans(k=segments, seed=seed, maxIter=60, tol=0.01).fit(scaled) for seed in range(starts))
+        k_means = KMeans(k=segments, maxIter=60, tol=0.01)
+        fits = (k_means.setSeed(seed).fit(scaled) for seed in range(starts))
         model = min(fits, key=_badness)
         centres = model.clusterCenters()
         by_pay = F.lit(sorted(range(len(centres)), key=lambda cluster: centres[cluster][1]))

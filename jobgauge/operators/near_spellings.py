@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from jobgauge.operators.graphs import connected_components
+from jobgauge.operators.hot_keys import salted_join
 
 # Longer variants are shuffled as digests, which keeps the shuffle linear in a text's length.
 _LONGEST_PLAIN_VARIANT = 63
@@ -35,6 +36,6 @@ def one_edit_links(texts: DataFrame, min_length: int) -> DataFrame:
 def with_spelling_group(rows: DataFrame, text: str, output: str, min_length: int) -> DataFrame:
     """Add ``output``: the smallest text that a chain of single edits leads to from ``text``."""
     groups = connected_components(one_edit_links(rows.select(text), min_length))
-    return rows.join(groups.toDF(text, "_component"), text, "left").selectExpr(
+    return salted_join(rows, groups.toDF(text, "_component"), text, "left").selectExpr(
         *rows.columns, f"coalesce(_component, {text}) AS {output}"
     )

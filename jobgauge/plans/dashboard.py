@@ -14,6 +14,8 @@ from jobgauge.analysis.scores import MIN_POSTINGS, SCORES, Score, large_enough
 from jobgauge.analysis.selection import Selection, default_filter_bounds, default_selection
 from jobgauge.analysis.series import resort_top_k
 from jobgauge.plans.report_pack import Report, ReportPack, top_list_reports
+from jobgauge.session import run_together
+from jobgauge.sources.scratch import materialize
 from jobgauge.sources.tables import open_tables
 
 log = logging.getLogger(__name__)
@@ -81,7 +83,12 @@ def refresh_dashboard(
     tables = open_tables(spark, folder, *MARKET_TABLES, "company")
     market = Market.of(tables)
     selection = selection or default_selection(market.postings)
-    profile = CategoryProfile(market.select(selection), *(r.measures for r in TOP_LISTS + SCORES))
+    measures = [report.measures for report in TOP_LISTS + SCORES]
+    profile, summary = run_together(
+        spark,
+        lambda: CategoryProfile(market.select(selection), *measures),
+        lambda: materialize(dataset_summary(market, tables["company"], selection)),
+    )
 
     reports = top_list_reports(profile, top_n)
     for name in reports.keys() & orders.keys():
@@ -97,7 +104,7 @@ def refresh_dashboard(
         reports[score.ranking_name] = Report(ranking, by)
 
     return Dashboard(
-        summary=dataset_summary(market, tables["company"], selection),
+        summary=summary,
         reports=reports,
         selection=selection,
         category_names=category_names(market),

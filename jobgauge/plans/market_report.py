@@ -20,6 +20,8 @@ from jobgauge.analysis.scores import (
 from jobgauge.analysis.series import rank_by
 from jobgauge.plans.report_pack import Report, ReportPack, top_list_reports
 from jobgauge.plans.warehouse import VIEWS
+from jobgauge.session import run_together
+from jobgauge.sources.scratch import materialize
 from jobgauge.sources.tables import open_tables
 
 
@@ -39,8 +41,11 @@ def build_market_report(
     """
     tables = open_tables(spark, folder, *MARKET_TABLES, "company")
     market = Market.of(tables)
-    profile = CategoryProfile(
-        market, SUMMARY_MEASURES, SHORTAGE_MEASURES, *(r.measures for r in TOP_LISTS + SCORES)
+    measures = [report.measures for report in TOP_LISTS + SCORES]
+    profile, summary = run_together(
+        spark,
+        lambda: CategoryProfile(market, SUMMARY_MEASURES, SHORTAGE_MEASURES, *measures),
+        lambda: materialize(dataset_summary(market, tables["company"])),
     )
     uncut = {
         "category_summary": Report(
@@ -58,8 +63,4 @@ def build_market_report(
     reports = top_list_reports(profile, top_n)
     for name, (rows, headline) in uncut.items():
         reports[name] = Report(rank_by(rows, headline, DESCENDING, top_n), headline)
-    return MarketReport(
-        summary=dataset_summary(market, tables["company"]),
-        reports=reports,
-        relations=[*tables, *VIEWS],
-    )
+    return MarketReport(summary, reports, relations=[*tables, *VIEWS])

@@ -20,7 +20,7 @@ def rebuild_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """The columns and sizes of the six warehouse tables, stored on their own, and of their views."""
+    """The columns and sizes of a stored copy of the six warehouse tables, and of their views."""
     return warehouse.warehouse_catalog(spark, working_copy(spark, folder, *WAREHOUSE_TABLES))
 
 

@@ -1,5 +1,7 @@
 WITH summary AS (
-    SELECT [count(DISTINCT job_post_id), count(DISTINCT category_name), count(DISTINCT company_name)] AS counts
+    SELECT [
+        count(DISTINCT job_post_id), count(DISTINCT category_name), count(DISTINCT company_name)
+    ] AS counts
     FROM {{default_pairs}}
     LEFT JOIN company USING (company_id)
 )
@@ -14,6 +16,8 @@ SELECT report, position, category_name, value
 FROM {{top_lists category_pairs=default_pairs}}
 WHERE position <= 10
 UNION ALL
-SELECT 'opportunity_ranking', position, category_name, opportunity_score FROM {{opportunity_ranking}}
+SELECT 'opportunity_ranking', position, category_name, opportunity_score
+FROM {{opportunity_ranking}}
 UNION ALL
-SELECT 'shortage_ranking', position, category_name, talent_shortage_signal_score FROM {{shortage_ranking}}
+SELECT 'shortage_ranking', position, category_name, talent_shortage_signal_score
+FROM {{shortage_ranking}}

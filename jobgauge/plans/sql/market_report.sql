@@ -15,9 +15,11 @@ WITH reports AS (
         total_job_postings
     FROM {{category_summary}}
     UNION ALL
-    SELECT 'shortage_candidates', position, category_name, total_vacancies FROM {{shortage_candidates}}
+    SELECT 'shortage_candidates', position, category_name, total_vacancies
+    FROM {{shortage_candidates}}
     UNION ALL
-    SELECT 'opportunity_scores', position, category_name, opportunity_score FROM {{opportunity_components}}
+    SELECT 'opportunity_scores', position, category_name, opportunity_score
+    FROM {{opportunity_components}}
     UNION ALL
     SELECT 'shortage_scores', position, category_name, talent_shortage_signal_score
     FROM {{shortage_components}}

@@ -11,8 +11,9 @@ from jobgauge.analysis.scores import shortage_metrics
 from jobgauge.loading.normalize import build_lookups, category_tables, job_postings
 from jobgauge.loading.warehouse_quality import table_row_counts
 from jobgauge.schema import WAREHOUSE_TABLES, Tables
+from jobgauge.session import run_together
 from jobgauge.sources.csv_export import read_raw_csv
-from jobgauge.sources.store import TableStore, run_together
+from jobgauge.sources.store import TableStore
 from jobgauge.sources.tables import open_tables, write_tables
 
 log = logging.getLogger(__name__)
@@ -34,7 +35,7 @@ class BuildReport:
 
 
 def open_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """A warehouse's tables and its two views, which SQL can then use by name. Nothing is written."""
+    """A warehouse's tables and two views, which SQL can then use by name. Nothing is written."""
     tables = dict(open_tables(spark, folder, *WAREHOUSE_TABLES))
     relations = tables | {name: view(tables) for name, view in VIEWS.items()}
     for name, rows in relations.items():
@@ -43,7 +44,7 @@ def open_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def load_raw_table(spark: SparkSession, csv_path: str, folder: str, **csv_options) -> DataFrame:
-    """Store a CSV export as the folder's raw table and nothing else, to look at it before a build."""
+    """Store a CSV export as a raw table and nothing else, to look at it before a build."""
     raw = read_raw_csv(spark, csv_path, **csv_options)
     return write_tables(spark, {RAW_TABLE: raw}, folder)[RAW_TABLE]
 

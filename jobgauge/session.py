@@ -1,16 +1,21 @@
-"""The Spark session that the command line uses. The library itself works with any session."""
+"""Starting a Spark session and keeping it busy. The library works with any other session too."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Both are on by default; joins on a hot posting id, employer or category rely on them.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
+    # The hottest join keys are salted. Let Spark split whatever skew is left, at any price.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting wherever every partition turns out small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One dashboard run generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -19,3 +24,10 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle partitions come from ``spark-submit``."""
     chosen = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("jobgauge").config(map=chosen).getOrCreate()
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side, so that one's last tasks don't leave the cluster idle."""
+    with ThreadPoolExecutor() as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [outcome.result() for outcome in outcomes]

@@ -4,6 +4,7 @@ They go through Hadoop, so a path may be on any file system that the cluster can
 """
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -19,11 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The name that sorts last among the files matching a glob pattern, if there is any."""
+def matching_names(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of the files and folders that match a glob pattern, in descending order."""
     file_system, location = _resolve(spark, pattern)
-    matches = file_system.globStatus(location)
-    return matches[len(matches) - 1].getPath().getName() if matches else None
+    for match in reversed(file_system.globStatus(location) or ()):
+        yield match.getPath().getName()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -56,3 +57,10 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder of ``make_temporary_folder`` early. Any other path is left alone."""
+    file_system, location = _resolve(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)

@@ -1,11 +1,16 @@
 """Intermediate results that must outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobgauge.sources import files
 
+_SHORT_LIVED: ContextVar[list[str]] = ContextVar("short_lived_folders")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -20,7 +25,22 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return files.make_temporary_folder(spark, _shared_folder(spark))
+    path = files.make_temporary_folder(spark, _shared_folder(spark))
+    _SHORT_LIVED.get([]).append(path)
+    return path
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside this block at its end, as an endless job must."""
+    made: list[str] = []
+    token = _SHORT_LIVED.set(made)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(token)
+        for path in made:
+            files.remove_temporary_folder(spark, path)
 
 
 def materialize(

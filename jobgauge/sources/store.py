@@ -8,25 +8,18 @@ overwritten or deleted here. One job at a time may write to a folder.
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Mapping
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from jobgauge.operators.hot_keys import find_hot_keys, salted_join
 from jobgauge.schema import Tables
+from jobgauge.session import run_together
 from jobgauge.sources import files
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
-    """Run independent steps side by side, so that one's last tasks don't leave the cluster idle."""
-    with ThreadPoolExecutor() as pool:
-        for outcome in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
-            outcome.result()
-
-
 class TableStore(Mapping[str, DataFrame]):
     """The newest published tables of a folder, plus the changes made through this object."""
 
@@ -36,7 +29,7 @@ class TableStore(Mapping[str, DataFrame]):
         self.version = 0
         self.batch_id: int | None = None
         self._tables: dict[str, dict] = {}
-        newest = files.last_match(spark, f"{self.folder}/_versions/*.json")
+        newest = next(files.matching_names(spark, f"{self.folder}/_versions/*.json"), None)
         if newest:
             listing = json.loads(files.read_text(spark, f"{self.folder}/_versions/{newest}"))
             self.version = int(newest.removesuffix(".json"))
@@ -59,6 +52,19 @@ class TableStore(Mapping[str, DataFrame]):
         """The folders and files that make up a table, relative to the store."""
         return list(self._tables[name]["paths"])
 
+    def superseded_folders(self) -> list[str]:
+        """The write folders that no current table uses: those of older versions and stopped jobs.
+
+        They can be deleted when no job is writing here and none still reads an older version.
+        """
+        in_use = {path.split("/")[1] for name in self for path in self.paths(name)}
+        return [
+            f"{self.folder}/{name}/{write_id}"
+            for name in self
+            for write_id in files.matching_names(self.spark, f"{self.folder}/{name}/*")
+            if write_id not in in_use
+        ]
+
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._write(name, rows, kept=[])
@@ -72,21 +78,22 @@ class TableStore(Mapping[str, DataFrame]):
         self._write(name, rows, kept=self.paths(name) if name in self else [])
 
     def replace_keys(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
-        """Drop the stored rows that match ``keys`` in all of its columns, and add ``rows``.
+        """Drop the stored rows that match the one column of ``keys``, and add ``rows``.
 
         Only the files that hold a match are rewritten; of the others just the keys are read.
         """
         table = self[name]
-        located = table.select(*keys.columns, "_metadata.file_name")
-        matches = located.join(keys, keys.columns, "left_semi").select("file_name").distinct()
-        stale = {row.file_name for row in matches.collect()}
+        (key,) = keys.columns
+        hot = find_hot_keys(table, keys, key)
+        matches = salted_join(table.select(key, "_metadata.file_name"), keys, key, "left_semi", hot)
+        stale = {row.file_name for row in matches.select("file_name").distinct().collect()}
 
         kept, rewritten = [], []
         for address in sorted(table.inputFiles()):
             *_, write_id, file_name = address.split("/")
             (rewritten if file_name in stale else kept).append(f"{name}/{write_id}/{file_name}")
         if rewritten:
-            survivors = self._read(name, rewritten).join(keys, keys.columns, "left_anti")
+            survivors = salted_join(self._read(name, rewritten), keys, key, "left_anti", hot)
             rows = rows.unionByName(survivors)
         self._write(name, rows.select(*table.columns), kept)
 

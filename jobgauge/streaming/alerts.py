@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jobgauge.analysis.saved_selections import SELECTION_ID, match_selections
 from jobgauge.loading.normalize import extract_categories, with_stored_names
+from jobgauge.operators.hot_keys import salted_join
 from jobgauge.schema import POSTING_ID, Tables
 from jobgauge.sources.scratch import materialize
 from jobgauge.sources.store import TableStore
@@ -19,9 +20,10 @@ ALERTS = KeyedTable("alerts", [SELECTION_ID, POSTING_ID])
 
 def _add_alerts(postings: DataFrame, store: TableStore, matches: DataFrame) -> None:
     matches = materialize(matches, store.spark)
+    ids = matches.select(POSTING_ID).distinct()
     # An anti-join with all stored postings would shuffle them in every batch. Looking up the
     # batch's ids first only scans them.
-    stored = postings.select(POSTING_ID).join(matches, POSTING_ID, "left_semi").distinct()
+    stored = salted_join(postings.select(POSTING_ID), ids, POSTING_ID, "left_semi").distinct()
     ALERTS.upsert(store, matches.join(stored, POSTING_ID, "left_anti").select(*matches.columns))
 
 
@@ -51,4 +53,5 @@ def alert_selections(
         .where("is_news")
         .drop("is_news")
     )
-    return publish_changes(matches, folder, partial(_add_alerts, warehouse["job_posting"]), interval)
+    add_alerts = partial(_add_alerts, warehouse["job_posting"])
+    return publish_changes(matches, folder, add_alerts, interval)

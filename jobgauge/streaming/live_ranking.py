@@ -21,8 +21,8 @@ from jobgauge.loading.normalize import (
     sources_of,
     with_stored_names,
 )
-from jobgauge.operators.unions import union_all
 from jobgauge.operators.top_k import with_position
+from jobgauge.operators.unions import union_all
 from jobgauge.schema import CATEGORY_NAME, POSTING_ID
 from jobgauge.sources.scratch import materialize
 from jobgauge.sources.store import TableStore
@@ -45,12 +45,14 @@ def _contributions(latest: DataFrame, categories: DataFrame) -> DataFrame:
         .groupBy(POSTING_ID)
         .agg(F.collect_list(CATEGORY_NAME).alias("names"))
     )
-    return identified(latest).select(POSTING_ID, *cleaned(*_MEASURED)).join(names, POSTING_ID, "left")
+    measures = identified(latest).select(POSTING_ID, *cleaned(*_MEASURED))
+    return measures.join(names, POSTING_ID, "left")
 
 
 def _signed(contributions: DataFrame, sign: int) -> DataFrame:
     """What to add to the totals. Known values are counted, to tell a sum of none from a zero."""
-    return contributions.selectExpr("*", f"posexplode(names) AS (place, {CATEGORY_NAME})").selectExpr(
+    pairs = contributions.selectExpr("*", f"posexplode(names) AS (place, {CATEGORY_NAME})")
+    return pairs.selectExpr(
         CATEGORY_NAME,
         f"{sign}L * int(array_position(names, {CATEGORY_NAME}) = place + 1) AS total_job_postings",
         *(f"{sign}L * coalesce({column}, 0) AS {column}" for column in _SUMMED),

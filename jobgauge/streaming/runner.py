@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from jobgauge.schema import TABLE_SCHEMAS
+from jobgauge.sources.scratch import short_lived_scratch
 from jobgauge.sources.store import TableStore
 
 # A backlog is worked off in batches of at most this size.
@@ -27,7 +28,8 @@ def read_arrivals(
     spark: SparkSession, path: str, table: str, max_files: int | None = None
 ) -> DataFrame:
     """The Parquet files arriving at ``path``, as a stream of ``jobs_raw`` or ``job_updates``."""
-    limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    by_size = {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    limit = {"maxFilesPerTrigger": max_files} if max_files else by_size
     return spark.readStream.schema(TABLE_SCHEMAS[table]).options(**limit).parquet(path)
 
 
@@ -57,7 +59,7 @@ def publish_changes(
     apply: Callable[[TableStore, DataFrame], None],
     interval: str | None,
 ) -> StreamingQuery:
-    """Let ``apply`` work the rows of ``aggregate`` that each batch touched into the folder's tables.
+    """Let ``apply`` work the ``aggregate`` rows that each batch touched into the folder's tables.
 
     The tables are published together with the batch's number, so a batch that is replayed after
     a stop isn't applied twice. ``apply`` must read the rows exactly once.
@@ -72,7 +74,8 @@ def publish_changes(
             return
         if store.batch_id is not None and store.batch_id > batch_id:
             raise RuntimeError(f"The checkpoint in {folder} is older than its tables")
-        apply(store, changes)
+        with short_lived_scratch(spark):
+            apply(store, changes)
         store.publish(batch_id)
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(handle)

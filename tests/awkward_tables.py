@@ -28,7 +28,7 @@ CATEGORIES = {
     8: "\N{GRINNING FACE}",
     **{number: f"Field {number}" for number in range(9, 16)},
 }
-TITLES = ["Cook", " COOK\t", "Head  Cook", "head\ncook", "Caf\xe9 Host", "CAF\xc9 HOST", " ", "", None]
+TITLES = ["Cook", " COOK\t", "Head  Cook", "head\ncook", "Caf\xe9 Aid", "CAF\xc9 AID", " ", None]
 LABELS = ["Acme", " Acme\xa0", "acme", "\tAcme", "Zed, Ltd", "\N{GRINNING FACE}", " ", "", None]
 NUMBERS = [*"0112235", "2.5", "-1.5", " 4 ", "1e1", "007", "3+", "1,000", "99999999999", "", None]
 AMOUNTS = ["3000", "3000.005", "4000.01", "4e3", "1", "0", "-2.675", "90000", "$5", "NaN", None]
@@ -82,7 +82,8 @@ def _links(rng: random.Random) -> list[tuple]:
 def _category_cell(rng: random.Random) -> str | None:
     ids = [1, 2, 3, 4, 5, 20, 21, "5", 2.9, "x", "2.5", None, 2**31]
     names = ["One", "One", " Two\t", "Three", "three", "", 7, None]
-    items = [{"id": rng.choice(ids), "category": rng.choice(names)} for _ in range(rng.randrange(6))]
+    length = rng.randrange(6)
+    items = [{"id": rng.choice(ids), "category": rng.choice(names)} for _ in range(length)]
     spellings = [repr(items), json.dumps([5, *items]), json.dumps(items)[:-1], repr(tuple(items))]
     return rng.choice([*[json.dumps(items)] * 6, *spellings, *map(json.dumps, items[:1]), None])
 
@@ -120,7 +121,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "job_posting": _postings(rng),
         "job_category": _links(rng),
         "category": list(CATEGORIES.items()),
-        "company": [(1, "Acme"), *((n, f"Employer {n // 2 if n < 9 else n}") for n in range(5, 80))],
+        "company": [(1, "Acme"), *((n, f"Firm {n // 2 if n < 9 else n}") for n in range(5, 80))],
         "employment_type": [(1, "Acme"), (2, "Twin"), (3, "Twin")],
         "position_level": [(1, "acme"), (2, "acme"), (3, ""), (40, "Unused")],
         "jobs_raw": [(2 * order - 100, *_export_cells(rng, 1500)) for order in range(1800)],
@@ -128,7 +129,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "filter_selections": [
             (1, [], -5, 30000, -1, 20, None, None, 10, 100, 100),
             (2, [], 3000, 3000, 1, 1, *spring, 3, 0, 2),
-            (3, ["Software and Cloud", "", "Software and Cloud"], 0, 9000, 0, 2, spring[0], None, 1, 0, 0),
+            (3, [CATEGORIES[1], "", CATEGORIES[1]], 0, 9000, 0, 2, spring[0], None, 1, 0, 0),
             (4, ["*"], 0, 9000, 0, 20, None, spring[1], 5, 1, 1),
             (5, [None], 0, 30000, 0, 20, None, None, 5, 0, 0),
             (6, [], 9000, 1000, 3, 0, None, None, 0, 0, 0),

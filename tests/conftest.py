@@ -50,6 +50,7 @@ def spark_at_scale(spark):
     """A session that plans as it would for huge tables: no broadcasts, and hot keys salted."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.crossJoin.enabled", "false")
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(hot_keys, "HOT_ROWS", 50)
         patch.setattr(hot_keys, "SAMPLE_FRACTION", 0.5)

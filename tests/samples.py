@@ -68,20 +68,23 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
-def _dirty_row(*cells: str | None) -> dict:
-    names = "id company categories years vacancies salary applications views posted"
-    return dict(zip(names.split(), cells, strict=True))
-
-
 # A made-up export with a repeated id, a missing id, two names for one category and bad cells.
-DIRTY_EXPORT = [
-    _dirty_row("J1", " Beta ", cell((21, "IT"), (3, "Finance")), "0", "2", "3000", "4", "40", "2024-03-05"),
-    _dirty_row(
-        "J2", "Acme", cell((3, "Banking"), (3, "Banking"), (9, "Consulting")),
-        "5", "0", "5000.01", "6", "10", "06/03/2024",
-    ),
-    _dirty_row("J3", "   ", "[]", "abc", "1", None, None, None, "2024-03-07"),
-    _dirty_row(None, "Aardvark", cell((99, "Ghost")), "1", "1", "1000", "1", "1", "2024-03-01"),
-    _dirty_row("J1", "Beta", cell((9, "Consulting"))[1:-1], "1", "3", "4000", "2", "20", "2024-03-08"),
-    _dirty_row("J4", "Acme", "[{'id': 21, 'category': 'IT'}]", "25", "1", "90000", "0", "5", "31/02/2024"),
-]
+_DIRTY_COLUMNS = {
+    "id": ["J1", "J2", "J3", None, "J1", "J4"],
+    "company": [" Beta ", "Acme", "   ", "Aardvark", "Beta", "Acme"],
+    "categories": [
+        cell((21, "IT"), (3, "Finance")),
+        cell((3, "Banking"), (3, "Banking"), (9, "Consulting")),
+        "[]",
+        cell((99, "Ghost")),
+        '{"id": 9, "category": "Consulting"}',
+        "[{'id': 21, 'category': 'IT'}]",
+    ],
+    "years": ["0", "5", "abc", "1", "1", "25"],
+    "vacancies": ["2", "0", "1", "1", "3", "1"],
+    "salary": ["3000", "5000.01", None, "1000", "4000", "90000"],
+    "applications": ["4", "6", None, "1", "2", "0"],
+    "views": ["40", "10", None, "1", "20", "5"],
+    "posted": ["2024-03-05", "06/03/2024", "2024-03-07", "2024-03-01", "2024-03-08", "31/02/2024"],
+}
+DIRTY_EXPORT = [dict(zip(_DIRTY_COLUMNS, cells)) for cells in zip(*_DIRTY_COLUMNS.values())]
