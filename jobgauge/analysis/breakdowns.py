@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobgauge.analysis.market import Market
 from jobgauge.analysis.measures import standard, summarize
-from jobgauge.analysis.scores import OPPORTUNITY, SHORTAGE, large_enough
+from jobgauge.analysis.scores import OPPORTUNITY, SHORTAGE_SIGNAL, large_enough
 from jobgauge.functions.text import has_title, title_key
 from jobgauge.operators.top_k import top_k
 from jobgauge.schema import CATEGORY_NAME, POSTING_ID
@@ -22,18 +22,19 @@ def by_month(market: Market) -> Market:
 def monthly_shortage_trend(market: Market, min_postings: int = 0) -> DataFrame:
     """Each category's shortage signal and rank within each month, beside the month before."""
     keys = ["month_start", CATEGORY_NAME]
-    inputs = summarize(by_month(market).pairs(), keys, SHORTAGE.inputs)
-    scored = SHORTAGE.apply(inputs, min_postings, within=["month_start"])
+    inputs = summarize(by_month(market).pairs(), keys, SHORTAGE_SIGNAL.inputs)
+    scored = SHORTAGE_SIGNAL.apply(inputs, min_postings, within=["month_start"])
 
-    in_month = Window.partitionBy("month_start").orderBy(F.desc(SHORTAGE.headline))
+    signal = SHORTAGE_SIGNAL.headline
+    in_month = Window.partitionBy("month_start").orderBy(F.desc(signal))
     over_time = Window.partitionBy(CATEGORY_NAME).orderBy("month_start")
     follows_on = F.lag("month_start").over(over_time) == F.add_months("month_start", -1)
     return scored.select(
         *keys,
         "total_job_postings",
-        SHORTAGE.headline,
+        signal,
         F.rank().over(in_month).alias("month_rank"),
-        F.when(follows_on, F.lag(SHORTAGE.headline).over(over_time)).alias("previous_score"),
+        F.when(follows_on, F.lag(signal).over(over_time)).alias("previous_score"),
     )
 
 

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobgauge.analysis.market import Market
-from jobgauge.analysis.measures import standard, summarize
+from jobgauge.analysis.measures import SUMS, standard, summarize, with_interest_ratios
 from jobgauge.analysis.reports import TOP_N
-from jobgauge.analysis.scores import MIN_POSTINGS, SHORTAGE, Score, category_scores
-from jobgauge.functions.arithmetic import safe_ratio
+from jobgauge.analysis.scores import MIN_POSTINGS, SHORTAGE_SIGNAL, Score
 from jobgauge.schema import CATEGORY_NAME, POSTING_ID
 from jobgauge.sources.scratch import materialize
 
@@ -88,36 +87,32 @@ def ranking_confidence(
     leaves without postings or openings. ``is_firm`` says that the rank interval stays within one
     place of ``shortage_rank``.
     """
-    signal = SHORTAGE.headline
+    totals = standard("total_job_postings", *SUMS)
+    block = F.pmod(F.xxhash64(POSTING_ID, F.lit(seed)), F.lit(blocks))
+    links = replace(market.links, bridge=market.links.bridge.withColumn("block", block))
+    per_block = materialize(summarize(market.postings, [CATEGORY_NAME, "block"], totals, links))
+
+    signal = SHORTAGE_SIGNAL.headline
+
+    def ranked(weighted_blocks: DataFrame, threshold: int) -> DataFrame:
+        sums = (F.expr(f"sum(weight * {total}) AS {total}") for total in totals)
+        inputs = with_interest_ratios(weighted_blocks.groupBy("resample", CATEGORY_NAME).agg(*sums))
+        place = F.rank().over(Window.partitionBy("resample").orderBy(F.desc(signal)))
+        return SHORTAGE_SIGNAL.apply(inputs, threshold, ["resample"]).withColumn("place", place)
+
     observed = materialize(
-        category_scores(market, SHORTAGE, min_postings).selectExpr(
-            f"rank() OVER (ORDER BY {signal} DESC) AS shortage_rank",
-            CATEGORY_NAME,
-            "total_job_postings",
-            signal,
+        ranked(per_block.selectExpr("*", "0 AS resample", "1 AS weight"), min_postings).selectExpr(
+            CATEGORY_NAME, "place AS shortage_rank", "total_job_postings", signal
         )
     )
-
-    totals = standard("total_job_postings", "total_vacancies", "total_applications", "total_views")
-    block = F.pmod(F.xxhash64(POSTING_ID, F.lit(seed)), F.lit(blocks))
-    links = replace(market.links, bridge=market.links.bridge.withColumn("block", block))
-    inputs = (
-        summarize(market.postings, [CATEGORY_NAME, "block"], totals, links)
+    resampled = (
+        per_block.join(observed, CATEGORY_NAME, "left_semi")
         .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
         .withColumn("weight", _poisson_draw("block", "resample", F.lit(seed)))
-        .groupBy("resample", CATEGORY_NAME)
-        .agg(*(F.expr(f"sum(weight * {total}) AS {total}") for total in totals))
-        .withColumn("applications_per_vacancy", safe_ratio("total_applications", "total_vacancies"))
-        .withColumn("views_per_posting", safe_ratio("total_views", "total_job_postings"))
-        .join(observed, CATEGORY_NAME, "left_semi")
     )
-
     ends = [(1 - level) / 2, (1 + level) / 2]
-    place = F.rank().over(Window.partitionBy("resample").orderBy(F.desc(signal)))
     intervals = (
-        SHORTAGE.without("salary_attractiveness_score")
-        .apply(inputs, within=["resample"])
-        .withColumn("place", place)
+        ranked(resampled, threshold=0)
         .groupBy(CATEGORY_NAME)
         .agg(
             F.percentile(signal, ends).alias("scores"),

@@ -64,12 +64,16 @@ VACANCIES = Total("number_of_vacancies")
 APPLICATIONS = Total("total_applications")
 VIEWS = Total("total_views")
 
-STANDARD_MEASURES: Mapping[str, Measure] = {
-    "total_job_postings": POSTINGS,
-    "entry_level_job_postings": ENTRY_LEVEL_POSTINGS,
+SUMS = {
     "total_vacancies": VACANCIES,
     "total_applications": APPLICATIONS,
     "total_views": VIEWS,
+    "salaried_rows": Total("IF(average_salary IS NULL, NULL, 1)"),
+}
+STANDARD_MEASURES: Mapping[str, Measure] = {
+    "total_job_postings": POSTINGS,
+    "entry_level_job_postings": ENTRY_LEVEL_POSTINGS,
+    **SUMS,
     "median_average_salary": Median("average_salary", money=True),
     "median_min_years_experience": Median("minimum_years_experience"),
     "entry_level_share": Ratio(ENTRY_LEVEL_POSTINGS, POSTINGS),
@@ -85,6 +89,16 @@ def standard(*names: str) -> dict[str, Measure]:
     return {name: STANDARD_MEASURES[name] for name in names}
 
 
+def with_interest_ratios(totals: DataFrame) -> DataFrame:
+    """Add the two measures of applicant interest to totals that were summed up elsewhere."""
+    return totals.withColumns(
+        {
+            "applications_per_vacancy": safe_ratio("total_applications", "total_vacancies"),
+            "views_per_posting": safe_ratio("total_views", "total_job_postings"),
+        }
+    )
+
+
 def summarize(
     rows: DataFrame,
     keys: Sequence[str],

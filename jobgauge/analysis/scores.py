@@ -32,13 +32,15 @@ class Score:
     """A score's recipe: ``components`` are ranks of measures or blends of earlier components.
 
     The last component is the score itself. ``shown`` are the columns of its ranking, and
-    ``sort_keys`` the orders offered for it.
+    ``sort_keys`` the orders offered for it. ``also_required`` measures must be known for a group
+    to be scored, though they aren't ranked.
     """
 
     name: str
     components: Mapping[str, Rank | Weights]
     shown: Sequence[str]
     sort_keys: Sequence[str]
+    also_required: Sequence[str] = ()
 
     @property
     def headline(self) -> str:
@@ -52,8 +54,8 @@ class Score:
 
     @property
     def inputs(self) -> dict[str, Measure]:
-        """The measures that are ranked."""
-        return standard(*(rank.column for rank in self._ranks.values()))
+        """The measures that a group needs in order to be scored."""
+        return standard(*(rank.column for rank in self._ranks.values()), *self.also_required)
 
     @property
     def measures(self) -> dict[str, Measure]:
@@ -68,11 +70,6 @@ class Score:
                 raise ValueError(f"{name} is not a blend of {', '.join(weights)}")
         return replace(self, components={**self.components, **blends})
 
-    def without(self, component: str) -> "Score":
-        """The same score less a component that no blend uses, so its input isn't needed."""
-        kept = {name: recipe for name, recipe in self.components.items() if name != component}
-        return replace(self, components=kept)
-
     def apply(
         self, groups: DataFrame, min_postings: int | Column = 0, within: Sequence[str] = ()
     ) -> DataFrame:
@@ -189,6 +186,15 @@ SHORTAGE = Score(
 
 SCORES = (OPPORTUNITY, SHORTAGE)
 
+# The same signal for the same groups, where the pay rank isn't shown and its median can be saved.
+SHORTAGE_SIGNAL = Score(
+    name=SHORTAGE.name,
+    components={n: c for n, c in SHORTAGE.components.items() if n != "salary_attractiveness_score"},
+    shown=("total_job_postings", "total_vacancies", "applications_per_vacancy", SHORTAGE.headline),
+    sort_keys=(SHORTAGE.headline,),
+    also_required=("salaried_rows",),
+)
+
 SUMMARY_MEASURES = standard(
     "total_job_postings",
     "total_vacancies",

@@ -15,12 +15,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobgauge.functions.text import strip_white_space
-
-_JSON_TYPE = "array<struct<id:int,category:string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_ITEMS_TYPE = "array<struct<category_id:bigint,category_name:string>>"
-_ITEMS_ARROW_TYPE = pa.list_(pa.struct({"category_id": pa.int64(), "category_name": pa.string()}))
+_ITEMS_TYPE = "array<struct<id:int,category:string>>"
+_ITEMS_ARROW_TYPE = pa.list_(pa.struct({"id": pa.int32(), "category": pa.string()}))
 
 # The helpers below travel with the task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -40,7 +37,7 @@ def _item(element: object) -> tuple[int, str] | None:
             with suppress(ValueError, OverflowError):
                 if -(2**31) <= int(number) < 2**31:
                     # An escape can spell half a surrogate pair, which UTF-8 can't hold.
-                    return int(number), str(name).strip().encode(errors="replace").decode()
+                    return int(number), str(name).encode(errors="replace").decode()
     return None
 
 
@@ -59,27 +56,20 @@ def _is_complete(element: Column) -> Column:
     return element["id"].isNotNull() & element["category"].isNotNull()
 
 
-def _as_item(element: Column) -> Column:
-    return F.struct(
-        element["id"].cast("bigint").alias("category_id"),
-        strip_white_space(element["category"]).alias("category_name"),
-    )
-
-
 def with_category_items(rows: DataFrame) -> DataFrame:
-    """Add ``items``: the valid ``(category_id, category_name)`` entries of ``categories``.
+    """Add ``items``: the valid (``id``, ``category``) entries of the ``categories`` cell.
 
     An item is an object with a 32-bit ``id`` (a fraction is cut off, integer text is accepted)
     and a ``category``. A lone object counts as a list of one, a broken element doesn't take its
     siblings with it, and an unreadable cell gives an empty array. Works on streams too.
     """
     parsed = F.col("items")
-    regular = F.when(F.forall(parsed, _is_complete), F.transform(parsed, _as_item))
+    regular = F.when(F.forall(parsed, _is_complete), parsed)
     irregular = F.arrow_udf(_read_irregular_cells, _ITEMS_TYPE)(
         F.when(parsed.isNull(), F.col("categories"))
     )
     return (
-        rows.withColumn("items", F.from_json("categories", _JSON_TYPE, _STRICT_JSON))
+        rows.withColumn("items", F.from_json("categories", _ITEMS_TYPE, _STRICT_JSON))
         .withColumn("items", regular)
         .withColumn("items", F.coalesce(parsed, irregular, F.array()))
     )

@@ -38,7 +38,7 @@ def strip_white_space(text: Column | str) -> Column:
 
 def title_key(title: Column | str) -> Column:
     """A title in lower case with single spaces, so that layout doesn't make titles differ."""
-    return F.trim(F.regexp_replace(F.lower(title), r"\s+", " "))
+    return F.trim(F.regexp_replace(F.lower(title), r"\s{2,}|[\t-\r]", " "))
 
 
 def has_title(title: Column | str) -> Column:

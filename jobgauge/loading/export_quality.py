@@ -71,7 +71,7 @@ def rows_with_losses(raw: DataFrame) -> DataFrame:
     """
     first_to_name = (
         with_category_items(identified(raw))
-        .withColumn("category_id", F.explode("items.category_id"))
+        .withColumn("category_id", F.explode("items.id"))
         .groupBy(POSTING_ID, "category_id")
         .agg(
             F.min("source_order").alias("source_order"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobgauge.functions.casts import SAFE_CASTS
 from jobgauge.functions.category_cells import with_category_items
-from jobgauge.functions.text import clean_label, is_blank
+from jobgauge.functions.text import clean_label, is_blank, strip_white_space
 from jobgauge.operators.hot_keys import left_join_each
 from jobgauge.operators.numbering import dense_ids
 from jobgauge.schema import (
@@ -104,7 +104,13 @@ def extract_categories(raw: DataFrame, *typed: str) -> DataFrame:
         # A plain explode would make Spark add a "not empty" filter that reads every cell again.
         .selectExpr(*row, *typed, "posexplode_outer(items) AS (place, item)")
         .where("place IS NOT NULL")
-        .selectExpr(*row, "place + 1 AS category_order", "item.*", *typed)
+        .select(
+            *row,
+            F.expr("place + 1 AS category_order"),
+            F.expr("bigint(item.id) AS category_id"),
+            strip_white_space("item.category").alias("category_name"),
+            *typed,
+        )
     )
 
 

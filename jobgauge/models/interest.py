@@ -24,7 +24,9 @@ from jobgauge.sources.scratch import materialize, materialize_and_count
 
 _METRIC = "area under the ROC curve"
 _IS_TRAINING = "NOT held_out AND label IS NOT NULL"
-_PENALTY = 3
+_PENALTY = 10
+# Each iteration is a pass over the training rows, and further ones hardly change the order of risks.
+_ITERATIONS = 30
 _RISK_DIGITS = 4
 
 
@@ -85,7 +87,10 @@ def low_interest_risk(market: Market, held_out_from: date = HELD_OUT_FROM) -> Fi
 
     vectorizer = term_vectorizer(training)
     regression = LogisticRegression(
-        family="binomial", regParam=_PENALTY / training_rows, standardization=False, tol=1e-4
+        family="binomial",
+        maxIter=_ITERATIONS,
+        regParam=_PENALTY / training_rows,
+        standardization=False,
     ).fit(vectorizer.transform(training))
     weights = dict(zip(vectorizer.vocabulary, regression.coefficients)) | {"": regression.intercept}
     risks = materialize(_risks(held_out, weights))

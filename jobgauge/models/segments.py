@@ -1,7 +1,5 @@
 """Segmenting employers by hiring volume, pay, openness to beginners and applicant interest."""
 
-from operator import itemgetter
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
@@ -12,7 +10,8 @@ from jobgauge.analysis.measures import is_entry_level
 from jobgauge.analysis.selection import USABLE_SALARY
 from jobgauge.sources.scratch import materialize
 
-_POINT = "array(ln(posting_rows), ln(mean_salary), entry_level_share, log1p(mean_applications))"
+_POINT = "array(ln(mean_salary), ln(posting_rows), entry_level_share, log1p(mean_applications))"
+_MAX_STARTS = 10
 
 
 def employer_profiles(postings: DataFrame, min_rows: int = 5) -> DataFrame:
@@ -30,17 +29,19 @@ def employer_profiles(postings: DataFrame, min_rows: int = 5) -> DataFrame:
     )
 
 
-def _badness(model: KMeansModel) -> tuple[int, float]:
-    return model.summary.clusterSizes.count(0), model.summary.trainingCost
+def _k_means(features: DataFrame, segments: int) -> KMeansModel:
+    """The first seeded run that leaves no cluster empty."""
+    for seed in range(_MAX_STARTS):
+        model = KMeans(k=segments, seed=seed, maxIter=60, tol=0.01).fit(features)
+        if len(model.clusterCenters()) == segments and all(model.summary.clusterSizes):
+            break
+    return model
 
 
-def employer_segments(
-    postings: DataFrame, segments: int = 5, min_rows: int = 5, starts: int = 2
-) -> DataFrame:
+def employer_segments(postings: DataFrame, segments: int = 5, min_rows: int = 5) -> DataFrame:
     """``employer_profiles`` with a k-means ``segment``, numbered from the lowest-paying one.
 
-    The four measures are standardised first, volume, pay and interest on a log scale. The best
-    of several seeded ``starts`` is kept.
+    The four measures are standardised first, volume, pay and interest on a log scale.
     """
     profiles = materialize(employer_profiles(postings, min_rows))
     points = profiles.withColumn("point", F.expr(_POINT))
@@ -48,17 +49,14 @@ def employer_segments(
     some = [row.point for row in points.select("point").distinct().take(segments + 1)]
     if len(some) <= segments:
         # Too few different employers to cluster: each kind is a segment of its own.
-        by_pay = F.lit(sorted(some, key=itemgetter(1, 0, 2, 3))).cast("array<array<double>>")
-        segment = F.array_position(by_pay, F.col("point"))
+        segment = F.array_position(F.lit(sorted(some)).cast("array<array<double>>"), F.col("point"))
     else:
         vectors = points.withColumn("point", array_to_vector(F.col("point")))
         scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
-        scaled = materialize(scaler.fit(vectors).transform(vectors))
-        k_means = KMeans(k=segments, maxIter=60, tol=0.01)
-        fits = (k_means.setSeed(seed).fit(scaled) for seed in range(starts))
-        model = min(fits, key=_badness)
+        features = scaler.fit(vectors).transform(vectors)
+        model = _k_means(features, segments)
         centres = model.clusterCenters()
-        by_pay = F.lit(sorted(range(len(centres)), key=lambda cluster: centres[cluster][1]))
-        points = model.transform(scaled)
-        segment = F.array_position(by_pay, F.col("prediction"))
+        by_pay = sorted(range(len(centres)), key=lambda cluster: centres[cluster][0])
+        points = model.transform(features)
+        segment = F.array_position(F.lit(by_pay), F.col("prediction"))
     return points.select(*profiles.columns, segment.cast("int").alias("segment"))

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobgauge.analysis.scores import SHORTAGE
-from jobgauge.functions.arithmetic import safe_ratio
+from jobgauge.analysis.measures import SUMS, with_interest_ratios
+from jobgauge.analysis.scores import SHORTAGE_SIGNAL
 from jobgauge.loading.merge import latest_exports
 from jobgauge.loading.normalize import (
     cleaned,
@@ -34,7 +34,6 @@ LIVE_RANKING = "shortage_ranking"
 _CONTRIBUTIONS = KeyedTable("contributions", [POSTING_ID])
 _TOTALS = "category_totals"
 _MEASURED = ("number_of_vacancies", "total_applications", "total_views", "average_salary")
-_SUMMED = _MEASURED[:3]
 
 
 def _contributions(latest: DataFrame, categories: DataFrame) -> DataFrame:
@@ -55,22 +54,16 @@ def _signed(contributions: DataFrame, sign: int) -> DataFrame:
     return pairs.selectExpr(
         CATEGORY_NAME,
         f"{sign}L * int(array_position(names, {CATEGORY_NAME}) = place + 1) AS total_job_postings",
-        *(f"{sign}L * coalesce({column}, 0) AS {column}" for column in _SUMMED),
-        *(f"{sign}L * int({column} IS NOT NULL) AS known_{column}" for column in _MEASURED),
+        *(f"{sign}L * coalesce({s.expression}, 0) AS {name}" for name, s in SUMS.items()),
+        *(f"{sign}L * int({s.expression} IS NOT NULL) AS known_{name}" for name, s in SUMS.items()),
     )
 
 
 def _ranking(totals: DataFrame) -> DataFrame:
-    inputs = totals.where(" AND ".join(f"known_{column} > 0" for column in _MEASURED)).select(
-        CATEGORY_NAME,
-        "total_job_postings",
-        F.col("number_of_vacancies").alias("total_vacancies"),
-        safe_ratio("total_applications", "number_of_vacancies").alias("applications_per_vacancy"),
-        safe_ratio("total_views", "total_job_postings").alias("views_per_posting"),
-    )
-    scored = SHORTAGE.without("salary_attractiveness_score").apply(inputs)
-    shown = scored.select(*inputs.drop("views_per_posting").columns, SHORTAGE.headline)
-    return with_position(shown, [F.desc(SHORTAGE.headline), CATEGORY_NAME])
+    sums = {name: F.expr(f"IF(known_{name} > 0, {name}, NULL)") for name in SUMS}
+    scored = SHORTAGE_SIGNAL.apply(with_interest_ratios(totals.withColumns(sums)))
+    shown = scored.select(CATEGORY_NAME, *SHORTAGE_SIGNAL.shown)
+    return with_position(shown, [F.desc(SHORTAGE_SIGNAL.headline), CATEGORY_NAME])
 
 
 def _revise_ranking(categories: DataFrame, store: TableStore, latest: DataFrame) -> None:

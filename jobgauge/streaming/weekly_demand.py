@@ -50,7 +50,7 @@ def track_weekly_demand(raw: DataFrame, folder: str, interval: str | None = None
         .select(POSTING_ID, "items", *typed)
         .where("new_posting_date IS NOT NULL")
         .withColumn("week_start", F.trunc("new_posting_date", "week"))
-        .withColumn("category_id", F.explode(F.array_distinct("items.category_id")))
+        .withColumn("category_id", F.explode(F.array_distinct("items.id").cast("array<bigint>")))
         .selectExpr(*_CELL, entries, "current_timestamp() AS batch_time")
         .groupBy(*_CELL, POSTING_ID)
         .agg(

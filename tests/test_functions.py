@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from jobgauge.functions import casts, text
 from jobgauge.functions.arithmetic import safe_ratio, weighted_sum
-from jobgauge.functions.category_cells import with_category_items
+from jobgauge.loading.normalize import extract_categories
+from tests.samples import table, tuples
 
 MARCH_5 = date(2024, 3, 5)
 
@@ -95,8 +96,12 @@ def test_equal_weighted_sums_are_the_same_double(spark):
 
 
 def read_cells(spark, cells) -> dict:
-    rows = spark.createDataFrame([(cell,) for cell in cells], "categories string")
-    return {cell: list(map(tuple, items)) for cell, items in with_category_items(rows).collect()}
+    raw = table(spark, "jobs_raw", [{"id": "", "categories": cell} for cell in cells])
+    items = tuples(extract_categories(raw))
+    return {
+        cell: [item[3:] for item in items if item[1] == source_order]
+        for source_order, cell in enumerate(cells, start=1)
+    }
 
 
 def test_category_cells(spark):
