@@ -149,7 +149,7 @@ def open_vacancies_by_day(market: Market) -> DataFrame:
         " AS (day, postings, vacancies)"
     )
     changes = (
-        market.links.attach(periods, hot=[])
+        market.links.attach_to_ids(periods)
         # Two links to one name count twice in sums, but once in postings.
         .groupBy(POSTING_ID, CATEGORY_NAME, "opens", "uncovered", "closes")
         .agg(F.sum("vacancies").alias("vacancies"))

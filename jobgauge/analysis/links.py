@@ -1,12 +1,11 @@
 """The way from a posting id to its categories."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobgauge.operators.hot_keys import find_hot_keys, salted_join
+from jobgauge.operators.hot_keys import HotKeys, find_hot_keys, salted_join
 from jobgauge.schema import CATEGORY_NAME, POSTING_ID
 
 
@@ -25,20 +24,19 @@ class CategoryLinks:
         categories = self.categories.where(condition)
         return CategoryLinks(self.bridge.join(categories, "category_id", "left_semi"), categories)
 
-    def hot_ids(self, rows: DataFrame) -> list[str]:
+    def hot_ids(self, rows: DataFrame) -> HotKeys:
         """The posting ids that ``attach`` has to spread over several tasks."""
         return find_hot_keys(rows, self._ids(), POSTING_ID)
 
-    def attach(
-        self, rows: DataFrame, how: str = "inner", hot: Sequence[str] | None = None
-    ) -> DataFrame:
-        """Each row once per link of its posting id, with that link's ``category_name``.
-
-        ``hot`` saves looking for ``hot_ids``; it is empty for rows already reduced to few per id.
-        """
+    def attach(self, rows: DataFrame, how: str = "inner", hot: HotKeys | None = None) -> DataFrame:
+        """Each row once per link of its posting id, with that link's ``category_name``."""
         linked = salted_join(rows, self._ids(), POSTING_ID, how, hot)
         return linked.join(self.categories, "category_id", how).drop("category_id")
 
+    def attach_to_ids(self, ids: DataFrame) -> DataFrame:
+        """``attach`` for rows that are already reduced to a few per id, so that no id is hot."""
+        return self.attach(ids, hot={})
+
     def name_sets(self) -> DataFrame:
         """Per linked id, its distinct category ``names`` as a sorted array."""
         return (

@@ -7,16 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from jobgauge.analysis.links import CategoryLinks
 from jobgauge.analysis.measures import Measure, summarize
-from jobgauge.analysis.selection import Selection, default_selection
+from jobgauge.analysis.selection import Selection, default_selection, filter_postings
 from jobgauge.operators.hot_keys import left_join_each
-from jobgauge.schema import (
-    CATEGORY_NAME,
-    LABEL_NAMES,
-    LOOKUPS,
-    POSTING_ID,
-    TYPED_COLUMNS,
-    Tables,
-)
+from jobgauge.schema import CATEGORY_NAME, LABEL_NAMES, POSTING_ID, TYPED_COLUMNS, Tables
 from jobgauge.sources.tables import open_tables
 
 MARKET_TABLES = ("job_posting", "job_category", "category")
@@ -69,19 +62,24 @@ class Market:
         return summarize(self.postings, [CATEGORY_NAME], measures, self.links)
 
 
-def posting_categories(tables: Tables) -> DataFrame:
+def posting_categories(tables: Tables, selection: Selection | None = None) -> DataFrame:
     """The analysis view: each posting row once per link, with names in place of lookup ids.
 
     No posting is lost. One without links keeps a single row, and an unknown id gives a null name.
+    With a ``selection`` this equals ``filter_postings`` of the view, but filters before the joins.
     """
-    postings = tables["job_posting"]
-    categories = tables["category"].selectExpr("category_id AS linked_id", "*")
+    market = Market.of(tables).select(selection) if selection else Market.of(tables)
+    # The two tables that may need a shuffle come first, while the other labels are still ids.
     joined_by = {
-        **{f"{lookup}_id": tables[lookup] for lookup in LOOKUPS},
-        POSTING_ID: tables["job_category"].selectExpr(POSTING_ID, "category_id AS linked_id"),
+        "company_id": tables["company"],
+        POSTING_ID: market.links.bridge.selectExpr(POSTING_ID, "category_id AS linked_id"),
+        "employment_type_id": tables["employment_type"],
+        "position_level_id": tables["position_level"],
     }
-    return (
-        left_join_each(postings, joined_by)
+    categories = tables["category"].selectExpr("category_id AS linked_id", "*")
+    view = (
+        left_join_each(market.postings, joined_by)
         .join(categories, "linked_id", "left")
         .select(POSTING_ID, "title", *LABEL_NAMES, "category_id", CATEGORY_NAME, *TYPED_COLUMNS)
     )
+    return filter_postings(view, selection) if selection else view

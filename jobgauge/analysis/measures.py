@@ -148,7 +148,7 @@ def _totals(
         postings = rows.groupBy(*keys, POSTING_ID).agg(*per_id)
     else:
         postings = (
-            links.attach(rows.groupBy(POSTING_ID).agg(*per_id), hot=[])
+            links.attach_to_ids(rows.groupBy(POSTING_ID).agg(*per_id))
             .groupBy(*keys, POSTING_ID)
             .agg(*(F.expr(f"sum({name}) AS {name}") for name in parts.values()))
         )

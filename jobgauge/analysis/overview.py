@@ -17,7 +17,7 @@ HEADLINE_COUNTS = ("total_unique_job_postings", "total_categories", "total_compa
 def category_names(market: Market) -> DataFrame:
     """The names of the categories that have a posting, numbered in code-point order."""
     ids = market.postings.select(POSTING_ID).distinct()
-    names = market.links.attach(ids, hot=[]).select(CATEGORY_NAME).distinct()
+    names = market.links.attach_to_ids(ids).select(CATEGORY_NAME).distinct()
     return with_position(names, [CATEGORY_NAME])
 
 

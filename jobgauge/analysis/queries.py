@@ -61,7 +61,7 @@ def filter_postings(
     spark: SparkSession, folder: str, chosen: Selection = EXAMPLE_SELECTION
 ) -> DataFrame:
     """The rows of ``posting_categories`` that pass a selection."""
-    return selection.filter_postings(posting_categories(spark, folder), chosen)
+    return market.posting_categories(open_tables(spark, folder, *WAREHOUSE_TABLES), chosen)
 
 
 def category_names(spark: SparkSession, folder: str) -> DataFrame:

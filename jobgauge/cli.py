@@ -139,7 +139,11 @@ def _parser() -> argparse.ArgumentParser:
     command(_catalog, "warehouse")
     command(_superseded, "warehouse", shows_tables=False)
     command(_sql, "warehouse", "statement")
-    command(_query, "warehouse").add_argument("name", choices=NAMED_QUERIES, metavar="name")
+
+    query = command(_query, "warehouse")
+    query.add_argument("name", choices=NAMED_QUERIES, metavar="name")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in NAMED_QUERIES.items())
 
     threshold = {"type": int, "default": MIN_POSTINGS, "metavar": "N"}
     span = {"nargs": 2, "metavar": ("FROM", "TO")}

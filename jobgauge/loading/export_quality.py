@@ -11,7 +11,7 @@ from jobgauge.functions.category_cells import with_category_items
 from jobgauge.functions.text import is_blank
 from jobgauge.loading.normalize import identified
 from jobgauge.operators.hot_keys import salted_join
-from jobgauge.schema import EXPORT_COLUMNS, EXPORT_ID, LABEL_SOURCES, POSTING_ID, TYPED_FIELDS
+from jobgauge.schema import EXPORT_ID, LABEL_SOURCES, POSTING_ID, TYPED_FIELDS
 from jobgauge.sources.scratch import materialize
 from jobgauge.sources.tables import write_tables
 
@@ -19,19 +19,22 @@ QUARANTINE = "quarantine"
 
 
 def raw_column_profile(raw: DataFrame) -> DataFrame:
-    """Per export column: null, blank, distinct and longest cells, and those that typing loses.
+    """Per text column: null, blank, distinct and longest cells, and those that typing loses.
 
     Equal cells are counted first, so each distinct text is measured and typed only once.
     """
+    names = [name for name, data_type in raw.dtypes if data_type == "string"]
+    typed = {field.source: field.data_type for field in TYPED_FIELDS}
+    type_at = {at: typed[name.lower()] for at, name in enumerate(names) if name.lower() in typed}
     cells = (
-        raw.select(F.posexplode(F.array(*EXPORT_COLUMNS)).alias("place", "cell"))
+        raw.select(F.posexplode(F.array(*(f"`{name}`" for name in names))).alias("place", "cell"))
         .groupBy("place", "cell")
         .agg(F.count("*").alias("cells"))
     )
     cell, place = F.col("cell"), F.col("place")
     unreadable = F.lit(False)
     for data_type, cast in SAFE_CASTS.items():
-        places = [EXPORT_COLUMNS.index(f.source) for f in TYPED_FIELDS if f.data_type == data_type]
+        places = [at for at in type_at if type_at[at] == data_type]
         unreadable |= place.isin(places) & cast(cell).isNull()
 
     counts = {
@@ -45,9 +48,7 @@ def raw_column_profile(raw: DataFrame) -> DataFrame:
         F.count(cell).alias("distinct_values"),
         F.max(F.length(cell)).alias("max_length"),
     )
-    names = F.lit(list(EXPORT_COLUMNS))
-    columns = raw.sparkSession.tvf.posexplode(names).toDF("place", "column_name")
-    is_typed = F.col("column_name").isin([field.source for field in TYPED_FIELDS])
+    columns = raw.sparkSession.tvf.posexplode(F.lit(names)).toDF("place", "column_name")
     return (
         columns.join(profile, "place", "left")
         .fillna(0, [*counts, "distinct_values"])
@@ -58,7 +59,7 @@ def raw_column_profile(raw: DataFrame) -> DataFrame:
             "blank_cells",
             "distinct_values",
             "max_length",
-            F.when(is_typed, F.col("unreadable_cells")).alias("unreadable_cells"),
+            F.when(place.isin(list(type_at)), F.col("unreadable_cells")).alias("unreadable_cells"),
         )
     )
 

@@ -33,6 +33,14 @@ _READERS = {
 }
 
 
+def check_export(raw: DataFrame) -> None:
+    """Raise ``ValueError`` if a column that cleaning reads is missing. Case doesn't matter."""
+    needed = [EXPORT_ID, "title", "categories", *sources_of(*_READERS), "source_order"]
+    present = {column.lower() for column in raw.columns}
+    if missing := [column for column in needed if column not in present]:
+        raise ValueError(f"The export lacks the columns: {', '.join(missing)}")
+
+
 def identified(raw: DataFrame) -> DataFrame:
     """The export rows that have a posting id, which is renamed but never trimmed."""
     return raw.where(f"{EXPORT_ID} IS NOT NULL").withColumnRenamed(EXPORT_ID, POSTING_ID)

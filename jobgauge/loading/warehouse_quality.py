@@ -79,7 +79,7 @@ def repeated_posting_impact(market: Market) -> DataFrame:
         totals += [F.sum(total).alias(total), F.sum(single).alias(single)]
     ids = market.postings.groupBy(POSTING_ID).agg(F.expr("count(*) > 1 AS is_repeated"), *per_id)
     return (
-        market.links.attach(ids, hot=[])
+        market.links.attach_to_ids(ids)
         .groupBy(CATEGORY_NAME, POSTING_ID, "is_repeated")
         .agg(*per_name)
         .groupBy(CATEGORY_NAME)

@@ -25,7 +25,7 @@ from jobgauge.sources.scratch import materialize, materialize_and_count
 _METRIC = "area under the ROC curve"
 _IS_TRAINING = "NOT held_out AND label IS NOT NULL"
 _PENALTY = 10
-# Each iteration is a pass over the training rows, and further ones hardly change the order of risks.
+# Each iteration is a pass over the training rows, and more hardly change the order of risks.
 _ITERATIONS = 30
 _RISK_DIGITS = 4
 

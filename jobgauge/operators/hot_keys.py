@@ -6,16 +6,22 @@ the rows that the join produces. So the hottest keys are looked for beforehand a
 sample that finds them decides only where rows go, never which rows come out.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot from about this many rows on, as estimated from this share of the rows.
-HOT_ROWS = 50_000
+# Each hot value of a key, which may be null, with the number of pieces to split its rows into.
+HotKeys = Mapping[object, int]
+
+# Sizes are estimated from this share of the rows.
 SAMPLE_FRACTION = 0.001
+# A key is hot if it has this many rows and would fill half of an average shuffle partition.
+HOT_ROWS = 50_000
 
-# Each key beyond these has less than a thousandth of the rows.
+_PIECES_PER_PARTITION = 8
+# Each key beyond these has less than a thousandth of the rows, and is left to adaptive execution.
 _MAX_HOT_KEYS = 1000
 
 
@@ -24,39 +30,50 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def find_hot_keys(left: DataFrame, right: DataFrame, key: str) -> list:
-    """The values of ``key``, null included, whose ``left`` rows would crowd a task of the join.
+def find_hot_keys(left: DataFrame, right: DataFrame, key: str) -> HotKeys:
+    """The values of ``key`` whose ``left`` rows would crowd one task of a join with ``right``.
 
     There are none if Spark can broadcast ``right``. Otherwise this reads that column right away.
     """
     if _fits_broadcast(right):
-        return []
-    counts = left.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    hot = counts.where(F.col("count") >= HOT_ROWS * SAMPLE_FRACTION)
-    return [row[key] for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
-
-
-def _is_among(key: str, values: Sequence) -> Column:
-    known = [value for value in values if value is not None]
-    return F.when(F.isnull(key), None in values).otherwise(F.col(key).isin(known))
+        return {}
+    sample = left.select(key).sample(SAMPLE_FRACTION, seed=0)
+    counts = sample.rollup(key).agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
+    largest = counts.orderBy(F.desc("is_total"), F.desc("rows")).take(1 + _MAX_HOT_KEYS)
+    if not largest:
+        return {}
+    partition = largest[0].rows / int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return {
+        value: math.ceil(_PIECES_PER_PARTITION * rows / partition)
+        for value, rows, _ in largest[1:]
+        if rows >= max(HOT_ROWS * SAMPLE_FRACTION, partition / 2)
+    }
+
+
+def _pieces(key: str, hot: HotKeys) -> Column:
+    """The number of pieces for a row's key, which is 1 unless the key is hot."""
+    pieces = F.when(F.isnull(key), hot.get(None, 1))
+    if known := {value: count for value, count in hot.items() if value is not None}:
+        by_value = F.map_from_arrays(F.lit(list(known)), F.lit(list(known.values())))
+        pieces = pieces.when(F.col(key).isin(*known), by_value[F.col(key)])
+    return pieces.otherwise(1)
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, key: str, how: str = "inner", hot: Sequence | None = None
+    left: DataFrame, right: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
-    """An inner, left, semi or anti join that spreads the hot keys of ``left`` over all tasks.
+    """An inner, left, semi or anti join that spreads the hot keys of ``left`` over many tasks.
 
-    ``right`` should have few rows per key, as those of hot keys are copied to each task. Without
-    hot keys, this is a plain join. The salt is a row's input partition, which a retried task
-    reproduces, unlike a random number, and which also separates rows that are exact copies.
+    ``right`` should have few rows per key, as those of a hot key are copied to each of its pieces.
+    Without hot keys, this is a plain join. The salt comes from a row's input partition, which a
+    retried task reproduces, unlike a random number, and which also separates exact copies.
     """
     hot = find_hot_keys(left, right, key) if hot is None else hot
     if not hot:
         return left.join(right, key, how)
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(_is_among(key, hot), 4 * partitions).otherwise(1)
-    spread = left.withColumn("_salt", F.spark_partition_id() % salts)
-    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    pieces = _pieces(key, hot)
+    spread = left.withColumn("_salt", F.spark_partition_id() % pieces)
+    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return spread.join(copied, [key, "_salt"], how).drop("_salt")
 
 
@@ -68,9 +85,10 @@ def left_join_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFram
     return joined
 
 
-def merge_hot_copies(rows: DataFrame, key: str, hot: Sequence) -> DataFrame:
+def merge_hot_copies(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     """Add ``copies``, merging the equal rows of hot keys. The other rows aren't shuffled."""
     if not hot:
         return rows.withColumn("copies", F.lit(1))
-    merged = rows.where(_is_among(key, hot)).groupBy(*rows.columns).count()
-    return rows.where(~_is_among(key, hot)).withColumn("copies", F.lit(1)).union(merged)
+    is_hot = _pieces(key, hot) > 1
+    merged = rows.where(is_hot).groupBy(*rows.columns).count()
+    return rows.where(~is_hot).withColumn("copies", F.lit(1)).union(merged)

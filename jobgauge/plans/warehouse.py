@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from jobgauge.analysis.market import Market, posting_categories
 from jobgauge.analysis.scores import shortage_metrics
-from jobgauge.loading.normalize import build_lookups, category_tables, job_postings
+from jobgauge.loading.normalize import build_lookups, category_tables, check_export, job_postings
 from jobgauge.loading.warehouse_quality import table_row_counts
 from jobgauge.schema import WAREHOUSE_TABLES, Tables
 from jobgauge.session import run_together
@@ -54,6 +54,7 @@ def rebuild_warehouse(raw: DataFrame, folder: str) -> dict[str, DataFrame]:
 
     Readers see the old tables until all the new ones are written, also if the job stops midway.
     """
+    check_export(raw)
     store = TableStore(raw.sparkSession, folder)
     store.replace(RAW_TABLE, raw)
     stored = store[RAW_TABLE]

@@ -99,6 +99,7 @@ class TableStore(Mapping[str, DataFrame]):
 
     def publish(self, batch_id: int | None = None) -> None:
         """Show all changes to new readers at once. A stream also records the batch it reached."""
+        batch_id = self.batch_id if batch_id is None else batch_id
         listing = json.dumps({"batch_id": batch_id, "tables": self._tables})
         path = f"{self.folder}/_versions/{self.version + 1:010d}.json"
         files.create_text(self.spark, path, listing)

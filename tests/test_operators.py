@@ -161,7 +161,7 @@ class TestHotKeys:
 
     def test_no_key_is_hot_if_the_other_side_is_broadcast(self, spark):
         copies = spark.range(3000).selectExpr("0L AS id")
-        assert hot_keys.find_hot_keys(copies, spark.range(5), "id") == []
+        assert hot_keys.find_hot_keys(copies, spark.range(5), "id") == {}
 
     @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
     def test_salting_changes_no_row(self, sides, how):
@@ -177,7 +177,7 @@ class TestHotKeys:
 
     def test_merged_copies_add_up_to_the_rows(self, sides):
         left, _ = sides
-        merged = hot_keys.merge_hot_copies(left, "key", [0, None])
+        merged = hot_keys.merge_hot_copies(left, "key", {0: 2, None: 2})
         assert merged.where("key = 0").count() == 2
         added_up = merged.groupBy(*left.columns).sum("copies")
         assert tuples(added_up) == tuples(left.groupBy(*left.columns).count())

@@ -10,7 +10,7 @@ import pytest
 
 from jobgauge.analysis.selection import Selection, filter_postings
 from jobgauge.cli import main
-from jobgauge.loading.export_quality import QUARANTINE, quarantine_losses
+from jobgauge.loading.export_quality import QUARANTINE, quarantine_losses, raw_column_profile
 from jobgauge.plans.dashboard import refresh_dashboard
 from jobgauge.plans.market_report import build_market_report
 from jobgauge.plans.warehouse import (
@@ -120,6 +120,21 @@ def test_a_missing_export_stops_the_build_before_any_write(spark, tmp_path):
     assert not any(tmp_path.iterdir())
 
 
+def test_a_wrong_separator_stops_the_build_before_any_write(spark, export, tmp_path):
+    with pytest.raises(ValueError, match="lacks the columns: metadata_jobpostid, title"):
+        build_warehouse(spark, export, str(tmp_path), sep=";")
+    assert not any(tmp_path.iterdir())
+
+
+def test_profile_covers_the_columns_that_the_export_really_has(spark, folder):
+    raw = read_table(spark, folder, "jobs_raw")
+    profile = {row[0]: row[1:] for row in raw_column_profile(raw).collect()}
+    assert profile.keys() == set(HEADER)
+    assert profile["postedcompany_name"] == (6, 0, 1, 5, 8, None)
+    assert profile["minimumyearsexperience"] == (6, 0, 0, 5, 3, 1)
+    assert profile["salary_minimum"] == (6, 6, 0, 0, None, 0)
+
+
 def test_a_stopped_rebuild_changes_nothing_and_a_rerun_replaces_all(spark, folder, monkeypatch):
     copy = working_copy(spark, folder, *WAREHOUSE_TABLES)
     raw = table(spark, "jobs_raw", [{"id": "N1", "company": "New", "categories": cell((3, "Law"))}])
