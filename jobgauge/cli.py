@@ -120,6 +120,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> Tables:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="jobgauge", description="Job-market analytics on Spark.")
+    parser.add_argument("--spark-log-level", default="ERROR", metavar="LEVEL")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run, *positional: str, shows_tables: bool = True) -> argparse.ArgumentParser:
@@ -181,6 +182,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("jobgauge").setLevel(logging.INFO)
     spark = get_session()
+    spark.sparkContext.setLogLevel(args.spark_log_level)
     try:
         tables = args.run(spark, args)
     except (FileNotFoundError, ValueError) as error:

@@ -1,9 +1,9 @@
 """Reading a full export from CSV files."""
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-
-from jobgauge.operators.numbering import dense_ids
+from pyspark.sql import functions as F
 
 _DIALECT = {
     "header": "true",
@@ -21,18 +21,21 @@ _DIALECT = {
 _ROW_BITS = 33
 _SPLIT_NUMBERS = 2 ** (63 - _ROW_BITS)
 
+# With more files than this, records are shuffled to their file's number instead.
+_MAX_BROADCAST_FILES = 1_000_000
+
 
-def _list_files(spark: SparkSession, path: str) -> DataFrame:
-    missing = FileNotFoundError(f"No CSV export at {path}")
+def _list_files(spark: SparkSession, path: str) -> list[str]:
+    """The export's files in name order, spelt as a scan reports them. Their content isn't read."""
     try:
-        listing = spark.read.format("binaryFile").load(path)
+        listing = spark.read.format("binaryFile").load(path).select("_metadata.file_path").collect()
     except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise missing from None
-        raise
-    if not listing.inputFiles():
-        raise missing
-    return listing.selectExpr("_metadata.file_path AS _file")
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        listing = []
+    if not listing:
+        raise FileNotFoundError(f"No CSV export at {path}")
+    return sorted(row.file_path for row in listing)
 
 
 def read_raw_csv(
@@ -48,9 +51,11 @@ def read_raw_csv(
     Quoted fields may span lines, which means that a file is read by one task: deliver a large
     export as many files. If every record is on one line, ``multiline=False`` also splits files.
     """
-    listing = _list_files(spark, path)
-    splits_per_file = _SPLIT_NUMBERS // len(listing.inputFiles())
-    file_numbers = dense_ids(listing, "_file", "_file_number")
+    files = _list_files(spark, path)
+    splits_per_file = _SPLIT_NUMBERS // len(files)
+    numbers = spark.createDataFrame(pa.table({"_file": files, "_file_number": range(len(files))}))
+    if len(files) <= _MAX_BROADCAST_FILES:
+        numbers = F.broadcast(numbers)
 
     records = spark.read.options(**{**_DIALECT, **options}).csv(path, multiLine=multiline)
     if "source_order" in map(str.lower, records.columns):
@@ -63,9 +68,9 @@ def read_raw_csv(
         f"least({split}, {splits_per_file - 1}) AS _split",
         f"monotonically_increasing_id() % {2**_ROW_BITS} AS _row",
     )
-    order = f"shiftleft((_file_number - 1) * {splits_per_file} + _split, {_ROW_BITS}) + _row"
+    order = f"shiftleft(_file_number * {splits_per_file} + _split, {_ROW_BITS}) + _row"
     return (
-        placed.join(file_numbers, "_file")
+        placed.join(numbers, "_file")
         .selectExpr(f"{order} AS source_order", "*")
         .drop("_file", "_file_number", "_split", "_row")
     )
