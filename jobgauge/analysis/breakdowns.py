@@ -1,6 +1,4 @@
-"""Demand and the two scores, broken down by month, contract, level and title."""
-
-from itertools import product
+"""The two scores and applicant interest, broken down by month, kind of contract and title."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +8,7 @@ from jobgauge.analysis.measures import standard, summarize
 from jobgauge.analysis.scores import OPPORTUNITY, SHORTAGE_SIGNAL, large_enough
 from jobgauge.functions.text import has_title, title_key
 from jobgauge.operators.top_k import top_k
-from jobgauge.schema import CATEGORY_NAME, POSTING_ID
+from jobgauge.schema import CATEGORY_NAME
 
 
 def by_month(market: Market) -> Market:
@@ -67,108 +65,3 @@ def hard_to_fill_titles(market: Market, n: int = 5, min_postings: int = 5) -> Da
     )
     order = ["applications_per_vacancy", F.desc("total_vacancies"), "title_key"]
     return top_k(comparable, order, n, within=[CATEGORY_NAME])
-
-
-def market_cube(
-    market: Market, employment_types: DataFrame, position_levels: DataFrame
-) -> DataFrame:
-    """Demand and interest by category, employment type and level, with all subtotals.
-
-    ``rolled_up`` adds 4 where categories are summed over, 2 for types and 1 for levels. A posting
-    counts once in a cell, however many of its categories lead there.
-
-    A cube with distinct counts would shuffle every pair eight times. Instead, one row of each id
-    is marked as its first for each way of rolling up type and level. Marks can be summed, so the
-    cube is taken over the few finest cells.
-    """
-    dimensions = ["employment_type_name", "position_level_name"]
-    sums = [F.sum(name).alias(name) for name in ("total_vacancies", "total_applications")]
-    variants = (
-        market.postings.join(employment_types, "employment_type_id", "left")
-        .join(position_levels, "position_level_id", "left")
-        .withColumnRenamed("number_of_vacancies", "total_vacancies")
-        .groupBy(POSTING_ID, *dimensions)
-        .agg(*sums)
-    )
-    marks = {}
-    for grouping_id, is_kept in enumerate(product([True, False], repeat=len(dimensions))):
-        kept = [dimension for dimension, keep in zip(dimensions, is_kept) if keep]
-        order = Window.partitionBy(POSTING_ID).orderBy(*dict.fromkeys([*kept, *dimensions]))
-        cell = F.struct(POSTING_ID, *kept)
-        marks[f"first_{grouping_id}"] = ~F.lag(cell).over(order).eqNullSafe(cell)
-
-    # Place 0 is the posting's entry in the totals over all categories.
-    names = "array_prepend(coalesce(names, array(NULL)), NULL)"
-    entries = f"posexplode({names}) AS (place, {CATEGORY_NAME})"
-    finest = (
-        variants.withColumns(marks)
-        .join(market.links.name_sets(), POSTING_ID, "left")
-        .selectExpr("*", entries)
-        .groupBy(F.expr("IF(place = 0, 4, 0) AS over_categories"), CATEGORY_NAME, *dimensions)
-        .agg(*(F.count_if(mark).alias(mark) for mark in marks), *sums)
-    )
-    return (
-        finest.selectExpr("*", f"posexplode(array({', '.join(marks)})) AS (over_others, postings)")
-        .groupBy(
-            F.expr("over_categories + over_others AS rolled_up"),
-            CATEGORY_NAME,
-            F.expr("IF(over_others & 2 = 0, employment_type_name, NULL) AS employment_type_name"),
-            F.expr("IF(over_others & 1 = 0, position_level_name, NULL) AS position_level_name"),
-        )
-        .agg(F.sum("postings").alias("total_job_postings"), *sums)
-    )
-
-
-def open_vacancies_by_day(market: Market) -> DataFrame:
-    """The postings and vacancies open in each category on each day, up to the last posting date.
-
-    Postings are never expanded to days. Each adds to the stock when it opens and takes from it
-    when it closes, and only the net changes per category and day are accumulated. Copies of an
-    id are first reduced to their distinct periods, of which each adds to the count of postings
-    only the days that no earlier one covers.
-    """
-    last_day = market.postings.select(F.unix_date(F.max("new_posting_date"))).scalar()
-    earlier = (
-        Window.partitionBy(POSTING_ID)
-        .orderBy("opens", "closes")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    periods = (
-        market.postings.where("new_posting_date <= expiry_date")
-        .groupBy(
-            POSTING_ID,
-            F.expr("unix_date(new_posting_date) AS opens"),
-            F.expr("unix_date(expiry_date) + 1 AS closes"),
-        )
-        .agg(F.expr("coalesce(sum(number_of_vacancies), 0) AS vacancies"))
-        .withColumn("uncovered", F.greatest("opens", F.max("closes").over(earlier)))
-        .withColumn("uncovered", F.least("uncovered", "closes"))
-    )
-    events = (
-        "stack(4, uncovered, 1, 0L, closes, -1, 0L, opens, 0, vacancies, closes, 0, -vacancies)"
-        " AS (day, postings, vacancies)"
-    )
-    changes = (
-        market.links.attach_to_ids(periods)
-        # Two links to one name count twice in sums, but once in postings.
-        .groupBy(POSTING_ID, CATEGORY_NAME, "opens", "uncovered", "closes")
-        .agg(F.sum("vacancies").alias("vacancies"))
-        .selectExpr(CATEGORY_NAME, events)
-        .groupBy(CATEGORY_NAME, "day")
-        .agg(F.sum("postings").alias("postings"), F.sum("vacancies").alias("vacancies"))
-    )
-    calendar = Window.partitionBy(CATEGORY_NAME).orderBy("day")
-    return (
-        changes.select(
-            CATEGORY_NAME,
-            "day",
-            F.least(F.lead("day").over(calendar) - 1, last_day).alias("through"),
-            F.sum("postings").over(calendar).alias("open_postings"),
-            F.sum("vacancies").over(calendar).alias("open_vacancies"),
-        )
-        .where("open_postings > 0 AND day <= through")
-        .withColumn("day", F.explode(F.sequence("day", "through")))
-        .selectExpr(
-            CATEGORY_NAME, "date_from_unix_date(day) AS open_day", "open_postings", "open_vacancies"
-        )
-    )

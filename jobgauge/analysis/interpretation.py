@@ -1,18 +1,13 @@
-"""Reading a ranking: what a shortage signal means, and how far its places can be trusted."""
+"""Reading a ranking: what a shortage signal means, and how much the weights decide."""
 
-import math
-from dataclasses import replace
-from itertools import accumulate, product
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobgauge.analysis.market import Market
-from jobgauge.analysis.measures import SUMS, standard, summarize, with_interest_ratios
 from jobgauge.analysis.reports import TOP_N
-from jobgauge.analysis.scores import MIN_POSTINGS, SHORTAGE_SIGNAL, Score
-from jobgauge.schema import CATEGORY_NAME, POSTING_ID
-from jobgauge.sources.scratch import materialize
+from jobgauge.analysis.scores import Score
+from jobgauge.schema import CATEGORY_NAME
 
 # A percentage rank above this is high.
 HIGH_SCORE = 50
@@ -61,73 +56,3 @@ def weight_sensitivity(scored: DataFrame, score: Score, steps: int = 10) -> Data
             F.expr(f"int(count_if(place <= {TOP_N})) AS top_ten_weightings"),
         )
     )
-
-
-def _poisson_draw(*identity: Column | str) -> Column:
-    """A Poisson(1) count that depends on ``identity`` alone, and so is the same on a retry."""
-    uniform = F.pmod(F.xxhash64(*identity), F.lit(2**32)) / 2**32
-    cumulative = accumulate(math.exp(-1) / math.factorial(count) for count in range(10))
-    return sum((uniform >= share).cast("int") for share in cumulative)
-
-
-def ranking_confidence(
-    market: Market,
-    min_postings: int = MIN_POSTINGS,
-    resamples: int = 200,
-    level: float = 0.9,
-    blocks: int = 256,
-    seed: int = 0,
-) -> DataFrame:
-    """Bootstrap intervals for the shortage score and rank of each scored category.
-
-    Posting ids are hashed into ``blocks``, and each resample weighs every block by a Poisson
-    count (Chamandy et al., "Estimating Uncertainty for Massive Data Streams", 2012). A posting's
-    copies and categories thus move together, and more resamples cost no further pass over the
-    postings. Every resample ranks the categories that the full data scores, less any that it
-    leaves without postings or openings. ``is_firm`` says that the rank interval stays within one
-    place of ``shortage_rank``.
-    """
-    totals = standard("total_job_postings", *SUMS)
-    block = F.pmod(F.xxhash64(POSTING_ID, F.lit(seed)), F.lit(blocks))
-    links = replace(market.links, bridge=market.links.bridge.withColumn("block", block))
-    per_block = materialize(summarize(market.postings, [CATEGORY_NAME, "block"], totals, links))
-
-    signal = SHORTAGE_SIGNAL.headline
-
-    def ranked(weighted_blocks: DataFrame, threshold: int) -> DataFrame:
-        sums = (F.expr(f"sum(weight * {total}) AS {total}") for total in totals)
-        inputs = with_interest_ratios(weighted_blocks.groupBy("resample", CATEGORY_NAME).agg(*sums))
-        place = F.rank().over(Window.partitionBy("resample").orderBy(F.desc(signal)))
-        return SHORTAGE_SIGNAL.apply(inputs, threshold, ["resample"]).withColumn("place", place)
-
-    observed = materialize(
-        ranked(per_block.selectExpr("*", "0 AS resample", "1 AS weight"), min_postings).selectExpr(
-            CATEGORY_NAME, "place AS shortage_rank", "total_job_postings", signal
-        )
-    )
-    resampled = (
-        per_block.join(observed, CATEGORY_NAME, "left_semi")
-        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("weight", _poisson_draw("block", "resample", F.lit(seed)))
-    )
-    ends = [(1 - level) / 2, (1 + level) / 2]
-    intervals = (
-        ranked(resampled, threshold=0)
-        .groupBy(CATEGORY_NAME)
-        .agg(
-            F.percentile(signal, ends).alias("scores"),
-            F.percentile("place", ends).alias("places"),
-            (F.count_if(F.col("place") <= TOP_N) / resamples).alias("top_ten_share"),
-        )
-        .selectExpr(
-            CATEGORY_NAME,
-            "scores[0] AS score_low",
-            "scores[1] AS score_high",
-            "int(floor(places[0])) AS rank_best",
-            "int(ceil(places[1])) AS rank_worst",
-            "top_ten_share",
-        )
-    )
-    return observed.join(intervals, CATEGORY_NAME, "left").selectExpr(
-        "*", "rank_best >= shortage_rank - 1 AND rank_worst <= shortage_rank + 1 AS is_firm"
-    )

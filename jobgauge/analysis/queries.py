@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobgauge.analysis import (
     breakdowns,
+    confidence,
+    cube,
     employers,
     interpretation,
     market,
@@ -17,6 +19,7 @@ from jobgauge.analysis import (
     scores,
     selection,
     sketches,
+    stock,
 )
 from jobgauge.analysis.market import Market
 from jobgauge.analysis.profile import CategoryProfile
@@ -189,7 +192,7 @@ def score_weight_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
 
 def ranking_confidence(spark: SparkSession, folder: str) -> DataFrame:
     """90% intervals for each category's shortage score and rank."""
-    return interpretation.ranking_confidence(Market.open(spark, folder))
+    return confidence.ranking_confidence(Market.open(spark, folder))
 
 
 def dataset_summary_filtered(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,12 +240,12 @@ def hard_to_fill_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 def market_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Demand and interest by category, employment type and level, with subtotals."""
-    return breakdowns.market_cube(*_market_with(spark, folder, "employment_type", "position_level"))
+    return cube.market_cube(*_market_with(spark, folder, "employment_type", "position_level"))
 
 
 def open_vacancies_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """The stock of open postings and vacancies per category and day."""
-    return breakdowns.open_vacancies_by_day(Market.open(spark, folder))
+    return stock.open_vacancies_by_day(Market.open(spark, folder))
 
 
 def salary_bands(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,7 +45,9 @@ class Selection:
         if self.experience:
             passes &= unknown_or_between("minimum_years_experience", *self.experience)
         if self.dates and None not in self.dates:
-            passes &= F.col("new_posting_date").between(*self.dates)
+            # A date object can't be handed to Spark if a typing mistake put it before year 1000.
+            ends = (F.lit(day.isoformat()).cast("date") for day in self.dates)
+            passes &= F.col("new_posting_date").between(*ends)
         return passes
 
     def category_filter(self) -> Column:
@@ -99,4 +101,5 @@ def default_selection(postings: DataFrame) -> Selection:
         low, high = bounds[f"{prefix}_from"], bounds[f"{prefix}_to"]
         return None if low is None else (low, high)
 
-    return Selection(salary=span("salary"), experience=span("experience"), dates=span("date"))
+    dates = span("date") or (date.min, date.max)
+    return Selection(salary=span("salary"), experience=span("experience"), dates=dates)

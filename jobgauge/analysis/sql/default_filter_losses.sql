@@ -6,8 +6,7 @@ WITH bounded AS (
         coalesce(average_salary BETWEEN b.salary_from AND b.salary_to, true) AS salary_passes,
         coalesce(minimum_years_experience BETWEEN b.experience_from AND b.experience_to, true)
             AS experience_passes,
-        coalesce(new_posting_date BETWEEN b.date_from AND b.date_to, b.date_to IS NULL)
-            AS date_passes
+        new_posting_date IS NOT NULL AS date_passes
     FROM bounded
 ), postings AS (
     SELECT

@@ -9,19 +9,18 @@ from pyspark.sql import functions as F
 
 from jobgauge.schema import MONEY
 
-_PLAIN_NUMBER = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)\s*\z"
-_NUMBER_WITH_EXPONENT = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)[eE][+-]?\d+\s*\z"
+_DIGITS = r"(?:\d+(?:\.\d*)?|\.\d+)"
+_NUMBER = rf"^\s*[+-]?(?![0.]*[eE]){_DIGITS}(?:[eE][+-]?0*\d{{1,4}})?\s*\z"
+# Zeros that a decimal cast can't handle: it takes 0e50 for an overflow and hangs on 1e-99999999.
+_EXTREME_ZERO = rf"^\s*[+-]?(?=[0.]*[eE]|[\d.]*[eE]-){_DIGITS}[eE][+-]?\d+\s*\z"
 
 _YEAR_FIRST = r"^\s*(?!0000)\d{4}[-/]\d{1,2}[-/]\d{1,2}(?:[ T]\d|\s*\z)"
 _DAY_FIRST = r"^\s*(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})\s*\z"
 
 
 def _safe_decimal(text: Column, decimal_type: str) -> Column:
-    exact = text.try_cast(decimal_type)
-    # Rounding "1e-999999999" digit by digit would never end, so its size is looked at first.
-    size = F.abs(text.try_cast("double"))
-    scaled = F.when(size < 0.001, F.lit(0).cast(decimal_type)).when(size < 1e11, exact)
-    return F.when(text.rlike(_PLAIN_NUMBER), exact).when(text.rlike(_NUMBER_WITH_EXPONENT), scaled)
+    number = F.when(text.rlike(_NUMBER), text).when(text.rlike(_EXTREME_ZERO), "0")
+    return number.try_cast(decimal_type)
 
 
 def safe_int(text: Column) -> Column:

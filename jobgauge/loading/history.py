@@ -1,4 +1,8 @@
-"""Each posting's versions over time, from its repeated exports."""
+"""Each posting's versions over time, from its repeated exports.
+
+An id can be exported without limit, so no window covers all of its rows. Changes are found within
+each hour, and one row per hour then settles what crosses the borders between hours.
+"""
 
 from collections.abc import Sequence
 
@@ -11,23 +15,24 @@ from jobgauge.schema import POSTING_ID
 TRACKED = ("average_salary", "number_of_vacancies", "expiry_date")
 
 
-def posting_history(updates: DataFrame, tracked: Sequence[str] = TRACKED) -> DataFrame:
-    """One row per run of exports with the same ``tracked`` values, and the period it was valid.
-
-    An id can be exported without limit, so no window covers all of its rows. Changes are found
-    within each hour, and one row per hour then settles what crosses the hours' borders: whether
-    an hour opens with a real change, how many versions came before, and when the next one starts.
-    """
-    in_hour = Window.partitionBy(POSTING_ID, "hour").orderBy("exported_at")
-    whole_hour = in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    steps = (
+def _readings(updates: DataFrame, tracked: Sequence[str]) -> DataFrame:
+    """The typed ``state`` of each id at each time it was exported, as last delivered."""
+    return (
         identified(updates)
         .where("exported_at IS NOT NULL")
         .withColumn("state", F.struct(*cleaned(*tracked)))
         .groupBy(POSTING_ID, "exported_at")
         .agg(F.max_by("state", "source_order").alias("state"))
         .withColumn("hour", F.expr("unix_date(date(exported_at)) * 24L + hour(exported_at)"))
-        .withColumn("is_repeat", F.lag("state").over(in_hour).eqNullSafe(F.col("state")))
+    )
+
+
+def _steps(readings: DataFrame) -> DataFrame:
+    """Each hour's first reading and the changes after it, numbered from 1 in ``step``."""
+    in_hour = Window.partitionBy(POSTING_ID, "hour").orderBy("exported_at")
+    whole_hour = in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        readings.withColumn("is_repeat", F.lag("state").over(in_hour).eqNullSafe(F.col("state")))
         .where("NOT is_repeat")
         .withColumns(
             {
@@ -39,15 +44,19 @@ def posting_history(updates: DataFrame, tracked: Sequence[str] = TRACKED) -> Dat
         )
     )
 
-    hours = Window.partitionBy(POSTING_ID).orderBy("hour")
-    later_hours = (
-        Window.partitionBy(POSTING_ID)
-        .orderBy(F.desc("hour"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+
+def _borders(steps: DataFrame) -> DataFrame:
+    """What each hour needs to know about the id's other hours.
+
+    ``carries_on`` says that its first reading is no change, ``version_shift`` turns its steps into
+    version numbers, and ``next_change_at`` is when the first version after it starts.
+    """
+    same_id = Window.partitionBy(POSTING_ID)
+    hours = same_id.orderBy("hour")
+    later_hours = same_id.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
     versions_so_far = F.sum(F.expr("steps - int(carries_on)")).over(hours)
     first_change = F.expr("IF(carries_on, next_step_at, exported_at)")
-    borders = (
+    return (
         steps.where("step = 1")
         .withColumn("carries_on", F.lag("closing_state").over(hours).eqNullSafe(F.col("state")))
         .select(
@@ -58,8 +67,13 @@ def posting_history(updates: DataFrame, tracked: Sequence[str] = TRACKED) -> Dat
             F.min(first_change).over(later_hours).alias("next_change_at"),
         )
     )
+
+
+def posting_history(updates: DataFrame, tracked: Sequence[str] = TRACKED) -> DataFrame:
+    """One row per run of exports with the same ``tracked`` values, and the period it was valid."""
+    steps = _steps(_readings(updates, tracked))
     return (
-        steps.join(borders, [POSTING_ID, "hour"])
+        steps.join(_borders(steps), [POSTING_ID, "hour"])
         .where("step > 1 OR NOT carries_on")
         .selectExpr(
             POSTING_ID,

@@ -3,8 +3,8 @@
 import logging
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobgauge.analysis.market import Market, posting_categories
 from jobgauge.analysis.scores import shortage_metrics
@@ -90,16 +90,18 @@ def build_warehouse(spark: SparkSession, csv_path: str, folder: str, **csv_optio
 def warehouse_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Open a warehouse and list each column of its tables and views, with their row counts."""
     relations = open_warehouse(spark, folder)
-    columns = spark.createDataFrame(
-        [
-            (name, ordinal, *column)
-            for name, rows in relations.items()
-            for ordinal, column in enumerate(rows.dtypes, start=1)
-        ],
-        "relation_name string, ordinal int, column_name string, data_type string",
-    )
+    columns = [
+        {
+            "relation_name": name,
+            "kind": "view" if name in VIEWS else "table",
+            "ordinal": pa.scalar(ordinal, pa.int32()),
+            "column_name": column,
+            "data_type": data_type,
+        }
+        for name, rows in relations.items()
+        for ordinal, (column, data_type) in enumerate(rows.dtypes, start=1)
+    ]
     counts = table_row_counts({name: rows for name, rows in relations.items() if name not in VIEWS})
-    kind = F.when(F.col("relation_name").isin(*VIEWS), "view").otherwise("table")
-    return columns.join(counts.toDF("relation_name", "row_count"), "relation_name").select(
-        "relation_name", kind.alias("kind"), "ordinal", "column_name", "data_type", "row_count"
+    return spark.createDataFrame(pa.Table.from_pylist(columns)).join(
+        counts.withColumnRenamed("table_name", "relation_name"), "relation_name"
     )

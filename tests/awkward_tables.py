@@ -10,12 +10,10 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from jobgauge.schema import TABLE_SCHEMAS
+from tests.samples import arrow_table
 
 CATEGORIES = {
     1: "Software and Cloud",
@@ -32,7 +30,8 @@ TITLES = ["Cook", " COOK\t", "Head  Cook", "head\ncook", "Caf\xe9 Aid", "CAF\xc9
 LABELS = ["Acme", " Acme\xa0", "acme", "\tAcme", "Zed, Ltd", "\N{GRINNING FACE}", " ", "", None]
 NUMBERS = [*"0112235", "2.5", "-1.5", " 4 ", "1e1", "007", "3+", "1,000", "99999999999", "", None]
 AMOUNTS = ["3000", "3000.005", "4000.01", "4e3", "1", "0", "-2.675", "90000", "$5", "NaN", None]
-DATES = ["2024-03-04", "2024-3-10", "11/3/2024", "2024/03/17 09:00:00", "31/02/2024", "2024", None]
+DATES = ["2024-03-04", "2024-3-10", "11/3/2024", "2024/03/17 09:00:00", "0224-03-05"]
+NOT_DATES = ["31/02/2024", "2024", None]
 
 
 def _posting_id(rng: random.Random, ids: int) -> str:
@@ -48,7 +47,8 @@ def _postings(rng: random.Random) -> list[tuple]:
         return maybe(Decimal(cents + rng.choice([0, 0, rng.randrange(300)])) / 100)
 
     def row():
-        posted = date(2023, 11, 1) + timedelta(days=rng.randrange(200))
+        year = rng.choices([2023, 223, 2203], weights=[500, 1, 1])[0]
+        posted = date(year, 11, 1) + timedelta(days=rng.randrange(200))
         return (
             _posting_id(rng, 1500),
             rng.choice(TITLES),
@@ -97,7 +97,7 @@ def _export_cells(rng: random.Random, ids: int) -> tuple:
         *rng.choices(NUMBERS, k=2),
         *rng.choices(AMOUNTS, k=3),
         *rng.choices(NUMBERS, k=2),
-        *rng.choices(DATES, k=3),
+        *rng.choices(DATES + NOT_DATES, k=3),
         None,
     )
 
@@ -140,9 +140,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
 
 def write_rows(table: str, rows: list[tuple], path: Path) -> None:
     """Write rows of one of the known tables as a Parquet file."""
-    schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[table]))
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), path)
+    pq.write_table(arrow_table(table, rows), path)
 
 
 def write_tables(tables: dict[str, list[tuple]], folder: Path) -> str:

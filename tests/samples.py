@@ -3,7 +3,9 @@
 import json
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from jobgauge.analysis.market import Market
@@ -37,11 +39,17 @@ def rows_of(name: str, rows: list[dict]) -> list[tuple]:
     return full
 
 
+def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
+    """Full rows under the schema of a known table."""
+    schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name]))
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
 def table(spark: SparkSession, name: str, rows: list) -> DataFrame:
     """A known table from dictionaries or from full tuples."""
     if rows and isinstance(rows[0], dict):
         rows = rows_of(name, rows)
-    return spark.createDataFrame(rows, TABLE_SCHEMAS[name])
+    return spark.createDataFrame(arrow_table(name, rows), TABLE_SCHEMAS[name])
 
 
 def market(spark: SparkSession, postings: list[dict], names: dict[str, list[str]]) -> Market:

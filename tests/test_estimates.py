@@ -6,8 +6,8 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from jobgauge.analysis import queries
+from jobgauge.analysis.confidence import ranking_confidence
 from jobgauge.analysis.employers import company_name_groups
-from jobgauge.analysis.interpretation import ranking_confidence
 from jobgauge.analysis.market import Market
 from jobgauge.analysis.sketches import approx_frequent_titles, approx_rolling_employers
 from jobgauge.definitions import expand

@@ -78,3 +78,11 @@ def test_each_category_cell_is_read_once_and_without_a_shuffle(plan_of):
     plan = plan_of("extract_categories")
     assert plan.count("from_json(") == plan.count("ArrowEvalPython") == 1
     assert not shuffle_keys(plan)
+
+
+def test_generated_code_for_typing_is_short_enough_for_the_jit_compiler(spark, sample_folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    execution = NAMED_QUERIES["job_postings"](session, sample_folder)._jdf.queryExecution()
+    code = session._jvm.PythonSQLUtils.explainString(execution, "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
