@@ -93,7 +93,7 @@ def company_name_groups(
             "company_id",
             "company_name",
             # A name without letters or numbers resembles no other.
-            "IF(family = '', '#' || company_id, family) AS family",
+            "IF(spelling = '', '#' || company_id, string(family)) AS family",
             "coalesce(postings, 0) AS postings",
         )
     )

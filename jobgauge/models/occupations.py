@@ -13,6 +13,7 @@ from jobgauge.analysis.measures import POSTINGS, summarize
 from jobgauge.analysis.scores import SHORTAGE
 from jobgauge.functions.text import WORD, phrases
 from jobgauge.operators.hot_keys import salted_join
+from jobgauge.operators.numbering import unique_ids
 from jobgauge.schema import CATEGORY_NAME, POSTING_ID
 from jobgauge.sources.scratch import materialize
 
@@ -38,6 +39,19 @@ def _wording(title: str) -> Column:
     return F.btrim(F.regexp_replace(words, rf"(?:^| \|)[ |]*{grades}", "|"), F.lit("|"))
 
 
+def _best_matches(wordings: DataFrame, occupations: DataFrame) -> DataFrame:
+    """Per wording, the ``occupation`` in its earliest part: the longest, then the commonest."""
+    runs = F.concat(*(phrases("part", length) for length in range(1, _MAX_WORDS + 1)))
+    preference = "struct(place, -regexp_count(phrase, ' '), -plain_uses, phrase)"
+    return (
+        wordings.selectExpr("wording_id", "posexplode(split(wording, '[|]')) AS (place, part)")
+        .select("wording_id", "place", F.explode(runs).alias("phrase"))
+        .join(occupations, "phrase")
+        .groupBy("wording_id")
+        .agg(F.expr(f"min({preference}).phrase AS occupation"))
+    )
+
+
 def assign_occupations(postings: DataFrame, min_plain_uses: int = 3) -> DataFrame:
     """Add ``role_family`` to the postings whose title has a word in it.
 
@@ -46,18 +60,12 @@ def assign_occupations(postings: DataFrame, min_plain_uses: int = 3) -> DataFram
     contains none founds a family of its own, named after its first part.
     """
     worded = materialize(postings.withColumn("wording", _wording("title")))
-    wordings = materialize(worded.where("wording <> ''").groupBy("wording").count())
-    occupations = wordings.where(F.col("count") >= min_plain_uses).toDF("phrase", "plain_uses")
-
-    runs = F.concat(*(phrases("part", length) for length in range(1, _MAX_WORDS + 1)))
-    preference = "plain_uses IS NULL, place, -regexp_count(phrase, ' '), -plain_uses, phrase"
-    families = (
-        wordings.select("wording", F.posexplode(F.split("wording", r"\|")).alias("place", "part"))
-        .withColumn("phrase", F.explode(runs))
-        .join(occupations, "phrase", "left")
-        .withColumn("family", F.expr("IF(plain_uses IS NULL, part, phrase)"))
-        .groupBy("wording")
-        .agg(F.expr(f"min_by(family, struct({preference})) AS {ROLE_FAMILY}"))
+    wordings = unique_ids(worded.where("wording <> ''").groupBy("wording").count(), "wording_id")
+    occupations = wordings.where(F.col("count") >= min_plain_uses).selectExpr(
+        "wording AS phrase", "count AS plain_uses"
+    )
+    families = wordings.join(_best_matches(wordings, occupations), "wording_id", "left").selectExpr(
+        "wording", f"coalesce(occupation, substring_index(wording, '|', 1)) AS {ROLE_FAMILY}"
     )
     return salted_join(worded, materialize(families), "wording").drop("wording")
 

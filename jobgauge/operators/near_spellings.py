@@ -4,24 +4,23 @@ from pyspark.sql import DataFrame
 
 from jobgauge.operators.graphs import connected_components
 from jobgauge.operators.hot_keys import salted_join
+from jobgauge.operators.numbering import unique_ids
 
 # Longer variants are shuffled as digests, which keeps the shuffle linear in a text's length.
 _LONGEST_PLAIN_VARIANT = 63
 
 
-def one_edit_links(texts: DataFrame, min_length: int) -> DataFrame:
-    """Links (``node``, ``other``) that connect the values of a one-column frame.
+def _one_edit_links(nodes: DataFrame) -> DataFrame:
+    """From distinct (``node``, ``text``) to links that connect the texts one edit apart.
 
-    Two texts of at least ``min_length`` code points end up connected if one inserted, deleted or
-    replaced code point turns one into the other. Each text is listed whole (``gap`` 0) and with
-    each of its code points left out. Texts that leave the same variant through the same gap
-    differ by a replacement, and a text equal to that variant differs from them by a deletion.
-    Each is linked to just one of its matches, which is enough to connect them all. The texts are
-    distinct, so no more can share a variant than its length times the size of the alphabet.
+    Each text is listed whole (``gap`` 0) and with each of its code points left out. Texts that
+    leave the same variant through the same gap differ by a replacement, and a text equal to that
+    variant differs from them by a deletion. Each is linked to just one of its matches, which is
+    enough to connect them all. No more texts can share a variant than its length times the size
+    of the alphabet.
     """
-    nodes = texts.toDF("node").where(f"length(node) >= {min_length}").distinct()
-    variants = nodes.selectExpr("node", "explode(sequence(0, length(node))) AS gap").selectExpr(
-        "node", "gap", "IF(gap = 0, node, overlay(node, '', gap, 1)) AS variant"
+    variants = nodes.selectExpr("*", "explode(sequence(0, length(text))) AS gap").selectExpr(
+        "node", "gap", "IF(gap = 0, text, overlay(text, '', gap, 1)) AS variant"
     )
     signature = f"IF(length(variant) > {_LONGEST_PLAIN_VARIANT}, sha2(variant, 256), variant)"
     whole = "min(IF(gap = 0, node, NULL)) OVER (PARTITION BY signature ORDER BY gap)"
@@ -34,8 +33,14 @@ def one_edit_links(texts: DataFrame, min_length: int) -> DataFrame:
 
 
 def with_spelling_group(rows: DataFrame, text: str, output: str, min_length: int) -> DataFrame:
-    """Add ``output``: the smallest text that a chain of single edits leads to from ``text``."""
-    groups = connected_components(one_edit_links(rows.select(text), min_length))
-    return salted_join(rows, groups.toDF(text, "_component"), text, "left").selectExpr(
-        *rows.columns, f"coalesce(_component, {text}) AS {output}"
+    """Add ``output``, a number that rows share if a chain of single edits connects their ``text``.
+
+    An edit inserts, deletes or replaces one code point, between two texts that both have at least
+    ``min_length`` of them. Equal texts always share a number.
+    """
+    nodes = unique_ids(rows.selectExpr(f"{text} AS text").distinct(), "node")
+    links = _one_edit_links(nodes.where(f"length(text) >= {min_length:d}"))
+    groups = nodes.join(connected_components(links), "node", "left").selectExpr(
+        f"text AS {text}", f"coalesce(component, node) AS {output}"
     )
+    return salted_join(rows, groups, text).select(*rows.columns, output)

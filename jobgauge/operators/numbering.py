@@ -1,4 +1,4 @@
-"""Gap-free numbering of rows in sort order, without sorting them in one task."""
+"""Numbering rows without bringing them together in one task."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from jobgauge.sources.scratch import materialize
 
 
+def unique_ids(rows: DataFrame, output: str) -> DataFrame:
+    """Add ``output``, an arbitrary unique number. It is written down, so that it stays fixed."""
+    return materialize(rows.withColumn(output, F.monotonically_increasing_id()))
+
+
 def dense_ids(rows: DataFrame, order: str, output: str, within: Sequence[str] = ()) -> DataFrame:
     """Add ``output``, which numbers the rows of each ``within`` group from 1 by ``order``.
 

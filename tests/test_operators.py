@@ -146,7 +146,8 @@ def test_spelling_groups_equal_comparing_all_pairs(spark):
     links = [pair for pair in combinations(long_enough, 2) if one_edit_apart(*pair)]
     rows = spark.createDataFrame([(text,) for text in texts], "text string")
     result = with_spelling_group(rows, "text", "family", min_length=5)
-    assert dict(result.collect()) == smallest_connected(texts, links)
+    smallest = result.selectExpr("text", "min(text) OVER (PARTITION BY family)")
+    assert dict(smallest.collect()) == smallest_connected(texts, links)
 
 
 class TestHotKeys:
