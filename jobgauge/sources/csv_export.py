@@ -57,7 +57,10 @@ def read_raw_csv(
     if len(files) <= _MAX_BROADCAST_FILES:
         numbers = F.broadcast(numbers)
 
-    records = spark.read.options(**{**_DIALECT, **options}).csv(path, multiLine=multiline)
+    dialect = _DIALECT | options
+    # Left to itself, the reader takes NUL for this character and drops it from quoted fields.
+    dialect.setdefault("charToEscapeQuoteEscaping", dialect["escape"])
+    records = spark.read.options(**dialect).csv(path, multiLine=multiline)
     if "source_order" in map(str.lower, records.columns):
         raise ValueError(f"The export at {path} has a column named source_order, which is reserved")
     # All splits of a file but the last are equally long, so start / length rises with each one.

@@ -1,10 +1,12 @@
 """Casts, text keys and the category cell reader. All broken cells are made up for the tests."""
 
 import json
+import random
 import sys
 import unicodedata
+from contextlib import suppress
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 from fractions import Fraction
 
 import pytest
@@ -77,6 +79,22 @@ def test_cell_by_cell(spark, function, cases, ansi):
     assert dict(cells.select("cell", function(F.col("cell"))).collect()) == cases
 
 
+def test_random_number_texts_are_read_as_python_reads_decimals(spark):
+    def expected(cell: str, unit: str, limit: int | Decimal) -> Decimal | None:
+        with suppress(InvalidOperation):
+            number = Decimal(cell).quantize(Decimal(unit), ROUND_HALF_UP)
+            return number if -limit <= number < limit else None
+
+    rng = random.Random(0)
+    cells = {"".join(rng.choices("000145599..eE+- ", k=rng.randrange(13))) for _ in range(20_000)}
+    rows = spark.createDataFrame([(cell,) for cell in cells], "cell string")
+    typed = rows.select("cell", casts.safe_int(rows.cell), casts.safe_money(rows.cell))
+    assert set(typed.collect()) == {
+        (cell, expected(cell, "1", 2**31), expected(cell, "0.01", Decimal("9999999999.995")))
+        for cell in cells
+    }
+
+
 def test_space_characters_follow_unicode():
     characters = [chr(code) for code in range(sys.maxunicode)]
     assert set(text.SPACE_SEPARATORS) == {c for c in characters if unicodedata.category(c) == "Zs"}

@@ -1,5 +1,7 @@
 """CSV exports, the table store and the scratch folder. The broken records are made up."""
 
+import csv
+import random
 from types import SimpleNamespace
 
 import pytest
@@ -43,6 +45,19 @@ def test_csv_keeps_whole_records_as_text(spark, tmp_path):
     assert raw.count() == len(raw.select("a").collect()) == 5
 
 
+def test_random_records_survive_a_trip_through_a_csv_file(spark, tmp_path):
+    rng = random.Random(0)
+    pieces = [*'",\n\\ \t#\'a', "\0", "\xe9", "\N{LINE SEPARATOR}", "\N{GRINNING FACE}", "null"]
+    records = [
+        ["".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(fields)]
+        for fields in rng.choices([1, 2, 3, 3, 3, 4], k=5000)
+    ]
+    with (tmp_path / "export.csv").open("w", encoding="utf-8", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([["a", "b", "c"], *records])
+    whole = [tuple(field or None for field in record) for record in records if len(record) == 3]
+    assert in_source_order(read_raw_csv(spark, str(tmp_path))) == whole
+
+
 @pytest.mark.parametrize("multiline", [True, False])
 def test_source_order_follows_file_names_and_splits(spark, tmp_path, multiline):
     session = spark.newSession()
