@@ -73,7 +73,6 @@ _EXPORT_DDL = ", ".join(f"{column} string" for column in EXPORT_COLUMNS)
 _TYPED_DDL = ", ".join(f"{field.name} {field.data_type}" for field in TYPED_FIELDS)
 
 TABLE_SCHEMAS = {
-    "jobs_csv": "source_order bigint, record_text string",
     "jobs_raw": f"source_order bigint, {_EXPORT_DDL}",
     "job_updates": f"source_order bigint, exported_at timestamp_ntz, {_EXPORT_DDL}",
     "job_posting": (
