@@ -7,6 +7,7 @@ from jobgauge.analysis.market import Market
 from jobgauge.analysis.measures import standard, summarize
 from jobgauge.analysis.scores import OPPORTUNITY, SHORTAGE_SIGNAL, large_enough
 from jobgauge.functions.text import has_title, title_key
+from jobgauge.operators.joins import lookup_join
 from jobgauge.operators.top_k import top_k
 from jobgauge.schema import CATEGORY_NAME
 
@@ -41,7 +42,7 @@ def opportunity_by_employment_type(
 ) -> DataFrame:
     """Opportunity scores that compare categories within one kind of contract."""
     keys = ["employment_type_name", CATEGORY_NAME]
-    pairs = market.pairs().join(employment_types, "employment_type_id")
+    pairs = lookup_join(market.pairs(), employment_types, "employment_type_id")
     inputs = summarize(pairs, keys, OPPORTUNITY.inputs)
     return OPPORTUNITY.apply(inputs, min_postings, within=["employment_type_name"]).select(
         *keys,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from jobgauge.analysis.links import CategoryLinks
 from jobgauge.analysis.market import Market
+from jobgauge.operators.joins import left_join_each
 from jobgauge.schema import CATEGORY_NAME, POSTING_ID
 
 _TYPE, _LEVEL = "employment_type_name", "position_level_name"
@@ -58,10 +59,9 @@ def market_cube(
     ``rolled_up`` adds 4 where categories are summed over, 2 for types and 1 for levels. Elsewhere
     a null name means that the posting has none.
     """
-    postings = (
-        market.postings.join(employment_types, "employment_type_id", "left")
-        .join(position_levels, "position_level_id", "left")
-        .withColumnRenamed("number_of_vacancies", "total_vacancies")
+    lookups = {"employment_type_id": employment_types, "position_level_id": position_levels}
+    postings = left_join_each(market.postings, lookups).withColumnRenamed(
+        "number_of_vacancies", "total_vacancies"
     )
     return (
         _finest_cells(postings, market.links)

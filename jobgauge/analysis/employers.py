@@ -8,7 +8,7 @@ from jobgauge.analysis.measures import standard, summarize
 from jobgauge.analysis.scores import SHORTAGE
 from jobgauge.functions.arithmetic import safe_ratio
 from jobgauge.functions.text import has_title, spelling_key, title_key
-from jobgauge.operators.hot_keys import salted_join
+from jobgauge.operators.joins import lookup_join
 from jobgauge.operators.near_spellings import with_spelling_group
 from jobgauge.operators.top_k import top_k
 from jobgauge.schema import CATEGORY_NAME, POSTING_ID
@@ -27,7 +27,7 @@ def company_shortage_scores(
 
 def top_employers_by_category(market: Market, companies: DataFrame, n: int = 5) -> DataFrame:
     """Each category's ``n`` employers with the most openings, and their share of all of them."""
-    named = salted_join(market.postings, companies, "company_id", "left")
+    named = lookup_join(market.postings, companies, "company_id", "left")
     pairs = market.links.attach(named, hot=market.links.hot_ids(market.postings))
     measures = standard("total_job_postings", "total_vacancies")
     employers = materialize(summarize(pairs, [CATEGORY_NAME, "company_name"], measures))
@@ -101,7 +101,7 @@ def company_name_groups(
         F.min(F.struct(-F.col("postings"), "company_name", "company_id")).alias("leader"),
         F.count("*").alias("group_size"),
     )
-    return salted_join(members, families, "family").selectExpr(
+    return lookup_join(members, families, "family").selectExpr(
         "company_id",
         "company_name",
         "leader.company_id AS lead_company_id",

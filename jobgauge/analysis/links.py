@@ -5,16 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobgauge.operators.hot_keys import HotKeys, find_hot_keys, salted_join
+from jobgauge.operators.joins import HotKeys, find_hot_keys, lookup_join
 from jobgauge.schema import CATEGORY_NAME, POSTING_ID
 
 
 @dataclass(frozen=True)
 class CategoryLinks:
-    """The ``job_category`` and ``category`` tables. A link to an unknown category leads nowhere.
-
-    No join carries a broadcast hint: Spark broadcasts a table only if its size allows.
-    """
+    """The ``job_category`` and ``category`` tables. A link to an unknown category leads nowhere."""
 
     bridge: DataFrame
     categories: DataFrame
@@ -22,7 +19,8 @@ class CategoryLinks:
     def only(self, condition: Column) -> "CategoryLinks":
         """The links to the categories that meet a condition; the others are never shuffled."""
         categories = self.categories.where(condition)
-        return CategoryLinks(self.bridge.join(categories, "category_id", "left_semi"), categories)
+        bridge = lookup_join(self.bridge, categories, "category_id", "left_semi")
+        return CategoryLinks(bridge, categories)
 
     def hot_ids(self, rows: DataFrame) -> HotKeys:
         """The posting ids that ``attach`` has to spread over several tasks."""
@@ -30,8 +28,8 @@ class CategoryLinks:
 
     def attach(self, rows: DataFrame, how: str = "inner", hot: HotKeys | None = None) -> DataFrame:
         """Each row once per link of its posting id, with that link's ``category_name``."""
-        linked = salted_join(rows, self._ids(), POSTING_ID, how, hot)
-        return linked.join(self.categories, "category_id", how).drop("category_id")
+        linked = lookup_join(rows, self._ids(), POSTING_ID, how, hot)
+        return lookup_join(linked, self.categories, "category_id", how).drop("category_id")
 
     def attach_to_ids(self, ids: DataFrame) -> DataFrame:
         """``attach`` for rows that are already reduced to a few per id, so that no id is hot."""
@@ -40,7 +38,7 @@ class CategoryLinks:
     def name_sets(self) -> DataFrame:
         """Per linked id, its distinct category ``names`` as a sorted array."""
         return (
-            self.bridge.join(self.categories, "category_id")
+            lookup_join(self.bridge, self.categories, "category_id")
             .groupBy(POSTING_ID)
             .agg(F.sort_array(F.collect_set(CATEGORY_NAME)).alias("names"))
         )

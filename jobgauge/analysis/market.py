@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from jobgauge.analysis.links import CategoryLinks
 from jobgauge.analysis.measures import Measure, summarize
 from jobgauge.analysis.selection import Selection, default_selection, filter_postings
-from jobgauge.operators.hot_keys import left_join_each
+from jobgauge.operators.joins import left_join_each, lookup_join
 from jobgauge.schema import CATEGORY_NAME, LABEL_NAMES, POSTING_ID, TYPED_COLUMNS, Tables
 from jobgauge.sources.tables import open_tables
 
@@ -77,9 +77,8 @@ def posting_categories(tables: Tables, selection: Selection | None = None) -> Da
         "position_level_id": tables["position_level"],
     }
     categories = tables["category"].selectExpr("category_id AS linked_id", "*")
-    view = (
-        left_join_each(market.postings, joined_by)
-        .join(categories, "linked_id", "left")
-        .select(POSTING_ID, "title", *LABEL_NAMES, "category_id", CATEGORY_NAME, *TYPED_COLUMNS)
+    linked = left_join_each(market.postings, joined_by)
+    view = lookup_join(linked, categories, "linked_id", "left").select(
+        POSTING_ID, "title", *LABEL_NAMES, "category_id", CATEGORY_NAME, *TYPED_COLUMNS
     )
     return filter_postings(view, selection) if selection else view

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobgauge.analysis.links import CategoryLinks
 from jobgauge.functions.arithmetic import from_cents, safe_ratio, to_cents
-from jobgauge.operators.hot_keys import merge_hot_copies
+from jobgauge.operators.joins import merge_hot_copies
 from jobgauge.operators.order_statistics import doubled_medians
 from jobgauge.schema import POSTING_ID
 

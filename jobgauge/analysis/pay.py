@@ -9,6 +9,7 @@ from jobgauge.analysis.market import Market
 from jobgauge.analysis.measures import standard, summarize
 from jobgauge.analysis.selection import EXPERIENCE_CAP, PLACEHOLDER_SALARY, USABLE_SALARY
 from jobgauge.functions.arithmetic import from_cents, to_cents
+from jobgauge.operators.joins import lookup_join
 from jobgauge.operators.order_statistics import (
     DOUBLED_RANK,
     doubled_medians,
@@ -27,7 +28,7 @@ def salary_bands(
     market: Market, position_levels: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90)
 ) -> DataFrame:
     """Exact pay percentiles for each category and position level."""
-    pairs = _salaried_pairs(market).join(position_levels, "position_level_id")
+    pairs = lookup_join(_salaried_pairs(market), position_levels, "position_level_id")
     bands = percentiles(pairs, [CATEGORY_NAME, "position_level_name"], "average_salary", percents)
     return bands.withColumnRenamed("total", "salary_count")
 
@@ -45,7 +46,7 @@ def salary_outliers(market: Market, factor: int = 4) -> DataFrame:
         WHEN average_salary > category_median * {factor:d} THEN 'high'
     END AS reason"""
     return (
-        pairs.join(materialize(medians), CATEGORY_NAME)
+        lookup_join(pairs, materialize(medians), CATEGORY_NAME)
         .selectExpr(POSTING_ID, CATEGORY_NAME, "average_salary", "category_median", reason)
         .where("reason IS NOT NULL")
     )
@@ -67,7 +68,7 @@ def interest_by_salary_quartile(market: Market) -> DataFrame:
             F.max("average_salary").alias("highest_salary"),
         )
     )
-    placed = pairs.join(ranges, CATEGORY_NAME).where(
+    placed = lookup_join(pairs, ranges, CATEGORY_NAME).where(
         "average_salary BETWEEN lowest_salary AND highest_salary"
     )
     keys = [CATEGORY_NAME, "quartile"]

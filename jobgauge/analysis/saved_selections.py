@@ -24,6 +24,7 @@ from jobgauge.analysis.scores import (
     large_enough,
 )
 from jobgauge.analysis.selection import unknown_or_between
+from jobgauge.operators.joins import lookup_join
 from jobgauge.operators.top_k import with_position
 from jobgauge.operators.unions import union_all
 from jobgauge.schema import CATEGORY_NAME
@@ -57,7 +58,8 @@ def match_selections(pairs: DataFrame, selections: DataFrame, dated: bool = True
         passes &= F.expr(
             "date_from IS NULL OR date_to IS NULL OR new_posting_date BETWEEN date_from AND date_to"
         )
-    return offers.join(subscriptions, "topic").where(passes).select(SELECTION_ID, *pairs.columns)
+    matches = lookup_join(offers, subscriptions, "topic").where(passes)
+    return matches.select(SELECTION_ID, *pairs.columns)
 
 
 def _measure(market: Market, selections: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:

@@ -10,7 +10,7 @@ from jobgauge.functions.casts import SAFE_CASTS
 from jobgauge.functions.category_cells import with_category_items
 from jobgauge.functions.text import is_blank
 from jobgauge.loading.normalize import identified
-from jobgauge.operators.hot_keys import salted_join
+from jobgauge.operators.joins import lookup_join
 from jobgauge.schema import EXPORT_ID, LABEL_SOURCES, POSTING_ID, TYPED_FIELDS
 from jobgauge.sources.scratch import materialize
 from jobgauge.sources.tables import write_tables
@@ -134,7 +134,7 @@ def category_name_conflicts(items: DataFrame) -> DataFrame:
         .where("names > 1")
     )
     return (
-        salted_join(names, contested, "category_id")
+        lookup_join(names, contested, "category_id")
         .withColumn("is_kept", F.col("earliest") == F.col("kept"))
         .drop("earliest", "names", "kept")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from jobgauge.functions.casts import SAFE_CASTS
 from jobgauge.functions.category_cells import with_category_items
 from jobgauge.functions.text import clean_label, is_blank, strip_white_space
-from jobgauge.operators.hot_keys import left_join_each
+from jobgauge.operators.joins import left_join_each, lookup_join
 from jobgauge.operators.numbering import dense_ids
 from jobgauge.schema import (
     EXPORT_ID,
@@ -126,7 +126,7 @@ def with_stored_names(items: DataFrame, categories: DataFrame) -> DataFrame:
     """Items under the name that ``categories`` has for their id, or else under their own."""
     stored = categories.selectExpr("category_id", "category_name AS stored_name")
     return (
-        items.join(stored, "category_id", "left")
+        lookup_join(items, stored, "category_id", "left")
         .withColumn("category_name", F.coalesce("stored_name", "category_name"))
         .drop("stored_name")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobgauge.analysis.market import Market
 from jobgauge.loading import export_quality, history, merge, normalize, warehouse_quality
+from jobgauge.operators.joins import lookup_join
 from jobgauge.schema import POSTING_ID, WAREHOUSE_TABLES
 from jobgauge.sources.scratch import scratch_folder
 from jobgauge.sources.tables import open_tables, read_table, working_copy
@@ -101,11 +102,8 @@ def upsert_category_links(spark: SparkSession, folder: str) -> DataFrame:
     """The named links of a copy of the warehouse after the updates are merged into it."""
     copy = working_copy(spark, folder, *merge.LINK_TABLES)
     merged = merge.merge_updates(_updates(spark, folder), copy, postings=False)
-    return (
-        merged["job_category"]
-        .join(merged["category"], "category_id", "left")
-        .select(POSTING_ID, "category_id", "category_order", "category_name")
-    )
+    links = lookup_join(merged["job_category"], merged["category"], "category_id", "left")
+    return links.select(POSTING_ID, "category_id", "category_order", "category_name")
 
 
 def posting_history(spark: SparkSession, folder: str) -> DataFrame:

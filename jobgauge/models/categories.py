@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobgauge.analysis.market import Market
 from jobgauge.functions.text import phrases, title_words
 from jobgauge.models.examples import HELD_OUT_FROM, Fit, fact_terms, split_postings
-from jobgauge.operators.hot_keys import salted_join
+from jobgauge.operators.joins import lookup_join
 from jobgauge.schema import POSTING_ID
 from jobgauge.sources.scratch import materialize
 
@@ -54,7 +54,7 @@ def predict_categories(market: Market, held_out_from: date = HELD_OUT_FROM) -> F
     rules = materialize(_learn_rules(examples.where("NOT held_out AND size(names) > 0")))
     wanted = examples.where("held_out OR size(names) = 0").withColumn("term", F.explode("terms"))
     predictions = materialize(
-        salted_join(wanted, rules, "term", "left")
+        lookup_join(wanted, rules, "term", "left")
         .groupBy(POSTING_ID, "held_out", "names")
         .agg(F.max(F.struct("reliability", "name"))["name"].alias("predicted_category"))
     )

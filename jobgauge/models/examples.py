@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from jobgauge.analysis.market import Market
 from jobgauge.analysis.selection import USABLE_SALARY
 from jobgauge.functions.text import title_words
-from jobgauge.operators.hot_keys import salted_join
+from jobgauge.operators.joins import lookup_join
 from jobgauge.schema import POSTING_ID
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ def split_postings(market: Market, held_out_from: date) -> DataFrame:
         .join(market.links.name_sets(), POSTING_ID, "left")
         .withColumn("names", F.coalesce("names", F.array()))
     )
-    return salted_join(market.postings, ids, POSTING_ID)
+    return lookup_join(market.postings, ids, POSTING_ID)
 
 
 def fact_terms(**facts: str) -> Column:

@@ -18,7 +18,7 @@ from jobgauge.models.examples import (
     split_postings,
     term_vectorizer,
 )
-from jobgauge.operators.hot_keys import salted_join
+from jobgauge.operators.joins import lookup_join
 from jobgauge.schema import POSTING_ID
 from jobgauge.sources.scratch import materialize, materialize_and_count
 
@@ -94,5 +94,5 @@ def low_interest_risk(market: Market, held_out_from: date = HELD_OUT_FROM) -> Fi
     ).fit(vectorizer.transform(training))
     weights = dict(zip(vectorizer.vocabulary, regression.coefficients)) | {"": regression.intercept}
     risks = materialize(_risks(held_out, weights))
-    tested = salted_join(held_out.where("label IS NOT NULL"), risks, POSTING_ID)
+    tested = lookup_join(held_out.where("label IS NOT NULL"), risks, POSTING_ID)
     return Fit(risks, _METRIC, _area_under_roc(tested))

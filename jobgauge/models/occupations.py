@@ -12,7 +12,7 @@ from jobgauge.analysis.market import Market
 from jobgauge.analysis.measures import POSTINGS, summarize
 from jobgauge.analysis.scores import SHORTAGE
 from jobgauge.functions.text import WORD, phrases
-from jobgauge.operators.hot_keys import salted_join
+from jobgauge.operators.joins import lookup_join
 from jobgauge.operators.numbering import unique_ids
 from jobgauge.schema import CATEGORY_NAME, POSTING_ID
 from jobgauge.sources.scratch import materialize
@@ -43,10 +43,10 @@ def _best_matches(wordings: DataFrame, occupations: DataFrame) -> DataFrame:
     """Per wording, the ``occupation`` in its earliest part: the longest, then the commonest."""
     runs = F.concat(*(phrases("part", length) for length in range(1, _MAX_WORDS + 1)))
     preference = "struct(place, -regexp_count(phrase, ' '), -plain_uses, phrase)"
+    parts = wordings.selectExpr("wording_id", "posexplode(split(wording, '[|]')) AS (place, part)")
+    candidates = parts.select("wording_id", "place", F.explode(runs).alias("phrase"))
     return (
-        wordings.selectExpr("wording_id", "posexplode(split(wording, '[|]')) AS (place, part)")
-        .select("wording_id", "place", F.explode(runs).alias("phrase"))
-        .join(occupations, "phrase")
+        lookup_join(candidates, occupations, "phrase")
         .groupBy("wording_id")
         .agg(F.expr(f"min({preference}).phrase AS occupation"))
     )
@@ -67,7 +67,7 @@ def assign_occupations(postings: DataFrame, min_plain_uses: int = 3) -> DataFram
     families = wordings.join(_best_matches(wordings, occupations), "wording_id", "left").selectExpr(
         "wording", f"coalesce(occupation, substring_index(wording, '|', 1)) AS {ROLE_FAMILY}"
     )
-    return salted_join(worded, materialize(families), "wording").drop("wording")
+    return lookup_join(worded, materialize(families), "wording").drop("wording")
 
 
 def title_role_families(market: Market, min_postings: int = 20) -> DataFrame:

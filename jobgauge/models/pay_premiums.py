@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobgauge.analysis.selection import USABLE_SALARY
-from jobgauge.operators.hot_keys import salted_join
+from jobgauge.operators.joins import lookup_join
 from jobgauge.schema import POSTING_ID
 from jobgauge.sources.scratch import materialize, materialize_and_count
 
@@ -30,7 +30,7 @@ def _cells(postings: DataFrame, links: DataFrame) -> DataFrame:
     main_categories = links.groupBy(POSTING_ID).agg(first.alias("category_id"))
     rows = postings.where(f"company_id IS NOT NULL AND {USABLE_SALARY}")
     cells = materialize(
-        salted_join(rows, main_categories, POSTING_ID)
+        lookup_join(rows, main_categories, POSTING_ID)
         .groupBy("company_id", F.concat_ws("/", "category_id", "position_level_id").alias("role"))
         .agg(F.expr("double(count(*)) AS n"), F.expr("sum(ln(average_salary)) AS y"))
     )
@@ -103,7 +103,7 @@ def _solve_iteratively(cells: DataFrame, roles: DataFrame, penalty: float) -> Da
         state = state.withColumn(
             "heading", F.expr(scaled) + F.col("heading") * (energy / previous_energy)
         )
-        moved = cells.join(state.select("role", "heading"), "role")
+        moved = lookup_join(cells, state.select("role", "heading"), "role")
         state = materialize(
             state.join(_role_remainders(moved, "n * heading", penalty).drop("rows"), "role")
             .withColumn("response", F.expr(f"remainder + {penalty}D * heading"))
@@ -133,7 +133,7 @@ def employer_pay_premiums(
     cells = _cells(postings, links)
     roles, role_count = materialize_and_count(_role_remainders(cells, "y", penalty))
     solve = _solve_directly if 0 < role_count <= max_direct_roles else _solve_iteratively
-    explained = cells.join(solve(cells, roles, penalty), "role")
+    explained = lookup_join(cells, solve(cells, roles, penalty), "role")
     return _employer_effects(explained, "y - n * effect", penalty).selectExpr(
         "company_id", "posting_rows", "exp(employer_effect) AS pay_factor"
     )

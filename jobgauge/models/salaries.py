@@ -15,7 +15,7 @@ from jobgauge.models.examples import (
     split_postings,
     term_vectorizer,
 )
-from jobgauge.operators.hot_keys import salted_join
+from jobgauge.operators.joins import lookup_join
 from jobgauge.schema import POSTING_ID
 from jobgauge.sources.scratch import materialize, materialize_and_count
 
@@ -26,7 +26,7 @@ _SHRINKAGE = 3
 
 
 def _median_relative_error(examples: DataFrame, estimates: DataFrame) -> float | None:
-    tested = salted_join(examples.where("held_out AND label IS NOT NULL"), estimates, POSTING_ID)
+    tested = lookup_join(examples.where("held_out AND label IS NOT NULL"), estimates, POSTING_ID)
     error = "abs(estimated_salary / exp(label) - 1)"
     return tested.selectExpr(f"approx_percentile({error}, 0.5)").first()[0]
 
@@ -67,7 +67,7 @@ def estimate_salaries(market: Market, held_out_from: date = HELD_OUT_FROM) -> Fi
     estimate = "exp(avg(prediction + coalesce(premium, 0)))"
     plausible = f"least(greatest({estimate}, {PLACEHOLDER_SALARY}), {SALARY_CAP})"
     estimates = materialize(
-        predict(salted_join(wanted, premiums, "company_id", "left"))
+        predict(lookup_join(wanted, premiums, "company_id", "left"))
         .groupBy(POSTING_ID, "held_out")
         .agg(F.expr(f"round({plausible}, 2) AS estimated_salary"))
     )

@@ -7,7 +7,7 @@ pass at most.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobgauge.operators.hot_keys import find_hot_keys, salted_join
+from jobgauge.operators.joins import find_hot_keys, lookup_join
 from jobgauge.sources.scratch import materialize, materialize_and_count
 
 
@@ -37,13 +37,13 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.withColumnRenamed("other", "component")
 
         upward = edges.selectExpr("other AS node", "node AS larger")
-        large_star = salted_join(upward, neighbourhoods, "node").selectExpr(
+        large_star = lookup_join(upward, neighbourhoods, "node").selectExpr(
             "larger AS node", "lowest AS other"
         )
         lowest = large_star.groupBy("node").agg(F.min("other").alias("lowest"))
         # The large star moves each edge's lower end only, so its hubs are those of the edges.
         hubs = find_hot_keys(edges, neighbourhoods, "node")
-        small_star = salted_join(large_star, lowest, "node", hot=hubs).selectExpr(
+        small_star = lookup_join(large_star, lowest, "node", hot=hubs).selectExpr(
             "IF(other = lowest, node, other) AS node", "lowest AS other"
         )
         edges = materialize(small_star.distinct())

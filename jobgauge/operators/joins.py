@@ -1,9 +1,10 @@
 """Joins in which one key may hold a large share of all rows.
 
-Adaptive execution splits a skewed join partition only if no neighbouring aggregate shares the
-join's partitioning, as a distinct count of the key does, and it judges by compressed bytes, not by
-the rows that the join produces. So the hottest keys are looked for beforehand and salted. The
-sample that finds them decides only where rows go, never which rows come out.
+A small table is broadcast, after a check of its size. With a larger one, the hottest keys are
+looked for beforehand and salted. The sample that finds them decides only where rows go, never
+which rows come out. Adaptive execution alone isn't enough: it doesn't split a join whose
+partitioning a neighbouring aggregate shares, as a distinct count of the key does, and it judges
+skew by compressed input bytes, not by the rows that a join produces.
 """
 
 import math
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 # Each hot value of a key, which may be null, with the number of pieces to split its rows into.
 HotKeys = Mapping[object, int]
 
-# Sizes are estimated from this share of the rows.
+# A table up to this size is broadcast even if the session has automatic broadcasts turned off.
+TINY_TABLE_BYTES = 2**20
+# The sizes of keys are estimated from this share of the rows.
 SAMPLE_FRACTION = 0.001
 # A key is hot if it has this many rows and would fill half of an average shuffle partition.
 HOT_ROWS = 50_000
@@ -25,17 +28,22 @@ _PIECES_PER_PARTITION = 8
 _MAX_HOT_KEYS = 1000
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _will_broadcast(rows: DataFrame) -> bool:
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return _estimated_bytes(rows) <= max(limit, TINY_TABLE_BYTES)
 
 
 def find_hot_keys(left: DataFrame, right: DataFrame, key: str) -> HotKeys:
     """The values of ``key`` whose ``left`` rows would crowd one task of a join with ``right``.
 
-    There are none if Spark can broadcast ``right``. Otherwise this reads that column right away.
+    There are none if ``right`` is broadcast, nor in a stream, whose batches are bounded in size.
+    Otherwise this reads that column right away.
     """
-    if _fits_broadcast(right):
+    if left.isStreaming or _will_broadcast(right):
         return {}
     sample = left.select(key).sample(SAMPLE_FRACTION, seed=0)
     counts = sample.rollup(key).agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
@@ -59,15 +67,17 @@ def _pieces(key: str, hot: HotKeys) -> Column:
     return pieces.otherwise(1)
 
 
-def salted_join(
+def lookup_join(
     left: DataFrame, right: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
-    """An inner, left, semi or anti join that spreads the hot keys of ``left`` over many tasks.
+    """An inner, left, semi or anti join of many rows with a table that has few rows per key.
 
-    ``right`` should have few rows per key, as those of a hot key are copied to each of its pieces.
-    Without hot keys, this is a plain join. The salt comes from a row's input partition, which a
-    retried task reproduces, unlike a random number, and which also separates exact copies.
+    Unless ``right`` is broadcast, each hot key of ``left`` is split into pieces, and its ``right``
+    rows are copied to every piece. The salt comes from a row's input partition, which a retried
+    task reproduces, unlike a random number, and which also separates exact copies.
     """
+    if _estimated_bytes(right) <= TINY_TABLE_BYTES:
+        return left.join(F.broadcast(right), key, how)
     hot = find_hot_keys(left, right, key) if hot is None else hot
     if not hot:
         return left.join(right, key, how)
@@ -78,10 +88,10 @@ def salted_join(
 
 
 def left_join_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``salted_join`` with several tables in turn, each given under the column that it joins on."""
+    """``lookup_join`` with several tables in turn, each given under the column that it joins on."""
     joined = rows
     for key, table in tables.items():
-        joined = salted_join(joined, table, key, "left", find_hot_keys(rows, table, key))
+        joined = lookup_join(joined, table, key, "left", find_hot_keys(rows, table, key))
     return joined
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from jobgauge.operators.graphs import connected_components
-from jobgauge.operators.hot_keys import salted_join
+from jobgauge.operators.joins import lookup_join
 from jobgauge.operators.numbering import unique_ids
 
 # Longer variants are shuffled as digests, which keeps the shuffle linear in a text's length.
@@ -43,4 +43,4 @@ def with_spelling_group(rows: DataFrame, text: str, output: str, min_length: int
     groups = nodes.join(connected_components(links), "node", "left").selectExpr(
         f"text AS {text}", f"coalesce(component, node) AS {output}"
     )
-    return salted_join(rows, groups, text).select(*rows.columns, output)
+    return lookup_join(rows, groups, text).select(*rows.columns, output)

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobgauge.operators.hot_keys import salted_join
+from jobgauge.operators.joins import lookup_join
 from jobgauge.operators.order_statistics import (
     DOUBLED_RANK,
     DOUBLED_RANK_DESCENDING,
@@ -34,7 +34,7 @@ def percentile_score(rows: DataFrame, value: str) -> DataFrame:
         f"50 * {DOUBLED_RANK} / total AS ascending_score",
         f"50 * {DOUBLED_RANK_DESCENDING} / total AS descending_score",
     )
-    return salted_join(rows, materialize(scores), value).select(
+    return lookup_join(rows, materialize(scores), value).select(
         *rows.columns, "ascending_score", "descending_score"
     )
 

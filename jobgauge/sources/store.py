@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from jobgauge.operators.hot_keys import find_hot_keys, salted_join
+from jobgauge.operators.joins import find_hot_keys, lookup_join
 from jobgauge.schema import Tables
 from jobgauge.session import run_together
 from jobgauge.sources import files
@@ -85,7 +85,7 @@ class TableStore(Mapping[str, DataFrame]):
         table = self[name]
         (key,) = keys.columns
         hot = find_hot_keys(table, keys, key)
-        matches = salted_join(table.select(key, "_metadata.file_name"), keys, key, "left_semi", hot)
+        matches = lookup_join(table.select(key, "_metadata.file_name"), keys, key, "left_semi", hot)
         stale = {row.file_name for row in matches.select("file_name").distinct().collect()}
 
         kept, rewritten = [], []
@@ -93,7 +93,7 @@ class TableStore(Mapping[str, DataFrame]):
             *_, write_id, file_name = address.split("/")
             (rewritten if file_name in stale else kept).append(f"{name}/{write_id}/{file_name}")
         if rewritten:
-            survivors = salted_join(self._read(name, rewritten), keys, key, "left_anti", hot)
+            survivors = lookup_join(self._read(name, rewritten), keys, key, "left_anti", hot)
             rows = rows.unionByName(survivors)
         self._write(name, rows.select(*table.columns), kept)
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jobgauge.analysis.saved_selections import SELECTION_ID, match_selections
 from jobgauge.loading.normalize import extract_categories, with_stored_names
-from jobgauge.operators.hot_keys import salted_join
+from jobgauge.operators.joins import lookup_join
 from jobgauge.schema import POSTING_ID, Tables
 from jobgauge.sources.scratch import materialize
 from jobgauge.sources.store import TableStore
@@ -23,7 +23,7 @@ def _add_alerts(postings: DataFrame, store: TableStore, matches: DataFrame) -> N
     ids = matches.select(POSTING_ID).distinct()
     # An anti-join with all stored postings would shuffle them in every batch. Looking up the
     # batch's ids first only scans them.
-    stored = salted_join(postings.select(POSTING_ID), ids, POSTING_ID, "left_semi").distinct()
+    stored = lookup_join(postings.select(POSTING_ID), ids, POSTING_ID, "left_semi").distinct()
     ALERTS.upsert(store, matches.join(stored, POSTING_ID, "left_anti").select(*matches.columns))
 
 

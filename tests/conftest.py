@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from jobgauge.operators import hot_keys
+from jobgauge.operators import joins
 from jobgauge.session import get_session
 from tests.awkward_tables import awkward_tables, write_tables
 
@@ -52,6 +52,7 @@ def spark_at_scale(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.crossJoin.enabled", "false")
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(hot_keys, "HOT_ROWS", 50)
-        patch.setattr(hot_keys, "SAMPLE_FRACTION", 0.5)
+        patch.setattr(joins, "TINY_TABLE_BYTES", -1)
+        patch.setattr(joins, "HOT_ROWS", 50)
+        patch.setattr(joins, "SAMPLE_FRACTION", 0.5)
         yield session

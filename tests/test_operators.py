@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from jobgauge.operators import hot_keys
+from jobgauge.operators import joins
 from jobgauge.operators.graphs import connected_components, shortest_paths
 from jobgauge.operators.near_spellings import with_spelling_group
 from jobgauge.operators.numbering import dense_ids
@@ -158,27 +158,27 @@ class TestHotKeys:
         return left, spark_at_scale.range(2000).selectExpr("id DIV 2 AS key", "id AS partner")
 
     def test_hot_keys_are_found_even_if_null(self, sides):
-        assert set(hot_keys.find_hot_keys(*sides, "key")) == {0, 7777, None}
+        assert set(joins.find_hot_keys(*sides, "key")) == {0, 7777, None}
 
     def test_no_key_is_hot_if_the_other_side_is_broadcast(self, spark):
         copies = spark.range(3000).selectExpr("0L AS id")
-        assert hot_keys.find_hot_keys(copies, spark.range(5), "id") == {}
+        assert joins.find_hot_keys(copies, spark.range(5), "id") == {}
 
     @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
     def test_salting_changes_no_row(self, sides, how):
         left, right = sides
-        salted = hot_keys.salted_join(left, right, "key", how)
+        salted = joins.lookup_join(left, right, "key", how)
         assert tuples(salted) == tuples(left.join(right, "key", how))
 
     def test_a_hot_key_is_spread_over_tasks(self, spark_at_scale, sides):
         spark_at_scale.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-        joined = hot_keys.salted_join(*sides, "key").select("key", F.spark_partition_id())
+        joined = joins.lookup_join(*sides, "key").select("key", F.spark_partition_id())
         tasks = Counter(task for key, task in joined.collect() if key == 0)
         assert max(tasks.values()) <= tasks.total() / 3
 
     def test_merged_copies_add_up_to_the_rows(self, sides):
         left, _ = sides
-        merged = hot_keys.merge_hot_copies(left, "key", {0: 2, None: 2})
+        merged = joins.merge_hot_copies(left, "key", {0: 2, None: 2})
         assert merged.where("key = 0").count() == 2
         added_up = merged.groupBy(*left.columns).sum("copies")
         assert tuples(added_up) == tuples(left.groupBy(*left.columns).count())

@@ -9,6 +9,7 @@ from jobgauge.analysis.market import Market
 from jobgauge.analysis.reports import top_categories_by_postings
 from jobgauge.analysis.selection import Selection
 from jobgauge.named_queries import NAMED_QUERIES
+from jobgauge.operators import joins
 
 
 def executed_plan(frame) -> str:
@@ -26,9 +27,11 @@ def shuffle_keys(plan: str) -> list[list[str]]:
 def session(spark):
     """Only the small lookups can be broadcast, as on a real warehouse."""
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "5000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.maxMetadataStringLength", "5000")
-    return session
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "TINY_TABLE_BYTES", 5000)
+        yield session
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +54,7 @@ def test_the_ranking_shuffles_links_once_and_never_the_pairs(plan_of):
     by_id = [keys for keys in shuffle_keys(plan) if "job_post_id" in keys]
     assert by_id == [["job_post_id"]] * 3
     assert plan.count("job_category.parquet") == 1
+    assert ["category_id"] not in shuffle_keys(plan)
     assert shuffle_keys(plan).count([]) == 1
     assert not re.search("ObjectHashAggregate|Python|Expand", plan)
 
