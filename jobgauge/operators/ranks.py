@@ -10,14 +10,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobgauge.operators.joins import lookup_join
+from jobgauge.operators.joins import left_join_each, lookup_join
 from jobgauge.operators.order_statistics import (
     DOUBLED_RANK,
     DOUBLED_RANK_DESCENDING,
     partition_by,
     ranked_values,
 )
-from jobgauge.sources.scratch import materialize
+from jobgauge.sources.scratch import materialize, materialize_and_count
 
 
 class Rank(NamedTuple):
@@ -60,18 +60,19 @@ def doubled_ranks(
 
 
 def doubled_ranks_distributed(rows: DataFrame, ranks: Mapping[str, Rank]) -> DataFrame:
-    """``doubled_ranks`` over any number of distinct rows, such as one per employer."""
-    values = ", ".join(f"double({rank.column})" for rank in ranks.values())
-    stacked = materialize(rows).selectExpr("*", f"posexplode(array({values})) AS (_slot, _value)")
+    """``doubled_ranks`` over any number of rows, such as one per employer."""
+    values = {f"_value_{name}": F.col(rank.column).cast("double") for name, rank in ranks.items()}
+    stored, count = materialize_and_count(rows.withColumns(values))
+    stacked = stored.select(F.posexplode(F.array(*values)).alias("slot", "value"))
+    ranked = materialize(ranked_values(stacked, ["slot"], "value"))
+
     doubled = {True: DOUBLED_RANK, False: DOUBLED_RANK_DESCENDING}
-    return (
-        stacked.join(ranked_values(stacked, ["_slot"], "_value"), ["_slot", "_value"])
-        .groupBy(*rows.columns)
-        .agg(
-            *(
-                F.expr(f"max(IF(_slot = {slot}, {doubled[rank.ascending]}, NULL)) AS {name}")
-                for slot, (name, rank) in enumerate(ranks.items())
-            ),
-            F.max("total").alias("ranked_rows"),
+    rank_of_value = {
+        f"_value_{name}": ranked.where(F.col("slot") == slot).selectExpr(
+            f"value AS _value_{name}", f"{doubled[rank.ascending]} AS {name}"
         )
+        for slot, (name, rank) in enumerate(ranks.items())
+    }
+    return left_join_each(stored, rank_of_value).select(
+        *rows.columns, *ranks, F.lit(count).alias("ranked_rows")
     )
