@@ -43,9 +43,11 @@ def open_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return relations
 
 
-def load_raw_table(spark: SparkSession, csv_path: str, folder: str, **csv_options) -> DataFrame:
+def load_raw_table(
+    spark: SparkSession, csv_path: str, folder: str, multiline: bool = True, sep: str = ","
+) -> DataFrame:
     """Store a CSV export as a raw table and nothing else, to look at it before a build."""
-    raw = read_raw_csv(spark, csv_path, **csv_options)
+    raw = read_raw_csv(spark, csv_path, multiline, sep)
     return write_tables(spark, {RAW_TABLE: raw}, folder)[RAW_TABLE]
 
 
@@ -73,9 +75,11 @@ def rebuild_warehouse(raw: DataFrame, folder: str) -> dict[str, DataFrame]:
     return open_warehouse(store.spark, folder)
 
 
-def build_warehouse(spark: SparkSession, csv_path: str, folder: str, **csv_options) -> BuildReport:
+def build_warehouse(
+    spark: SparkSession, csv_path: str, folder: str, multiline: bool = True, sep: str = ","
+) -> BuildReport:
     """The whole refresh, from CSV files. A missing export stops it before anything is written."""
-    relations = rebuild_warehouse(read_raw_csv(spark, csv_path, **csv_options), folder)
+    relations = rebuild_warehouse(read_raw_csv(spark, csv_path, multiline, sep), folder)
     counts = table_row_counts({name: relations[name] for name in (RAW_TABLE, *WAREHOUSE_TABLES)})
     report = BuildReport(
         relations=relations,

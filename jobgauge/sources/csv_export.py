@@ -1,14 +1,26 @@
 """Reading a full export from CSV files."""
 
+from collections.abc import Mapping
+
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from jobgauge.sources.csv_lines import join_lines
+
+# Spark reads a CSV file whose fields may span lines in one task. Above this size, it is better to
+# read its lines in parallel and shuffle them together again.
+LARGE_FILE_BYTES = 2**31
 
 _DIALECT = {
-    "header": "true",
-    "encoding": "UTF-8",
     "escape": '"',
+    # Left to itself, the reader takes NUL for this character and drops it from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+}
+_FILE_OPTIONS = {
+    "header": "true",
     "mode": "DROPMALFORMED",
     # Count every record's fields, so that the same records are skipped whichever columns are used.
     "columnPruning": "false",
@@ -25,55 +37,83 @@ _SPLIT_NUMBERS = 2 ** (63 - _ROW_BITS)
 _MAX_BROADCAST_FILES = 1_000_000
 
 
-def _list_files(spark: SparkSession, path: str) -> list[str]:
+def _file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
     """The export's files in name order, spelt as a scan reports them. Their content isn't read."""
     try:
-        listing = spark.read.format("binaryFile").load(path).select("_metadata.file_path").collect()
+        files = spark.read.format("binaryFile").load(path)
+        listing = files.select("_metadata.file_path", "length").collect()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         listing = []
     if not listing:
         raise FileNotFoundError(f"No CSV export at {path}")
-    return sorted(row.file_path for row in listing)
+    return dict(sorted(listing))
 
 
-def read_raw_csv(
-    spark: SparkSession, path: str, multiline: bool = True, **options: str
-) -> DataFrame:
-    """Read a CSV file, folder or glob with every column as text, named by the header.
-
-    Records with too few or too many fields are skipped, and empty fields are null. The added
-    ``source_order`` rises with the file name and the place within the file, with gaps; the
-    "first seen" rules of cleaning depend on it. ``options`` go to Spark's CSV reader, such as
-    ``sep=";"``.
-
-    Quoted fields may span lines, which means that a file is read by one task: deliver a large
-    export as many files. If every record is on one line, ``multiline=False`` also splits files.
-    """
-    files = _list_files(spark, path)
-    splits_per_file = _SPLIT_NUMBERS // len(files)
-    numbers = spark.createDataFrame(pa.table({"_file": files, "_file_number": range(len(files))}))
+def _with_source_order(scan: DataFrame, files: list[str]) -> DataFrame:
+    """Put ``source_order`` first, and add the ``_file_number`` and ``_split`` behind it."""
+    numbers = pa.table({"_file": files, "_file_number": range(len(files))})
+    numbers = scan.sparkSession.createDataFrame(numbers)
     if len(files) <= _MAX_BROADCAST_FILES:
         numbers = F.broadcast(numbers)
 
-    dialect = _DIALECT | options
-    # Left to itself, the reader takes NUL for this character and drops it from quoted fields.
-    dialect.setdefault("charToEscapeQuoteEscaping", dialect["escape"])
-    records = spark.read.options(**dialect).csv(path, multiLine=multiline)
-    if "source_order" in map(str.lower, records.columns):
-        raise ValueError(f"The export at {path} has a column named source_order, which is reserved")
+    splits_per_file = _SPLIT_NUMBERS // len(files)
     # All splits of a file but the last are equally long, so start / length rises with each one.
     split = "_metadata.file_block_start DIV _metadata.file_block_length"
-    placed = records.selectExpr(
+    placed = scan.selectExpr(
         "*",
         "_metadata.file_path AS _file",
         f"least({split}, {splits_per_file - 1}) AS _split",
         f"monotonically_increasing_id() % {2**_ROW_BITS} AS _row",
     )
     order = f"shiftleft(_file_number * {splits_per_file} + _split, {_ROW_BITS}) + _row"
+    numbered = placed.join(numbers, "_file").selectExpr(f"{order} AS source_order", "*")
+    return numbered.drop("_file", "_row")
+
+
+def _split_fields(records: DataFrame, schema: StructType, dialect: Mapping[str, str]) -> DataFrame:
+    """Treat the output of ``join_lines`` as the file reader treats a file's records."""
+    fields = F.from_csv("record", f"{schema.toDDL()}, _corrupt_record string", dialect)
+    names = F.lower(F.concat_ws(",", *(F.col("fields")[name] for name in schema.names)))
+    is_other_header = F.col("is_header") & (names != ",".join(schema.names).lower())
+    refusal = F.raise_error("The CSV files have different headers")
+    is_whole = F.expr("NOT is_header AND record <> '' AND fields._corrupt_record IS NULL")
     return (
-        placed.join(numbers, "_file")
-        .selectExpr(f"{order} AS source_order", "*")
-        .drop("_file", "_file_number", "_split", "_row")
+        # Exploding an array of one keeps the filter from parsing every record again.
+        records.withColumn("fields", F.explode(F.array(fields)))
+        .where(F.when(is_other_header, refusal).otherwise(is_whole))
+        .select("source_order", "fields.*")
+        .drop("_corrupt_record")
     )
+
+
+def read_raw_csv(
+    spark: SparkSession, path: str, multiline: bool = True, sep: str = ","
+) -> DataFrame:
+    """Read a UTF-8 CSV file, folder or glob with every column as text, named by the header.
+
+    Records with too few or too many fields are skipped, and empty fields are null. The added
+    ``source_order`` rises with the file name and the place within the file, with gaps; the
+    "first seen" rules of cleaning depend on it.
+
+    Quoted fields may span lines. If none does, ``multiline=False`` reads large files faster.
+    """
+    if len(sep) != 1:
+        raise ValueError("The field separator must be a single character")
+    sizes = _file_sizes(spark, path)
+    dialect = _DIALECT | {"sep": sep}
+    scan = spark.read.options(**dialect, **_FILE_OPTIONS).csv(path, multiLine=multiline)
+    if "source_order" in map(str.lower, scan.columns):
+        raise ValueError(f"The export at {path} has a column named source_order, which is reserved")
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return _with_source_order(rows, list(sizes))
+
+    if not multiline or max(sizes.values()) <= LARGE_FILE_BYTES:
+        return numbered(scan).drop("_file_number", "_split")
+
+    is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
+    lines = numbered(spark.read.text(path, lineSep="\n").where(is_large))
+    from_large = _split_fields(join_lines(lines, sep), scan.schema, dialect)
+    return numbered(scan.where(~is_large)).drop("_file_number", "_split").union(from_large)

@@ -1,0 +1,82 @@
+"""Joining the lines of a CSV file back into records, when the file was read in many splits.
+
+A line break ends a record unless it lies inside a quoted field, and a split can't know whether it
+starts inside one. So each line is described by where it would end in either case. These
+descriptions are chained within each split, and then once more over one row per split.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from jobgauge.sources.scratch import materialize
+
+
+def _ends_inside_quotes(line: Column, separator: str) -> Column:
+    """A quote opens a field only at the field's start, so a stray one does no harm."""
+    sep = rf"\x{{{ord(separator):x}}}"
+    opened = '"(?:[^"]++|"")*+'
+    field = f'(?:{opened}"|(?!"))[^{sep}]*+'
+    return line.rlike(rf"^(?:{field}{sep})*+{opened}\z")
+
+
+def _chained(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Make ``from_outside`` and ``from_inside`` tell about all rows up to each one together.
+
+    A row ends the same way in both cases, or keeps the state that it meets, or flips it. So what
+    counts is the last row of the first kind, and the number of flips since.
+    """
+    flips = F.count_if(F.expr("from_outside AND NOT from_inside")).over(in_order)
+    settled = F.expr("IF(from_outside = from_inside, int(from_outside) + flips, NULL)")
+    return (
+        rows.withColumn("flips", flips)
+        .withColumn("settled", F.last(settled, ignorenulls=True).over(in_order))
+        .withColumn("from_outside", F.expr("(coalesce(settled, 0) + flips) % 2 = 1"))
+        .withColumn("from_inside", F.expr("(coalesce(settled, 1) + flips) % 2 = 1"))
+    )
+
+
+def _split_openings(lines: DataFrame) -> DataFrame:
+    """Per split, whether it ``starts_inside`` quotes, and where the last record before it ended."""
+    splits = lines.groupBy("_file_number", "_split").agg(
+        F.max_by("from_outside", "source_order").alias("from_outside"),
+        F.max_by("from_inside", "source_order").alias("from_inside"),
+        F.expr("max(IF(from_outside, NULL, source_order)) AS last_end_from_outside"),
+        F.expr("max(IF(from_inside, NULL, source_order)) AS last_end_from_inside"),
+    )
+    in_file = Window.partitionBy("_file_number").orderBy("_split")
+    last_end = F.expr("IF(starts_inside, last_end_from_inside, last_end_from_outside)")
+    earlier_end = F.max(last_end).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        _chained(splits, in_file)
+        .withColumn("starts_inside", F.lag("from_outside", default=False).over(in_file))
+        .select("_file_number", "_split", "starts_inside", earlier_end.alias("earlier_end"))
+    )
+
+
+def join_lines(lines: DataFrame, separator: str) -> DataFrame:
+    """From lines in ``value`` to (``source_order``, ``record``, ``is_header``).
+
+    Each line comes with its ``_file_number``, its ``_split`` and a rising ``source_order``.
+    """
+    in_split = Window.partitionBy("_file_number", "_split").orderBy("source_order")
+    endings = {
+        "from_outside": _ends_inside_quotes(F.col("value"), separator),
+        "from_inside": _ends_inside_quotes(F.concat(F.lit('"'), "value"), separator),
+    }
+    # Two scans could cut a file differently if the cluster changed its size between them.
+    lines = _chained(materialize(lines.withColumns(endings)), in_split)
+
+    own_end = F.expr("IF(IF(starts_inside, from_inside, from_outside), NULL, source_order)")
+    end_in_split = F.max(own_end).over(in_split.rowsBetween(Window.unboundedPreceding, -1))
+    in_order = F.sort_array(F.collect_list(F.struct("source_order", "value")))["value"]
+    return (
+        lines.join(_split_openings(lines), ["_file_number", "_split"])
+        .withColumn("previous_end", F.greatest(end_in_split, "earlier_end"))
+        .groupBy("_file_number", "previous_end")
+        .agg(F.min("source_order").alias("source_order"), in_order.alias("lines"))
+        .select(
+            "source_order",
+            F.rtrim(F.array_join("lines", "\n"), F.lit("\r")).alias("record"),
+            F.isnull("previous_end").alias("is_header"),
+        )
+    )

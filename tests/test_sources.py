@@ -6,8 +6,9 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
-from jobgauge.sources import files
+from jobgauge.sources import csv_export, files
 from jobgauge.sources.csv_export import read_raw_csv
 from jobgauge.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from jobgauge.sources.store import TableStore
@@ -27,13 +28,24 @@ a,b,c
 '''
 
 
+@pytest.fixture(params=["whole files", "split files"])
+def session(request, spark, monkeypatch):
+    """Reads in splits of a few lines, and in turn takes all files but the tiniest for large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "40")
+    session.conf.set("spark.sql.files.maxPartitionNum", "8")
+    if request.param == "split files":
+        monkeypatch.setattr(csv_export, "LARGE_FILE_BYTES", 10)
+    return session
+
+
 def in_source_order(raw) -> list[tuple]:
     return [row[1:] for row in tuples(raw)]
 
 
-def test_csv_keeps_whole_records_as_text(spark, tmp_path):
+def test_csv_keeps_whole_records_as_text(session, tmp_path):
     (tmp_path / "export.csv").write_text(RECORDS)
-    raw = read_raw_csv(spark, str(tmp_path / "export.csv"))
+    raw = read_raw_csv(session, str(tmp_path / "export.csv"))
     assert raw.columns == ["source_order", "a", "b", "c"]
     assert in_source_order(raw) == [
         ("1", 'x "q" y', "z"),
@@ -45,7 +57,7 @@ def test_csv_keeps_whole_records_as_text(spark, tmp_path):
     assert raw.count() == len(raw.select("a").collect()) == 5
 
 
-def test_random_records_survive_a_trip_through_a_csv_file(spark, tmp_path):
+def test_random_records_survive_a_trip_through_a_csv_file(session, tmp_path):
     rng = random.Random(0)
     pieces = [*'",\n\\ \t#\'a', "\0", "\xe9", "\N{LINE SEPARATOR}", "\N{GRINNING FACE}", "null"]
     records = [
@@ -55,14 +67,11 @@ def test_random_records_survive_a_trip_through_a_csv_file(spark, tmp_path):
     with (tmp_path / "export.csv").open("w", encoding="utf-8", newline="") as file:
         csv.writer(file, lineterminator="\n").writerows([["a", "b", "c"], *records])
     whole = [tuple(field or None for field in record) for record in records if len(record) == 3]
-    assert in_source_order(read_raw_csv(spark, str(tmp_path))) == whole
+    assert in_source_order(read_raw_csv(session, str(tmp_path))) == whole
 
 
 @pytest.mark.parametrize("multiline", [True, False])
-def test_source_order_follows_file_names_and_splits(spark, tmp_path, multiline):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
-    session.conf.set("spark.sql.files.openCostInBytes", "1")
+def test_source_order_follows_file_names_and_splits(session, tmp_path, multiline):
     parts = {"b.csv": range(10, 2000), "c c.csv": range(2000, 2100), "a.csv": range(10)}
     for name, numbers in parts.items():
         (tmp_path / name).write_text("n;odd name.\n" + "".join(f"{n};x\n" for n in numbers))
@@ -71,11 +80,21 @@ def test_source_order_follows_file_names_and_splits(spark, tmp_path, multiline):
     assert raw.select("source_order").distinct().count() == 2100
 
 
-def test_files_with_different_headers_are_refused(spark, tmp_path):
+def test_windows_files_stray_quotes_and_fields_longer_than_a_split(session, tmp_path):
+    long_field = "looks,like\na,record\n" * 20
+    text = f'x,y\r\n1,5" pipe\r\n2,"{long_field}"\r\n3,last'
+    (tmp_path / "a.csv").write_bytes(text.encode("utf-8-sig"))
+    (tmp_path / "b.csv").write_text("x,y\n4,z\n")
+    raw = read_raw_csv(session, str(tmp_path))
+    assert raw.columns == ["source_order", "x", "y"]
+    assert in_source_order(raw) == [("1", '5" pipe'), ("2", long_field), ("3", "last"), ("4", "z")]
+
+
+def test_files_with_different_headers_are_refused(session, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
-    (tmp_path / "b.csv").write_text("y,x\n2,1\n")
-    with pytest.raises(Py4JJavaError, match="header"):
-        read_raw_csv(spark, str(tmp_path)).collect()
+    (tmp_path / "b.csv").write_text("y,x\n2,1\n4,3\n")
+    with pytest.raises((Py4JJavaError, PySparkException), match="header"):
+        read_raw_csv(session, str(tmp_path)).collect()
 
 
 @pytest.mark.parametrize("name", ["missing.csv", "*.csv", "."])
