@@ -24,6 +24,7 @@ from jobgauge.sources.scratch import materialize, materialize_and_count
 
 _METRIC = "area under the ROC curve"
 _IS_TRAINING = "NOT held_out AND label IS NOT NULL"
+# The weight of the squared coefficients, relative to the loss of one training row.
 _PENALTY = 10
 # Each iteration is a pass over the training rows, and more hardly change the order of risks.
 _ITERATIONS = 30

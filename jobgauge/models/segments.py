@@ -1,5 +1,7 @@
 """Segmenting employers by hiring volume, pay, openness to beginners and applicant interest."""
 
+import math
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
@@ -8,10 +10,11 @@ from pyspark.sql import functions as F
 
 from jobgauge.analysis.measures import is_entry_level
 from jobgauge.analysis.selection import USABLE_SALARY
-from jobgauge.sources.scratch import materialize
+from jobgauge.sources.scratch import materialize_and_count
 
 _POINT = "array(ln(mean_salary), ln(posting_rows), entry_level_share, log1p(mean_applications))"
 _MAX_STARTS = 10
+_EMPLOYERS_PER_TASK = 50_000
 
 
 def employer_profiles(postings: DataFrame, min_rows: int = 5) -> DataFrame:
@@ -29,8 +32,11 @@ def employer_profiles(postings: DataFrame, min_rows: int = 5) -> DataFrame:
     )
 
 
-def _k_means(features: DataFrame, segments: int) -> KMeansModel:
+def _k_means(features: DataFrame, employers: int, segments: int) -> KMeansModel:
     """The first seeded run that leaves no cluster empty."""
+    # The starting centres are drawn by position, so the rows get a layout that only they decide.
+    tasks = math.ceil(employers / _EMPLOYERS_PER_TASK)
+    features = features.repartition(tasks, "company_id").sortWithinPartitions("company_id")
     for seed in range(_MAX_STARTS):
         model = KMeans(k=segments, seed=seed, maxIter=60, tol=0.01).fit(features)
         if len(model.clusterCenters()) == segments and all(model.summary.clusterSizes):
@@ -43,7 +49,7 @@ def employer_segments(postings: DataFrame, segments: int = 5, min_rows: int = 5)
 
     The four measures are standardised first, volume, pay and interest on a log scale.
     """
-    profiles = materialize(employer_profiles(postings, min_rows))
+    profiles, employers = materialize_and_count(employer_profiles(postings, min_rows))
     points = profiles.withColumn("point", F.expr(_POINT))
 
     some = [row.point for row in points.select("point").distinct().take(segments + 1)]
@@ -54,7 +60,7 @@ def employer_segments(postings: DataFrame, segments: int = 5, min_rows: int = 5)
         vectors = points.withColumn("point", array_to_vector(F.col("point")))
         scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
         features = scaler.fit(vectors).transform(vectors)
-        model = _k_means(features, segments)
+        model = _k_means(features, employers, segments)
         centres = model.clusterCenters()
         by_pay = sorted(range(len(centres)), key=lambda cluster: centres[cluster][0])
         points = model.transform(features)

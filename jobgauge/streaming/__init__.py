@@ -2,4 +2,5 @@
 
 No bound on lateness is known, so none of them uses a watermark or drops a row. Each can be stopped
 and started again on the same folder, and gives the same tables however the files are batched.
+Warehouse tables that a stream looks things up in stay as they were when it was started.
 """

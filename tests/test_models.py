@@ -138,6 +138,11 @@ def test_segments_are_tight(sample):
     assert ((points - means[own]) ** 2).sum() <= 0.55 * (points**2).sum()
 
 
+def test_segments_do_not_depend_on_the_order_of_rows(sample):
+    reordered = sample.postings.orderBy(F.desc("title")).repartition(3)
+    assert tuples(employer_segments(reordered)) == tuples(employer_segments(sample.postings))
+
+
 @pytest.mark.parametrize("kinds", [1, 5, 6])
 def test_every_segment_is_used_if_employers_differ_enough(spark, kinds):
     salaries = [1000] * 300 + [1000 + kind for kind in range(kinds)]

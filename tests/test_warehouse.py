@@ -245,3 +245,15 @@ def test_command_line_shows_and_stores_results(spark, folder, tmp_path, capsys):
 def test_command_line_explains_a_missing_warehouse(spark, tmp_path):
     with pytest.raises(SystemExit, match="No warehouse at"):
         main(["report", str(tmp_path)])
+
+
+def test_command_line_merges_and_lists_what_is_superseded(spark, folder, tmp_path, capsys):
+    copy = working_copy(spark, folder, *WAREHOUSE_TABLES)
+    table(spark, "job_updates", [{"id": "J1", "views": "7"}]).write.parquet(str(tmp_path / "new"))
+    main(["merge", str(tmp_path / "new"), copy])
+    main(["query", copy, "top_categories_by_postings", "--output", str(tmp_path / "out")])
+    result = read_table(spark, str(tmp_path / "out"), "top_categories_by_postings")
+    assert tuples(result) == [(1, "Consulting", 1), (2, "Finance", 1), (3, "IT", 1)]
+
+    main(["superseded", copy])
+    assert f"{copy}/job_posting/" in capsys.readouterr().out
