@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobgauge.operators.joins import find_hot_keys, lookup_join
-from jobgauge.sources.scratch import materialize, materialize_and_count
+from jobgauge.sources.scratch import materialize, materialize_and_count, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -34,6 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             neighbourhoods, "lowest < node AND degree > 1"
         )
         if not unsettled:
+            release(neighbourhoods)
             return edges.withColumnRenamed("other", "component")
 
         upward = edges.selectExpr("other AS node", "node AS larger")
@@ -46,7 +47,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         small_star = lookup_join(large_star, lowest, "node", hot=hubs).selectExpr(
             "IF(other = lowest, node, other) AS node", "lowest AS other"
         )
-        edges = materialize(small_star.distinct())
+        previous, edges = edges, materialize(small_star.distinct())
+        release(previous, neighbourhoods)
 
 
 def shortest_paths(steps: DataFrame) -> DataFrame:
@@ -70,5 +72,7 @@ def shortest_paths(steps: DataFrame) -> DataFrame:
             .select("origin", "target", "best.*")
         )
         reach *= 2
+        previous = paths
         paths, longest = materialize_and_count(best, f"length = {reach}")
+        release(previous)
     return paths

@@ -1,26 +1,33 @@
 """Intermediate results that must outlive any executor."""
 
+import functools
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobgauge.sources import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _SHORT_LIVED: ContextVar[list[str]] = ContextVar("short_lived_folders")
+_FOLDER_OF: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# Per session, the setting that each running write found. The last to end restores the first's.
+_FOUND_SETTINGS: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_SETTINGS_LOCK = Lock()
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="jobgauge-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -43,6 +50,30 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             files.remove_temporary_folder(spark, path)
 
 
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop a write's shuffle files when it ends, not at some later garbage collection."""
+    with _SETTINGS_LOCK:
+        found = _FOUND_SETTINGS.setdefault(spark, [])
+        found.append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            spark.conf.set(_SHUFFLE_CLEANUP, found.pop())
+
+
+def _store(
+    frame: DataFrame, folder: str, spark: SparkSession, partition_by: str | None = None
+) -> DataFrame:
+    with _dropping_shuffle_files(frame.sparkSession):
+        frame.write.parquet(f"{folder}/rows", partitionBy=partition_by)
+    stored = spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+    _FOLDER_OF[stored] = folder
+    return stored
+
+
 def materialize(
     frame: DataFrame, session: SparkSession | None = None, partition_by: str | None = None
 ) -> DataFrame:
@@ -53,12 +84,30 @@ def materialize(
     ``partition_by``, the size is known for each value of that column.
     """
     spark = session or frame.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    frame.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _store(frame, scratch_folder(spark), spark, partition_by)
 
 
 def materialize_and_count(frame: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """``materialize``, and the number of rows that meet a SQL condition."""
     stored = materialize(frame)
     return stored, stored.where(condition).count()
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the space of results of ``materialize`` that nothing will read again."""
+    for frame in frames:
+        if folder := _FOLDER_OF.pop(frame, None):
+            files.remove_temporary_folder(frame.sparkSession, folder)
+
+
+def materialized(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a job on a DataFrame: write its result down, then free all its other scratch."""
+
+    @functools.wraps(job)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        spark = rows.sparkSession
+        folder = scratch_folder(spark)
+        with short_lived_scratch(spark):
+            return _store(job(rows, *args, **kwargs), folder, spark)
+
+    return run
