@@ -100,8 +100,10 @@ def _removals(docs: DataFrame, threshold: Threshold) -> DataFrame:
     )
 
 
-def remove_similar_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """Take out of ``text`` each line that is similar to an earlier one, and add ``lines_removed``.
+def remove_similar_lines(
+    docs: DataFrame, similarity: float = 0.8, count_as: str = "lines_removed"
+) -> DataFrame:
+    """Take out of ``text`` each line that is similar to an earlier one, and add their count.
 
     A line is the set of its words, with A-Z in lower case. It goes if its Jaccard similarity to any
     earlier line, whether that stays or goes, is at least ``similarity``. Earlier means in a
@@ -120,7 +122,7 @@ def remove_similar_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         shortened = let(F.split("text", "\n"), remaining)
         return {
             "text": F.when(found.isNull(), F.col("text")).otherwise(shortened),
-            "lines_removed": F.coalesce(F.array_size(found["numbers"]), F.lit(0)).cast("long"),
+            count_as: F.coalesce(F.array_size(found["numbers"]), F.lit(0)).cast("long"),
         }
 
     return annotate(docs, _removals(docs, Threshold(similarity)), outputs)

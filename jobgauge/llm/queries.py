@@ -1,17 +1,82 @@
 """The corpus operators with production settings, as functions of a session and a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from collections.abc import Sequence
+from itertools import cycle, islice
 
-from jobgauge.llm.documents import read_corpus_table
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from jobgauge.llm.credentials import with_credentials
+from jobgauge.llm.decontamination import flag_contaminated
+from jobgauge.llm.documents import read_corpus_table, text_or_empty
 from jobgauge.llm.line_dedup import remove_similar_lines
+from jobgauge.llm.mixing import Mixture, Recipe
 from jobgauge.llm.near_duplicates import near_duplicate_groups
+from jobgauge.llm.quality_classifier import quality_scores
 from jobgauge.llm.quality_rules import quality_verdicts
+from jobgauge.llm.span_dedup import remove_repeated_spans
+from jobgauge.llm.surrogates import replace_personal_data
+from jobgauge.llm.token_counts import count_tokens
+
+MIX_RECIPE = Recipe(budget=1.5, max_epochs=2)
+CONTEXT_TOKENS = 2048
+# The tokenizer, in the folder that the environment variable TOKENIZER_DIR names.
+TOKENIZER_FILE = "word_bpe_49k.json"
+# The Spark setting that holds the key for surrogates. The fallback is public, so only for trials.
+SECRET_SETTING, TRIAL_SECRET = "spark.jobgauge.surrogates.secret", "trial"
+
+
+def rotating_weights(sources: Sequence[str | None]) -> list[float]:
+    """The weights 5, 2, 1, 5, 2, 1, ... for sources in their order."""
+    return list(islice(cycle((5, 2, 1)), len(sources)))
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_corpus_table(spark, folder, "documents")
 
 
+def _texts(spark: SparkSession, folder: str) -> DataFrame:
+    return _documents(spark, folder).select("doc_id", "text")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a benchmark item, with up to a fifth of its words edited."""
+    benchmark = read_corpus_table(spark, folder, "benchmark")
+    return flag_contaminated(_texts(spark, folder), benchmark).drop("text")
+
+
+def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with surrogates in the place of personal data."""
+    secret = spark.conf.get(SECRET_SETTING, TRIAL_SECRET)
+    return replace_personal_data(_texts(spark, folder), secret)
+
+
+def source_mix_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of one and a half times the corpus takes from each document."""
+    return Mixture(_documents(spark, folder), rotating_weights, MIX_RECIPE).usage()
+
+
+def credential_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, counts and a fingerprint of its strong credential parts, and all parts."""
+
+    def count(kind: str) -> Column:
+        own = F.filter("credentials", lambda part: part["kind"] == kind)
+        return F.size(own).cast("long").alias(f"n_{kind}")
+
+    def listed(parts: Column) -> Column:
+        spans = F.transform(parts, lambda p: F.concat_ws(":", p["kind"], p["start"], p["end"]))
+        return F.array_join(spans, ",")
+
+    strong = F.filter("credentials", lambda part: part["strong"])
+    return with_credentials(_texts(spark, folder)).select(
+        "doc_id",
+        *map(count, ("assign", "access", "hex")),
+        F.sha2(listed(strong), 256).alias("base_sha256"),
+        listed(F.col("credentials")).alias("spans"),
+    )
+
+
 def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates, at 85% similarity of four-word shingles."""
     return near_duplicate_groups(_documents(spark, folder), shingle_words=4, similarity=0.85)
@@ -19,9 +84,31 @@ def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that are 80% similar to an earlier one."""
-    return remove_similar_lines(_documents(spark, folder).select("doc_id", "text"))
+    return remove_similar_lines(_texts(spark, folder))
 
 
 def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text statistics, and whether they are normal for its language and source."""
     return quality_verdicts(_documents(spark, folder))
+
+
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the runs of sentences that occurred before."""
+    return remove_repeated_spans(_texts(spark, folder))
+
+
+def quality_classifier_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good, learnt from the labelled ones by co-training."""
+    return quality_scores(_documents(spark, folder), read_corpus_table(spark, folder, "labels"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's bytes and tokens, and how much of it fits into one context."""
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return count_tokens(_texts(spark, folder), tokenizer_file, [CONTEXT_TOKENS]).select(
+        "doc_id",
+        F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
+        f"chars_within_{CONTEXT_TOKENS}",
+    )
