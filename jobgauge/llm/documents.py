@@ -49,6 +49,14 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def _join_by_key(docs: DataFrame, narrow: DataFrame, how: str, *attributes: str) -> DataFrame:
+    # Findings grow with the corpus, so they are never broadcast. Hashing them partition by
+    # partition at least spares sorting the texts.
+    key = unused_name()
+    keyed = narrow.withColumnRenamed("key", key).hint("shuffle_hash")
+    return docs.withColumn(key, document_key(*attributes)).join(keyed, key, how).drop(key)
+
+
 def annotate(
     docs: DataFrame,
     findings: DataFrame,
@@ -59,18 +67,15 @@ def annotate(
 
     ``outputs`` gets a document's finding as a struct, which is null if there is none.
     """
-    key, found = unused_name(), unused_name()
-    fields = [name for name in findings.columns if name != "key"]
-    packed = findings.select(F.col("key").alias(key), F.struct(*fields).alias(found))
-    joined = docs.withColumn(key, document_key(*attributes)).join(packed, key, "left")
-    return joined.withColumns(dict(outputs(F.col(found)))).drop(key, found)
+    found = unused_name()
+    packed = findings.select("key", F.struct(*findings.drop("key").columns).alias(found))
+    joined = _join_by_key(docs, packed, "left", *attributes)
+    return joined.withColumns(dict(outputs(F.col(found)))).drop(found)
 
 
 def without(docs: DataFrame, rejected: DataFrame, *attributes: str) -> DataFrame:
     """The documents whose key isn't in the column ``key`` of ``rejected``."""
-    key = unused_name()
-    keys = rejected.select(F.col("key").alias(key))
-    return docs.withColumn(key, document_key(*attributes)).join(keys, key, "left_anti").drop(key)
+    return _join_by_key(docs, rejected.select("key"), "left_anti", *attributes)
 
 
 def text_digest() -> list[Column]:
