@@ -257,7 +257,9 @@ class Mixture:
 
             return F.transform(self._pieces(), with_text)
 
-        texts = self._texts.select("key", "text").distinct()
+        # Repeated rows are cut to one before they are shuffled, and the join reuses that shuffle.
+        copy = F.row_number().over(Window.partitionBy("key").orderBy("doc_id")).alias("copy")
+        texts = self._texts.select("key", "text", copy).where("copy = 1")
         pieces = self._layout.join(texts, "key").select(
             "source_id", "doc_id", F.inline(let(spaced_words(F.col("text")), cut))
         )
