@@ -1,27 +1,22 @@
 """Reading a full export from CSV files."""
 
 from collections.abc import Mapping
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from jobgauge.sources.csv_lines import join_lines
+# The parser reserves room for this many fields, and gives up on a file with a longer record.
+MAX_FIELDS = 1_000_000
 
-# Spark reads a CSV file whose fields may span lines in one task. Above this size, it is better to
-# read its lines in parallel and shuffle them together again.
-LARGE_FILE_BYTES = 2**31
-
-_DIALECT = {
+_OPTIONS = {
+    "header": "true",
+    "mode": "DROPMALFORMED",
     "escape": '"',
     # Left to itself, the reader takes NUL for this character and drops it from quoted fields.
     "charToEscapeQuoteEscaping": '"',
-}
-_FILE_OPTIONS = {
-    "header": "true",
-    "mode": "DROPMALFORMED",
     # Count every record's fields, so that the same records are skipped whichever columns are used.
     "columnPruning": "false",
     # Fail on a file with another header instead of filling the wrong columns.
@@ -31,9 +26,9 @@ _FILE_OPTIONS = {
 # ``source_order`` holds the number of a file split in its high bits and a row counter in its low
 # bits, of which ``monotonically_increasing_id`` has 33.
 _ROW_BITS = 33
-_SPLIT_NUMBERS = 2 ** (63 - _ROW_BITS)
+SPLIT_NUMBERS = 2 ** (63 - _ROW_BITS)
 
-# With more files than this, records are shuffled to their file's number instead.
+# With more files than this, records are shuffled to their file's numbers instead.
 _MAX_BROADCAST_FILES = 1_000_000
 
 
@@ -51,45 +46,41 @@ def _file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
     return dict(sorted(listing))
 
 
-def _with_source_order(scan: DataFrame, files: list[str]) -> DataFrame:
-    """Put ``source_order`` first, and add the ``_file_number`` and ``_split`` behind it."""
-    numbers = pa.table({"_file": files, "_file_number": range(len(files))})
+def _with_source_order(scan: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    """Put ``source_order`` first. Each file gets split numbers in proportion to its size."""
+    spare, total = SPLIT_NUMBERS - len(sizes), max(sum(sizes.values()), 1)
+    bounds = [0, *accumulate(1 + spare * size // total for size in sizes.values())]
+    numbers = pa.table({"_file": list(sizes), "_first": bounds[:-1], "_stop": bounds[1:]})
     numbers = scan.sparkSession.createDataFrame(numbers)
-    if len(files) <= _MAX_BROADCAST_FILES:
+    if len(sizes) <= _MAX_BROADCAST_FILES:
         numbers = F.broadcast(numbers)
 
-    splits_per_file = _SPLIT_NUMBERS // len(files)
-    # All splits of a file but the last are equally long, so start / length rises with each one.
-    split = "_metadata.file_block_start DIV _metadata.file_block_length"
     placed = scan.selectExpr(
         "*",
         "_metadata.file_path AS _file",
-        f"least({split}, {splits_per_file - 1}) AS _split",
+        # All splits of a file but the last are equally long, so this counts them.
+        "_metadata.file_block_start DIV _metadata.file_block_length AS _split",
+        "_metadata.file_block_start + _metadata.file_block_length = _metadata.file_size AS _is_last",
         f"monotonically_increasing_id() % {2**_ROW_BITS} AS _row",
     )
-    order = f"shiftleft(_file_number * {splits_per_file} + _split, {_ROW_BITS}) + _row"
-    numbered = placed.join(numbers, "_file").selectExpr(f"{order} AS source_order", "*")
-    return numbered.drop("_file", "_row")
-
-
-def _split_fields(records: DataFrame, schema: StructType, dialect: Mapping[str, str]) -> DataFrame:
-    """Treat the output of ``join_lines`` as the file reader treats a file's records."""
-    fields = F.from_csv("record", f"{schema.toDDL()}, _corrupt_record string", dialect)
-    names = F.lower(F.concat_ws(",", *(F.col("fields")[name] for name in schema.names)))
-    is_other_header = F.col("is_header") & (names != ",".join(schema.names).lower())
-    refusal = F.raise_error("The CSV files have different headers")
-    is_whole = F.expr("NOT is_header AND record <> '' AND fields._corrupt_record IS NULL")
+    split = """CASE
+        WHEN _is_last THEN _stop - 1
+        WHEN _first + _split < _stop - 1 THEN _first + _split
+        ELSE raise_error('Too many splits to number; raise spark.sql.files.maxPartitionBytes')
+    END"""
     return (
-        # Exploding an array of one keeps the filter from parsing every record again.
-        records.withColumn("fields", F.explode(F.array(fields)))
-        .where(F.when(is_other_header, refusal).otherwise(is_whole))
-        .select("source_order", "fields.*")
-        .drop("_corrupt_record")
+        placed.join(numbers, "_file")
+        .selectExpr(f"shiftleft({split}, {_ROW_BITS}) + _row AS source_order", "*")
+        .drop(*numbers.columns, "_split", "_is_last", "_row")
     )
 
 
 def read_raw_csv(
-    spark: SparkSession, path: str, multiline: bool = True, sep: str = ","
+    spark: SparkSession,
+    path: str,
+    multiline: bool = True,
+    sep: str = ",",
+    max_fields: int = MAX_FIELDS,
 ) -> DataFrame:
     """Read a UTF-8 CSV file, folder or glob with every column as text, named by the header.
 
@@ -97,23 +88,14 @@ def read_raw_csv(
     ``source_order`` rises with the file name and the place within the file, with gaps; the
     "first seen" rules of cleaning depend on it.
 
-    Quoted fields may span lines. If none does, ``multiline=False`` reads large files faster.
+    Quoted fields may span lines, so each file is read by one task. If none does,
+    ``multiline=False`` reads a large file in parallel.
     """
     if len(sep) != 1:
         raise ValueError("The field separator must be a single character")
     sizes = _file_sizes(spark, path)
-    dialect = _DIALECT | {"sep": sep}
-    scan = spark.read.options(**dialect, **_FILE_OPTIONS).csv(path, multiLine=multiline)
+    reader = spark.read.options(**_OPTIONS)
+    scan = reader.csv(path, sep=sep, multiLine=multiline, maxColumns=max_fields)
     if "source_order" in map(str.lower, scan.columns):
         raise ValueError(f"The export at {path} has a column named source_order, which is reserved")
-
-    def numbered(rows: DataFrame) -> DataFrame:
-        return _with_source_order(rows, list(sizes))
-
-    if not multiline or max(sizes.values()) <= LARGE_FILE_BYTES:
-        return numbered(scan).drop("_file_number", "_split")
-
-    is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
-    lines = numbered(spark.read.text(path, lineSep="\n").where(is_large))
-    from_large = _split_fields(join_lines(lines, sep), scan.schema, dialect)
-    return numbered(scan.where(~is_large)).drop("_file_number", "_split").union(from_large)
+    return _with_source_order(scan, sizes)

@@ -10,7 +10,13 @@ from pyspark.errors import PySparkException
 
 from jobgauge.sources import csv_export, files
 from jobgauge.sources.csv_export import read_raw_csv
-from jobgauge.sources.scratch import materialize, scratch_folder, short_lived_scratch
+from jobgauge.sources.scratch import (
+    materialize,
+    materialized,
+    release,
+    scratch_folder,
+    short_lived_scratch,
+)
 from jobgauge.sources.store import TableStore
 from jobgauge.sources.tables import open_tables, write_tables
 from tests.samples import tuples
@@ -28,14 +34,12 @@ a,b,c
 '''
 
 
-@pytest.fixture(params=["whole files", "split files"])
-def session(request, spark, monkeypatch):
-    """Reads in splits of a few lines, and in turn takes all files but the tiniest for large."""
+@pytest.fixture
+def session(spark):
+    """Reads in splits of a few lines."""
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "40")
     session.conf.set("spark.sql.files.maxPartitionNum", "8")
-    if request.param == "split files":
-        monkeypatch.setattr(csv_export, "LARGE_FILE_BYTES", 10)
     return session
 
 
@@ -90,6 +94,28 @@ def test_windows_files_stray_quotes_and_fields_longer_than_a_split(session, tmp_
     assert in_source_order(raw) == [("1", '5" pipe'), ("2", long_field), ("3", "last"), ("4", "z")]
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_a_record_of_very_many_fields_is_skipped_alone(spark, tmp_path, multiline):
+    (tmp_path / "a.csv").write_text("x,y\n1,a\n" + "z," * 25_000 + "z\n2,b\n")
+    raw = read_raw_csv(spark, str(tmp_path), multiline=multiline)
+    assert in_source_order(raw) == [("1", "a"), ("2", "b")]
+
+
+@pytest.mark.parametrize(
+    "content", [b'x,y\r\n1,"a\r\nb"\r\n', b'\nx,y\n1,"a\nb"\n', b'x,y\r1,"a\rb"\r']
+)
+def test_line_ends_and_a_leading_blank_line_do_not_matter(spark, tmp_path, content):
+    (tmp_path / "a.csv").write_bytes(content)
+    assert in_source_order(read_raw_csv(spark, str(tmp_path))) == [("1", "a\nb")]
+
+
+def test_too_many_splits_are_an_error_and_not_a_wrong_order(session, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_export, "SPLIT_NUMBERS", 4)
+    (tmp_path / "a.csv").write_text("x,y\n" + "1,2\n" * 100)
+    with pytest.raises(PySparkException, match="Too many splits"):
+        read_raw_csv(session, str(tmp_path), multiline=False).collect()
+
+
 def test_files_with_different_headers_are_refused(session, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
     (tmp_path / "b.csv").write_text("y,x\n2,1\n4,3\n")
@@ -160,6 +186,19 @@ def test_short_lived_scratch_removes_only_its_own_folders(spark, tmp_path):
     assert files.exists(spark, lasting) and tmp_path.exists()
 
 
+def test_a_materialized_job_leaves_only_its_result(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    result = materialized(lambda rows: materialize(materialize(rows).distinct()))(session.range(2))
+    assert tuples(result) == [(0,), (1,)] and len(list(tmp_path.iterdir())) == 1
+    release(result.select("id"), session.read.parquet(*result.inputFiles()))
+    assert result.count() == 2
+    release(result)
+    assert not list(tmp_path.iterdir())
+    assert session.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
