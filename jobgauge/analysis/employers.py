@@ -12,7 +12,7 @@ from jobgauge.operators.joins import lookup_join
 from jobgauge.operators.near_spellings import with_spelling_group
 from jobgauge.operators.top_k import top_k
 from jobgauge.schema import CATEGORY_NAME, POSTING_ID
-from jobgauge.sources.scratch import materialize
+from jobgauge.sources.scratch import materialize, materialized
 
 
 def company_shortage_scores(
@@ -75,6 +75,7 @@ def repost_chains(postings: DataFrame, max_gap_days: int = 45) -> DataFrame:
     )
 
 
+@materialized
 def company_name_groups(
     companies: DataFrame, postings: DataFrame, min_length: int = 8
 ) -> DataFrame:

@@ -1,10 +1,14 @@
 """What the posting models share: a split by date, and a posting described as a bag of terms."""
 
 import logging
+import math
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +23,16 @@ log = logging.getLogger(__name__)
 # Postings from this day on are kept out of training, to measure a model on what came after it.
 HELD_OUT_FROM = date(2024, 4, 1)
 
-# The linear models know this many terms, so their size doesn't depend on the data's.
-VOCABULARY_SIZE = 1000
+# A linear fit ends when a pass improves the loss by less than this share. It fails, rather than
+# return a rough model, if that takes more passes than allowed.
+_TOLERANCE = 1e-7
+MAX_PASSES = 2000
+
+# Every term is hashed to a weight. There are enough weights that few terms share one, up to a
+# model of 32 MB; beyond that more of them share, but each still counts.
+_WEIGHTS_PER_TERM = 16
+_MAX_WEIGHTS = 2**22
+_ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -69,14 +81,32 @@ def role_terms() -> Column:
     )
 
 
-def term_vectorizer(training: DataFrame) -> CountVectorizerModel:
-    """Turns ``terms`` into ``features`` over the commonest terms of the training rows."""
-    commonest = (
-        training.selectExpr("explode(terms) AS term")
-        .groupBy("term")
+def fit_on_terms(
+    regression: LinearRegression | LogisticRegression, training: DataFrame, rows: int, penalty: float
+) -> PipelineModel:
+    """Fit ``label`` on all ``terms`` of so many rows, with a ridge penalty worth ``penalty`` rows."""
+    terms = training.selectExpr("explode(terms) AS term")
+    weights = _WEIGHTS_PER_TERM * terms.agg(F.approx_count_distinct("term")).first()[0]
+    hashing = HashingTF(
+        numFeatures=min(2 ** weights.bit_length(), _MAX_WEIGHTS),
+        binary=True,
+        inputCol="terms",
+        outputCol="features",
+    )
+    # Equal rows are merged, and the others get a layout that only they decide.
+    examples = (
+        training.groupBy("terms", "label")
         .count()
-        .orderBy(F.desc("count"), "term")
-        .limit(VOCABULARY_SIZE)
+        .repartition(math.ceil(rows / _ROWS_PER_TASK), "terms", "label")
+        .sortWithinPartitions(F.xxhash64("terms", "label"))
     )
-    vocabulary = [row.term for row in commonest.collect()]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
+    model = regression.setParams(
+        weightCol="count",
+        regParam=penalty / rows,
+        standardization=False,
+        tol=_TOLERANCE,
+        maxIter=MAX_PASSES,
+    ).fit(hashing.transform(examples))
+    if model.summary.totalIterations >= MAX_PASSES:
+        raise RuntimeError(f"The regression did not converge in {MAX_PASSES} passes")
+    return PipelineModel([hashing, model])

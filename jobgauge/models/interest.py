@@ -1,10 +1,9 @@
 """Predicting which postings will draw fewer applications than they have vacancies."""
 
-from collections.abc import Mapping
 from datetime import date
 
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,55 +13,38 @@ from jobgauge.models.examples import (
     HELD_OUT_FROM,
     Fit,
     fact_terms,
+    fit_on_terms,
     role_terms,
     split_postings,
-    term_vectorizer,
 )
 from jobgauge.operators.joins import lookup_join
+from jobgauge.operators.order_statistics import DOUBLED_RANK, ranked_values
 from jobgauge.schema import POSTING_ID
-from jobgauge.sources.scratch import materialize, materialize_and_count
+from jobgauge.sources.scratch import materialize, materialize_and_count, release
 
 _METRIC = "area under the ROC curve"
 _IS_TRAINING = "NOT held_out AND label IS NOT NULL"
 # The weight of the squared coefficients, relative to the loss of one training row.
 _PENALTY = 10
-# Each iteration is a pass over the training rows, and more hardly change the order of risks.
-_ITERATIONS = 30
-_RISK_DIGITS = 4
 
 
 def _area_under_roc(tested: DataFrame) -> float | None:
-    """The chance that a low row has a higher risk than another row, with ties counting half.
-
-    Risks are rounded, so the window sees some thousands of rows at most.
-    """
+    """The chance that a low row has a higher risk than another row, with ties counting half."""
+    lows = tested.groupBy("risk").agg(F.sum("label").alias("low"))
+    outranked = f"(sum(low * {DOUBLED_RANK}) - sum(low) * (sum(low) + 1)) / 2"
     return (
-        tested.groupBy("risk")
-        .agg(F.expr("sum(label) AS low"), F.expr("sum(1 - label) AS other"))
-        .selectExpr("*", "sum(other) OVER (ORDER BY risk) - other / 2 AS outranked")
-        .selectExpr("try_divide(sum(low * outranked), sum(low) * sum(other))")
+        ranked_values(tested, [], "risk")
+        .join(lows, "risk")
+        .selectExpr(f"try_divide({outranked}, sum(low) * sum(ties - low))")
         .first()[0]
     )
 
 
-def _risks(examples: DataFrame, weights: Mapping[str, float]) -> DataFrame:
-    """Each id's risk, from the mean log-odds of its rows. The empty term is the intercept."""
-    table = pa.table({"term": list(weights), "weight": list(weights.values())})
-    log_odds = "sum(weight) / count_if(term = '')"
-    return (
-        examples.selectExpr(POSTING_ID, "explode(array_union(terms, array(''))) AS term")
-        # There are no more weights than the vocabulary has room for.
-        .join(F.broadcast(examples.sparkSession.createDataFrame(table)), "term")
-        .groupBy(POSTING_ID)
-        .agg(F.expr(f"round(1 / (1 + exp(-{log_odds})), {_RISK_DIGITS}) AS risk"))
-    )
-
-
 def low_interest_risk(market: Market, held_out_from: date = HELD_OUT_FROM) -> Fit:
     """Each held-out id's risk of too few applications, with the area under the ROC curve.
 
-    A logistic regression sees only what is known when a posting is placed: the role, and bands
-    of its pay, vacancies and running time. The largest employers are terms too.
+    A logistic regression sees only what is known when a posting is placed: the role, the employer,
+    and bands of its pay, vacancies and running time. An id gets the mean log-odds of its rows.
     """
     offer = fact_terms(
         company="company_id",
@@ -86,14 +68,10 @@ def low_interest_risk(market: Market, held_out_from: date = HELD_OUT_FROM) -> Fi
         unknown = held_out.selectExpr(POSTING_ID, "double(NULL) AS risk")
         return Fit(unknown.distinct(), _METRIC, None)
 
-    vectorizer = term_vectorizer(training)
-    regression = LogisticRegression(
-        family="binomial",
-        maxIter=_ITERATIONS,
-        regParam=_PENALTY / training_rows,
-        standardization=False,
-    ).fit(vectorizer.transform(training))
-    weights = dict(zip(vectorizer.vocabulary, regression.coefficients)) | {"": regression.intercept}
-    risks = materialize(_risks(held_out, weights))
-    tested = lookup_join(held_out.where("label IS NOT NULL"), risks, POSTING_ID)
-    return Fit(risks, _METRIC, _area_under_roc(tested))
+    model = fit_on_terms(LogisticRegression(family="binomial"), training, training_rows, _PENALTY)
+    log_odds = F.avg(vector_to_array(F.col("rawPrediction"))[1])
+    risk = (1 / (1 + F.exp(-log_odds))).alias("risk")
+    risks = materialize(model.transform(held_out).groupBy(POSTING_ID).agg(risk))
+    area = _area_under_roc(lookup_join(held_out.where("label IS NOT NULL"), risks, POSTING_ID))
+    release(examples)
+    return Fit(risks, _METRIC, area)

@@ -11,18 +11,16 @@ from pyspark.sql import functions as F
 from jobgauge.analysis.market import Market
 from jobgauge.analysis.measures import POSTINGS, summarize
 from jobgauge.analysis.scores import SHORTAGE
-from jobgauge.functions.text import WORD, phrases
+from jobgauge.functions.text import WORD
 from jobgauge.operators.joins import lookup_join
 from jobgauge.operators.numbering import unique_ids
 from jobgauge.schema import CATEGORY_NAME, POSTING_ID
-from jobgauge.sources.scratch import materialize
+from jobgauge.sources.scratch import materialize, materialized
 
 ROLE_FAMILY = "role_family"
 
 # Words in front of an occupation that give its grade.
 SENIORITY_WORDS = ("chief", "jr", "junior", "lead", "principal", "senior", "sr", "trainee")
-# No occupation is named in more words than this.
-_MAX_WORDS = 4
 # Brackets, commas, free-standing dashes, symbols and a change of script set off a remark.
 _REMARK_BORDER = (
     r"(?![a-z])(?:[^\p{L}\p{M}\p{N}\s#&'.-]"
@@ -40,11 +38,26 @@ def _wording(title: str) -> Column:
 
 
 def _best_matches(wordings: DataFrame, occupations: DataFrame) -> DataFrame:
-    """Per wording, the ``occupation`` in its earliest part: the longest, then the commonest."""
-    runs = F.concat(*(phrases("part", length) for length in range(1, _MAX_WORDS + 1)))
-    preference = "struct(place, -regexp_count(phrase, ' '), -plain_uses, phrase)"
-    parts = wordings.selectExpr("wording_id", "posexplode(split(wording, '[|]')) AS (place, part)")
-    candidates = parts.select("wording_id", "place", F.explode(runs).alias("phrase"))
+    """Per wording, the ``occupation`` in its earliest part: the longest, then the commonest.
+
+    Each word looks up the lengths of the occupations that begin with it, and only the runs of
+    those lengths are tried.
+    """
+    openings = occupations.groupBy(F.substring_index("phrase", " ", 1).alias("word")).agg(
+        F.expr("collect_set(regexp_count(phrase, ' ') + 1) AS lengths")
+    )
+    words = (
+        wordings.selectExpr("wording_id", "posexplode(split(wording, '[|]')) AS (place, part)")
+        .selectExpr("wording_id", "place", "split(part, ' ') AS words")
+        .selectExpr("*", "posexplode(words) AS (start, word)")
+    )
+    candidates = (
+        lookup_join(words, materialize(openings), "word")
+        .selectExpr("*", "explode(lengths) AS length")
+        .selectExpr("*", "array_join(slice(words, start + 1, length), ' ') AS phrase")
+        .where("start + length <= size(words)")
+    )
+    preference = "struct(place, -length, -plain_uses, phrase)"
     return (
         lookup_join(candidates, occupations, "phrase")
         .groupBy("wording_id")
@@ -52,10 +65,11 @@ def _best_matches(wordings: DataFrame, occupations: DataFrame) -> DataFrame:
     )
 
 
+@materialized
 def assign_occupations(postings: DataFrame, min_plain_uses: int = 3) -> DataFrame:
     """Add ``role_family`` to the postings whose title has a word in it.
 
-    An occupation is a wording of up to four words that is the whole title of at least
+    An occupation is a wording, of any length, that is the whole title of at least
     ``min_plain_uses`` rows. The earliest part of a title that contains one decides. A title that
     contains none founds a family of its own, named after its first part.
     """
@@ -70,6 +84,7 @@ def assign_occupations(postings: DataFrame, min_plain_uses: int = 3) -> DataFram
     return lookup_join(worded, materialize(families), "wording").drop("wording")
 
 
+@materialized
 def title_role_families(market: Market, min_postings: int = 20) -> DataFrame:
     """Demand, pay and interest per occupation, with the category that it mostly appears in.
 

@@ -1,25 +1,19 @@
 """How much more or less each employer pays than others for the same category and level.
 
 Log pay is split into an employer effect and a role effect by ridge regression. Given the role
-effects, an employer's effect is just its shrunken mean residual. So the employers, of which there
-can be any number, drop out of the equations, and only a system in the role effects is solved.
+effects, an employer's effect is just its shrunken mean residual. So the employers drop out of the
+equations, and the system in the role effects is solved by conjugate gradients, with every vector
+held as a table. There may be any number of employers and of roles.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobgauge.analysis.selection import USABLE_SALARY
-from jobgauge.operators.joins import lookup_join
+from jobgauge.operators.joins import find_hot_keys, lookup_join
 from jobgauge.schema import POSTING_ID
-from jobgauge.sources.scratch import materialize, materialize_and_count
+from jobgauge.sources.scratch import materialize, materialized, release
 
-# Up to this many roles, their system (8 MB) is solved in one step; beyond it, iteratively.
-MAX_DIRECT_ROLES = 1000
 # The iteration stops when no effect can be further than this from the minimum.
 _TOLERANCE = 1e-4
 
@@ -47,93 +41,68 @@ def _employer_effects(cells: DataFrame, target: str, penalty: float) -> DataFram
 
 
 def _role_remainders(cells: DataFrame, target: str, penalty: float) -> DataFrame:
-    """Per role, what remains of ``target`` once the employers have explained their part."""
+    """Per role, what remains of ``target`` once the employers have explained their part.
+
+    ``diagonal`` is the role's own entry in the system, by which the iteration scales its steps.
+    """
     return (
         cells.join(_employer_effects(cells, target, penalty), "company_id")
         .groupBy("role")
-        .agg(F.expr(f"sum({target} - n * employer_effect) AS remainder"), F.sum("n").alias("rows"))
-    )
-
-
-def _solve_directly(cells: DataFrame, roles: DataFrame, penalty: float) -> DataFrame:
-    """Tasks add up their employers' shares of the roles' matrix, which NumPy then solves."""
-    names, remainders, rows = zip(*roles.select("role", "remainder", "rows").collect())
-    size = len(names)
-
-    def coupling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrix = np.zeros((size, size))
-        for batch in batches:
-            entries = batch["cells"].flatten()
-            employer = batch["cells"].value_parent_indices().to_numpy()
-            role = pc.index_in(entries.field("role"), pa.array(names)).to_numpy()
-            counts = np.zeros((batch.num_rows, size))
-            counts[employer, role] = entries.field("n").to_numpy()
-            counts /= np.sqrt(counts.sum(axis=1, keepdims=True) + penalty)
-            matrix += counts.T @ counts
-        filled = np.flatnonzero(matrix)
-        yield pa.record_batch({"place": filled, "value": matrix.ravel()[filled]})
-
-    summed = (
-        cells.groupBy("company_id")
-        .agg(F.collect_list(F.struct("role", "n")).alias("cells"))
-        .mapInArrow(coupling, "place bigint, value double")
-        .groupBy("place")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
+        .agg(
+            F.expr(f"sum({target} - n * employer_effect) AS remainder"),
+            F.expr(f"sum(n - n * n / (posting_rows + {penalty}D)) + {penalty}D AS diagonal"),
+        )
     )
-    system = np.diag(np.array(rows) + penalty)
-    system.flat[summed["place"].to_numpy()] -= summed["value"].to_numpy()
-    effects = np.linalg.solve(system, np.array(remainders))
-    return cells.sparkSession.createDataFrame(pa.table({"role": names, "effect": effects}))
 
 
-def _solve_iteratively(cells: DataFrame, roles: DataFrame, penalty: float) -> DataFrame:
-    """Preconditioned conjugate gradients, with every vector held as a table."""
-    scaled = f"residual / (rows + {penalty}D)"
-    state = roles.selectExpr(
-        "role", "rows", "0D AS effect", "remainder AS residual", "0D AS heading"
+def _role_effects(cells: DataFrame, penalty: float, max_passes: int) -> DataFrame:
+    stored = materialize(_role_remainders(cells, "y", penalty))
+    hot = find_hot_keys(cells, stored, "role")
+    state = stored.selectExpr(
+        "role", "diagonal", "0D AS effect", "remainder AS residual", "residual / diagonal AS heading"
     )
-    previous_energy = float("inf")
-    while True:
-        energy, worst = state.selectExpr(f"sum(residual * {scaled})", "max(abs(residual))").first()
+    for _ in range(max_passes):
+        moved = lookup_join(cells, state.select("role", "heading"), "role", hot=hot)
+        responses = _role_remainders(moved, "n * heading", penalty).drop("diagonal")
+        previous, stored = stored, materialize(state.join(responses, "role"))
+        release(previous)
+        state = stored.selectExpr("* EXCEPT (remainder)", f"remainder + {penalty}D * heading AS q")
+        worst, energy, curvature, mixed, squared = state.selectExpr(
+            "max(abs(residual))",
+            "sum(residual * residual / diagonal)",
+            "sum(heading * q)",
+            "sum(residual * q / diagonal)",
+            "sum(q * q / diagonal)",
+        ).first()
         # The penalty makes the system diagonally dominant, which turns residuals into a bound.
         if not worst or worst / penalty <= _TOLERANCE:
             return state.select("role", "effect")
 
-        state = state.withColumn(
-            "heading", F.expr(scaled) + F.col("heading") * (energy / previous_energy)
-        )
-        moved = lookup_join(cells, state.select("role", "heading"), "role")
-        state = materialize(
-            state.join(_role_remainders(moved, "n * heading", penalty).drop("rows"), "role")
-            .withColumn("response", F.expr(f"remainder + {penalty}D * heading"))
-            .drop("remainder")
-        )
-        step = energy / state.selectExpr("sum(heading * response)").first()[0]
-        state = state.withColumns(
-            {
-                "effect": F.col("effect") + F.col("heading") * step,
-                "residual": F.col("residual") - F.col("response") * step,
-            }
+        step = energy / curvature
+        next_energy = energy - 2 * step * mixed + step**2 * squared
+        residual, heading = F.col("residual") - F.col("q") * step, F.col("heading")
+        state = state.select(
+            "role",
+            "diagonal",
+            (F.col("effect") + heading * step).alias("effect"),
+            residual.alias("residual"),
+            (residual / F.col("diagonal") + heading * (next_energy / energy)).alias("heading"),
         )
-        previous_energy = energy
+    raise RuntimeError(f"The pay premiums did not converge in {max_passes} passes")
 
 
+@materialized
 def employer_pay_premiums(
-    postings: DataFrame,
-    links: DataFrame,
-    penalty: float = 5.0,
-    max_direct_roles: int = MAX_DIRECT_ROLES,
+    postings: DataFrame, links: DataFrame, penalty: float = 5.0, max_passes: int = 1000
 ) -> DataFrame:
     """Each employer's ``pay_factor``: 1.1 means a tenth more than is usual for its roles.
 
     A role is a posting's first category with its position level, and only plausible salaries are
-    used. The positive ``penalty`` pulls an employer with few postings toward a factor of 1.
+    used. The positive ``penalty`` pulls an employer with few postings toward a factor of 1. If
+    ``max_passes`` aren't enough, this raises ``RuntimeError`` instead of returning a rough result.
     """
     cells = _cells(postings, links)
-    roles, role_count = materialize_and_count(_role_remainders(cells, "y", penalty))
-    solve = _solve_directly if 0 < role_count <= max_direct_roles else _solve_iteratively
-    explained = lookup_join(cells, solve(cells, roles, penalty), "role")
+    explained = lookup_join(cells, _role_effects(cells, penalty, max_passes), "role")
     return _employer_effects(explained, "y - n * effect", penalty).selectExpr(
         "company_id", "posting_rows", "exp(employer_effect) AS pay_factor"
     )

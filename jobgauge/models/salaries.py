@@ -7,17 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobgauge.analysis.market import Market
-from jobgauge.analysis.selection import PLACEHOLDER_SALARY, SALARY_CAP, USABLE_SALARY
-from jobgauge.models.examples import (
-    HELD_OUT_FROM,
-    Fit,
-    role_terms,
-    split_postings,
-    term_vectorizer,
-)
+from jobgauge.analysis.selection import USABLE_SALARY
+from jobgauge.models.examples import HELD_OUT_FROM, Fit, fit_on_terms, role_terms, split_postings
 from jobgauge.operators.joins import lookup_join
 from jobgauge.schema import POSTING_ID
-from jobgauge.sources.scratch import materialize, materialize_and_count
+from jobgauge.sources.scratch import materialize, materialize_and_count, release
 
 _METRIC = "median relative error"
 _IS_TRAINING = "NOT held_out AND label IS NOT NULL"
@@ -34,8 +28,8 @@ def _median_relative_error(examples: DataFrame, estimates: DataFrame) -> float |
 def estimate_salaries(market: Market, held_out_from: date = HELD_OUT_FROM) -> Fit:
     """Pay for each id that is held out or has no usable salary, with the held-out error.
 
-    A ridge regression explains log pay by the role. Employers are too many to be terms, so each
-    one's mean residual is added from a table.
+    A ridge regression explains log pay by the role, and each employer's shrunken mean residual is
+    added from a table. An estimate is in whole cents.
     """
     examples, training_rows = materialize_and_count(
         split_postings(market, held_out_from).select(
@@ -54,21 +48,15 @@ def estimate_salaries(market: Market, held_out_from: date = HELD_OUT_FROM) -> Fi
         unknown = wanted.selectExpr(POSTING_ID, "held_out", "double(NULL) AS estimated_salary")
         return Fit(unknown.distinct(), _METRIC, None)
 
-    vectorizer = term_vectorizer(training)
-    regression = LinearRegression(
-        solver="normal", regParam=_SHRINKAGE / training_rows, standardization=False
-    ).fit(vectorizer.transform(training))
-
-    def predict(rows: DataFrame) -> DataFrame:
-        return regression.transform(vectorizer.transform(rows))
-
+    model = fit_on_terms(LinearRegression(solver="l-bfgs"), training, training_rows, _SHRINKAGE)
     premium = F.expr(f"sum(label - prediction) / (count(*) + {_SHRINKAGE}) AS premium")
-    premiums = materialize(predict(training).groupBy("company_id").agg(premium))
-    estimate = "exp(avg(prediction + coalesce(premium, 0)))"
-    plausible = f"least(greatest({estimate}, {PLACEHOLDER_SALARY}), {SALARY_CAP})"
+    premiums = materialize(model.transform(training).groupBy("company_id").agg(premium))
+    estimate = "greatest(round(exp(avg(prediction + coalesce(premium, 0))), 2), 0.01D)"
     estimates = materialize(
-        predict(lookup_join(wanted, premiums, "company_id", "left"))
+        model.transform(lookup_join(wanted, premiums, "company_id", "left"))
         .groupBy(POSTING_ID, "held_out")
-        .agg(F.expr(f"round({plausible}, 2) AS estimated_salary"))
+        .agg(F.expr(f"{estimate} AS estimated_salary"))
     )
-    return Fit(estimates, _METRIC, _median_relative_error(examples, estimates))
+    error = _median_relative_error(examples, estimates)
+    release(examples, premiums)
+    return Fit(estimates, _METRIC, error)

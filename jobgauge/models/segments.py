@@ -13,7 +13,8 @@ from jobgauge.analysis.selection import USABLE_SALARY
 from jobgauge.sources.scratch import materialize_and_count
 
 _POINT = "array(ln(mean_salary), ln(posting_rows), entry_level_share, log1p(mean_applications))"
-_MAX_STARTS = 10
+MAX_STARTS = 20
+MAX_PASSES = 1000
 _EMPLOYERS_PER_TASK = 50_000
 
 
@@ -33,15 +34,16 @@ def employer_profiles(postings: DataFrame, min_rows: int = 5) -> DataFrame:
 
 
 def _k_means(features: DataFrame, employers: int, segments: int) -> KMeansModel:
-    """The first seeded run that leaves no cluster empty."""
+    """The first seeded run that converges and leaves no cluster empty."""
     # The starting centres are drawn by position, so the rows get a layout that only they decide.
     tasks = math.ceil(employers / _EMPLOYERS_PER_TASK)
     features = features.repartition(tasks, "company_id").sortWithinPartitions("company_id")
-    for seed in range(_MAX_STARTS):
-        model = KMeans(k=segments, seed=seed, maxIter=60, tol=0.01).fit(features)
-        if len(model.clusterCenters()) == segments and all(model.summary.clusterSizes):
-            break
-    return model
+    for seed in range(MAX_STARTS):
+        model = KMeans(k=segments, seed=seed, maxIter=MAX_PASSES, tol=0.01).fit(features)
+        is_full = len(model.clusterCenters()) == segments and all(model.summary.clusterSizes)
+        if is_full and model.summary.numIter < MAX_PASSES:
+            return model
+    raise RuntimeError(f"None of {MAX_STARTS} runs of k-means settled on {segments} segments")
 
 
 def employer_segments(postings: DataFrame, segments: int = 5, min_rows: int = 5) -> DataFrame:

@@ -101,10 +101,13 @@ def release(*frames: DataFrame) -> None:
 
 
 def materialized(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Decorate a job on a DataFrame: write its result down, then free all its other scratch."""
+    """Decorate a job so that its result is written down, and all its other scratch then freed.
+
+    The job's first argument is a DataFrame, or something else that has a ``sparkSession``.
+    """
 
     @functools.wraps(job)
-    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+    def run(rows, *args, **kwargs) -> DataFrame:
         spark = rows.sparkSession
         folder = scratch_folder(spark)
         with short_lived_scratch(spark):
