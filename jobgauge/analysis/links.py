@@ -1,6 +1,6 @@
 """The way from a posting id to its categories."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,25 +11,33 @@ from jobgauge.schema import CATEGORY_NAME, POSTING_ID
 
 @dataclass(frozen=True)
 class CategoryLinks:
-    """The ``job_category`` and ``category`` tables. A link to an unknown category leads nowhere."""
+    """The ``job_category`` and ``category`` tables. A link to an unknown category leads nowhere.
+
+    Categories are few enough to be broadcast, so only posting ids are salted. With
+    ``known_hot_ids``, no join has to sample the postings to find them.
+    """
 
     bridge: DataFrame
     categories: DataFrame
+    known_hot_ids: HotKeys | None = None
 
     def only(self, condition: Column) -> "CategoryLinks":
         """The links to the categories that meet a condition; the others are never shuffled."""
         categories = self.categories.where(condition)
         bridge = lookup_join(self.bridge, categories, "category_id", "left_semi")
-        return CategoryLinks(bridge, categories)
+        return replace(self, bridge=bridge, categories=categories)
 
     def hot_ids(self, rows: DataFrame) -> HotKeys:
         """The posting ids that ``attach`` has to spread over several tasks."""
+        if self.known_hot_ids is not None:
+            return self.known_hot_ids
         return find_hot_keys(rows, self._ids(), POSTING_ID)
 
     def attach(self, rows: DataFrame, how: str = "inner", hot: HotKeys | None = None) -> DataFrame:
         """Each row once per link of its posting id, with that link's ``category_name``."""
+        hot = self.known_hot_ids if hot is None else hot
         linked = lookup_join(rows, self._ids(), POSTING_ID, how, hot)
-        return lookup_join(linked, self.categories, "category_id", how).drop("category_id")
+        return lookup_join(linked, self.categories, "category_id", how, hot={}).drop("category_id")
 
     def attach_to_ids(self, ids: DataFrame) -> DataFrame:
         """``attach`` for rows that are already reduced to a few per id, so that no id is hot."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from jobgauge.analysis.links import CategoryLinks
 from jobgauge.analysis.measures import Measure, summarize
 from jobgauge.analysis.selection import Selection, default_selection, filter_postings
-from jobgauge.operators.joins import left_join_each, lookup_join
+from jobgauge.operators.joins import HotKeys, left_join_each, lookup_join
 from jobgauge.schema import CATEGORY_NAME, LABEL_NAMES, POSTING_ID, TYPED_COLUMNS, Tables
 from jobgauge.sources.tables import open_tables
 
@@ -36,6 +36,16 @@ class Market:
         """The whole market of the warehouse in a folder."""
         return cls.of(open_tables(spark, folder, *MARKET_TABLES))
 
+    @property
+    def sparkSession(self) -> SparkSession:
+        """The session of the tables, under the name that a DataFrame has for it."""
+        return self.postings.sparkSession
+
+    def with_hot_ids(self, hot: HotKeys | None = None) -> "Market":
+        """The same market with its hot posting ids given, or found now, once for all reports."""
+        hot = self.links.hot_ids(self.postings) if hot is None else hot
+        return replace(self, links=replace(self.links, known_hot_ids=hot))
+
     def select(self, selection: Selection) -> "Market":
         """The part that passes a user's filters, which are applied ahead of every join."""
         links = self.links.only(selection.category_filter()) if selection.categories else self.links
@@ -62,11 +72,14 @@ class Market:
         return summarize(self.postings, [CATEGORY_NAME], measures, self.links)
 
 
-def posting_categories(tables: Tables, selection: Selection | None = None) -> DataFrame:
+def posting_categories(
+    tables: Tables, selection: Selection | None = None, hot: Mapping[str, HotKeys] | None = None
+) -> DataFrame:
     """The analysis view: each posting row once per link, with names in place of lookup ids.
 
     No posting is lost. One without links keeps a single row, and an unknown id gives a null name.
     With a ``selection`` this equals ``filter_postings`` of the view, but filters before the joins.
+    Unless the postings' ``hot`` keys are given by column, they are sampled right away.
     """
     market = Market.of(tables).select(selection) if selection else Market.of(tables)
     # The two tables that may need a shuffle come first, while the other labels are still ids.
@@ -77,8 +90,8 @@ def posting_categories(tables: Tables, selection: Selection | None = None) -> Da
         "position_level_id": tables["position_level"],
     }
     categories = tables["category"].selectExpr("category_id AS linked_id", "*")
-    linked = left_join_each(market.postings, joined_by)
-    view = lookup_join(linked, categories, "linked_id", "left").select(
+    linked = left_join_each(market.postings, joined_by, hot)
+    view = lookup_join(linked, categories, "linked_id", "left", hot={}).select(
         POSTING_ID, "title", *LABEL_NAMES, "category_id", CATEGORY_NAME, *TYPED_COLUMNS
     )
     return filter_postings(view, selection) if selection else view

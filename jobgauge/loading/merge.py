@@ -20,9 +20,16 @@ from jobgauge.loading.normalize import (
     sources_of,
 )
 from jobgauge.operators.unions import union_all
-from jobgauge.schema import EXPORT_ID, LABEL_NAMES, LOOKUPS, POSTING_ID, TYPED_COLUMNS
+from jobgauge.schema import (
+    EXPORT_ID,
+    LABEL_NAMES,
+    LOOKUPS,
+    POSTING_ID,
+    POSTING_PARTNERS,
+    TYPED_COLUMNS,
+)
 from jobgauge.session import run_together
-from jobgauge.sources.scratch import materialize
+from jobgauge.sources.scratch import materialize, short_lived_scratch
 from jobgauge.sources.store import TableStore
 from jobgauge.sources.tables import open_store
 
@@ -102,10 +109,12 @@ def merge_updates(
     needed = (POSTING_TABLES if postings else ()) + (LINK_TABLES if links else ())
     sources = (_POSTING_SOURCES if postings else ()) + (("categories",) if links else ())
     store = open_store(updates.sparkSession, folder, *needed)
-    latest = materialize(latest_exports(updates, sources))
-    if postings:
-        _merge_postings(store, latest)
-    if links:
-        _merge_links(store, latest)
+    with short_lived_scratch(store.spark):
+        latest = materialize(latest_exports(updates, sources))
+        if links:
+            _merge_links(store, latest)
+        if postings:
+            _merge_postings(store, latest)
+            store.note_hot_keys("job_posting", POSTING_PARTNERS)
     store.publish()
     return store

@@ -9,10 +9,15 @@ skew by compressed input bytes, not by the rows that a join produces.
 
 import math
 from collections.abc import Mapping
+from itertools import pairwise
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobgauge.operators.unions import union_all
+from jobgauge.sources.scratch import materialize, materialize_and_count, release
+
 # Each hot value of a key, which may be null, with the number of pieces to split its rows into.
 HotKeys = Mapping[object, int]
 
@@ -22,6 +27,8 @@ TINY_TABLE_BYTES = 2**20
 SAMPLE_FRACTION = 0.001
 # A key is hot if it has this many rows and would fill half of an average shuffle partition.
 HOT_ROWS = 50_000
+# ``join_in_place`` broadcasts about this many rows at a time.
+ROWS_PER_BROADCAST = 2_000_000
 
 _PIECES_PER_PARTITION = 8
 # Each key beyond these has less than a thousandth of the rows, and is left to adaptive execution.
@@ -40,10 +47,9 @@ def _will_broadcast(rows: DataFrame) -> bool:
 def find_hot_keys(left: DataFrame, right: DataFrame, key: str) -> HotKeys:
     """The values of ``key`` whose ``left`` rows would crowd one task of a join with ``right``.
 
-    There are none if ``right`` is broadcast, nor in a stream, whose batches are bounded in size.
-    Otherwise this reads that column right away.
+    There are none if ``right`` is broadcast. Otherwise this reads that column right away.
     """
-    if left.isStreaming or _will_broadcast(right):
+    if _will_broadcast(right):
         return {}
     sample = left.select(key).sample(SAMPLE_FRACTION, seed=0)
     counts = sample.rollup(key).agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
@@ -68,13 +74,19 @@ def _pieces(key: str, hot: HotKeys) -> Column:
 
 
 def lookup_join(
-    left: DataFrame, right: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot: HotKeys | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of many rows with a table that has few rows per key.
 
     Unless ``right`` is broadcast, each hot key of ``left`` is split into pieces, and its ``right``
-    rows are copied to every piece. The salt comes from a row's input partition, which a retried
-    task reproduces, unlike a random number, and which also separates exact copies.
+    rows are copied to every piece. The salt comes from the whole-number column ``spread_by``, or
+    else from a row's input partition, which a retried task reproduces and which separates exact
+    copies too. Only with ``spread_by`` can a later filter be pushed below the join.
     """
     if _estimated_bytes(right) <= TINY_TABLE_BYTES:
         return left.join(F.broadcast(right), key, how)
@@ -82,17 +94,55 @@ def lookup_join(
     if not hot:
         return left.join(right, key, how)
     pieces = _pieces(key, hot)
-    spread = left.withColumn("_salt", F.spark_partition_id() % pieces)
+    lot = F.col(spread_by) if spread_by else F.spark_partition_id()
+    spread = left.withColumn("_salt", F.pmod(lot, pieces).cast("int"))
     copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return spread.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def left_join_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``lookup_join`` with several tables in turn, each given under the column that it joins on."""
-    joined = rows
+def _with_place_in_file(rows: DataFrame) -> tuple[DataFrame, str | None]:
+    """The rows with their numbers in their Parquet files and that column's name, if they have any."""
+    try:
+        metadata = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return rows, None
+    if "row_index" not in rows.select(metadata).schema[0].dataType.names:
+        return rows, None
+    return rows.withColumn("_place", metadata["row_index"]), "_place"
+
+
+def left_join_each(
+    rows: DataFrame, tables: Mapping[str, DataFrame], hot: Mapping[str, HotKeys] | None = None
+) -> DataFrame:
+    """``lookup_join`` with several tables in turn, each given under the column that it joins on.
+
+    Given the ``hot`` keys by column, this reads nothing. If ``rows`` come straight from Parquet,
+    filters on the result still reach that scan.
+    """
+    if hot is None:
+        hot = {key: find_hot_keys(rows, table, key) for key, table in tables.items()}
+    joined, place = _with_place_in_file(rows) if any(hot.values()) else (rows, None)
     for key, table in tables.items():
-        joined = lookup_join(joined, table, key, "left", find_hot_keys(rows, table, key))
-    return joined
+        joined = lookup_join(joined, table, key, "left", hot.get(key, {}), place)
+    return joined.drop("_place")
+
+
+def join_in_place(wide: DataFrame, narrow: DataFrame, key: str) -> DataFrame:
+    """An inner join on a number that is unique in ``narrow``, without shuffling ``wide``.
+
+    ``narrow`` is cut into key ranges of a bounded size, which are broadcast one after the other.
+    If ``wide`` is stored roughly in key order, each range reads only its own share of it.
+    """
+    stored, count = materialize_and_count(narrow)
+    shards = max(math.ceil(count / ROWS_PER_BROADCAST), 1)
+    shares = [shard / shards for shard in range(1, shards)]
+    cuts = map(int, stored.approxQuantile(key, shares, 0.1 / shards)) if shares else ()
+    parts = []
+    for low, stop in pairwise([-(2**63), *cuts, 2**63]):
+        in_range = F.col(key).between(low, stop - 1)
+        parts.append(materialize(wide.where(in_range).join(F.broadcast(stored.where(in_range)), key)))
+    release(stored)
+    return union_all(parts)
 
 
 def merge_hot_copies(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:

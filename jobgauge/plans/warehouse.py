@@ -10,19 +10,16 @@ from jobgauge.analysis.market import Market, posting_categories
 from jobgauge.analysis.scores import shortage_metrics
 from jobgauge.loading.normalize import build_lookups, category_tables, check_export, job_postings
 from jobgauge.loading.warehouse_quality import table_row_counts
-from jobgauge.schema import WAREHOUSE_TABLES, Tables
+from jobgauge.schema import POSTING_ID, POSTING_PARTNERS, WAREHOUSE_TABLES, Tables
 from jobgauge.session import run_together
 from jobgauge.sources.csv_export import read_raw_csv
 from jobgauge.sources.store import TableStore
-from jobgauge.sources.tables import open_tables, write_tables
+from jobgauge.sources.tables import open_store, open_tables, write_tables
 
 log = logging.getLogger(__name__)
 
 RAW_TABLE = "jobs_raw"
-VIEWS = {
-    "posting_categories": posting_categories,
-    "shortage_metrics": lambda tables: shortage_metrics(Market.of(tables)),
-}
+VIEWS = ("posting_categories", "shortage_metrics")
 
 
 @dataclass(frozen=True)
@@ -35,19 +32,23 @@ class BuildReport:
 
 
 def open_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """A warehouse's tables and two views, which SQL can then use by name. Nothing is written."""
-    tables = dict(open_tables(spark, folder, *WAREHOUSE_TABLES))
-    relations = tables | {name: view(tables) for name, view in VIEWS.items()}
+    """A warehouse's tables and two views, which SQL can then use by name.
+
+    No table is read or written: the views salt the hot keys noted by the last build or merge.
+    """
+    stored = open_tables(spark, folder, *WAREHOUSE_TABLES)
+    tables, hot = dict(stored), stored.hot_keys("job_posting")
+    market = Market.of(tables).with_hot_ids(hot.get(POSTING_ID, {}))
+    views = posting_categories(tables, hot=hot), shortage_metrics(market)
+    relations = tables | dict(zip(VIEWS, views))
     for name, rows in relations.items():
         rows.createOrReplaceTempView(name)
     return relations
 
 
-def load_raw_table(
-    spark: SparkSession, csv_path: str, folder: str, multiline: bool = True, sep: str = ","
-) -> DataFrame:
+def load_raw_table(spark: SparkSession, csv_path: str, folder: str, **csv_options) -> DataFrame:
     """Store a CSV export as a raw table and nothing else, to look at it before a build."""
-    raw = read_raw_csv(spark, csv_path, multiline, sep)
+    raw = read_raw_csv(spark, csv_path, **csv_options)
     return write_tables(spark, {RAW_TABLE: raw}, folder)[RAW_TABLE]
 
 
@@ -71,15 +72,17 @@ def rebuild_warehouse(raw: DataFrame, folder: str) -> dict[str, DataFrame]:
         store.replace_all(category_tables(stored))
 
     run_together(store.spark, write_postings, write_categories)
+    store.note_hot_keys("job_posting", POSTING_PARTNERS)
     store.publish()
     return open_warehouse(store.spark, folder)
 
 
-def build_warehouse(
-    spark: SparkSession, csv_path: str, folder: str, multiline: bool = True, sep: str = ","
-) -> BuildReport:
-    """The whole refresh, from CSV files. A missing export stops it before anything is written."""
-    relations = rebuild_warehouse(read_raw_csv(spark, csv_path, multiline, sep), folder)
+def build_warehouse(spark: SparkSession, csv_path: str, folder: str, **csv_options) -> BuildReport:
+    """The whole refresh, from CSV files. A missing export stops it before anything is written.
+
+    The options are those of ``read_raw_csv``.
+    """
+    relations = rebuild_warehouse(read_raw_csv(spark, csv_path, **csv_options), folder)
     counts = table_row_counts({name: relations[name] for name in (RAW_TABLE, *WAREHOUSE_TABLES)})
     report = BuildReport(
         relations=relations,
@@ -91,6 +94,13 @@ def build_warehouse(
     return report
 
 
+def keep_with_warehouse(spark: SparkSession, folder: str, **tables: DataFrame) -> None:
+    """Store ``filter_selections`` or ``job_updates`` in a warehouse, for the jobs that read them."""
+    store = open_store(spark, folder, *WAREHOUSE_TABLES)
+    store.replace_all(tables)
+    store.publish()
+
+
 def warehouse_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Open a warehouse and list each column of its tables and views, with their row counts."""
     relations = open_warehouse(spark, folder)

@@ -68,6 +68,8 @@ TYPED_FIELDS = (
 TYPED_COLUMNS = tuple(field.name for field in TYPED_FIELDS)
 
 WAREHOUSE_TABLES = ("job_posting", "job_category", "category", *LOOKUPS)
+# By column of ``job_posting``, the tables that it joins and that can outgrow a broadcast.
+POSTING_PARTNERS = {"company_id": "company", POSTING_ID: "job_category"}
 
 _EXPORT_DDL = ", ".join(f"{column} string" for column in EXPORT_COLUMNS)
 _TYPED_DDL = ", ".join(f"{field.name} {field.data_type}" for field in TYPED_FIELDS)

@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from jobgauge.operators.joins import find_hot_keys, lookup_join
+from jobgauge.operators.joins import HotKeys, find_hot_keys, lookup_join
 from jobgauge.schema import Tables
 from jobgauge.session import run_together
 from jobgauge.sources import files
@@ -52,6 +52,18 @@ class TableStore(Mapping[str, DataFrame]):
         """The folders and files that make up a table, relative to the store."""
         return list(self._tables[name]["paths"])
 
+    def hot_keys(self, name: str) -> dict[str, HotKeys]:
+        """By column, the hot keys that were noted for a table since it was last written."""
+        return {column: dict(keys) for column, keys in self._tables[name].get("hot", {}).items()}
+
+    def note_hot_keys(self, name: str, partners: Mapping[str, str]) -> None:
+        """Find a table's hot keys for its readers, given by column the table that it joins."""
+        self._tables[name]["hot"] = {
+            column: list(find_hot_keys(self[name], self[partner], column).items())
+            for column, partner in partners.items()
+            if partner in self
+        }
+
     def superseded_folders(self) -> list[str]:
         """The write folders that no current table uses: those of older versions and stopped jobs.
 

@@ -31,6 +31,14 @@ class ParquetFolder(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
+    def paths(self, name: str) -> list[str]:
+        """Where a table lies, relative to the folder."""
+        return [f"{name}.parquet"]
+
+    def hot_keys(self, name: str) -> dict:
+        """No hot keys are noted for delivered tables."""
+        return {}
+
 
 def _require(tables: Tables, folder: str, names: Sequence[str]) -> None:
     if not any(tables):
@@ -46,7 +54,7 @@ def open_store(spark: SparkSession, folder: str, *required: str) -> TableStore:
     return store
 
 
-def open_tables(spark: SparkSession, folder: str, *required: str) -> Tables:
+def open_tables(spark: SparkSession, folder: str, *required: str) -> TableStore | ParquetFolder:
     """The tables that this library wrote to ``folder``, or else its ``<name>.parquet`` tables.
 
     Raises ``FileNotFoundError`` if the folder has no tables, or lacks one of ``required``.
