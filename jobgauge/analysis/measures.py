@@ -114,14 +114,14 @@ def summarize(
     However many measures are asked for, one aggregation gives all counts and sums, and another
     all medians.
     """
-    parts = {part: f"_m{number}" for number, part in enumerate(dict.fromkeys(_parts(measures)))}
+    parts = named_parts(measures)
     medians = {part: name for part, name in parts.items() if isinstance(part, Median)}
     additive = {part: name for part, name in parts.items() if part not in medians}
 
     groups = _totals(rows, keys, additive or {POSTINGS: "_postings"}, links)
     if medians:
         groups = groups.join(_medians(rows, keys, medians, links), list(keys), "left")
-    return groups.select(*keys, *(_finish(m, parts).alias(name) for name, m in measures.items()))
+    return groups.select(*keys, *(finish(m, parts).alias(name) for name, m in measures.items()))
 
 
 def _parts(measures: Mapping[str, Measure]) -> Iterator[Measure]:
@@ -132,18 +132,32 @@ def _parts(measures: Mapping[str, Measure]) -> Iterator[Measure]:
             yield measure
 
 
+def named_parts(measures: Mapping[str, Measure]) -> dict[Measure, str]:
+    """The distinct counts, sums and medians behind some measures, each with a column name."""
+    return {part: f"_m{number}" for number, part in enumerate(dict.fromkeys(_parts(measures)))}
+
+
+def per_posting(part: Postings | Total) -> Column:
+    """What the rows of one id add to a count or a sum, as an aggregate. Nothing is null."""
+    if isinstance(part, Postings):
+        return F.expr(f"max(IF({part.condition}, 1, NULL))")
+    return F.expr(f"sum({part.expression})")
+
+
+def median_input(median: Median) -> Column:
+    """The whole number that a row contributes to a median."""
+    value = F.expr(median.expression)
+    return to_cents(value) if median.money else value.cast("bigint")
+
+
 def _totals(
     rows: DataFrame, keys: Sequence[str], parts: Mapping[Measure, str], links: CategoryLinks | None
 ) -> DataFrame:
-    per_id, per_group = [], []
-    for part, name in parts.items():
-        if isinstance(part, Postings):
-            per_id.append(F.expr(f"max(IF({part.condition}, 1, NULL)) AS {name}"))
-            per_group.append(F.expr(f"count({name}) AS {name}"))
-        else:
-            per_id.append(F.expr(f"sum({part.expression}) AS {name}"))
-            per_group.append(F.expr(f"sum({name}) AS {name}"))
-
+    per_id = [per_posting(part).alias(name) for part, name in parts.items()]
+    per_group = [
+        (F.count if isinstance(part, Postings) else F.sum)(name).alias(name)
+        for part, name in parts.items()
+    ]
     if links is None:
         postings = rows.groupBy(*keys, POSTING_ID).agg(*per_id)
     else:
@@ -158,10 +172,7 @@ def _totals(
 def _medians(
     rows: DataFrame, keys: Sequence[str], parts: Mapping[Median, str], links: CategoryLinks | None
 ) -> DataFrame:
-    values = {}
-    for median, name in parts.items():
-        value = F.expr(median.expression)
-        values[name] = to_cents(value) if median.money else value.cast("bigint")
+    values = {name: median_input(median) for median, name in parts.items()}
     if links is None:
         return doubled_medians(rows, keys, values)
 
@@ -171,7 +182,8 @@ def _medians(
     return doubled_medians(links.attach(merged, hot=hot), keys, columns, weight="copies")
 
 
-def _finish(measure: Measure, parts: Mapping[Measure, str]) -> Column:
+def finish(measure: Measure, parts: Mapping[Measure, str]) -> Column:
+    """A measure from the columns of its ``named_parts``, in which medians are still doubled."""
     match measure:
         case Ratio(numerator, denominator, scale):
             return safe_ratio(F.expr(f"{parts[numerator]} * {scale}"), parts[denominator])

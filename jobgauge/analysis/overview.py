@@ -24,17 +24,17 @@ def category_names(market: Market) -> DataFrame:
 def headline_numbers(pairs: DataFrame, companies: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per group, the distinct postings, category names and known employers, and the date span.
 
-    The three distinct counts share one pass. Employer names are looked up after it, when only
-    one row per employer is left.
+    A pair has the dates ``earliest`` and ``latest``, and may stand for some ``unnamed_postings``
+    instead of having an id. The three distinct counts share one pass. Employer names are looked up
+    after it, when only one row per employer is left.
     """
     counted = [POSTING_ID, CATEGORY_NAME, "company_id"]
     span = [F.min("earliest").alias("earliest"), F.max("latest").alias("latest")]
     return (
-        pairs.selectExpr("*", "new_posting_date AS earliest", "new_posting_date AS latest")
-        .groupingSets([[*keys, column] for column in counted], *keys, *counted)
-        .agg(*span)
+        pairs.groupingSets([[*keys, column] for column in counted], *keys, *counted)
+        .agg(F.expr(f"IF(grouping({POSTING_ID}) = 0, sum(unnamed_postings), 0) AS unnamed"), *span)
         .groupBy(*keys, CATEGORY_NAME, "company_id")
-        .agg(F.count(POSTING_ID).alias("postings"), *span)
+        .agg((F.count(POSTING_ID) + F.sum("unnamed")).alias("postings"), *span)
         .join(companies, "company_id", "left")
         .groupBy(*keys)
         .agg(
@@ -51,9 +51,9 @@ def dataset_summary(
     market: Market, companies: DataFrame, selection: Selection | None = None
 ) -> DataFrame:
     """One row of ``headline_numbers``. Uncategorised postings count only without a selection."""
-    if selection is None:
-        return headline_numbers(market.pairs(keep_uncategorised=True), companies)
-    return headline_numbers(market.select(selection).pairs(), companies)
+    pairs = market.select(selection).pairs() if selection else market.pairs(keep_uncategorised=True)
+    dates = "new_posting_date AS earliest", "new_posting_date AS latest"
+    return headline_numbers(pairs.selectExpr("*", *dates, "0 AS unnamed_postings"), companies)
 
 
 def filter_losses(market: Market, selection: Selection) -> DataFrame:

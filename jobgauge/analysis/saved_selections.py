@@ -1,17 +1,18 @@
 """Reports for a whole table of saved dashboard settings at once.
 
-The settings stay a table: each posting meets the selections that name its category by an
-equi-join, so the postings are read no more often for a million selections than for one.
+The settings stay a table. Selections with equal filters are computed once, and the postings are
+condensed into cells before they meet, by an equi-join, the filters that name their category.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobgauge.analysis.cells import Cells, posting_variants
 from jobgauge.analysis.market import Market
-from jobgauge.analysis.measures import Measure, Median, Total, summarize
+from jobgauge.analysis.measures import Measure, Median, Total
 from jobgauge.analysis.overview import HEADLINE_COUNTS, headline_numbers
 from jobgauge.analysis.profile import Profile
 from jobgauge.analysis.reports import IS_LISTED, TOP_LISTS, TopList
@@ -27,52 +28,102 @@ from jobgauge.analysis.selection import unknown_or_between
 from jobgauge.operators.joins import lookup_join
 from jobgauge.operators.top_k import with_position
 from jobgauge.operators.unions import union_all
-from jobgauge.schema import CATEGORY_NAME
-from jobgauge.sources.scratch import materialize
+from jobgauge.schema import CATEGORY_NAME, POSTING_ID
+from jobgauge.sources.scratch import materialize, materialized
 
 SELECTION_ID = "selection_id"
 
+_FILTERED_COLUMNS = ("average_salary", "minimum_years_experience", "new_posting_date")
+_RANGE_ENDS = [f"{name}_{end}" for name in ("salary", "experience", "date") for end in ("from", "to")]
 
-def _threshold(score: Score) -> str:
-    return f"{score.name}_min_postings"
 
+class Filters:
+    """The distinct filters of some selections, each known by its least selection as ``filter_id``.
 
-def match_selections(pairs: DataFrame, selections: DataFrame, dated: bool = True) -> DataFrame:
-    """Each posting-category pair once for every selection that keeps it, with ``selection_id``.
-
-    A selection subscribes to the topic ``=<name>`` for each of its names, or to ``*`` if it has
-    none, and a pair is offered under both of its topics. The ranges work as in ``Selection``;
-    with ``dated=False`` the date range is ignored.
+    The ranges work as in ``Selection``; with ``dated=False`` the date range is ignored.
     """
-    named = "transform(array_distinct(category_names), name -> '=' || name)"
-    subscriptions = selections.selectExpr(
-        "*", f"explode(IF(size(category_names) = 0, array('*'), {named})) AS topic"
-    )
-    offers = pairs.selectExpr("*", f"explode(array('*', '=' || {CATEGORY_NAME})) AS topic")
 
-    passes = unknown_or_between("average_salary", F.col("salary_from"), F.col("salary_to"))
-    passes &= unknown_or_between(
-        "minimum_years_experience", F.col("experience_from"), F.col("experience_to")
-    )
-    if dated:
-        passes &= F.expr(
-            "date_from IS NULL OR date_to IS NULL OR new_posting_date BETWEEN date_from AND date_to"
+    def __init__(self, selections: DataFrame, dated: bool = True):
+        self._dated = dated
+        ends = [end for end in _RANGE_ENDS if dated or not end.startswith("date")]
+        names = F.sort_array(F.array_distinct("category_names")).alias("category_names")
+        spelled = selections.select(SELECTION_ID, F.struct(names, *ends).alias("filter"))
+        distinct = materialize(spelled.groupBy("filter").agg(F.min(SELECTION_ID).alias("filter_id")))
+        self._users = spelled.join(distinct, "filter").drop("filter")
+        # A filter subscribes to the topic "=<name>" for each of its names, or to "*" if it has none.
+        topics = "IF(size(category_names) = 0, array('*'), transform(category_names, n -> '=' || n))"
+        self._subscriptions = distinct.select("filter_id", "filter.*").selectExpr(
+            "*", f"explode({topics}) AS topic"
         )
-    matches = lookup_join(offers, subscriptions, "topic").where(passes)
-    return matches.select(SELECTION_ID, *pairs.columns)
 
+    def match(self, rows: DataFrame, names: Column) -> DataFrame:
+        """Each row once for every filter that keeps it, with ``filter_id`` and ``kept_names``.
+
+        ``names`` is a row's array of distinct category names. It is offered under all their topics
+        and under "*", and answers a filter only under the first that they share.
+        """
+        topics = F.array_append(F.transform(names, lambda name: F.concat(F.lit("="), name)), "*")
+        offers = rows.where(F.size(names) > 0).withColumn("topic", F.explode(topics))
+        takes_all = F.col("topic") == "*"
+        kept_names = F.when(takes_all, names).otherwise(F.array_intersect(names, "category_names"))
+        passes = (
+            unknown_or_between("average_salary", F.col("salary_from"), F.col("salary_to"))
+            & unknown_or_between(
+                "minimum_years_experience", F.col("experience_from"), F.col("experience_to")
+            )
+            & (takes_all | (F.col("topic") == F.concat(F.lit("="), F.get(kept_names, 0))))
+        )
+        if self._dated:
+            in_range = F.col("new_posting_date").between(F.col("date_from"), F.col("date_to"))
+            passes = (F.isnull("date_from") | F.isnull("date_to") | in_range) & passes
+        matches = lookup_join(offers, self._subscriptions, "topic").where(passes)
+        return matches.select("filter_id", kept_names.alias("kept_names"), *rows.columns)
 
-def _measure(market: Market, selections: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
-    """The measures per selection and category, beside the selection's length and thresholds."""
-    kept = match_selections(market.pairs(), selections)
-    settings = selections.select(SELECTION_ID, "top_n", *map(_threshold, SCORES))
-    return summarize(kept, [SELECTION_ID, CATEGORY_NAME], measures).join(settings, SELECTION_ID)
+    def hand_out(self, results: DataFrame) -> DataFrame:
+        """Results by ``filter_id``, repeated for each selection that has the filter."""
+        return lookup_join(self._users, results, "filter_id").drop("filter_id")
 
 
-def selection_summaries(market: Market, companies: DataFrame, selections: DataFrame) -> DataFrame:
-    """The headline numbers of every selection, also of one that keeps nothing."""
-    kept = match_selections(market.pairs(), selections)
-    numbers = headline_numbers(kept, companies, [SELECTION_ID])
+def threshold_of(score: Score) -> Column:
+    """A selection's column with the postings that a category needs for a score."""
+    return F.col(f"{score.name}_min_postings")
+
+
+@materialized
+def _measure(selections: DataFrame, market: Market, measures: Mapping[str, Measure]) -> DataFrame:
+    """The measures per selection and category, beside the selection's length and thresholds."""
+    filters, cells = Filters(selections), Cells(market, _FILTERED_COLUMNS, measures)
+    kept = filters.match(cells.rows, F.array(CATEGORY_NAME))
+    measured = filters.hand_out(cells.summarize(kept, ["filter_id", CATEGORY_NAME]))
+    settings = selections.select(SELECTION_ID, "top_n", *map(threshold_of, SCORES))
+    return measured.join(settings, SELECTION_ID)
+
+
+def selection_profile(
+    market: Market, selections: DataFrame, reports: Sequence[TopList | Score]
+) -> Profile:
+    """The measures of several reports per selection and category, from one aggregation."""
+    return Profile(partial(_measure, selections, market), *(report.measures for report in reports))
+
+
+@materialized
+def _summaries(selections: DataFrame, market: Market, companies: DataFrame) -> DataFrame:
+    filters, alike = Filters(selections), ["company_id", *_FILTERED_COLUMNS]
+    variants = posting_variants(market.postings, alike)
+    named = lookup_join(variants, market.links.name_sets(), POSTING_ID)
+    cells = named.groupBy("split_id", "names", *alike).count()
+    kept = (
+        filters.match(cells, F.col("names"))
+        .groupBy("filter_id", "split_id", "company_id", "kept_names")
+        .agg(
+            F.expr("IF(split_id IS NULL, sum(count), 0) AS ids"),
+            F.min("new_posting_date").alias("earliest"),
+            F.max("new_posting_date").alias("latest"),
+        )
+        .selectExpr("*", f"posexplode(kept_names) AS (place, {CATEGORY_NAME})")
+        .selectExpr("*", f"split_id AS {POSTING_ID}", "IF(place = 0, ids, 0) AS unnamed_postings")
+    )
+    numbers = filters.hand_out(headline_numbers(kept, companies, ["filter_id"]))
     return (
         selections.select(SELECTION_ID)
         .join(numbers, SELECTION_ID, "left")
@@ -80,10 +131,15 @@ def selection_summaries(market: Market, companies: DataFrame, selections: DataFr
     )
 
 
+def selection_summaries(market: Market, companies: DataFrame, selections: DataFrame) -> DataFrame:
+    """The headline numbers of every selection, also of one that keeps nothing."""
+    return _summaries(selections, market, companies)
+
+
 def selection_shortage_metrics(market: Market, selections: DataFrame) -> DataFrame:
     """Per selection, the shortage metrics of the categories that reach its threshold."""
-    metrics = _measure(market, selections, SHORTAGE_MEASURES)
-    return large_enough(metrics, F.col(_threshold(SHORTAGE))).select(
+    metrics = _measure(selections, market, SHORTAGE_MEASURES)
+    return large_enough(metrics, threshold_of(SHORTAGE)).select(
         SELECTION_ID, CATEGORY_NAME, *SHORTAGE_MEASURES
     )
 
@@ -97,40 +153,43 @@ def categories_included(market: Market, selections: DataFrame) -> DataFrame:
     }
     counts = []
     for score in SCORES:
-        included = f"total_job_postings >= {_threshold(score)}"
-        complete = " AND ".join(f"{name} IS NOT NULL" for name in score.inputs)
-        counts.append(F.expr(f"count_if({included}) AS {score.name}_included"))
-        counts.append(F.expr(f"count_if({included} AND {complete}) AS {score.name}_scored"))
-    counted = _measure(market, selections, inputs).groupBy(SELECTION_ID).agg(*counts)
+        included = F.col("total_job_postings") >= threshold_of(score)
+        complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in score.inputs))
+        counts.append(F.count_if(included).alias(f"{score.name}_included"))
+        counts.append(F.count_if(included & complete).alias(f"{score.name}_scored"))
+    counted = _measure(selections, market, inputs).groupBy(SELECTION_ID).agg(*counts)
     return selections.select(SELECTION_ID).join(counted, SELECTION_ID, "left").fillna(0)
 
 
+def listed_per_selection(profile: Profile, top: TopList) -> DataFrame:
+    """A top list of every selection, at its own length, from a ``selection_profile``."""
+    categories = profile.select(top.measures).where(IS_LISTED)
+    return with_position(categories, top.sort_order, [SELECTION_ID]).where("position <= top_n")
+
+
 def selection_top_lists(market: Market, selections: DataFrame) -> DataFrame:
     """The five top lists of every selection at its own length, with the value they go by."""
-    profile = Profile(partial(_measure, market, selections), *(top.measures for top in TOP_LISTS))
-
-    def listed(top: TopList) -> DataFrame:
-        categories = profile.select(top.measures).where(IS_LISTED)
-        return (
-            with_position(categories, top.sort_order, [SELECTION_ID])
-            .where("position <= top_n")
-            .selectExpr(
-                SELECTION_ID,
-                f"'{top.name}' AS report",
-                "position",
-                CATEGORY_NAME,
-                f"double({top.headline}) AS value",
-            )
+    profile = selection_profile(market, selections, TOP_LISTS)
+    return union_all(
+        listed_per_selection(profile, top).selectExpr(
+            SELECTION_ID,
+            f"'{top.name}' AS report",
+            "position",
+            CATEGORY_NAME,
+            f"double({top.headline}) AS value",
         )
+        for top in TOP_LISTS
+    )
 
-    return union_all(map(listed, TOP_LISTS))
 
+def selection_rankings(market: Market, selections: DataFrame, whole: bool = False) -> DataFrame:
+    """Both rankings of every selection, each under its own filters, threshold and length.
 
-def selection_rankings(market: Market, selections: DataFrame) -> DataFrame:
-    """Both rankings of every selection, each under its own filters, threshold and length."""
-    inputs = materialize(_measure(market, selections, OPPORTUNITY.inputs | SHORTAGE.inputs))
+    With ``whole``, they list all scored categories.
+    """
+    inputs = _measure(selections, market, OPPORTUNITY.inputs | SHORTAGE.inputs)
     scored = union_all(
-        score.apply(inputs, F.col(_threshold(score)), within=[SELECTION_ID]).selectExpr(
+        score.apply(inputs, threshold_of(score), within=[SELECTION_ID]).selectExpr(
             SELECTION_ID,
             f"'{score.name}' AS score_name",
             CATEGORY_NAME,
@@ -141,4 +200,4 @@ def selection_rankings(market: Market, selections: DataFrame) -> DataFrame:
         for score in SCORES
     )
     ranked = with_position(scored, [F.desc("score"), CATEGORY_NAME], [SELECTION_ID, "score_name"])
-    return ranked.where("position <= top_n").drop("top_n")
+    return (ranked if whole else ranked.where("position <= top_n")).drop("top_n")
