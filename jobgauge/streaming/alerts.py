@@ -1,4 +1,8 @@
-"""Alerting saved selections to the new postings that pass their filters."""
+"""Alerting saved selections to the new postings that pass their filters.
+
+The stream holds no state: each batch is matched as a table, and the alerts written so far tell
+which of its matches are news.
+"""
 
 from functools import partial
 
@@ -6,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobgauge.analysis.saved_selections import SELECTION_ID, match_selections
+from jobgauge.analysis.saved_selections import SELECTION_ID, Filters
 from jobgauge.loading.normalize import extract_categories, with_stored_names
 from jobgauge.operators.joins import lookup_join
-from jobgauge.schema import POSTING_ID, Tables
+from jobgauge.schema import CATEGORY_NAME, POSTING_ID, Tables
 from jobgauge.sources.scratch import materialize
 from jobgauge.sources.store import TableStore
 from jobgauge.streaming.keyed_table import KeyedTable
@@ -17,14 +21,40 @@ from jobgauge.streaming.runner import publish_changes
 
 ALERTS = KeyedTable("alerts", [SELECTION_ID, POSTING_ID])
 
+_FILTERED_COLUMNS = ("average_salary", "minimum_years_experience")
+
 
-def _add_alerts(postings: DataFrame, store: TableStore, matches: DataFrame) -> None:
-    matches = materialize(matches, store.spark)
-    ids = matches.select(POSTING_ID).distinct()
+def _new_offers(items: DataFrame, warehouse: Tables) -> DataFrame:
+    """The distinct ways in which postings that aren't in the warehouse present themselves."""
+    ids = materialize(items.select(POSTING_ID).distinct())
     # An anti-join with all stored postings would shuffle them in every batch. Looking up the
     # batch's ids first only scans them.
-    stored = lookup_join(postings.select(POSTING_ID), ids, POSTING_ID, "left_semi").distinct()
-    ALERTS.upsert(store, matches.join(stored, POSTING_ID, "left_anti").select(*matches.columns))
+    stored = lookup_join(warehouse["job_posting"].select(POSTING_ID), ids, POSTING_ID, "left_semi")
+    new = lookup_join(items, materialize(stored.distinct()), POSTING_ID, "left_anti")
+    return (
+        with_stored_names(new, warehouse["category"])
+        .groupBy(POSTING_ID, CATEGORY_NAME, *_FILTERED_COLUMNS)
+        .agg(F.min("source_order").alias("source_order"))
+    )
+
+
+def _add_alerts(warehouse: Tables, filters: Filters, store: TableStore, items: DataFrame) -> None:
+    offers = materialize(_new_offers(materialize(items, store.spark), warehouse))
+    matches = filters.hand_out(
+        filters.match(offers, F.array(CATEGORY_NAME))
+        .groupBy("filter_id", POSTING_ID)
+        .agg(F.min("source_order").alias("first_source_order"))
+    )
+    alerted_at = F.current_timestamp()
+    if ALERTS.name in store:
+        earlier = ALERTS.current(store, among=offers.select(POSTING_ID).distinct())
+        earlier = earlier.withColumnRenamed("first_source_order", "known_order")
+        matches = matches.join(earlier, list(ALERTS.keys), "left").where(
+            "known_order IS NULL OR first_source_order < known_order"
+        )
+        alerted_at = F.coalesce("alerted_at", alerted_at)
+    columns = *ALERTS.keys, "first_source_order", alerted_at.alias("alerted_at")
+    ALERTS.upsert(store, matches.select(*columns))
 
 
 def alert_selections(
@@ -40,18 +70,6 @@ def alert_selections(
     nothing. Only one that was sent earlier but arrives later corrects ``first_source_order``,
     and ``alerted_at`` stays as it was even then, so a consumer who follows it sees an alert once.
     """
-    items = extract_categories(updates, "average_salary", "minimum_years_experience")
-    matches = (
-        match_selections(with_stored_names(items, warehouse["category"]), selections, dated=False)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(SELECTION_ID, POSTING_ID)
-        .agg(
-            F.min("source_order").alias("first_source_order"),
-            F.min("batch_time").alias("alerted_at"),
-            (F.min_by("batch_time", "source_order") == F.max("batch_time")).alias("is_news"),
-        )
-        .where("is_news")
-        .drop("is_news")
-    )
-    add_alerts = partial(_add_alerts, warehouse["job_posting"])
-    return publish_changes(matches, folder, add_alerts, interval)
+    add_alerts = partial(_add_alerts, warehouse, Filters(selections, dated=False))
+    items = extract_categories(updates, *_FILTERED_COLUMNS)
+    return publish_changes(items, folder, add_alerts, interval)

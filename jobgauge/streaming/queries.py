@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobgauge.sources.scratch import scratch_folder
-from jobgauge.sources.tables import open_tables, read_table
+from jobgauge.sources.tables import open_tables, read_table, write_tables
 from jobgauge.streaming import alerts, live_ranking, postings, weekly_demand
 from jobgauge.streaming.runner import read_arrivals
 
 
 def _stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    # A stream wants a folder or a pattern, and the table may be a single file.
-    return read_arrivals(spark, f"{folder}/{{{table}.parquet}}", table)
+    tables = open_tables(spark, folder, table)
+    if not tables[table].inputFiles():
+        # Without a file there would be no batch. An empty one gives an empty, typed result.
+        tables = write_tables(spark, {table: tables[table]}, scratch_folder(spark))
+    # A stream wants a folder or a pattern, and a table may be a single file or several folders.
+    return read_arrivals(spark, f"{tables.folder}/{{{','.join(tables.paths(table))}}}", table)
 
 
 def stream_load_postings(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,17 +54,17 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 
 def publish_changes(
-    aggregate: DataFrame,
+    rows: DataFrame,
     folder: str,
     apply: Callable[[TableStore, DataFrame], None],
     interval: str | None,
 ) -> StreamingQuery:
-    """Let ``apply`` work the ``aggregate`` rows that each batch touched into the folder's tables.
+    """Let ``apply`` work the ``rows`` that each batch added or changed into the folder's tables.
 
     The tables are published together with the batch's number, so a batch that is replayed after
     a stop isn't applied twice. ``apply`` must read the rows exactly once.
     """
-    spark = aggregate.sparkSession
+    spark = rows.sparkSession
     store = TableStore(spark, folder)
 
     def handle(changes: DataFrame, batch_id: int) -> None:
@@ -78,6 +78,6 @@ def publish_changes(
             apply(store, changes)
         store.publish(batch_id)
 
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(handle)
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle)
     with _state_on_disk(spark):
         return start(writer, f"{folder}/_checkpoint", interval)

@@ -9,6 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from jobgauge.cli import main
 from jobgauge.definitions import definition
+from jobgauge.named_queries import NAMED_QUERIES
+from jobgauge.schema import TABLE_SCHEMAS
 from jobgauge.sources.store import TableStore
 from jobgauge.sources.tables import open_tables, read_table
 from jobgauge.streaming import alerts, live_ranking, postings, weekly_demand
@@ -141,6 +143,20 @@ def test_an_alert_is_written_once(feed):
         job.deliver([row])
     written = TableStore(job.spark, str(job.output))[alerts.ALERTS.name]
     assert tuples(written, "selection_id", "job_post_id", "first_source_order") == [(1, "fresh", 1)]
+    assert not (job.output / "_checkpoint" / "state").exists()
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_an_empty_inbox_gives_an_empty_typed_result(spark, empty_folder, tmp_path, name):
+    for table in TABLE_SCHEMAS:
+        (tmp_path / f"{table}.parquet").mkdir()
+    assert_matches_sql(NAMED_QUERIES[name](spark, str(tmp_path)), definition(name), empty_folder)
+
+
+def test_a_missing_table_is_named(spark, tmp_path):
+    (tmp_path / "category.parquet").mkdir()
+    with pytest.raises(FileNotFoundError, match="lack: job_updates"):
+        NAMED_QUERIES["stream_latest_postings"](spark, str(tmp_path))
 
 
 def test_rows_without_an_id_go_to_quarantine(spark, tmp_path):
