@@ -89,17 +89,24 @@ def default_filter_bounds(
     )
 
 
-def default_selection(postings: DataFrame) -> Selection:
-    """What an untouched dashboard shows: all categories within ``default_filter_bounds``.
+def selection_within(bounds: DataFrame) -> Selection:
+    """All categories within the one row of ``default_filter_bounds``.
 
-    This is narrower than no selection, as it drops undated postings and those above the caps.
     The bounds become literals, so that the filter reaches the Parquet scan.
     """
-    bounds = default_filter_bounds(postings).first()
+    row = bounds.first()
 
     def span(prefix: str) -> tuple | None:
-        low, high = bounds[f"{prefix}_from"], bounds[f"{prefix}_to"]
+        low, high = row[f"{prefix}_from"], row[f"{prefix}_to"]
         return None if low is None else (low, high)
 
     dates = span("date") or (date.min, date.max)
     return Selection(salary=span("salary"), experience=span("experience"), dates=dates)
+
+
+def default_selection(postings: DataFrame) -> Selection:
+    """What an untouched dashboard shows.
+
+    This is narrower than no selection, as it drops undated postings and those above the caps.
+    """
+    return selection_within(default_filter_bounds(postings))

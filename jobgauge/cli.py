@@ -3,21 +3,27 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from dataclasses import fields, replace
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from jobgauge.analysis.reports import TOP_N
 from jobgauge.analysis.scores import MIN_POSTINGS
-from jobgauge.analysis.selection import Selection, default_selection
+from jobgauge.analysis.selection import Selection
 from jobgauge.loading.merge import merge_updates
 from jobgauge.named_queries import NAMED_QUERIES
 from jobgauge.plans.dashboard import refresh_dashboard
 from jobgauge.plans.market_report import build_market_report
-from jobgauge.plans.warehouse import build_warehouse, open_warehouse, warehouse_catalog
+from jobgauge.plans.warehouse import (
+    build_warehouse,
+    keep_with_warehouse,
+    open_warehouse,
+    warehouse_catalog,
+)
 from jobgauge.schema import Tables
 from jobgauge.session import get_session
+from jobgauge.sources.csv_export import MAX_FIELDS
 from jobgauge.sources.tables import open_store, open_tables, read_table, write_tables
 from jobgauge.streaming import alerts, live_ranking, postings, weekly_demand
 from jobgauge.streaming.runner import read_arrivals
@@ -29,7 +35,8 @@ _SHOWN_ROWS = 100
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Build or replace a warehouse from CSV export files."""
-    build_warehouse(spark, args.csv, args.warehouse, multiline=not args.single_line, sep=args.sep)
+    options = {"multiline": not args.single_line, "sep": args.sep, "max_fields": args.max_fields}
+    build_warehouse(spark, args.csv, args.warehouse, **options)
     return {}
 
 
@@ -60,10 +67,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> Tables:
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Run the dashboard. A filter that isn't given keeps its default range."""
     filters = {field.name: getattr(args, field.name) for field in fields(Selection)}
-    selection = replace(
-        default_selection(read_table(spark, args.warehouse, "job_posting")),
-        **{name: tuple(values) for name, values in filters.items() if values},
-    )
+    selection = {name: tuple(values) for name, values in filters.items() if values}
     orders = {report: (key, True) for report, key in args.lowest_first}
     orders |= {report: (key, False) for report, key in args.highest_first}
     dashboard = refresh_dashboard(
@@ -88,6 +92,9 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> Tables:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Run one of the ready-made queries."""
+    given = {"filter_selections": args.selections, "job_updates": args.updates}
+    if tables := {name: spark.read.parquet(path) for name, path in given.items() if path}:
+        keep_with_warehouse(spark, args.warehouse, **tables)
     return {args.name: NAMED_QUERIES[args.name](spark, args.warehouse)}
 
 
@@ -135,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     build = command(_build, "csv", "warehouse", shows_tables=False)
     build.add_argument("--sep", default=",", help="the field separator")
     build.add_argument("--single-line", action="store_true", help="no field spans lines")
+    build.add_argument("--max-fields", type=int, default=MAX_FIELDS, metavar="N")
 
     command(_merge, "updates", "warehouse", shows_tables=False)
     command(_catalog, "warehouse")
@@ -143,6 +151,8 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command(_query, "warehouse")
     query.add_argument("name", choices=NAMED_QUERIES, metavar="name")
+    for option, what in (("--selections", "saved selections"), ("--updates", "update rows")):
+        query.add_argument(option, metavar="PARQUET", help=f"first keep these {what} with it")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in NAMED_QUERIES.items())
 

@@ -1,18 +1,14 @@
 """What is wrong with an export, and what cleaning will take from it."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobgauge.functions.casts import SAFE_CASTS
 from jobgauge.functions.category_cells import with_category_items
 from jobgauge.functions.text import is_blank
-from jobgauge.loading.normalize import identified
-from jobgauge.operators.joins import lookup_join
+from jobgauge.operators.joins import join_in_place, lookup_join
 from jobgauge.schema import EXPORT_ID, LABEL_SOURCES, POSTING_ID, TYPED_FIELDS
-from jobgauge.sources.scratch import materialize
+from jobgauge.sources.scratch import materialize, short_lived_scratch
 from jobgauge.sources.tables import write_tables
 
 QUARANTINE = "quarantine"
@@ -64,47 +60,50 @@ def raw_column_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-def rows_with_losses(raw: DataFrame) -> DataFrame:
-    """The export rows from which cleaning removes something, whole, with an array of ``reasons``.
-
-    A row repeats a link exactly if it has more items than links that it is the first to name.
-    That test joins on the unique ``source_order``, so a much repeated posting id does no harm.
-    """
+def _reasons(raw: DataFrame) -> DataFrame:
+    """The ``source_order`` and ``reasons`` of the rows that lose something."""
+    # The scan decides what a row can tell by itself, and passes on only its ids.
+    blanks = {f"blank_{name}": F.isnull(cell) | is_blank(cell) for name, cell in LABEL_SOURCES.items()}
+    rows = materialize(
+        with_category_items(raw)
+        .withColumns({"category_ids": F.col("items.id"), **blanks})
+        .select("source_order", EXPORT_ID, "category_ids", *blanks)
+    )
+    # A row repeats a link exactly if it has more items than links that it is the first to name.
     first_to_name = (
-        with_category_items(identified(raw))
-        .withColumn("category_id", F.explode("items.id"))
-        .groupBy(POSTING_ID, "category_id")
-        .agg(
-            F.min("source_order").alias("source_order"),
-            F.min_by(F.size("items"), "source_order").alias("item_count"),
-        )
+        rows.select("source_order", EXPORT_ID, F.explode("category_ids").alias("category_id"))
+        .groupBy(EXPORT_ID, "category_id")
+        .agg(F.min("source_order").alias("source_order"))
         .groupBy("source_order")
-        .agg(F.expr("count(*) = max(item_count) AS keeps_every_item"))
-    )
-    blank_labels = {
-        f"blank_{lookup}": F.isnull(source) | is_blank(source)
-        for lookup, source in LABEL_SOURCES.items()
-    }
-    loses_items = F.expr("keeps_every_item IS NOT TRUE")
-    affected = raw.join(first_to_name, "source_order", "left").where(
-        reduce(operator.or_, blank_labels.values(), loses_items)
+        .count()
     )
-
     losses = {
-        **blank_labels,
-        "no_categories": F.size("items") == 0,
-        "repeated_link": (F.size("items") > 0) & loses_items,
+        **{name: F.col(name) for name in blanks},
+        "no_categories": F.expr("size(category_ids) = 0"),
+        "repeated_link": F.expr("size(category_ids) > coalesce(count, 0)"),
     }
     reasons = F.when(F.isnull(EXPORT_ID), F.lit(["missing_id"])).otherwise(
         F.array_compact(F.array(*(F.when(applies, reason) for reason, applies in losses.items())))
     )
-    flagged = with_category_items(affected).withColumn("reasons", reasons)
-    return flagged.drop("items", "keeps_every_item")
+    return (
+        rows.join(first_to_name, "source_order", "left")
+        .select("source_order", reasons.alias("reasons"))
+        .where("size(reasons) > 0")
+    )
+
+
+def rows_with_losses(raw: DataFrame) -> DataFrame:
+    """The export rows from which cleaning removes something, whole, with an array of ``reasons``.
+
+    Only ids and flags are shuffled. The whole rows are picked out where they lie.
+    """
+    return join_in_place(raw, _reasons(raw), "source_order")
 
 
 def quarantine_losses(raw: DataFrame, folder: str) -> DataFrame:
     """Store ``rows_with_losses`` as the folder's quarantine table, and list each row's reasons."""
-    store = write_tables(raw.sparkSession, {QUARANTINE: rows_with_losses(raw)}, folder)
+    with short_lived_scratch(raw.sparkSession):
+        store = write_tables(raw.sparkSession, {QUARANTINE: rows_with_losses(raw)}, folder)
     return store[QUARANTINE].selectExpr(
         "source_order", f"{EXPORT_ID} AS {POSTING_ID}", "explode(reasons) AS reason"
     )

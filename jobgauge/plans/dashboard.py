@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from jobgauge.analysis.overview import category_names, dataset_summary
 from jobgauge.analysis.profile import CategoryProfile
 from jobgauge.analysis.reports import TOP_LISTS, TOP_N
 from jobgauge.analysis.scores import MIN_POSTINGS, SCORES, Score, large_enough
-from jobgauge.analysis.selection import Selection, default_filter_bounds, default_selection
+from jobgauge.analysis.selection import Selection, default_filter_bounds, selection_within
 from jobgauge.analysis.series import resort_top_k
 from jobgauge.plans.report_pack import Report, ReportPack, top_list_reports
 from jobgauge.session import run_together
@@ -67,7 +67,7 @@ def _count_included(score: Score, candidates: DataFrame) -> int:
 def refresh_dashboard(
     spark: SparkSession,
     folder: str,
-    selection: Selection | None = None,
+    selection: Selection | Mapping[str, tuple] | None = None,
     top_n: int = TOP_N,
     opportunity_min_postings: int = MIN_POSTINGS,
     shortage_min_postings: int = MIN_POSTINGS,
@@ -75,14 +75,18 @@ def refresh_dashboard(
 ) -> Dashboard:
     """Run the dashboard on a warehouse, under the default selection if none is given.
 
+    A mapping as ``selection`` changes just those fields of the default.
     The five top lists and both rankings are all cut from one aggregation of the postings.
     ``orders`` gives reports another order, as (one of its ``SORT_KEYS``, whether ascending).
     """
     orders = orders or {}
     _check_orders(orders)
     tables = open_tables(spark, folder, *MARKET_TABLES, "company")
-    market = Market.of(tables)
-    selection = selection or default_selection(market.postings)
+    market = Market.of(tables).with_hot_ids()
+    bounds = default_filter_bounds(market.postings)
+    if not isinstance(selection, Selection):
+        bounds = spark.createDataFrame(bounds.toArrow())
+        selection = replace(selection_within(bounds), **(selection or {}))
     measures = [report.measures for report in TOP_LISTS + SCORES]
     profile, summary = run_together(
         spark,
@@ -108,6 +112,6 @@ def refresh_dashboard(
         reports=reports,
         selection=selection,
         category_names=category_names(market),
-        default_bounds=default_filter_bounds(market.postings),
+        default_bounds=bounds,
         categories_included=included,
     )

@@ -40,7 +40,7 @@ def build_market_report(
     Undated postings and outliers count. All nine reports are cut from one aggregation.
     """
     tables = open_tables(spark, folder, *MARKET_TABLES, "company")
-    market = Market.of(tables)
+    market = Market.of(tables).with_hot_ids()
     measures = [report.measures for report in TOP_LISTS + SCORES]
     profile, summary = run_together(
         spark,

@@ -4,12 +4,18 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from jobgauge.analysis.market import Market
 from jobgauge.analysis.reports import top_categories_by_postings
 from jobgauge.analysis.selection import Selection
+from jobgauge.definitions import definition
 from jobgauge.named_queries import NAMED_QUERIES
 from jobgauge.operators import joins
+from jobgauge.plans.dashboard import refresh_dashboard
+from jobgauge.plans.warehouse import open_warehouse, rebuild_warehouse
+from jobgauge.sources.tables import read_table
+from tests.comparing import assert_matches_sql
 
 
 def executed_plan(frame) -> str:
@@ -39,6 +45,19 @@ def plan_of(session, sample_folder):
     return lambda name: executed_plan(NAMED_QUERIES[name](session, sample_folder))
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of everything that is written as Parquet during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **kwargs):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
 def test_a_selection_reaches_the_scan_and_unused_columns_stay_on_disk(session, sample_folder):
     selection = Selection(["Law Practice"], (1, 2000), dates=(date(2024, 1, 1), date(2024, 2, 1)))
     selected = Market.open(session, sample_folder).select(selection)
@@ -74,8 +93,11 @@ def test_top_rows_per_category_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of("hard_to_fill_titles"))
 
 
-def test_saved_selections_meet_postings_by_an_equi_join(plan_of):
-    assert not re.search("NestedLoop|Cartesian", plan_of("shortage_metrics_filtered"))
+@pytest.mark.parametrize("name", ["shortage_metrics_filtered", "dataset_summary_filtered"])
+def test_saved_selections_meet_cells_in_one_equi_join(plan_of, written_plans, name):
+    plans = "\n".join([plan_of(name), *written_plans])
+    assert not re.search("NestedLoop|Cartesian", plans)
+    assert len(re.findall(r"Join \[topic", plans)) == 1
 
 
 def test_each_category_cell_is_read_once_and_without_a_shuffle(plan_of):
@@ -90,3 +112,47 @@ def test_generated_code_for_typing_is_short_enough_for_the_jit_compiler(spark, s
     execution = NAMED_QUERIES["job_postings"](session, sample_folder)._jdf.queryExecution()
     code = session._jvm.PythonSQLUtils.explainString(execution, "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
+class TestWithoutBroadcasts:
+    def test_the_view_is_salted_yet_filtered_at_the_scan(
+        self, spark_at_scale, awkward_folder, tmp_path
+    ):
+        spark, context = spark_at_scale, spark_at_scale.sparkContext
+        spark.conf.set("spark.sql.maxMetadataStringLength", "5000")
+        rebuild_warehouse(read_table(spark, awkward_folder, "jobs_raw"), str(tmp_path))
+        context.setJobGroup("opening", "Opening the warehouse")
+        open_warehouse(spark, str(tmp_path))
+        assert not context.statusTracker().getJobIdsForGroup("opening")
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+        one_day = "SELECT * FROM posting_categories WHERE new_posting_date = '2024-03-04'"
+        plan = executed_plan(spark.sql(one_day))
+        assert "EqualTo(new_posting_date,2024-03-04)" in plan
+        assert ["company_id", "_salt"] in shuffle_keys(plan)
+        assert ["job_post_id", "_salt"] in shuffle_keys(plan)
+
+    def test_cleaning_losses_shuffles_no_whole_row(
+        self, spark_at_scale, awkward_folder, written_plans, monkeypatch
+    ):
+        monkeypatch.setattr(joins, "ROWS_PER_BROADCAST", 500)
+        losses = NAMED_QUERIES["cleaning_losses"](spark_at_scale, awkward_folder)
+        assert_matches_sql(losses, definition("cleaning_losses"), awkward_folder)
+        wide = [plan for plan in written_plans if "remarks" in plan]
+        assert len(wide) > 3 and not any(map(shuffle_keys, wide))
+
+    def test_alerts_split_the_topic_of_all_categories(
+        self, spark_at_scale, awkward_folder, written_plans
+    ):
+        NAMED_QUERIES["stream_selection_matches"](spark_at_scale, awkward_folder)
+        assert ["topic", "_salt"] in shuffle_keys("\n".join(written_plans))
+
+    def test_a_dashboard_finds_bounds_and_hot_ids_once(
+        self, spark_at_scale, awkward_folder, monkeypatch
+    ):
+        frame, samples = type(spark_at_scale.range(0)), []
+        sample = frame.sample
+        monkeypatch.setattr(frame, "sample", lambda *a, **k: samples.append(a) or sample(*a, **k))
+        dashboard = refresh_dashboard(spark_at_scale, awkward_folder)
+        assert [rows.columns for rows, _ in samples].count(["job_post_id"]) == 1
+        assert not dashboard.default_bounds.inputFiles()
