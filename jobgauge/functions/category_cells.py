@@ -6,6 +6,7 @@ rest (Python literals, lists with broken elements, junk) has its text sent to Py
 
 import ast
 import json
+import re
 import sys
 import warnings
 from contextlib import suppress
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_INTEGER_TEXT = re.compile(r"\s*[+-]?[0-9]+\s*")
 _ITEMS_TYPE = "array<struct<id:int,category:string>>"
 _ITEMS_ARROW_TYPE = pa.list_(pa.struct({"id": pa.int32(), "category": pa.string()}))
 
@@ -33,6 +35,8 @@ def _elements(cell: str) -> list:
 
 def _item(element: object) -> tuple[int, str] | None:
     match element:
+        case {"id": str() as text} if not _INTEGER_TEXT.fullmatch(text):
+            return None
         case {"id": int() | float() | str() as number, "category": name} if name is not None:
             with suppress(ValueError, OverflowError):
                 if -(2**31) <= int(number) < 2**31:
@@ -64,7 +68,9 @@ def with_category_items(rows: DataFrame) -> DataFrame:
     siblings with it, and an unreadable cell gives an empty array. Works on streams too.
     """
     parsed = F.col("items")
-    regular = F.when(F.forall(parsed, _is_complete), parsed)
+    # Of a repeated key the last value counts, but ``from_json`` may keep an earlier one.
+    has_single_ids = F.regexp_count("categories", F.lit('"id"')) == F.size(parsed)
+    regular = F.when(F.forall(parsed, _is_complete) & has_single_ids, parsed)
     irregular = F.arrow_udf(_read_irregular_cells, _ITEMS_TYPE)(
         F.when(parsed.isNull(), F.col("categories"))
     )

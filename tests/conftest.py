@@ -32,6 +32,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """The sample tables: 14,000 stored postings and exports to match."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -134,6 +134,8 @@ def test_category_cells(spark):
             (2, "B"),
         ],
         '[{"id":"7","category":9},{"id":-2.9,"category":"B"}]': [(7, "9"), (-2, "B")],
+        '[{"id":"1_0","category":"A"},{"id":" +3 ","category":"B"}]': [(3, "B")],
+        '[{"id":1,"category":"A","id":"2"}]': [(2, "A")],
         '[{"id":"2.9","category":"A"},{"id":"x","category":"B"},{"id":NaN,"category":"C"}]': [],
         '[{"id":2147483648,"category":"A"},{"id":-2147483648,"category":"B"}]': [(-(2**31), "B")],
         '[{"id":0,"category":"  "}]': [(0, "")],
