@@ -25,6 +25,7 @@ from jobgauge.analysis.market import Market
 from jobgauge.analysis.profile import CategoryProfile
 from jobgauge.analysis.scores import MIN_POSTINGS, OPPORTUNITY, SCORES, SHORTAGE, Score
 from jobgauge.analysis.selection import Selection
+from jobgauge.analysis.selection_dashboards import selection_dashboards as dashboards_of
 from jobgauge.analysis.series import series_in_every_order
 from jobgauge.operators import ranks
 from jobgauge.operators.unions import union_all
@@ -222,6 +223,15 @@ def selection_rankings(spark: SparkSession, folder: str) -> DataFrame:
     return saved_selections.selection_rankings(*_market_with(spark, folder, "filter_selections"))
 
 
+def selection_dashboards(
+    spark: SparkSession, folder: str, selections: DataFrame | None = None, **choices: str
+) -> DataFrame:
+    """Every dashboard table in every order, under the given selections or else the saved ones."""
+    if selections is None:
+        selections = read_table(spark, folder, "filter_selections")
+    return dashboards_of(Market.open(spark, folder), selections, **choices)
+
+
 def monthly_shortage_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's shortage signal month by month."""
     return breakdowns.monthly_shortage_trend(Market.open(spark, folder))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobgauge.analysis.market import Market
-from jobgauge.loading import export_quality, history, merge, normalize, warehouse_quality
+from jobgauge.loading import drift, export_quality, history, merge, normalize, warehouse_quality
 from jobgauge.operators.joins import lookup_join
 from jobgauge.schema import POSTING_ID, WAREHOUSE_TABLES
 from jobgauge.sources.scratch import scratch_folder
@@ -82,6 +82,12 @@ def category_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return export_quality.category_name_conflicts(extract_categories(spark, folder))
 
 
+def export_drift(spark: SparkSession, folder: str, export: DataFrame | None = None) -> DataFrame:
+    """How far each measure and label of an export, by default the folder's, is from the stored."""
+    export = _export(spark, folder) if export is None else export
+    return drift.export_drift(export, open_tables(spark, folder, *WAREHOUSE_TABLES))
+
+
 def warehouse_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """The violations of each of the warehouse's keys and relations."""
     return warehouse_quality.warehouse_integrity(open_tables(spark, folder, *WAREHOUSE_TABLES))

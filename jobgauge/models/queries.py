@@ -8,7 +8,9 @@ from jobgauge.models import (
     forecast,
     interest,
     occupations,
+    pay_index,
     pay_premiums,
+    rivals,
     salaries,
     segments,
 )
@@ -41,6 +43,16 @@ def employer_pay_premiums(spark: SparkSession, folder: str) -> DataFrame:
     return pay_premiums.employer_pay_premiums(tables["job_posting"], tables["job_category"])
 
 
+def employer_rivals(spark: SparkSession, folder: str) -> DataFrame:
+    """For each employer, five others that advertise a very similar mix of titles."""
+    return rivals.employer_rivals(read_table(spark, folder, "job_posting"))
+
+
+def like_for_like_pay_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's monthly pay index, from roles that were advertised in several months."""
+    return pay_index.like_for_like_pay_index(Market.open(spark, folder))
+
+
 def forecast_category_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly postings per category: a test on the last four weeks, and the next four."""
     return forecast.forecast_category_demand(Market.open(spark, folder))

@@ -1,5 +1,6 @@
 """The models: held-out accuracy, no look at held-out answers, and brute-force solutions."""
 
+import itertools
 import statistics
 from dataclasses import replace
 from datetime import date, timedelta
@@ -11,11 +12,13 @@ from pyspark.sql import functions as F
 
 from jobgauge.analysis.market import Market
 from jobgauge.definitions import expand
+from jobgauge.models import examples, segments
 from jobgauge.models.categories import predict_categories
 from jobgauge.models.forecast import forecast_category_demand
 from jobgauge.models.interest import low_interest_risk
 from jobgauge.models.occupations import assign_occupations, title_role_families
-from jobgauge.models.pay_premiums import MAX_DIRECT_ROLES, employer_pay_premiums
+from jobgauge.models.pay_premiums import employer_pay_premiums
+from jobgauge.models.rivals import employer_rivals
 from jobgauge.models.salaries import estimate_salaries
 from jobgauge.models.segments import employer_segments
 from tests.comparing import connect
@@ -120,6 +123,38 @@ def test_one_training_row_is_enough_and_none_gives_nulls(spark, model, expected)
     assert untrained.quality is None
 
 
+def test_a_rare_word_and_a_rare_employer_count_among_thousands_of_terms(spark):
+    words = ["".join(letters) for letters in itertools.product("abcdefghijklmno", repeat=3)]
+    known = {"posted": OLD, "vacancies": 2, "salary": 3000, "applications": 5, "company": 0}
+    postings = [
+        {**known, "id": f"{n} {copy}", "title": " ".join(words[n : n + 25]), "company": n}
+        for n in range(0, len(words), 25)
+        for copy in range(4)
+    ]
+    unusual = {**known, "salary": 9000, "applications": 0, "title": "aaa"}
+    postings += [{**unusual, "id": f"word {n}", "title": "aaa zookeeper"} for n in range(3)]
+    postings += [{**unusual, "id": f"employer {n}", "company": -1} for n in range(3)]
+    asked = {"plain": ("aaa", 25), "word": ("aaa zookeeper", 25), "employer": ("aaa", -1)}
+    postings += [{"id": n, "posted": NEW, "title": t, "company": c} for n, (t, c) in asked.items()]
+    source = market(spark, postings, {"plain": []})
+    for model in (estimate_salaries, low_interest_risk):
+        predicted = {row[0]: row[-1] for row in model(source).predictions.collect()}
+        assert min(predicted["word"], predicted["employer"]) > 1.05 * predicted["plain"]
+
+
+def test_fits_that_do_not_converge_are_errors(spark, awkward_folder, monkeypatch):
+    source = Market.open(spark, awkward_folder)
+    monkeypatch.setattr(examples, "MAX_PASSES", 1)
+    monkeypatch.setattr(segments, "MAX_PASSES", 1)
+    monkeypatch.setattr(segments, "MAX_STARTS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        low_interest_risk(source)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        employer_pay_premiums(source.postings, source.links.bridge, max_passes=1)
+    with pytest.raises(RuntimeError, match="k-means"):
+        employer_segments(source.postings)
+
+
 def test_segments_are_tight(sample):
     employers = employer_segments(sample.postings).toPandas()
     points = np.column_stack(
@@ -147,19 +182,12 @@ def test_segments_do_not_depend_on_the_order_of_rows(sample):
 def test_every_segment_is_used_if_employers_differ_enough(spark, kinds):
     salaries = [1000] * 300 + [1000 + kind for kind in range(kinds)]
     rows = [{"company": n, "salary": pay, "applications": 1} for n, pay in enumerate(salaries)]
-    segments = employer_segments(table(spark, "job_posting", rows), min_rows=1)
-    assert {row.segment for row in segments.collect()} == set(range(1, min(kinds, 5) + 1))
+    employers = employer_segments(table(spark, "job_posting", rows), min_rows=1)
+    assert {row.segment for row in employers.collect()} == set(range(1, min(kinds, 5) + 1))
 
 
-@pytest.mark.parametrize(
-    ("folder", "max_direct_roles"),
-    [
-        ("sample_folder", MAX_DIRECT_ROLES),
-        ("awkward_folder", MAX_DIRECT_ROLES),
-        ("awkward_folder", 0),
-    ],
-)
-def test_pay_premiums_equal_a_dense_solution(request, spark, folder, max_direct_roles):
+@pytest.mark.parametrize("folder", ["sample_folder", "awkward_folder"])
+def test_pay_premiums_equal_a_dense_solution(request, spark, folder):
     folder = request.getfixturevalue(folder)
     statement = """
         SELECT *, concat(category_id, ' ', position_level_id) AS role, ln(average_salary) AS y
@@ -175,7 +203,7 @@ def test_pay_premiums_equal_a_dense_solution(request, spark, folder, max_direct_
 
     source = Market.open(spark, folder)
     links = source.links.bridge
-    result = tuples(employer_pay_premiums(source.postings, links, 5, max_direct_roles))
+    result = tuples(employer_pay_premiums(source.postings, links))
     assert [row[:2] for row in result] == list(employers.sum().items())
     assert [row[2] for row in result] == pytest.approx(np.exp(effects[: len(result)]), rel=2e-4)
 
@@ -231,6 +259,35 @@ def test_titles_are_grouped_by_the_occupation_in_them(spark):
     assert dict(tuples(assign_occupations(postings), "title", "role_family")) == expected
 
 
+def test_a_long_occupation_keeps_its_own_family(spark):
+    long_title = "Anti Money Laundering and Compliance Officer"
+    titles = [long_title, "Officer"] * 3 + [f"Urgent {long_title} wanted", "Anti Fraud Officer"]
+    postings = table(spark, "job_posting", [{"title": title} for title in titles])
+    families = dict(tuples(assign_occupations(postings), "title", "role_family"))
+    assert [families[title] for title in titles] == [long_title.lower(), "officer"] * 4
+
+
+def test_rivals_are_nearly_the_closest_and_their_similarity_is_exact(sample, sample_folder):
+    statement = """
+        WITH counts AS (
+            SELECT company_id, title_key, count(DISTINCT job_post_id) AS n
+            FROM {{titled_postings}} WHERE company_id IS NOT NULL GROUP BY ALL
+        ), profiles AS (
+            SELECT *, n / sqrt(sum(n * n) OVER (PARTITION BY company_id)) AS weight FROM counts
+        )
+        SELECT a.company_id, b.company_id AS rival_company_id, sum(a.weight * b.weight) AS cosine
+        FROM profiles a JOIN profiles b USING (title_key)
+        WHERE a.company_id <> b.company_id GROUP BY ALL ORDER BY cosine DESC"""
+    pairs = connect(sample_folder).sql(expand(statement)).df()
+    best = pairs.groupby("company_id").head(5).groupby("company_id").cosine
+    rivals = employer_rivals(sample.postings).toPandas().merge(pairs).sort_values("position")
+    assert rivals.similarity.to_numpy() == pytest.approx(rivals.cosine.to_numpy())
+    found = rivals.groupby("company_id")
+    assert found.rival_company_id.nunique().equals(best.count())
+    assert found.similarity.is_monotonic_decreasing.all()
+    assert (found.similarity.sum() >= 0.9 * best.sum()).mean() >= 0.99
+
+
 def test_role_families_are_few_and_cover_the_postings(sample, truth):
     families = title_role_families(sample).toPandas()
     assert families.role_family.is_unique

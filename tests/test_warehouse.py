@@ -11,7 +11,9 @@ import pytest
 from jobgauge.analysis.selection import Selection, filter_postings
 from jobgauge.cli import main
 from jobgauge.loading.export_quality import QUARANTINE, quarantine_losses, raw_column_profile
+from jobgauge.named_queries import NAMED_QUERIES
 from jobgauge.plans.dashboard import refresh_dashboard
+from jobgauge.plans.lifecycle import serve_warehouse
 from jobgauge.plans.market_report import build_market_report
 from jobgauge.plans.warehouse import (
     build_warehouse,
@@ -257,3 +259,33 @@ def test_command_line_merges_and_lists_what_is_superseded(spark, folder, tmp_pat
 
     main(["superseded", copy])
     assert f"{copy}/job_posting/" in capsys.readouterr().out
+
+
+def test_a_warehouse_built_from_csv_serves_selections_and_streams(spark, export, tmp_path):
+    folder, selections, output = (str(tmp_path / name) for name in ("built", "saved", "out"))
+    chosen = table(spark, "filter_selections", [(7, ["IT"], 0, 3500, 0, 9, None, None, 5, 9, 1)])
+    chosen.write.parquet(selections)
+    main(["build", export, folder])
+    main(["query", folder, "selection_rankings", "--selections", selections, "--output", output])
+    rankings = read_table(spark, output, "selection_rankings")
+    assert tuples(rankings) == [(7, "shortage", 1, "IT", 1, 100)]
+    assert NAMED_QUERIES["stream_load_postings"](spark, folder).count() == 5
+
+    dashboards = NAMED_QUERIES["selection_dashboards"]
+    vacancies = dashboards(spark, folder, chosen, report="top_categories_by_vacancies", direction="asc")
+    assert [row[2:] for row in tuples(vacancies)] == [("total_vacancies", "asc", 1, "IT", 2)]
+    with pytest.raises(ValueError, match="doesn't offer"):
+        dashboards(spark, folder, report="salary_by_category", sort_key="demand_score")
+
+
+def test_serving_a_warehouse_shows_how_rankings_moved(spark, export, tmp_path):
+    # Before the merge, Consulting and Finance tie in everything and lead IT, which only J1 is in.
+    selections = table(spark, "filter_selections", [(1, [], 0, 9000, 0, 9, None, None, 1, 9, 1)])
+    update = {"id": "J2", "vacancies": "99", "applications": "0", "views": "0", "salary": "100"}
+    updates = table(spark, "job_updates", [{**update, "categories": '{"id":21,"category":"New"}'}])
+    moves = serve_warehouse(spark, export, updates, selections, str(tmp_path))
+    # IT had the fewest postings but as many vacancies as the others, for a demand of 50. It had the
+    # fewest applications per vacancy and the most views per posting.
+    before = 0.6 * 50 + 0.4 * (0.7 * 100 + 0.3 * 100 / 3)
+    assert_same_rows(moves.collect(), [(1, "shortage", 1, "IT", 2, 100.0, 3, before)])
+    assert {"filter_selections", "job_updates"} <= set(open_tables(spark, str(tmp_path)))
