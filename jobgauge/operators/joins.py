@@ -27,8 +27,9 @@ TINY_TABLE_BYTES = 2**20
 SAMPLE_FRACTION = 0.001
 # A key is hot if it has this many rows and would fill half of an average shuffle partition.
 HOT_ROWS = 50_000
-# ``join_in_place`` broadcasts about this many rows at a time.
+# ``join_in_place`` broadcasts about this many rows at a time, at most this many times.
 ROWS_PER_BROADCAST = 2_000_000
+_MAX_BROADCASTS = 32
 
 _PIECES_PER_PARTITION = 8
 # Each key beyond these has less than a thousandth of the rows, and is left to adaptive execution.
@@ -101,7 +102,7 @@ def lookup_join(
 
 
 def _with_place_in_file(rows: DataFrame) -> tuple[DataFrame, str | None]:
-    """The rows with their numbers in their Parquet files and that column's name, if they have any."""
+    """The rows with their numbers in their Parquet files, if any, and that column's name."""
     try:
         metadata = rows.metadataColumn("_metadata")
     except AnalysisException:
@@ -131,16 +132,20 @@ def join_in_place(wide: DataFrame, narrow: DataFrame, key: str) -> DataFrame:
     """An inner join on a number that is unique in ``narrow``, without shuffling ``wide``.
 
     ``narrow`` is cut into key ranges of a bounded size, which are broadcast one after the other.
-    If ``wide`` is stored roughly in key order, each range reads only its own share of it.
+    If ``wide`` is stored roughly in key order, each range reads only its own share of it. Only if
+    that would take too many passes are both sides shuffled after all.
     """
     stored, count = materialize_and_count(narrow)
     shards = max(math.ceil(count / ROWS_PER_BROADCAST), 1)
+    if shards > _MAX_BROADCASTS:
+        return wide.join(stored, key)
     shares = [shard / shards for shard in range(1, shards)]
     cuts = map(int, stored.approxQuantile(key, shares, 0.1 / shards)) if shares else ()
     parts = []
     for low, stop in pairwise([-(2**63), *cuts, 2**63]):
         in_range = F.col(key).between(low, stop - 1)
-        parts.append(materialize(wide.where(in_range).join(F.broadcast(stored.where(in_range)), key)))
+        shard = F.broadcast(stored.where(in_range))
+        parts.append(materialize(wide.where(in_range).join(shard, key)))
     release(stored)
     return union_all(parts)
 
