@@ -96,7 +96,7 @@ def _matches_with_gaps(detector: Detector) -> Column:
         described = F.zip_with(
             advances,
             parts,
-            lambda advance, part: F.struct(advance.alias("advance"), F.length(part).alias("length")),
+            lambda step, part: F.struct(step.alias("advance"), F.length(part).alias("length")),
         )
         return F.when(F.size(found) > 0, described)
 
@@ -115,7 +115,8 @@ def _parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     )
     # Without a secret or a strong part, nothing in a document can be reported.
     worthwhile = F.exists(
-        "scans", lambda scan: scan["found"].isNotNull() & (scan["strong"] | (scan["role"] == "secret"))
+        "scans",
+        lambda scan: scan["found"].isNotNull() & (scan["strong"] | (scan["role"] == "secret")),
     )
     in_kind = Window.partitionBy("key", "kind").orderBy("number")
     in_text = Window.partitionBy("key").orderBy("start")
@@ -144,7 +145,8 @@ def _nearest_complements(parts: DataFrame, reach: int) -> DataFrame:
         first = F.floor((F.col("start") - margin) / (reach + 1))
         last = F.floor((F.col("end") + margin) / (reach + 1))
         stretch = F.explode(F.sequence(first, last)).alias("stretch")
-        return parts.select("key", "scope", stretch, F.struct("kind", "role", "start", "end").alias(side))
+        part = F.struct("kind", "role", "start", "end").alias(side)
+        return parts.select("key", "scope", stretch, part)
 
     return (
         in_stretches("one", reach)

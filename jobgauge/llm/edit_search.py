@@ -33,7 +33,8 @@ def walk_hashes(words: np.ndarray, starts: np.ndarray, length: int, walks: range
     coins = scramble(seeds + np.arange(steps, dtype=np.uint64)[:, None]) | np.uint64(1)
     is_sampled = np.zeros((steps, len(walks)), bool)
     for sample in range(SAMPLED_STEPS):
-        is_sampled[scramble(~seeds + np.uint64(sample)) % np.uint64(steps), range(len(walks))] = True
+        drawn = scramble(~seeds + np.uint64(sample)) % np.uint64(steps)
+        is_sampled[drawn, range(len(walks))] = True
 
     places = np.repeat(starts[:, None], len(walks), axis=1)
     ends = starts[:, None] + length
@@ -48,11 +49,12 @@ def walk_hashes(words: np.ndarray, starts: np.ndarray, length: int, walks: range
 
 
 def _edited_copies(items: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
-    """Each row with so many words replaced, inserted or deleted, cut or filled to its old length."""
+    """Each row with so many words replaced, inserted or deleted, cut or filled to its length."""
     rows, length = items.shape
     filler = random.integers(2**63, size=(rows, 2 * length), dtype=np.uint64)
     # Before each word there is room for a new one, and after the last there is more text.
-    words = np.hstack([np.dstack([filler[:, :length], items]).reshape(rows, -1), filler[:, length:]])
+    spaced = np.dstack([filler[:, :length], items]).reshape(rows, -1)
+    words = np.hstack([spaced, filler[:, length:]])
     is_edited = random.permuted(np.tile(np.arange(length) < edits, (rows, 1)), axis=1)
     kinds = random.choice(["insert", "replace", "delete"], size=items.shape)
     present = np.ones(words.shape, bool)

@@ -95,7 +95,8 @@ class Entities:
         words = F.sort_array(F.filter(words, lambda word: ~word.rlike(f"^{self._title}$")), False)
 
         def any_of(found: Column) -> Column:
-            listed = F.format_string(r"(?=\p{Lu})(?<!\p{L})(?:%s)(?!\p{L})", F.array_join(found, "|"))
+            template = r"(?=\p{Lu})(?<!\p{L})(?:%s)(?!\p{L})"
+            listed = F.format_string(template, F.array_join(found, "|"))
             return F.when(F.size(found) > 0, listed)
 
         numbers = rf"(?=[\d+(])(?<!\w)(?:{'|'.join(_NUMBERS.values())})"
@@ -130,7 +131,8 @@ class Entities:
 
             alphabet = F.when(character.rlike(r"\d"), string.digits)
             for script in self._scripts:
-                alphabet = alphabet.when(character.rlike(rf"\p{{Is{script.name}}}"), letters(script))
+                is_own = character.rlike(rf"\p{{Is{script.name}}}")
+                alphabet = alphabet.when(is_own, letters(script))
             alphabet = alphabet.when(character.rlike(r"\p{L}"), letters(self._scripts[0]))
             return _pick(_characters(alphabet.otherwise(character)), seed, place)
 
@@ -140,7 +142,8 @@ class Entities:
         """A possible surrogate for a value, drawn by ``seed``, or null if this draw is unfit."""
         widening = F.floor(attempt / _CROWDED_AFTER).cast("int")
         kept_end = F.when(kind == "email", F.regexp_extract(value, r"\.[^.]+$", 0)).otherwise("")
-        extension = F.when(kind.isin("email", "surname"), F.repeat(F.left(value, F.lit(1)), widening))
+        can_grow = kind.isin("email", "surname")
+        extension = F.when(can_grow, F.repeat(F.left(value, F.lit(1)), widening))
         free = F.concat_ws("", extension, F.left(value, F.length(value) - F.length(kept_end)))
 
         def octet(old: Column, place: Column) -> Column:
@@ -155,7 +158,8 @@ class Entities:
             check = F.pmod(_luhn_sum(value) - _luhn_sum(F.concat(body, F.lit("0"))), F.lit(10))
             return (
                 F.when(kind == "card", F.concat(body, check.cast("string")))
-                .when((kind != "surname") | ~respelled.rlike(self._ending), F.concat(respelled, kept_end))
+                .when(kind != "surname", F.concat(respelled, kept_end))
+                .when(~respelled.rlike(self._ending), respelled)
             )
 
         pool = F.coalesce(
@@ -164,10 +168,12 @@ class Entities:
                 for names in self._genders
             )
         )
-        parts = F.transform(F.sequence(F.lit(0), widening), lambda n: _pick(F.split(pool, " "), seed, n))
+        draws = F.sequence(F.lit(0), widening)
+        parts = F.transform(draws, lambda draw: _pick(F.split(pool, " "), seed, draw))
+        octets = F.transform(F.split(value, r"\."), octet)
         return (
             F.when(kind == "given_name", F.array_join(parts, "-"))
-            .when(kind == "ip_address", F.array_join(F.transform(F.split(value, r"\."), octet), "."))
+            .when(kind == "ip_address", F.array_join(octets, "."))
             .otherwise(let(self._respelled(free, seed), by_kind))
         )
 

@@ -33,7 +33,7 @@ _SLOT_FIELDS = ("shard", "slot", "source_id", "epoch", "block", "n_words")
 
 @dataclass(frozen=True)
 class Recipe:
-    """The mix holds ``budget`` times the corpus's words, and no source over ``max_epochs`` times."""
+    """The mix has ``budget`` times the corpus's words, and no source over ``max_epochs`` times."""
 
     budget: float = 1.0
     max_epochs: float = 2.0
@@ -60,7 +60,7 @@ def capped_targets(weights: np.ndarray, caps: np.ndarray, total: float) -> np.nd
 def permute(indexes: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Where each index goes in the pseudorandom permutation of ``range(size)`` that its key names.
 
-    A Feistel network permutes the next power of four, and is reapplied until the result is in range.
+    A Feistel network permutes the next power of four, again and again until the result is in range.
     """
     half_bits = ((np.frexp(sizes)[1] + 1) // 2).astype(np.uint64)
     values, pending = indexes.astype(np.uint64), np.arange(len(indexes))
@@ -168,7 +168,7 @@ class Mixture:
         plan = self._plan(sized, weights)
         #: Per source: its ``documents``, its words (``source_size``), ``weight`` and ``target``.
         self.sources = docs.sparkSession.createDataFrame(plan)
-        #: Per ``shard`` and ``slot``: ``source_id``, ``epoch``, ``block`` and the words taken of it.
+        #: Per ``shard`` and ``slot``: ``source_id``, ``epoch``, ``block`` and its ``n_words``.
         self.slots = materialize(self._draw_slots(plan))
         numbered = F.broadcast(self.sources.withColumnRenamed("source", "name"))
         sized_in_source = sized.join(numbered, F.col("source").eqNullSafe(F.col("name")))
@@ -241,7 +241,7 @@ class Mixture:
         )
 
     def blocks(self) -> DataFrame:
-        """The mix itself: ``shard``, ``slot``, ``source``, ``epoch``, ``n_words``, ``doc_ids``, ``text``.
+        """Per ``shard`` and ``slot``: ``source``, ``epoch``, ``n_words``, ``doc_ids``, ``text``.
 
         A block keeps the white space after each word, and parts its documents by a blank line.
         Each shard lies in one partition, in the order of its slots.

@@ -72,7 +72,7 @@ def _pairs_across_components(postings: DataFrame, components: DataFrame) -> Data
 
 @materialized
 def _groups_of_texts(texts: DataFrame, shingle_words: int, threshold: Threshold) -> DataFrame:
-    """Per distinct text its digest, ``n_shingles`` and the first place of its group (``leader``)."""
+    """Per distinct text its digest, ``n_shingles`` and its group's first place (``leader``)."""
     signed = signed_texts(distinct_texts(texts).drop("copies"), shingle_words, threshold)
     sets = signed.where("tokens IS NOT NULL").select("node", "tokens")
     postings = _postings_with_pivots(signed)
@@ -80,7 +80,8 @@ def _groups_of_texts(texts: DataFrame, shingle_words: int, threshold: Threshold)
     bridges = _links(_pairs_across_components(postings, families), sets, threshold)
     components = connected_components(bridges.union(families.select("node", "component")))
 
-    labelled = materialize(_with_component(signed.drop("tokens", "signatures", "misses"), components))
+    nodes = signed.drop("tokens", "signatures", "misses")
+    labelled = materialize(_with_component(nodes, components))
     leaders = materialize(labelled.groupBy("component").agg(F.min("first").alias("leader")))
     return lookup_join(labelled, leaders, "component").selectExpr(
         "digest", "check AS expected_check", "size AS n_shingles", "leader"

@@ -46,7 +46,7 @@ class PrefixCounter:
     def __init__(self, definition: str):
         settings, library = json.loads(definition), Tokenizer.from_str(definition)
         model = settings["model"]
-        merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+        merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self._ranks = {tuple(merge): rank for rank, merge in enumerate(merges)}
         self._vocabulary = frozenset(model["vocab"])
         self._word_end = model["end_of_word_suffix"]
@@ -70,7 +70,7 @@ class PrefixCounter:
         return parts == ([left, right] if left else [right])
 
     def _last_token(self, row: Row, token: str) -> tuple[int, str]:
-        """Grow ``token`` backwards until it fits after a prefix. Returns the count and the token."""
+        """Grow ``token`` backwards until it fits after a prefix. Returns the count and it."""
         vocabulary, fits = self._vocabulary, self._fits
         while not (token in vocabulary and fits(row[2], token)):
             token, row = row[3] + token, row[4]

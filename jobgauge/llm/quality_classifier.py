@@ -116,7 +116,7 @@ def quality_scores(
 
     ``labels`` has ``doc_id`` and the column ``label``, 1 for good and 0 for bad. The scores are
     probabilities of 1, and a document is kept from one half upward. Labels that are null, that
-    contradict each other or that have no document are ignored; without any, all scores are one half.
+    contradict each other or that have no document are ignored; without any, all scores are 0.5.
 
     A null text counts as empty and null metadata as a value of its own. Texts of any length are
     read whole. Repeated rows each get a row, but count as one example.
@@ -137,6 +137,7 @@ def quality_scores(
     for exchange in range(1, plan.exchanges + 1):
         sure = _score(features, model).where(F.least(*doubts) <= 1 - plan.confidence)
         unlabelled = sure.drop("doc_id").join(truths, "key", "left_anti")
-        taught = _examples(features, unlabelled, exchange * plan.pseudo_labels, plan.seed + exchange)
+        wanted = exchange * plan.pseudo_labels
+        taught = _examples(features, unlabelled, wanted, plan.seed + exchange)
         model = _fit(labelled, taught, plan.confidence)
     return _score(features, model).drop("key").withColumn("kept", F.col("score") >= 0.5)

@@ -137,7 +137,8 @@ def adaptive_limits(statistics: DataFrame, fences: Fences = Fences()) -> DataFra
             F.struct(*map(fence, fences.rules)).alias("limits"),
         )
     ).withColumn("language", _peer_group("lang"))
-    of_language = sketched.where("merged = 1 AND is_large").selectExpr("language", "limits AS wider")
+    languages = sketched.where("merged = 1 AND is_large")
+    of_language = languages.selectExpr("language", "limits AS wider")
     of_corpus = sketched.where("merged = 3").select("limits").scalar()
     chosen = F.coalesce(F.when(F.col("is_large"), F.col("limits")), "wider", of_corpus)
     own = sketched.where("merged = 0")

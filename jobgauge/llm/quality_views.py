@@ -34,7 +34,7 @@ _SHAPE_CELLS = _CLASS_COUNT**3
 def _root_shares(owners: np.ndarray, cells: np.ndarray, rows: int, width: int) -> np.ndarray:
     """Per text, the square roots of its shares by cell: a unit vector, scaled to bytes."""
     counts = np.bincount(owners * width + cells, minlength=rows * width).reshape(rows, width)
-    shares = counts.astype(np.float32) / np.maximum(counts.sum(axis=1, dtype=np.float32), 1)[:, None]
+    shares = (counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)).astype(np.float32)
     return np.rint(255 * np.sqrt(shares)).astype(np.uint8)
 
 

@@ -87,7 +87,8 @@ def signatures_of(
     """
     order = np.lexsort((tokens, levels))
     size, max_misses = len(tokens), threshold.max_misses(len(tokens))
-    scales = [2**bits // 2 for bits in range((size - max_misses).bit_length(), size.bit_length() + 1)]
+    size_classes = range((size - max_misses).bit_length(), size.bit_length() + 1)
+    scales = [2 ** (bits - 1) for bits in size_classes]
     # All groups together must hold fewer uncombined tokens than two similar sets share.
     uncombined = sum(range(len(COMBINATION_LEVELS) + 1))
     groupings = {

@@ -54,7 +54,8 @@ def _assign(values: DataFrame, secret: str, entities: Entities) -> DataFrame:
             .groupBy("entity")
             .agg(F.min_by("surrogate", "attempt").alias("surrogate"))
         )
-        settled.append(materialize(claims.groupBy("surrogate").agg(F.min("entity").alias("entity"))))
+        winners = claims.groupBy("surrogate").agg(F.min("entity").alias("entity"))
+        settled.append(materialize(winners))
         pending, left = materialize_and_count(pending.join(settled[-1], "entity", "left_anti"))
         if not left:
             return union_all(settled)

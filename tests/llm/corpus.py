@@ -74,6 +74,7 @@ def edited(rng: random.Random, original: list[str], edits: int) -> list[str]:
     """A copy with so many words replaced, inserted or deleted."""
     copy = list(original)
     for _ in range(edits):
-        place, (removed, added) = rng.randrange(len(copy) or 1), rng.choice([(1, 1), (0, 1), (1, 0)])
+        place = rng.randrange(len(copy) or 1)
+        removed, added = rng.choice([(1, 1), (0, 1), (1, 0)])
         copy[place : place + removed] = prose(rng, added)
     return copy

@@ -11,8 +11,13 @@ ACCESS, RANDOM, HEX = "AKIA" + "MADEUP00" * 2, "madeUp0" * 6, "0123abcd" * 4
 
 def strong_parts(text: str | None) -> list[tuple]:
     """(kind, start, end) by plain regular expressions that drop short matches afterwards."""
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""(?ai)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    kinds = [
+        ("assign", assign, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     parts = [
         (kind, *match.span(group))
         for kind, pattern, group, length in kinds
@@ -47,7 +52,7 @@ def test_weak_parts_are_reported_only_with_a_complement_in_reach(spark):
         f"{ACCESS}{' ' * (REACH + 1)}{RANDOM}": [(ACCESS, None)],
         f"{ACCESS}\n \n{RANDOM}": [(ACCESS, None)],
         "[a]\nuser=alice\n[b]\npwd=hunter2": [],
-        "é user=alice\npwd=hunter2\n10.0.0.7:22": [("alice", 17), ("hunter2", 25), ("10.0.0.7:22", 17)],
+        "é user=bob\npwd=hunter2\n10.0.0.7:22": [("bob", 15), ("hunter2", 23), ("10.0.0.7:22", 15)],
         "db://me:hunter2@db.example.org/x": [("hunter2", 16), ("db.example.org", 8)],
         "client_id: abc1 password: hunter2": [("abc1", 26), ("hunter2", 11)],
     }

@@ -66,7 +66,8 @@ def test_copies_are_located_in_odd_rows_and_across_shards(spark, monkeypatch):
     ]
     items = [(7, ITEM), (7, ITEM), (8, " ".join(long_item)), (None, "Xylophone"), *BLANKS]
     leaks = find_leaks(documents(spark, rows), benchmark(spark, *items))
-    expected = [(1, 7, 0, 200_000, 200_011), (2, 7, 2, 1, 11), (None, 8, 1, 1, 600), (None, None, 0, 0, 1)]
+    expected = [(1, 7, 0, 200_000, 200_011), (2, 7, 2, 1, 11)]
+    expected += [(None, 8, 1, 1, 600), (None, None, 0, 0, 1)]
     assert bag(leaks, "*") == Counter(expected)
 
 

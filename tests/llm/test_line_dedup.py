@@ -42,7 +42,8 @@ def random_rows(rng: random.Random) -> list[tuple]:
         original = common if rng.random() < 1 / 3 else rng.choice(originals)
         return " ".join(edited(rng, original, rng.randrange(2 + len(original) // 5)))
 
-    rows = [(rng.choice([n, n, n // 2, None]), "\n".join(line() for _ in range(6))) for n in range(90)]
+    texts = ["\n".join(line() for _ in range(6)) for _ in range(90)]
+    rows = [(rng.choice([n, n, n // 2, None]), text) for n, text in enumerate(texts)]
     long_line = prose(rng, 60_000, 10**7)
     return [*rows, *rows[:5], *BLANKS, (-1, " ".join(long_line)), (-2, " ".join(long_line[900:]))]
 
@@ -56,7 +57,7 @@ def test_a_line_goes_if_any_earlier_one_is_similar_enough(spark):
     ]
     result = remove_similar_lines(documents(spark, rows))
     # Four of five words is exactly enough, and "b c d e" matches a line that is itself removed.
-    expected = [(1, "D c b A a\nä\n", 1), (2, "Ä\n\n\nonly here", 2), (3, "b c d x y", 0), (4, "", 1)]
+    expected = [(1, "D c b A a\nä\n", 1), (2, "Ä\n\n\nonly here", 2), (*rows[2], 0), (4, "", 1)]
     assert bag(result, "doc_id", "text", "lines_removed") == Counter(expected)
     assert_passed_through(result, "lines_removed")
 

@@ -25,7 +25,10 @@ from tests.llm.corpus import (
 
 def brute_force(rows: list[tuple], length: int, percent: int) -> Counter:
     texts = [words(caseless(text)) for _, text in rows]
-    sets = [{tuple(w[i : i + length]) for i in range(max(len(w) - length + 1, bool(w)))} for w in texts]
+    sets = [
+        {tuple(own[i : i + length]) for i in range(max(len(own) - length + 1, bool(own)))}
+        for own in texts
+    ]
     groups = list(range(len(rows)))
     for (one, a), (other, b) in combinations(enumerate(sets), 2):
         if a and 100 * len(a & b) >= percent * (len(a) + len(b) - len(a & b)):
@@ -47,7 +50,8 @@ def random_rows(rng: random.Random) -> list[tuple]:
     long_text = prose(rng, 50_000)
     texts += [long_text, edited(rng, long_text, 200)]
     rows = list(zip(rng.sample(range(-50, 1000), len(texts)), map(" ".join, texts)))
-    return [*rows, *rows[:9], *BLANKS, (None, rows[6][1].upper()), (None, "alone"), (rows[0][0], "é")]
+    odd_ids = [(None, rows[6][1].upper()), (None, "alone"), (rows[0][0], "é")]
+    return [*rows, *rows[:9], *BLANKS, *odd_ids]
 
 
 @pytest.mark.parametrize("similarity", [0.4, 0.8, 0.85, 1])
@@ -58,8 +62,9 @@ def test_similar_sets_share_a_signature_that_passes_the_filters(similarity):
         levels = rng.choice([1, 5, 6, 10, 12], union, p=rng.dirichlet([0.4] * 5)).astype(np.uint8)
         # The hardest case: just similar enough, and differing in the very first tokens.
         unshared = np.lexsort((tokens, levels))[: threshold.max_misses(union)]
-        sets = [np.delete(np.arange(union), part) for part in np.split(rng.permutation(unshared), [rng.integers(len(unshared) + 1)])]
-        one, other = (dict(zip(*signatures_of(tokens[own], levels[own], threshold))) for own in sets)
+        lacking = np.split(rng.permutation(unshared), [rng.integers(len(unshared) + 1)])
+        sets = [np.delete(np.arange(union), part) for part in lacking]
+        one, other = (dict(zip(*signatures_of(tokens[s], levels[s], threshold))) for s in sets)
         sizes = [len(own) for own in sets]
         overlaps = [min(sizes[0] - one[s], sizes[1] - other[s]) for s in one.keys() & other.keys()]
         assert threshold.is_met(max(overlaps), *sizes)
@@ -79,7 +84,8 @@ def test_frequent_shingles_are_signed_only_in_combinations():
 
 def test_one_row_of_each_group_stays(spark):
     text = "a b c d e f g h"
-    rows = [(3, text), (2, text.upper() + " i"), (2, text.upper() + " i"), (4, "z " + text[:-2]), (5, None), (6, None)]
+    longer, shifted = (2, text.upper() + " i"), (4, "z " + text[:-2])
+    rows = [(3, text), longer, longer, shifted, (5, None), (6, None)]
     kept = drop_near_duplicates(documents(spark, rows))
     assert sorted(row.doc_id for row in kept.collect()) == [2, 4, 5, 6]
     assert_passed_through(kept)

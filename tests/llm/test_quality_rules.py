@@ -24,11 +24,12 @@ def test_counts_equal_plain_python(spark):
     pieces = [*"aabAé#|<\n\n\r\t\v   ", "\xa0", "\N{GRINNING FACE}"]
     rows = [(n, "".join(rng.choices(pieces, k=rng.randrange(400)))) for n in range(300)]
     distinct = [f"w{n}" for n in range(100)]
-    edges = [distinct[:49], distinct[:50], distinct[:75] + distinct[:25], distinct[:74] + distinct[:25]]
+    edges = [distinct[:49], distinct[:50], *(distinct[:n] + distinct[:25] for n in (74, 75))]
     rows += [(None, " ".join(text)) for text in (*edges, ["a"] * 3, ["a"] * 4, prose(rng, 100_000))]
     rows += BLANKS
     verdicts = quality_verdicts(documents(spark, rows))
-    assert bag(verdicts.drop("kept", "broken_rules"), "*") == Counter((n, *counts(t)) for n, t in rows)
+    expected = Counter((doc_id, *counts(text)) for doc_id, text in rows)
+    assert bag(verdicts.drop("kept", "broken_rules"), "*") == expected
     assert verdicts.where("base_failed AND kept").isEmpty()
 
 
@@ -43,7 +44,8 @@ class TestWithShuffledAndSaltedJoins:
         def text(suffix: str = "") -> str:
             return " ".join(word + suffix for word in prose(rng, 80, 10**6))
 
-        habits = {("en", "news"): "", ("en", "code"): "#", ("de", None): "keitsung", (None, None): ""}
+        habits = {("en", "news"): "", ("en", "code"): "#", ("de", None): "keitsung"}
+        habits[None, None] = ""
         normal = [(0, text(suffix), *peers) for peers, suffix in habits.items() for _ in range(60)]
         normal += [(0, text(), "en", "news") for _ in range(200)]
         # A small source is judged by its language, and a small language by the whole corpus.

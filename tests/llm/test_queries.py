@@ -34,7 +34,12 @@ def without_python(spark, sample_folder, monkeypatch):
         return result.collect()
 
     write = DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, *a, **k: check(w._df) or write(w, *a, **k))
+
+    def checked_write(writer, *args, **kwargs) -> None:
+        check(writer._df)
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)
     return run
 
 
@@ -46,7 +51,8 @@ def test_shingle_groups_match_their_definition(spark, sample_folder):
 def test_exactly_the_documents_with_an_item_are_flagged(spark, sample_folder):
     statement = "SELECT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)"
     flagged = queries.benchmark_contamination(spark, sample_folder).where("contaminated")
-    assert set(flagged.select("doc_id").collect()) == set(connect(sample_folder).sql(statement).fetchall())
+    expected = connect(sample_folder).sql(statement).fetchall()
+    assert set(flagged.select("doc_id").collect()) == set(expected)
 
 
 def test_no_personal_data_is_left_and_nothing_else_changes(without_python, texts):
@@ -68,7 +74,8 @@ def test_credential_fingerprints(without_python, texts):
 def test_rules_agree_with_the_labels(without_python, sample_folder):
     labels = dict(connect(sample_folder).sql("SELECT doc_id, quality FROM labels").fetchall())
     verdicts = without_python(queries.quality_rule_verdicts)
-    tested = [row.kept == labels[row.doc_id] for row in verdicts if row.doc_id in labels and row.n_words >= 50]
+    long_enough = [row for row in verdicts if row.n_words >= 50]
+    tested = [row.kept == labels[row.doc_id] for row in long_enough if row.doc_id in labels]
     assert sum(tested) >= 0.99 * len(tested)
 
 

@@ -25,11 +25,12 @@ def brute_force(ordered: list[tuple], rule: SpanRule) -> dict:
             for stop in range(start + 1, len(sentences) + 1):
                 run = tuple(sentences[start:stop])
                 size = sum(len(word.encode()) for sentence in run for word in sentence)
-                counts = len(run) >= rule.sentences and size >= rule.min_bytes or size >= rule.long_bytes
+                is_several = len(run) >= rule.sentences and size >= rule.min_bytes
+                counts = is_several or size >= rule.long_bytes
                 if counts and run in seen:
                     removed.update(range(start, stop))
                 seen.add(run)
-        kept = [word for n, sentence in enumerate(sentences) if n not in removed for word in sentence]
+        kept = [word for n, own in enumerate(sentences) if n not in removed for word in own]
         results[doc_id, text] = doc_id, tuple(kept)
     return results
 
@@ -64,11 +65,12 @@ class TestWithShuffledAndSaltedJoins:
 
         def text() -> str:
             starts = [rng.choice([0, rng.randrange(80), rng.randrange(80)]) for _ in range(4)]
-            return " ".join(s for start in starts for s in pool[start : start + rng.randrange(1, 7)])
+            return " ".join(s for at in starts for s in pool[at : at + rng.randrange(1, 7)])
 
         rows = [(rng.choice([n, n, n // 2, None]), text()) for n in range(120)]
         rows += rows[:5] + BLANKS
         docs = documents(spark_at_scale, rows)
         expected = brute_force(in_corpus_order(docs), SpanRule())
-        result = [(row.doc_id, tuple(words(row.text))) for row in remove_repeated_spans(docs).collect()]
+        shortened = remove_repeated_spans(docs).collect()
+        result = [(row.doc_id, tuple(words(row.text))) for row in shortened]
         assert Counter(result) == Counter(map(expected.get, rows))

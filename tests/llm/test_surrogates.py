@@ -31,7 +31,8 @@ def passes_luhn(number: str) -> bool:
 
 
 def shape(text: str) -> str:
-    return "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else c for c in text)
+    classes = {"9": str.isdigit, "A": str.isupper, "a": str.islower}
+    return "".join(next((mark for mark, has in classes.items() if has(c)), c) for c in text)
 
 
 @pytest.fixture(scope="module")
@@ -70,12 +71,13 @@ def test_an_address_has_one_surrogate_everywhere(replaced):
 
 
 def test_numbers_corefer_across_layouts_and_keep_their_checksum(replaced):
-    national, dotted, foreign = (re.sub(r"\D", "", n) for n in re.split("is|unlike", replaced["phone"]))
+    numbers = re.split("is|unlike", replaced["phone"])
+    national, dotted, foreign = (re.sub(r"\D", "", number) for number in numbers)
     assert national == "1" + dotted != "12025550143"
     assert foreign.startswith("44") and "7946 0958" not in replaced["phone"]
     spaced, plain, invalid, national_id = replaced["card"].replace(" ", "").split("or")
     assert spaced == plain != "4111111111111111" and national_id != "078-05-1120"
-    assert [(card[0], passes_luhn(card)) for card in (plain, invalid)] == [("4", True), ("5", False)]
+    assert plain[0] + invalid[0] == "45" and passes_luhn(plain) and not passes_luhn(invalid)
 
 
 def test_names_keep_gender_script_and_coreference(replaced):

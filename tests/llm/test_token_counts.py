@@ -22,8 +22,11 @@ from tests.llm.corpus import BLANKS, assert_passed_through, bag, documents, pros
 
 # Contractions, special tokens, accents that combine or reorder, and characters that change class.
 PIECES = [
-    *"the under stand ing aaa 're 'LL 's ' r e v 12 ... !? </w> <|endoftext|> <|startoftext|>".split(),
-    *" \n\t\0\x1c\x85\xa0 ​̸̣́̈́<>|éİΣςßǅ½中文각क़",
+    *"The J under, stand ing aaa 're 'LL 's ' r e v 12 ... !? </w>".split(),
+    "<|startoftext|>",
+    "<|endoftext|>",
+    *" \n\t\0\x1c\x85\xa0 ​̸̣́̈́̌각क़",
+    *"<>|éİΣςßǅ½中文",
     "\N{GRINNING FACE}",
     "\N{KELVIN SIGN}",
 ]
@@ -51,7 +54,7 @@ def test_every_prefix_is_counted_as_if_encoded_alone(path, encoded_length, monke
 
 def test_odd_rows_are_counted_whole(spark, path, encoded_length):
     long_text = " ".join(prose(random.Random(0), 100_000))
-    rows = [(1, long_text), (2, "a" * 20_000), (3, "it's" * 5000 + "é" * 5000), *BLANKS]
+    rows = [(1, long_text), (2, "a" * 20_000), (3, "it's" * 5000 + "e\u0301" * 5000), *BLANKS]
     counted = count_tokens(documents(spark, rows), path)
     assert bag(counted, "doc_id", "n_tokens") == Counter((n, encoded_length(t)) for n, t in rows)
     assert_passed_through(counted, "n_tokens")
