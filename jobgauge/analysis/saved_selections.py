@@ -34,7 +34,8 @@ from jobgauge.sources.scratch import materialize, materialized
 SELECTION_ID = "selection_id"
 
 _FILTERED_COLUMNS = ("average_salary", "minimum_years_experience", "new_posting_date")
-_RANGE_ENDS = [f"{name}_{end}" for name in ("salary", "experience", "date") for end in ("from", "to")]
+_RANGES = ("salary", "experience", "date")
+_RANGE_ENDS = [f"{name}_{end}" for name in _RANGES for end in ("from", "to")]
 
 
 class Filters:
@@ -48,10 +49,12 @@ class Filters:
         ends = [end for end in _RANGE_ENDS if dated or not end.startswith("date")]
         names = F.sort_array(F.array_distinct("category_names")).alias("category_names")
         spelled = selections.select(SELECTION_ID, F.struct(names, *ends).alias("filter"))
-        distinct = materialize(spelled.groupBy("filter").agg(F.min(SELECTION_ID).alias("filter_id")))
+        least = F.min(SELECTION_ID).alias("filter_id")
+        distinct = materialize(spelled.groupBy("filter").agg(least))
         self._users = spelled.join(distinct, "filter").drop("filter")
-        # A filter subscribes to the topic "=<name>" for each of its names, or to "*" if it has none.
-        topics = "IF(size(category_names) = 0, array('*'), transform(category_names, n -> '=' || n))"
+        # A filter subscribes to the topic "=<name>" for each of its names, or else to "*".
+        named = "transform(category_names, name -> '=' || name)"
+        topics = f"IF(size(category_names) = 0, array('*'), {named})"
         self._subscriptions = distinct.select("filter_id", "filter.*").selectExpr(
             "*", f"explode({topics}) AS topic"
         )

@@ -68,7 +68,8 @@ def selection_dashboards(
     orders = {
         name: keys
         for name, offered in REPORTS.items()
-        if report in (None, name) and (keys := [k for k in offered.sort_keys if sort_key in (None, k)])
+        if report in (None, name)
+        and (keys := [key for key in offered.sort_keys if sort_key in (None, key)])
     }
     if not orders or direction not in (None, *DIRECTIONS):
         raise ValueError(f"The dashboard doesn't offer {report} by {sort_key}, {direction}")
@@ -82,7 +83,8 @@ def selection_dashboards(
         )
         entries = own if entries is None else entries.unionByName(own, allowMissingColumns=True)
 
-    directed = entries.withColumn("direction", F.explode(F.lit([direction] if direction else [*DIRECTIONS])))
+    directions = [direction] if direction else list(DIRECTIONS)
+    directed = entries.withColumn("direction", F.explode(F.lit(directions)))
     signed = F.expr("IF(direction = 'asc', value, -value)").asc_nulls_last()
     table = [SELECTION_ID, "report", "sort_key", "direction"]
     return (

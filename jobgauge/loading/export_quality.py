@@ -63,7 +63,10 @@ def raw_column_profile(raw: DataFrame) -> DataFrame:
 def _reasons(raw: DataFrame) -> DataFrame:
     """The ``source_order`` and ``reasons`` of the rows that lose something."""
     # The scan decides what a row can tell by itself, and passes on only its ids.
-    blanks = {f"blank_{name}": F.isnull(cell) | is_blank(cell) for name, cell in LABEL_SOURCES.items()}
+    blanks = {
+        f"blank_{lookup}": F.isnull(source) | is_blank(source)
+        for lookup, source in LABEL_SOURCES.items()
+    }
     rows = materialize(
         with_category_items(raw)
         .withColumns({"category_ids": F.col("items.id"), **blanks})

@@ -82,9 +82,12 @@ def role_terms() -> Column:
 
 
 def fit_on_terms(
-    regression: LinearRegression | LogisticRegression, training: DataFrame, rows: int, penalty: float
+    regression: LinearRegression | LogisticRegression,
+    training: DataFrame,
+    rows: int,
+    penalty: float,
 ) -> PipelineModel:
-    """Fit ``label`` on all ``terms`` of so many rows, with a ridge penalty worth ``penalty`` rows."""
+    """Fit ``label`` on all ``terms`` of so many rows, with a ridge worth ``penalty`` rows."""
     terms = training.selectExpr("explode(terms) AS term")
     weights = _WEIGHTS_PER_TERM * terms.agg(F.approx_count_distinct("term")).first()[0]
     hashing = HashingTF(

@@ -25,7 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _links(market: Market) -> DataFrame:
-    """Per category and two months: the roles seen in one and next in the other, and their change."""
+    """Per category and two months: the roles seen in one, next in the other, and their change."""
     usable = market.where(has_title("title")).where(
         f"new_posting_date IS NOT NULL AND company_id IS NOT NULL AND {USABLE_SALARY}"
     )

@@ -59,7 +59,11 @@ def _role_effects(cells: DataFrame, penalty: float, max_passes: int) -> DataFram
     stored = materialize(_role_remainders(cells, "y", penalty))
     hot = find_hot_keys(cells, stored, "role")
     state = stored.selectExpr(
-        "role", "diagonal", "0D AS effect", "remainder AS residual", "residual / diagonal AS heading"
+        "role",
+        "diagonal",
+        "0D AS effect",
+        "remainder AS residual",
+        "remainder / diagonal AS heading",
     )
     for _ in range(max_passes):
         moved = lookup_join(cells, state.select("role", "heading"), "role", hot=hot)

@@ -95,7 +95,7 @@ def build_warehouse(spark: SparkSession, csv_path: str, folder: str, **csv_optio
 
 
 def keep_with_warehouse(spark: SparkSession, folder: str, **tables: DataFrame) -> None:
-    """Store ``filter_selections`` or ``job_updates`` in a warehouse, for the jobs that read them."""
+    """Store ``filter_selections`` or ``job_updates`` in a warehouse, for jobs that read them."""
     store = open_store(spark, folder, *WAREHOUSE_TABLES)
     store.replace_all(tables)
     store.publish()

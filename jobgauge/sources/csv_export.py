@@ -60,7 +60,8 @@ def _with_source_order(scan: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
         "_metadata.file_path AS _file",
         # All splits of a file but the last are equally long, so this counts them.
         "_metadata.file_block_start DIV _metadata.file_block_length AS _split",
-        "_metadata.file_block_start + _metadata.file_block_length = _metadata.file_size AS _is_last",
+        "_metadata.file_block_start + _metadata.file_block_length = _metadata.file_size"
+        " AS _is_last",
         f"monotonically_increasing_id() % {2**_ROW_BITS} AS _row",
     )
     split = """CASE

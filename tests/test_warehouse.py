@@ -272,7 +272,8 @@ def test_a_warehouse_built_from_csv_serves_selections_and_streams(spark, export,
     assert NAMED_QUERIES["stream_load_postings"](spark, folder).count() == 5
 
     dashboards = NAMED_QUERIES["selection_dashboards"]
-    vacancies = dashboards(spark, folder, chosen, report="top_categories_by_vacancies", direction="asc")
+    choices = {"report": "top_categories_by_vacancies", "direction": "asc"}
+    vacancies = dashboards(spark, folder, chosen, **choices)
     assert [row[2:] for row in tuples(vacancies)] == [("total_vacancies", "asc", 1, "IT", 2)]
     with pytest.raises(ValueError, match="doesn't offer"):
         dashboards(spark, folder, report="salary_by_category", sort_key="demand_score")
