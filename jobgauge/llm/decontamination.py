@@ -45,7 +45,8 @@ class Tolerance:
 
 
 def _shards(benchmark: DataFrame) -> Iterator[pa.Table]:
-    items = materialize(benchmark.where("text IS NOT NULL").select("item_id", "text").distinct())
+    lowered = benchmark.where("text IS NOT NULL").select("item_id", F.lower("text").alias("text"))
+    items = materialize(lowered.distinct())
     size = items.agg(F.sum(F.octet_length("text") + _ITEM_OVERHEAD_BYTES)).first()[0] or 1
     count = math.ceil(size / SHARD_BYTES)
     for shard in range(count):
@@ -74,7 +75,7 @@ def _copies(texts: DataFrame, items: pa.Table, id_type: str, tolerance: Toleranc
 
 @materialized
 def _leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
-    texts = docs.select(document_key().alias("key"), "doc_id", "text")
+    texts = docs.select(document_key().alias("key"), "doc_id", F.lower("text").alias("text"))
     id_type = benchmark.select("item_id").dtypes[0][1]
     copies = union_all(_copies(texts, items, id_type, tolerance) for items in _shards(benchmark))
     return (
@@ -90,7 +91,7 @@ def find_leaks(
     """One row per document and item of ``benchmark`` (``item_id``, ``text``) that it holds.
 
     ``edits`` is the exact word edit distance of the closest copy, the first if several tie, and
-    ``first_word`` and ``end_word`` delimit it. Words are compared with A-Z in lower case and ASCII
+    ``first_word`` and ``end_word`` delimit it. Words are compared in lower case, with ASCII
     punctuation read as white space. Every window of every text is searched, however long it is.
 
     Null texts and texts without words match nothing, on either side. Any other item counts, however

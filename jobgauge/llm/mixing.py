@@ -27,7 +27,7 @@ Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence
 # One row per source is planned in one place and broadcast. More sources than this are refused.
 MAX_SOURCES = 100_000
 
-_FEISTEL_ROUNDS = 4
+_FEISTEL_TURNS = 4
 _SLOT_FIELDS = ("shard", "slot", "source_id", "epoch", "block", "n_words")
 
 
@@ -68,7 +68,7 @@ def permute(indexes: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndar
         bits = half_bits[pending]
         mask = (np.uint64(1) << bits) - np.uint64(1)
         left, right = values[pending] >> bits, values[pending] & mask
-        for turn in range(_FEISTEL_ROUNDS):
+        for turn in range(_FEISTEL_TURNS):
             left, right = right, left ^ scramble(scramble(keys[pending] + turn) + right) & mask
         values[pending] = left << bits | right
         pending = pending[values[pending] >= sizes[pending]]

@@ -61,10 +61,10 @@ def test_copies_are_located_in_odd_rows_and_across_shards(spark, monkeypatch):
         (3, "Which of the five planets has the largest rings, and why?"),
         (4, ITEM[:26]),
         (5, ITEM[26:]),
-        (None, "xylophone " + " ".join(long_item[:300] + long_item[301:])),
+        (None, "xylophöne " + " ".join(long_item[:300] + long_item[301:])),
         *BLANKS,
     ]
-    items = [(7, ITEM), (7, ITEM), (8, " ".join(long_item)), (None, "Xylophone"), *BLANKS]
+    items = [(7, ITEM), (7, ITEM), (8, " ".join(long_item)), (None, "XYLOPHÖNE"), *BLANKS]
     leaks = find_leaks(documents(spark, rows), benchmark(spark, *items))
     expected = [(1, 7, 0, 200_000, 200_011), (2, 7, 2, 1, 11)]
     expected += [(None, 8, 1, 1, 600), (None, None, 0, 0, 1)]
