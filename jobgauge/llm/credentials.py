@@ -24,6 +24,7 @@ class Detector:
     """A pattern for one kind of part, whose ``role`` is identifier, secret or endpoint.
 
     The part is ``group`` of a match, which must end where the match does, if it has ``min_length``.
+    A text without any of the ``clues`` can't match, and is spared the search.
     """
 
     kind: str
@@ -32,10 +33,13 @@ class Detector:
     strong: bool = False
     group: int = 0
     min_length: int = 1
+    clues: Sequence[str] = ("",)
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
+_IS_CLUES = (":", "=")
 _TOKEN = "[A-Za-z0-9+/_-]"
+_HOST = r"[\w.-]++(?::\d++)?+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 
 DETECTORS = (
@@ -46,8 +50,9 @@ DETECTORS = (
         strong=True,
         group=2,
         min_length=6,
+        clues=_IS_CLUES,
     ),
-    Detector("access", "identifier", "AKIA[A-Z0-9]{16,}", strong=True),
+    Detector("access", "identifier", "AKIA[A-Z0-9]{16,}", strong=True, clues=["AKIA"]),
     Detector("hex", "secret", "[0-9a-f]{24,}", strong=True),
     Detector(
         "account",
@@ -56,6 +61,7 @@ DETECTORS = (
         rf"{_IS}([\w.@+-]+)",
         group=1,
         min_length=3,
+        clues=_IS_CLUES,
     ),
     Detector(
         "passphrase",
@@ -63,6 +69,7 @@ DETECTORS = (
         rf"""(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|pin|key|auth){_IS}([^\s"',;]+)""",
         group=1,
         min_length=4,
+        clues=_IS_CLUES,
     ),
     Detector(
         "random",
@@ -70,14 +77,15 @@ DETECTORS = (
         rf"(?<!{_TOKEN})(?={_TOKEN}{{24}})(?={_TOKEN}*?\d)(?={_TOKEN}*?[a-z])(?={_TOKEN}*?[A-Z])"
         rf"{_TOKEN}++=*+",
     ),
-    Detector("url_password", "secret", r"://[^\s/:@]++:([^\s/@]++)(?=@)", group=1),
-    Detector("url_host", "endpoint", r"://(?:[^\s/@]*+@)?([\w.-]++(?::\d++)?)", group=1),
+    Detector("url_password", "secret", r"://[^\s/:@]++:([^\s/@]++)(?=@)", group=1, clues=["://"]),
+    Detector("url_host", "endpoint", rf"://(?:[^\s/@]*+@)?({_HOST})", group=1, clues=["://"]),
     Detector(
         "host",
         "endpoint",
-        rf"(?i)(?<![a-z])(?:host(?:name)?|server|endpoint){_IS}([\w.-]++(?::\d++)?+)(?!:/)",
+        rf"(?i)(?<![a-z])(?:host(?:name)?|server|endpoint){_IS}({_HOST})(?!:/)",
         group=1,
         min_length=3,
+        clues=_IS_CLUES,
     ),
     Detector("address", "endpoint", rf"(?=\d)(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}\b(?::\d++)?"),
 )
@@ -86,51 +94,51 @@ _SCOPE_BREAK = Detector("break", "break", r"\n[\x20\t\r]*+(?:\n\s*+|\[[^\]\n]{1,
 
 
 def _matches_with_gaps(detector: Detector) -> Column:
-    """Per match, how far it ends after the one before (``advance``), and its part's ``length``."""
+    """Per match, the lengths of the ``gap`` before it, of the ``whole``, and of its ``part``."""
     text = F.col("text")
 
     def describe(found: Column) -> Column:
         gaps = F.slice(F.split(text, detector.pattern), 1, F.size(found))
         parts = matches(text, detector.pattern, detector.group) if detector.group else found
-        advances = F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match))
-        described = F.zip_with(
-            advances,
-            parts,
-            lambda step, part: F.struct(step.alias("advance"), F.length(part).alias("length")),
+        lengths = (
+            F.transform(texts, lambda own: F.length(own)).alias(name)
+            for name, texts in {"gap": gaps, "whole": found, "part": parts}.items()
         )
-        return F.when(F.size(found) > 0, described)
+        return F.when(F.size(found) > 0, F.arrays_zip(*lengths))
 
     traits = ("kind", "role", "strong", "min_length")
+    has_clue = F.exists(F.lit(list(detector.clues)), lambda clue: text.contains(clue))
     return F.struct(
         *(F.lit(getattr(detector, trait)).alias(trait) for trait in traits),
-        let(matches(text, detector.pattern), describe).alias("found"),
+        F.when(has_clue, let(matches(text, detector.pattern), describe)).alias("found"),
     )
 
 
 def _parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """Every candidate with its position and scope. Only lengths are shuffled, never a secret."""
-    scanned = docs.select(
-        document_key().alias("key"),
-        F.array(*map(_matches_with_gaps, [*detectors, _SCOPE_BREAK])).alias("scans"),
-    )
-    # Without a secret or a strong part, nothing in a document can be reported.
-    worthwhile = F.exists(
-        "scans",
-        lambda scan: scan["found"].isNotNull() & (scan["strong"] | (scan["role"] == "secret")),
-    )
+    # Without a secret or a strong part nothing can be reported, so the rest isn't looked for.
+    decisive = [detector for detector in detectors if detector.strong or detector.role == "secret"]
+    others = [detector for detector in (*detectors, _SCOPE_BREAK) if detector not in decisive]
+
+    def with_the_others(scans: Column) -> Column:
+        found_any = F.exists(scans, lambda scan: scan["found"].isNotNull())
+        return F.when(found_any, F.concat(scans, F.array(*map(_matches_with_gaps, others))))
+
     in_kind = Window.partitionBy("key", "kind").orderBy("number")
     in_text = Window.partitionBy("key").orderBy("start")
     return (
-        scanned.select("key", F.inline(F.when(worthwhile, F.col("scans"))))
+        docs.select(document_key().alias("key"), "text")
+        .select("key", F.inline(let(F.array(*map(_matches_with_gaps, decisive)), with_the_others)))
         .select("*", F.posexplode("found").alias("number", "match"))
         .select("key", "kind", "role", "strong", "min_length", "number", "match.*")
         .distinct()
         .repartition("key")
-        .withColumn("end", F.sum("advance").over(in_kind))
-        .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("end", F.sum(F.col("gap") + F.col("whole")).over(in_kind))
+        .withColumn("start", F.col("end") - F.col("part"))
+        .withColumn("match_start", F.col("end") - F.col("whole"))
         .withColumn("scope", F.count_if(F.col("role") == "break").over(in_text))
-        .where("role <> 'break' AND length >= min_length")
-        .select("key", "scope", "kind", "role", "strong", "start", "end")
+        .where("role <> 'break' AND part >= min_length")
+        .select("key", "scope", "kind", "role", "strong", "match_start", "start", "end")
     )
 
 
@@ -163,8 +171,9 @@ def _findings(docs: DataFrame, detectors: Sequence[Detector], reach: int) -> Dat
     parts = materialize(_parts(docs, detectors))
     same_text = Window.partitionBy("key", "start", "end")
     precedence = F.array_position(F.lit([detector.kind for detector in detectors]), F.col("kind"))
-    finding = F.struct("kind", "role", "start", "end", "strong", "linked_to").alias("finding")
-    in_order = F.sort_array(F.collect_list(F.struct("start", precedence, finding)))
+    fields = "kind", "role", "match_start", "start", "end", "strong", "linked_to"
+    finding = F.struct(*fields).alias("finding")
+    in_order = F.sort_array(F.collect_list(F.struct("match_start", precedence, finding)))
     return (
         parts.join(_nearest_complements(parts, reach), ["key", "kind", "start"], "left")
         .repartition("key")
@@ -178,12 +187,13 @@ def _findings(docs: DataFrame, detectors: Sequence[Detector], reach: int) -> Dat
 def with_credentials(
     docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, reach: int = REACH
 ) -> DataFrame:
-    """Add ``credentials``: the parts to report, by position and then in the order of ``detectors``.
+    """Add ``credentials``: the parts to report, by match and then in the order of ``detectors``.
 
     Each has ``kind``, ``role``, ``start`` and ``end`` (in code points from 0, the end excluded),
-    ``strong``, and ``linked_to``: the start of the nearest complementary part, the earlier in a
-    tie, or null. Secrets complement identifiers and endpoints, and the other way round. A strong
-    part is always reported; a weak one only if it is linked and not the very text of a strong one.
+    ``match_start`` (which includes a leading name such as ``token=``), ``strong``, and
+    ``linked_to``: the start of the nearest complementary part, the earlier in a tie, or null.
+    Secrets complement identifiers and endpoints, and the other way round. A strong part is always
+    reported; a weak one only if it is linked and not the very text of a strong one.
 
     Each kind is matched leftmost and without overlaps, over the whole text. A null or empty text
     gets an empty array. No row is dropped, and repeated rows all get the same result.

@@ -65,8 +65,10 @@ def credential_scan(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(own).cast("long").alias(f"n_{kind}")
 
     def listed(parts: Column) -> Column:
-        spans = F.transform(parts, lambda p: F.concat_ws(":", p["kind"], p["start"], p["end"]))
-        return F.array_join(spans, ",")
+        def span(part: Column) -> Column:
+            return F.concat_ws(":", part["kind"], part["match_start"], part["end"])
+
+        return F.array_join(F.transform(parts, span), ",")
 
     strong = F.filter("credentials", lambda part: part["strong"])
     return with_credentials(_texts(spark, folder)).select(

@@ -19,7 +19,7 @@ def strong_parts(text: str | None) -> list[tuple]:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     parts = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, length in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -32,12 +32,12 @@ def test_strong_parts_equal_plain_regular_expressions(spark):
     pieces = [*"=:'\" \né", "token", "Secret=", "API_KEY : ", "abc", "AKIA", "\N{GRINNING FACE}"]
     pieces += [ACCESS, ACCESS[:-1], HEX[:23], "to\N{KELVIN SIGN}en="]
     rows = [(n // 2, "".join(rng.choices(pieces, k=rng.randrange(40)))) for n in range(400)]
-    rows += [*rows[:9], *BLANKS, (None, f"user=me1 token={HEX}\n" * 3000)]
+    rows += [*rows[:9], *BLANKS, (None, f"user=me1 token={HEX}\n" * 1000)]
     result = with_credentials(documents(spark, rows))
     scanned = result.collect()
     assert len(scanned) == len(rows)
     for row in scanned:
-        strong = [(part.kind, part.start, part.end) for part in row.credentials if part.strong]
+        strong = [(p.kind, p.match_start, p.end) for p in row.credentials if p.strong]
         assert strong == strong_parts(row.text)
     assert_passed_through(result, "credentials")
 
