@@ -1,7 +1,7 @@
 """Removing passages that already occurred, found as repeated runs of consecutive sentences."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +23,18 @@ _SPAN_FIELDS = "start int, stop int, digest long, check int"
 
 @dataclass(frozen=True)
 class SpanRule:
-    """Which runs of sentences are long enough that a repeat is no accident.
+    """A repeat is no accident if it has so many ``sentences``, with ``min_bytes`` in their words.
 
-    That takes ``sentences`` sentences with ``min_bytes`` in their words, or ``long_bytes`` in any
-    number of sentences, so that a passage of a few long ones doesn't slip through.
+    A passage of a few long sentences, pasted into the middle of another, holds no such run. Unless
+    ``passage_words`` is None, two thirds or more of any repeat of that many words go all the same.
     """
 
     sentences: int = 3
     min_bytes: int = 50
-    long_bytes: int = 120
+    passage_words: int | None = 50
 
     def __post_init__(self) -> None:
-        if min(self.sentences, self.min_bytes, self.long_bytes) < 1:
+        if any(length is not None and length < 1 for length in astuple(self)):
             raise ValueError(f"All lengths must be positive: {self}")
 
 
@@ -54,22 +54,31 @@ def _shortest_runs(sizes: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.nd
 
     ``sizes`` counts the bytes before each sentence. Any longer run is covered by those inside it.
     """
-
-    def onward(size: int) -> np.ndarray:
-        return np.searchsorted(sizes, sizes + size)
-
-    def back(size: int) -> np.ndarray:
-        return np.searchsorted(sizes, sizes - size, "right") - 1
-
     own = np.arange(len(sizes))
-    stops = np.maximum(own + rule.sentences, onward(rule.min_bytes))
-    starts = np.minimum(own - rule.sentences, back(rule.min_bytes))
-    stops = np.append(np.minimum(stops, onward(rule.long_bytes)), own)
-    starts = np.append(own, np.maximum(starts, back(rule.long_bytes)))
+    onward = np.searchsorted(sizes, sizes + rule.min_bytes)
+    back = np.searchsorted(sizes, sizes - rule.min_bytes, "right") - 1
+    starts = np.append(own, np.minimum(own - rule.sentences, back))
+    stops = np.append(np.maximum(own + rule.sentences, onward), own)
     runs = np.sort((starts << 32 | stops)[(starts >= 0) & (stops < len(sizes))])
     return np.divmod(runs[run_starts(runs)], 2**32)
 
 
+def _passage_cores(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Within any ``length`` words of a text, a stretch of two thirds of them: (starts, stops).
+
+    It starts at the word with the least hash, so all copies of a passage choose the same one, and
+    neighbouring passages mostly do too (winnowing; Schleimer, Wilkerson and Aiken, 2003).
+    """
+    owners, choices = words.owners(), length // 3 + 1
+    least, compared = words.hashes.view(np.int64) << 32 | np.arange(len(owners)), 1
+    while step := min(compared, choices - compared):
+        least, compared = np.minimum(least[:-step], least[step:]), compared + step
+    last_owners = owners[length - 1 :]
+    starts = least[np.flatnonzero(owners[: len(last_owners)] == last_owners)] & (2**32 - 1)
+    starts = starts[run_starts(starts)]
+    return starts, starts + length - choices + 1
+
+
 def _spans(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     """Per run, its document's key, its byte range up to the next sentence, and a 96-bit hash."""
     texts = batch["text"]
@@ -81,6 +90,8 @@ def _spans(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     firsts, ends = sentences[runs[0]], sentences[runs[1]]
     in_one_text = owners[firsts] == owners[ends - 1]
     firsts, ends = firsts[in_one_text], ends[in_one_text]
+    if rule.passage_words:
+        firsts, ends = np.hstack([(firsts, ends), _passage_cores(words, rule.passage_words)])
 
     hashed, width = words.hashes.tobytes(), words.hashes.itemsize
     extents = zip((firsts * width).tolist(), (ends * width).tolist())

@@ -25,9 +25,7 @@ def brute_force(ordered: list[tuple], rule: SpanRule) -> dict:
             for stop in range(start + 1, len(sentences) + 1):
                 run = tuple(sentences[start:stop])
                 size = sum(len(word.encode()) for sentence in run for word in sentence)
-                is_several = len(run) >= rule.sentences and size >= rule.min_bytes
-                counts = is_several or size >= rule.long_bytes
-                if counts and run in seen:
+                if len(run) >= rule.sentences and size >= rule.min_bytes and run in seen:
                     removed.update(range(start, stop))
                 seen.add(run)
         kept = [word for n, own in enumerate(sentences) if n not in removed for word in own]
@@ -54,6 +52,19 @@ def test_later_runs_go_and_the_rest_keeps_its_layout(spark):
     assert_passed_through(result, "chars_removed")
 
 
+def test_a_long_passage_is_found_without_any_sentence_end(spark):
+    rng = random.Random(0)
+    passages = [prose(rng, rng.randrange(50, 70), 10**6) for _ in range(40)] * 2
+    hosts = [[f"own{n}"] * (n % 4) for n in range(80)]
+    texts = [" ".join(host + passage + host) for host, passage in zip(hosts, passages)]
+    shortened = remove_repeated_spans(documents(spark, enumerate(texts)))
+    result = dict(shortened.select("doc_id", "text").collect())
+    assert [result[n] for n in range(40)] == texts[:40]
+    for n in range(40, 80):
+        own = words(result[n]).count(f"own{n}")
+        assert own == 2 * len(hosts[n]) and len(words(result[n])) - own <= len(passages[n]) - 34
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_spans(documents(spark, [])).collect() == []
 
@@ -69,8 +80,8 @@ class TestWithShuffledAndSaltedJoins:
 
         rows = [(rng.choice([n, n, n // 2, None]), text()) for n in range(120)]
         rows += rows[:5] + BLANKS
-        docs = documents(spark_at_scale, rows)
-        expected = brute_force(in_corpus_order(docs), SpanRule())
-        shortened = remove_repeated_spans(docs).collect()
+        docs, rule = documents(spark_at_scale, rows), SpanRule(passage_words=None)
+        expected = brute_force(in_corpus_order(docs), rule)
+        shortened = remove_repeated_spans(docs, rule).collect()
         result = [(row.doc_id, tuple(words(row.text))) for row in shortened]
         assert Counter(result) == Counter(map(expected.get, rows))
