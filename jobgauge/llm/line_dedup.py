@@ -16,7 +16,7 @@ from jobgauge.llm.documents import (
 )
 from jobgauge.llm.jaccard import Threshold, verified_pairs
 from jobgauge.llm.line_prefixes import open_postings
-from jobgauge.operators.joins import lookup_join
+from jobgauge.operators.joins import join_in_place, lookup_join
 from jobgauge.sources.scratch import materialize, materialized
 
 
@@ -58,12 +58,9 @@ def _later_matches(lines: DataFrame, threshold: Threshold) -> DataFrame:
     """
     postings = materialize(open_postings(lines.select("node", "first.key.rank", "text"), threshold))
     caseless = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    involved = materialize(postings.select("node").distinct())
-    sets = materialize(
-        lines.join(involved, "node", "left_semi").select(
-            "node", "first", F.array_distinct(matches(caseless, WORD)).alias("tokens")
-        )
-    )
+    tokens = F.array_distinct(matches(caseless, WORD)).alias("tokens")
+    involved = join_in_place(lines, postings.select("node").distinct(), "node")
+    sets = materialize(involved.select("node", "first", tokens))
 
     def later_of_similar(pairs: DataFrame) -> DataFrame:
         similar = verified_pairs(materialize(pairs.distinct()), sets, threshold)

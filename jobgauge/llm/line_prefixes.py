@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from jobgauge.llm.arrays import bounded_batches, chunks, pack, ranges, run_starts, scramble, unpack
 from jobgauge.llm.jaccard import Threshold
 from jobgauge.llm.words import CASELESS, split_words
+from jobgauge.sources.scratch import materialize
 
 # Tokens are counted in this many hashed cells, so the broadcast order has a fixed size. Tokens that
 # share a cell look more common than they are, which costs comparisons but loses no match.
@@ -61,7 +62,7 @@ def _count_tokens(lines: DataFrame) -> np.ndarray:
         yield pa.record_batch({"cell": np.flatnonzero(counts), "lines": counts[counts > 0]})
 
     partial = lines.select("text").mapInArrow(count, "cell long, lines long")
-    totals = partial.groupBy("cell").agg(F.sum("lines").alias("lines")).toArrow()
+    totals = materialize(partial.groupBy("cell").agg(F.sum("lines").alias("lines"))).toArrow()
     counts = np.zeros(COUNT_CELLS, np.int64)
     counts[totals["cell"].to_numpy()] = totals["lines"].to_numpy()
     return counts
