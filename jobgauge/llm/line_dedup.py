@@ -39,7 +39,8 @@ def _all_candidates(postings: DataFrame, probes: DataFrame, threshold: Threshold
         probes.select("token", F.struct("*").alias("one")),
         "token",
     )
-    apart = sum(F.bit_count(one[bits].bitwiseXOR(other[bits])) for bits in ("low_bits", "high_bits"))
+    halves = ("low_bits", "high_bits")
+    apart = sum(F.bit_count(one[bits].bitwiseXOR(other[bits])) for bits in halves)
     overlap = F.shiftright(one["size"] + other["size"] - apart, 1)
     return met.where(
         (other["rank"] <= one["rank"])
