@@ -25,14 +25,14 @@ HELD_OUT_FROM = date(2024, 4, 1)
 
 # A linear fit ends when a pass improves the loss by less than this share. It fails, rather than
 # return a rough model, if that takes more passes than allowed.
-_TOLERANCE = 1e-7
+_TOLERANCE = 1e-6
 MAX_PASSES = 2000
 
 # Every term is hashed to a weight. There are enough weights that few terms share one, up to a
 # model of 32 MB; beyond that more of them share, but each still counts.
-_WEIGHTS_PER_TERM = 16
+_WEIGHTS_PER_TERM = 8
 _MAX_WEIGHTS = 2**22
-_ROWS_PER_TASK = 250_000
+_MIN_ROWS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -97,10 +97,11 @@ def fit_on_terms(
         outputCol="features",
     )
     # Equal rows are merged, and the others get a layout that only they decide.
+    partitions = int(training.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     examples = (
         training.groupBy("terms", "label")
         .count()
-        .repartition(math.ceil(rows / _ROWS_PER_TASK), "terms", "label")
+        .repartition(min(math.ceil(rows / _MIN_ROWS_PER_TASK), partitions), "terms", "label")
         .sortWithinPartitions(F.xxhash64("terms", "label"))
     )
     model = regression.setParams(
