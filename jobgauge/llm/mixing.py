@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from jobgauge.llm.arrays import ranges, scramble
 from jobgauge.llm.documents import WORD, document_key, let, matches, text_or_empty
-from jobgauge.operators.joins import lookup_join
 from jobgauge.sources.scratch import materialize, release
 
 # Weights by source, or a function that gives them for all sources, in code point order, null last.

@@ -22,7 +22,6 @@ from jobgauge.llm.arrays import (
     pack,
     ranges,
     run_starts,
-    scramble,
     unpack,
 )
 from jobgauge.llm.jaccard import Threshold
