@@ -32,11 +32,24 @@ _BYTES_PER_CACHE_ENTRY = 130
 
 
 def _words(texts: pa.Array) -> pa.Array:
-    """All texts cut before each ASCII white space, with a space put in front of every text."""
-    data = b" ".join([b"", *texts.cast(pa.large_binary()).to_pylist()])
-    values = np.frombuffer(data, np.uint8)
-    is_space = (values == ord(" ")) | ((values >= ord("\t")) & (values <= ord("\r")))
-    offsets = np.append(np.flatnonzero(is_space), len(data))
+    """All texts, each after a space, cut before white space and before a word's stop or comma.
+
+    Spellings that count alike are made equal, so that fewer words need a table: white space becomes
+    a space, and a capital that starts a word becomes small unless an accent could follow.
+    """
+    joined = bytearray(b" ").join([b"", *texts.cast(pa.large_binary()).to_pylist()])
+    data = np.frombuffer(joined, np.uint8)
+
+    def is_between(values: np.ndarray, first: str, last: str) -> np.ndarray:
+        return (values >= ord(first)) & (values <= ord(last))
+
+    data[is_between(data, "\t", "\r")] = ord(" ")
+    is_cut = data == ord(" ")
+    is_initial = is_cut[:-2] & is_between(data[1:-1], "A", "Z") & (data[2:] < 128)
+    data[1:-1][is_initial] += ord("a") - ord("A")
+    is_mark = (data == ord(".")) | (data == ord(","))
+    is_cut[1:] |= is_mark[1:] & is_between(data[:-1], "a", "z")
+    offsets = np.append(np.flatnonzero(is_cut), len(data))
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers)
 
@@ -69,7 +82,9 @@ class PrefixTables:
             yield from (np.cumsum(own, dtype=np.int32) for own in np.split(steps, bounds[1:-1]))
 
 
-def _from_tables(docs: DataFrame, tokenizer_file: str, read: Callable[[np.ndarray], Sequence]) -> Column:
+def _from_tables(
+    docs: DataFrame, tokenizer_file: str, read: Callable[[np.ndarray], Sequence]
+) -> Column:
     """An integer array per row, which ``read`` takes from the table of its text."""
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     check_supported(definition)
@@ -94,7 +109,7 @@ def with_prefix_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def longest_prefix(prefix_tokens: Column, budget: Column) -> Column:
-    """The characters in the longest prefix within a budget of tokens, which must not be negative."""
+    """The characters in the longest prefix within a budget of zero or more tokens."""
     fits = F.transform(F.reverse(prefix_tokens), lambda tokens: tokens <= budget)
     return F.size(prefix_tokens) - F.array_position(fits, True)
 
@@ -122,4 +137,5 @@ def truncate_to_budget(docs: DataFrame, tokenizer_file: str, budget: int) -> Dat
         return [length, table[length]]
 
     answers = _from_tables(docs, tokenizer_file, read)
-    return docs.withColumns({"text": F.left("text", answers[0]), "n_tokens": answers[1].cast("long")})
+    outputs = {"text": F.left("text", answers[0]), "n_tokens": answers[1].cast("long")}
+    return docs.withColumns(outputs)
