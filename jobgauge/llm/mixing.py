@@ -245,35 +245,36 @@ class Mixture:
         A block keeps the white space after each word, and parts its documents by a blank line.
         Each shard lies in one partition, in the order of its slots.
         """
-
-        def spaced_words(text: Column) -> Column:
-            return matches(text, rf"{WORD}[\x20\x09-\x0D]*")
+        # Slots meet pieces before any text is attached, so pieces go straight to their shards.
+        length = (F.least("stop", "n_words") - F.col("start")).alias("length")
+        wanted = (
+            self._layout.select("*", F.inline(self._pieces()))
+            .join(self.slots, ["source_id", "block"])
+            .where("start < n_words")
+            .groupBy("key", "doc_id", "offset")
+            .agg(F.collect_list(F.struct(*_SLOT_FIELDS, "start", "skipped", length)).alias("uses"))
+        )
 
         def cut(words: Column) -> Column:
-            def with_text(piece: Column) -> Column:
-                own = F.slice(words, piece["skipped"] + 1, piece["stop"] - piece["start"])
-                return piece.withField("text", F.array_join(own, ""))
+            def with_text(use: Column) -> Column:
+                own = F.slice(words, use["skipped"] + 1, use["length"])
+                return use.withField("text", F.array_join(own, ""))
 
-            return F.transform(self._pieces(), with_text)
+            return F.transform("uses", with_text)
 
-        # Repeated rows are cut to one before they are shuffled, and the join reuses that shuffle.
+        # Repeated rows are cut to one before they are shuffled.
         copy = F.row_number().over(Window.partitionBy("key").orderBy("doc_id")).alias("copy")
         texts = self._texts.select("key", "text", copy).where("copy = 1")
-        pieces = self._layout.join(texts, "key").select(
-            "source_id", "doc_id", F.inline(let(spaced_words(F.col("text")), cut))
-        )
-        in_order = F.sort_array(F.collect_list(F.struct("start", "doc_id", "text")))
-        packed = pieces.groupBy("source_id", "block").agg(in_order.alias("pieces"))
-
-        used = F.filter("pieces", lambda piece: piece["start"] < F.col("n_words"))
-        whole = F.array_join(used["text"], "\n\n")
-        shortened = F.array_join(F.slice(spaced_words(whole), 1, F.col("n_words")), "")
-        text = F.when(F.col("n_words") < self._recipe.block_words, shortened).otherwise(whole)
+        spaced_words = matches(F.col("text"), rf"{WORD}[\x20\x09-\x0D]*")
         return (
-            packed.join(self.slots, ["source_id", "block"])
+            wanted.join(texts, "key")
+            .select("doc_id", F.inline(let(spaced_words, cut)))
+            .repartition("shard")
+            .groupBy(*_SLOT_FIELDS)
+            .agg(F.sort_array(F.collect_list(F.struct("start", "doc_id", "text"))).alias("pieces"))
             .join(F.broadcast(self.sources), "source_id")
-            .withColumns({"doc_ids": used["doc_id"], "text": text})
+            .withColumn("doc_ids", F.col("pieces.doc_id"))
+            .withColumn("text", F.array_join("pieces.text", "\n\n"))
             .select("shard", "slot", "source", "epoch", "n_words", "doc_ids", "text")
-            .repartition("shard")
             .sortWithinPartitions("shard", "slot")
         )
