@@ -41,7 +41,9 @@ def document_key(*attributes: str) -> Column:
     """The key of a row, from its id, its text and any further columns that a result depends on."""
     content = [part for name in ("text", *attributes) for part in (F.isnull(name), F.col(name))]
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
-    return F.struct(rank.alias("rank"), F.xxhash64("doc_id", *content).alias("version"))
+    # The fields are nullable, like those of a stored key. A join of the two then needs no cast,
+    # which would make Spark shuffle rows again that are already partitioned by their key.
+    return F.struct(rank, F.xxhash64("doc_id", *content)).cast("struct<rank:long,version:long>")
 
 
 def unused_name() -> str:

@@ -1,8 +1,11 @@
 """The pipeline on a made-up corpus in which each stage has something to remove."""
 
 import random
+import re
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from jobgauge.sources.scratch import materialize
 from tests.llm.corpus import BLANKS, assert_passed_through, documents, prose
@@ -50,3 +53,13 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 
 def test_an_empty_corpus_gives_no_blocks(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [])).collect() == []
+
+
+class TestWithShuffledJoins:
+    @pytest.mark.parametrize("stage", ["near_duplicates", "source_mixing"])
+    def test_each_side_of_the_last_join_is_shuffled_by_key_once(self, spark_at_scale, stage):
+        docs = documents(spark_at_scale, [(1, "a b c d e f"), (2, "a b c d e f"), (3, "g h")])
+        result = dict(corpus_pipeline.STAGES)[stage](spark_at_scale, docs, "")
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(cast(" not in plan
+        assert len(re.findall(r"hashpartitioning\((?:key|_[0-9a-f]{32})#\d+, \d+\)", plan)) == 2
