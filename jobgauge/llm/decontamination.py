@@ -32,15 +32,14 @@ class Tolerance:
     """How far a copy may be from its item, and the share of such copies that must be found.
 
     An edit replaces, inserts or deletes a word. A copy may have ``edit_share`` edits per word of
-    the item, and ``max_edits`` in all. Closer copies are found more surely, exact ones always.
+    the item, however long that is. Closer copies are found more surely, exact ones always.
     """
 
     edit_share: float = 0.2
-    max_edits: int = 24
     recall: float = 0.99
 
     def __post_init__(self) -> None:
-        if not (0 <= self.edit_share < 0.5 and self.max_edits >= 0 and 0 < self.recall < 1):
+        if not (0 <= self.edit_share < 0.5 and 0 < self.recall < 1):
             raise ValueError(f"Not a usable tolerance: {self}")
 
 
@@ -54,7 +53,7 @@ def _shards(benchmark: DataFrame) -> Iterator[pa.Table]:
 
 
 def _copies(texts: DataFrame, items: pa.Table, id_type: str, tolerance: Tolerance) -> DataFrame:
-    index = build_index(items["text"], tolerance.edit_share, tolerance.max_edits, tolerance.recall)
+    index = build_index(items["text"], tolerance.edit_share, tolerance.recall)
     shard = texts.sparkSession.sparkContext.broadcast((index, items["item_id"].combine_chunks()))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

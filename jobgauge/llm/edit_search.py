@@ -5,11 +5,14 @@ writes down the current word, and a random bit of that word and step decides whe
 walks that an edit has thrown out of step soon fall back in, so a small edit distance becomes a
 small Hamming distance. A few sampled steps of the walk are then a locality-sensitive hash, which is
 repeated with new random bits until the recall is high enough (Zhang and Zhang, "EmbedJoin", 2017).
+
+The walks needed grow quickly with the edits, so a long item is hashed in pieces. A copy with at
+most some share of its words edited has a piece with at most that share. Pieces only say where to
+look: it is always the whole item that is verified.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,8 @@ from jobgauge.llm.words import BARE, Words, gram_hashes, split_words
 
 # Each sampled step reveals a whole word, so a few are enough to tell unrelated windows apart.
 SAMPLED_STEPS = 3
+# Longer items are hashed in pieces of nearly equal length, none longer than this.
+PIECE_WORDS = 120
 
 _WALKS_AT_ONCE = 2**15
 _WALKS_PER_TRIAL = 16
@@ -110,32 +115,49 @@ def _length_bit(length: int) -> np.uint64:
     return np.uint64(1 << length % 64)
 
 
-def build_index(texts: pa.ChunkedArray, edit_share: float, max_edits: int, recall: float) -> dict:
+def _allowed_edits(lengths: np.ndarray | int, edit_share: float) -> np.ndarray:
+    return np.round(edit_share * lengths, 9).astype(np.int64)
+
+
+def _pieces(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut items of these lengths into pieces: each one's item, offset in it, and length."""
+    counts = -(-lengths // PIECE_WORDS)
+    items = np.repeat(np.arange(len(lengths)), counts)
+    numbers = ranges(np.zeros_like(counts), counts)
+    offsets, ends = (n * lengths[items] // counts[items] for n in (numbers, numbers + 1))
+    return items, offsets, ends - offsets
+
+
+def build_index(texts: pa.ChunkedArray, edit_share: float, recall: float) -> dict:
     """Hash the items that are looked for. The index holds only plain values, to be broadcast."""
     words = split_words(texts, BARE)
-    lengths = np.diff(words.bounds)
+    items, offsets, lengths = _pieces(np.diff(words.bounds))
+    starts = words.bounds[items] + offsets
     bigram_lengths = np.zeros(_BIGRAM_CELLS, np.uint64)
-    for start, stop in pairwise(words.bounds.tolist()):
-        bigram_lengths[_bigram_cells(words.hashes[start:stop])] |= _length_bit(stop - start)
+    for start, length in zip(starts.tolist(), lengths.tolist()):
+        bigram_lengths[_bigram_cells(words.hashes[start : start + length])] |= _length_bit(length)
 
     tables = []
-    for length in np.unique(lengths[lengths > 0]).tolist():
-        items = np.flatnonzero(lengths == length)
-        edits = min(int(round(edit_share * length, 9)), max_edits)
+    for length in np.unique(lengths).tolist():
+        pieces = np.flatnonzero(lengths == length)
+        edits = int(_allowed_edits(length, edit_share))
         walks = range(walks_for_recall(length, edits, recall))
-        hashes = walk_hashes(words.hashes, words.bounds[items], length, walks).ravel()
+        hashes = walk_hashes(words.hashes, starts[pieces], length, walks).ravel()
         order = np.argsort(hashes)
-        tables.append((length, edits, walks, hashes[order], items[order // len(walks)]))
+        tables.append((length, edits, walks, hashes[order], pieces[order // len(walks)]))
     return {
         "words": words.hashes,
         "bounds": words.bounds,
+        "edits": _allowed_edits(np.diff(words.bounds), edit_share),
+        "piece_items": items,
+        "piece_offsets": offsets,
         "bigram_lengths": bigram_lengths,
         "tables": tables,
     }
 
 
 def _possible_starts(hits: np.ndarray, length: int, edits: int, words: int) -> np.ndarray:
-    """Where a copy could start, given the places of bigrams that items of this length have.
+    """Where a copy could start, given the places of bigrams that pieces of this length have.
 
     An edit destroys two bigrams at most, so skipping windows with too few of them loses nothing.
     """
@@ -149,8 +171,8 @@ def _possible_starts(hits: np.ndarray, length: int, edits: int, words: int) -> n
 
 
 def _collisions(words: np.ndarray, starts: np.ndarray, table: tuple) -> np.ndarray:
-    """The distinct (item, start) whose hashes agree in some walk, as rows in that order."""
-    length, _, walks, known, items = table
+    """The distinct (piece, start) whose hashes agree in some walk, as rows in that order."""
+    length, _, walks, known, pieces = table
     found = [np.empty(0, np.int64)]
     step = max(_WALKS_AT_ONCE // len(walks), 1)
     for first in range(0, len(starts), step):
@@ -159,20 +181,22 @@ def _collisions(words: np.ndarray, starts: np.ndarray, table: tuple) -> np.ndarr
         agreeing = np.flatnonzero(known.take(lowest, mode="clip") == hashes)
         sharing = np.searchsorted(known, hashes[agreeing], "right") - lowest[agreeing]
         windows = np.repeat(starts[first + agreeing // len(walks)], sharing)
-        found.append(np.unique(items[ranges(lowest[agreeing], sharing)] << 32 | windows))
+        found.append(np.unique(pieces[ranges(lowest[agreeing], sharing)] << 32 | windows))
     return np.column_stack(np.divmod(np.sort(np.concatenate(found)), 2**32))
 
 
-def _stretches(collisions: np.ndarray, bounds: np.ndarray, length: int, edits: int) -> list[list]:
-    """Widen colliding windows within their text and merge them: (item, text, start, stop)."""
-    items, starts = collisions.T
+def _stretches(index: dict, collisions: np.ndarray, bounds: np.ndarray) -> list[list]:
+    """Widen colliding windows to whole items within their text, merged: (item, text, low, high)."""
+    pieces, starts = collisions.T
+    items = index["piece_items"][pieces]
     texts = np.searchsorted(bounds, starts, "right") - 1
-    lows = np.maximum(starts - 2 * edits, bounds[texts])
-    highs = np.minimum(starts + length + 2 * edits, bounds[texts + 1])
+    origins, slack = starts - index["piece_offsets"][pieces], 2 * index["edits"][items]
+    lows = np.maximum(origins - slack, bounds[texts])
+    highs = np.minimum(origins + np.diff(index["bounds"])[items] + slack, bounds[texts + 1])
     merged: list[list] = []
-    for stretch in np.column_stack([items, texts, lows, highs]).tolist():
+    for stretch in np.column_stack([items, texts, lows, highs])[np.lexsort((lows, items))].tolist():
         if merged and merged[-1][:2] == stretch[:2] and merged[-1][3] > stretch[2]:
-            merged[-1][3] = stretch[3]
+            merged[-1][3] = max(merged[-1][3], stretch[3])
         else:
             merged.append(stretch)
     return merged
@@ -183,16 +207,19 @@ def search(index: dict, words: Words) -> Iterator[tuple[int, int, int, int, int]
     bigram_lengths = index["bigram_lengths"][_bigram_cells(words.hashes)]
     hits = np.flatnonzero(bigram_lengths)
     bigram_lengths = bigram_lengths[hits]
+    collisions = [np.empty((0, 2), np.int64)]
     for table in index["tables"]:
         length, edits = table[:2]
         own_hits = hits[bigram_lengths & _length_bit(length) != 0]
         starts = _possible_starts(own_hits, length, edits, len(words.hashes))
-        collisions = _collisions(words.hashes, starts, table)
-        for item, text, low, high in _stretches(collisions, words.bounds, length, edits):
-            pattern = index["words"][index["bounds"][item] :][:length].tolist()
-            stretch = words.hashes[low:high].tolist()
-            distance, end = best_match(pattern, stretch)
-            if distance <= edits:
-                _, size = best_match(pattern[::-1], stretch[:end][::-1])
-                stop = low + end - int(words.bounds[text])
-                yield text, item, distance, stop - size, stop
+        collisions.append(_collisions(words.hashes, starts, table))
+    for item, text, low, high in _stretches(index, np.concatenate(collisions), words.bounds):
+        (first, last), edits = index["bounds"][item : item + 2], index["edits"][item]
+        if high - low < last - first - edits:
+            continue
+        pattern, stretch = index["words"][first:last].tolist(), words.hashes[low:high].tolist()
+        distance, end = best_match(pattern, stretch)
+        if distance <= edits:
+            _, size = best_match(pattern[::-1], stretch[:end][::-1])
+            stop = low + end - int(words.bounds[text])
+            yield text, item, distance, stop - size, stop

@@ -43,13 +43,36 @@ def test_recall_is_reached_at_the_most_edits_and_nothing_else_is_reported():
         prose(rng, rng.randrange(9)) + edited(rng, item, len(item) // 5 + n % 3) + prose(rng, n % 2)
         for n, item in enumerate(items)
     ]
-    index = build_index(pa.array(map(" ".join, items)), 0.2, 24, 0.99)
+    index = build_index(pa.array(map(" ".join, items)), 0.2, 0.99)
     found = {row[:3] for row in search(index, split_words(pa.array(map(" ".join, texts)), BARE))}
     closest = [min(distances_by_end(item, text)) for item, text in zip(items, texts)]
     expected = {(n, n, edits) for n, edits in enumerate(closest) if edits <= len(items[n]) // 5}
     assert found <= expected and len(found) >= 0.98 * len(expected) > 200
 
 
+def test_long_items_may_have_a_fifth_of_their_words_edited(spark):
+    rng = random.Random(0)
+    items, texts = [], []
+    for length in (121, 125, 300, 600):
+        fifth = length // 5
+        for n in range(15):
+            item = prose(rng, length, 10**6)
+            spread = ["other" if place % 5 == 4 else word for place, word in enumerate(item)]
+            # Made-up corruptions: the first three are just close enough, the next two just not.
+            copies = [spread, item[fifth:], item[:-fifth], spread[1:], item[fifth + 1 :]]
+            copy = copies[n] if n < len(copies) else edited(rng, item, fifth)
+            items.append(item)
+            texts.append(prose(rng, n % 3 * 20) + copy + prose(rng, n % 2 * 20))
+    leaks = find_leaks(
+        documents(spark, enumerate(map(" ".join, texts))),
+        benchmark(spark, *enumerate(map(" ".join, items))),
+    )
+    closest = [min(distances_by_end(item, text)) for item, text in zip(items, texts)]
+    expected = [(n, n, edits) for n, edits in enumerate(closest) if edits <= len(items[n]) // 5]
+    assert 52 <= len(expected) < len(items)
+    assert bag(leaks, "doc_id", "item_id", "edits") == Counter(expected)
+
+
 def test_copies_are_located_in_odd_rows_and_across_shards(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "SHARD_BYTES", 2000)
     rng = random.Random(0)
