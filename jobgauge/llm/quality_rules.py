@@ -30,21 +30,29 @@ _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 class Rule:
     """A SQL ratio of a document's counts that must not be far above, or below, that of its peers.
 
-    ``min_spread`` stands in for a smaller interquartile range, so that peers without any symbol,
-    say, don't rule out the first one.
+    If the ratio counts occurrences, ``step`` is SQL for what one of them adds to it. Quartiles say
+    nothing about what most peers lack, and peers without any symbol mustn't rule out the first one.
+    Where occurrences vary in size, ``by_chance`` is SQL for the peers whose ratio is still chance.
     """
 
     name: str
     ratio: str
-    min_spread: float
+    step: str | None = None
     two_sided: bool = False
+    by_chance: str | None = None
 
 
 RULES = (
-    Rule("word_length", "word_chars / n_words", min_spread=0.6, two_sided=True),
-    Rule("symbols", "n_symbols / n_words", min_spread=0.03),
-    Rule("duplicate_lines", "n_dup_lines / n_lines", min_spread=0.15),
-    Rule("repeated_words", "n_repeat_words / n_words", min_spread=0.12),
+    Rule("word_length", "word_chars / n_words", two_sided=True),
+    Rule("symbols", "n_symbols / n_words", step="1 / n_words"),
+    Rule("duplicate_lines", "n_dup_lines / n_lines", step="1 / (n_lines + 1)"),
+    # The smallest repeat is three words, twice, but a single one may be a whole line.
+    Rule(
+        "repeated_words",
+        "n_repeat_words / n_words",
+        step="6 / n_words",
+        by_chance=f"100 * n_repeat_words <= {MAX_REPEAT_PERCENT} * n_words",
+    ),
 )
 
 
@@ -52,6 +60,10 @@ RULES = (
 class Fences:
     """Limits lie ``width`` interquartile ranges outside the quartiles.
 
+    For a rule with a step, up to ``width`` occurrences count as chance. Its limit is at least the
+    ``tail`` quantile of the peers that have no more than that, and at least the median peer's step.
+    A document breaks it by having more than ``width`` occurrences too many.
+
     A language and source with fewer than ``min_peers`` distinct texts takes the limits of its whole
     language, and failing that of the corpus. Quartiles are off by 1 / ``accuracy`` in rank at most.
     """
@@ -60,6 +72,7 @@ class Fences:
     width: float = 3.0
     min_peers: int = 50
     accuracy: int = 10_000
+    tail: float = 0.99
 
 
 def _words_in_repeats(trigrams: Column) -> Column:
@@ -124,10 +137,18 @@ def adaptive_limits(statistics: DataFrame, fences: Fences = Fences()) -> DataFra
     """
 
     def fence(rule: Rule) -> Column:
-        quartiles = F.percentile_approx(F.expr(rule.ratio), [0.25, 0.75], fences.accuracy)
-        margin = fences.width * F.greatest(quartiles[1] - quartiles[0], F.lit(rule.min_spread))
+        ratio = F.expr(rule.ratio)
+        quartiles = F.percentile_approx(ratio, [0.25, 0.75], fences.accuracy)
+        margin = fences.width * (quartiles[1] - quartiles[0])
         low = quartiles[0] - margin if rule.two_sided else F.lit(float("-inf"))
-        return F.struct(low.alias("low"), (quartiles[1] + margin).alias("high")).alias(rule.name)
+        high = quartiles[1] + margin
+        if rule.step:
+            step = F.when(F.col("n_words") >= MIN_WORDS, F.expr(rule.step))
+            has_few = F.rint(ratio / step) <= fences.width
+            by_chance = step.isNotNull() & F.expr(rule.by_chance) if rule.by_chance else has_few
+            tail = F.percentile_approx(F.when(by_chance, ratio), fences.tail, fences.accuracy)
+            high = F.greatest(high, tail, F.percentile_approx(step, 0.5, fences.accuracy))
+        return F.struct(low.alias("low"), high.alias("high")).alias(rule.name)
 
     texts = statistics.where("n_words > 0").drop("key", "doc_id").distinct()
     sketched = materialize(
@@ -152,8 +173,10 @@ def _verdicts(docs: DataFrame, fences: Fences) -> DataFrame:
     limits = materialize(adaptive_limits(statistics, fences).select(peers, "limits"))
 
     def name_if_broken(rule: Rule) -> Column:
-        ratio, limit = F.when(F.col("n_words") > 0, F.expr(rule.ratio)), F.col("limits")[rule.name]
-        return F.when((ratio < limit["low"]) | (ratio > limit["high"]), rule.name)
+        has_words, limit = F.col("n_words") > 0, F.col("limits")[rule.name]
+        ratio, step = (F.when(has_words, F.expr(sql)) for sql in (rule.ratio, rule.step or "0"))
+        is_above = ratio > limit["high"] + fences.width * step
+        return F.when((ratio < limit["low"]) | is_above, rule.name)
 
     base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     return (
@@ -170,7 +193,7 @@ def quality_verdicts(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
 
     The counts, over the whole text, are words, their characters, markup symbols, lines that repeat
     an earlier one, and words inside a repeated three-word run. A document is kept unless it is too
-    short or mostly repeats (``base_failed``), or lies beyond a limit; one exactly on it stays.
+    short or mostly repeats (``base_failed``), or lies beyond a fence; one exactly on it stays.
 
     A null or empty text counts zero of everything and fails the base rule. A null language or
     source is a group like any other. Repeated rows each get a row.

@@ -37,6 +37,32 @@ def test_an_empty_table_has_no_verdicts(spark):
     assert quality_verdicts(documents(spark, [])).collect() == []
 
 
+def test_margins_come_from_the_peers(spark):
+    rng = random.Random(0)
+
+    def page(letters=600, symbols=0, repeats=0, size=100) -> str:
+        """Made-up words with so many letters in all, some marked up and some said again."""
+        sizes = [(letters + n) // size for n in range(size)]
+        own = ["".join(rng.choices("abcdefghij", k=length)) for length in sizes]
+        for place in range(repeats, repeats + symbols):
+            own[place] = "#" + own[place][1:]
+        return " ".join(own[: size - repeats] + own[:repeats])
+
+    rows = [(0, page(595 + n % 11), "en", "even") for n in range(100)]
+    # Most of these have no symbol or repeat either, so that only their tail tells them apart.
+    rows += [(0, page(550 + n), "en", "varied") for n in range(90)]
+    rows += [(0, page(300, 3, 9, size=50), "en", "varied") for _ in range(10)]
+    rows += [(0, page(repeats=14 * (n < 5)), "en", "footers") for n in range(100)]
+    probes = [page(letters=700), page(letters=500), page(symbols=8), page(repeats=15)]
+    probes += [page(symbols=1, repeats=3), page(30_000, symbols=10, size=5000)]
+    for source in ("even", "varied"):
+        rows += [(n, text, "en", source) for n, text in enumerate(probes, 1)]
+
+    kept = filter_by_quality(documents(spark, rows))
+    rejected = Counter((row[0], row[3]) for row in rows) - bag(kept, "doc_id", "source")
+    assert rejected == Counter((n, "even") for n in (1, 2, 3, 4))
+
+
 class TestWithShuffledAndSaltedJoins:
     def test_limits_follow_language_and_source(self, spark_at_scale):
         rng = random.Random(0)
