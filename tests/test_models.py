@@ -286,6 +286,16 @@ def test_rivals_are_nearly_the_closest_and_their_similarity_is_exact(sample, sam
     assert found.rival_company_id.nunique().equals(best.count())
     assert found.similarity.is_monotonic_decreasing.all()
     assert (found.similarity.sum() >= 0.9 * best.sum()).mean() >= 0.99
+    assert found.similarity.sum().to_numpy() == pytest.approx(best.sum().to_numpy())
+
+
+def test_the_closest_rival_is_found_though_it_is_no_titles_champion(spark):
+    titles = {0: ["cook", "nurse"], 1: ["cook", "nurse"]}
+    titles |= {n: [titles[0][n % 2]] * 3 + [f"trade {n}"] * 2 for n in range(2, 62)}
+    rows = [(f"{n}-{k}", n, title) for n, own in titles.items() for k, title in enumerate(own)]
+    postings = spark.createDataFrame(rows, "job_post_id string, company_id long, title string")
+    closest = employer_rivals(postings).where("company_id < 2 AND position = 1").collect()
+    assert sorted(map(tuple, closest)) == [(0, 1, 1, pytest.approx(1)), (1, 1, 0, pytest.approx(1))]
 
 
 def test_role_families_are_few_and_cover_the_postings(sample, truth):
