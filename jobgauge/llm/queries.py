@@ -7,9 +7,11 @@ from itertools import cycle, islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobgauge.llm.byte_bpe import ByteBpe, packed_ids
 from jobgauge.llm.credentials import with_credentials
 from jobgauge.llm.decontamination import flag_contaminated
 from jobgauge.llm.documents import read_corpus_table, text_or_empty
+from jobgauge.llm.lexical_search import Bm25, search
 from jobgauge.llm.line_dedup import remove_similar_lines
 from jobgauge.llm.mixing import Mixture, Recipe
 from jobgauge.llm.near_duplicates import near_duplicate_groups
@@ -21,8 +23,11 @@ from jobgauge.llm.token_counts import count_tokens
 
 MIX_RECIPE = Recipe(budget=1.5, max_epochs=2)
 CONTEXT_TOKENS = 2048
-# The tokenizer, in the folder that the environment variable TOKENIZER_DIR names.
+# The tokenizers, in the folder that the environment variable TOKENIZER_DIR names.
 TOKENIZER_FILE = "word_bpe_49k.json"
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+# Benchmark text may sit inside a long page, so length counts for less than usual.
+SEARCH_SCORING = Bm25(k1_tenths=12, b_percent=25)
 # The Spark setting that holds the key for surrogates. The fallback is public, so only for trials.
 SECRET_SETTING, TRIAL_SECRET = "spark.jobgauge.surrogates.secret", "trial"
 
@@ -95,7 +100,7 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the runs of sentences that occurred before."""
+    """Each document without the runs of sentences, and long runs of words, that occurred before."""
     return remove_repeated_spans(_texts(spark, folder))
 
 
@@ -114,3 +119,20 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
         f"chars_within_{CONTEXT_TOKENS}",
     )
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of byte-level tokens, and digests of its ids and of their decoding."""
+    tokenizer = ByteBpe(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
+    return tokenizer.decode(tokenizer.encode(_texts(spark, folder))).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(packed_ids("token_ids"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that are lexically closest to each benchmark item."""
+    benchmark = read_corpus_table(spark, folder, "benchmark")
+    return search(_texts(spark, folder), benchmark, k=20, scoring=SEARCH_SCORING)

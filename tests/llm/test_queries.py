@@ -3,14 +3,18 @@
 import hashlib
 import os
 import re
+import struct
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from jobgauge.definitions import definition
 from jobgauge.llm import queries
+from jobgauge.llm.byte_bpe import SPLIT_PATTERN
+from jobgauge.llm.piece_model import read_ranks
 from tests.comparing import assert_matches_sql, connect
 from tests.llm.test_credentials import strong_parts
 
@@ -94,3 +98,19 @@ def test_token_counts_equal_the_librarys(spark, sample_folder, texts):
         text = texts[row.doc_id]
         tokens = len(library.encode(text, add_special_tokens=False))
         assert row[1:4] == (len(text.encode()), tokens, tokens > 2048)
+
+
+def test_byte_level_digests_equal_the_librarys(spark, sample_folder, texts):
+    ranks = read_ranks(str(Path(os.environ["TOKENIZER_DIR"], queries.RANK_FILE)))
+    library = Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rows = queries.byte_bpe_round_trip(spark, sample_folder).collect()
+    assert len(rows) == len(texts)
+    for doc_id, *found in rows:
+        ids = library.encode_ordinary(texts[doc_id])
+        contents = struct.pack(f"<{len(ids)}I", *ids), texts[doc_id].encode()
+        assert found == [len(ids), *(hashlib.sha256(own).hexdigest() for own in contents)]
+
+
+def test_benchmark_neighbours_match_their_definition(spark, sample_folder):
+    neighbours = queries.benchmark_neighbours(spark, sample_folder)
+    assert_matches_sql(neighbours, definition("benchmark_neighbours"), sample_folder)
