@@ -19,13 +19,14 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, normalizers, pre_tokenizers
 
 from jobgauge.llm.arrays import SLICE_BYTES, bounds_of, chunks, text_slices
-from jobgauge.llm.documents import text_or_empty
+from jobgauge.llm.documents import text_or_empty, unused_name
 from jobgauge.llm.piece_model import read_ranks, serialize_model, spell, unspell
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, signs and white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _IDS = pa.list_(pa.int32())
+_ROUND_TRIP = ("packed_ids", "decoded")
 
 
 @cache
@@ -41,6 +42,12 @@ def _lengths(lists: pa.Array) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy()
 
 
+def _packed(ids: pa.Array) -> pa.Array:
+    offsets = pa.array(4 * bounds_of(_lengths(ids)), pa.int32())
+    data = pa.py_buffer(ids.flatten().to_numpy().astype("<i4", copy=False))
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, offsets.buffers()[1], data])
+
+
 class Codec:
     """Encodes and decodes arrays of texts with one serialised model."""
 
@@ -91,6 +98,11 @@ class Codec:
             parts.append(pc.binary_join(listed, b""))
         return pa.concat_arrays(parts)
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids as bytes, and what they decode to."""
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([_packed(ids), self.decode(ids)], _ROUND_TRIP)
+
 
 class ByteBpe:
     """The tokenizer of a ``.tiktoken`` rank file, which only the submitting machine has to see.
@@ -137,14 +149,14 @@ class ByteBpe:
         ids = F.col("token_ids").try_cast("array<int>")
         return encoded.withColumn("decoded", self._apply(Codec.decode, ids, "binary"))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """``encode`` and ``decode`` in one Python stage, to write training files and verify them.
 
-def _pack_ids(ids: pa.Array) -> pa.Array:
-    offsets = (4 * bounds_of(_lengths(ids))).astype(np.int32)
-    data = ids.flatten().to_numpy().astype("<u4")
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(ids), buffers)
-
-
-def packed_ids(token_ids: Column | str) -> Column:
-    """The result of ``encode`` as little-endian 32-bit numbers, the layout of training files."""
-    return F.arrow_udf(_pack_ids, "binary")(token_ids)
+        Adds ``packed_ids``, the ids as little-endian 32-bit numbers, and their ``decoded`` bytes.
+        """
+        both, result_type = unused_name(), "struct<packed_ids: binary, decoded: binary>"
+        return (
+            docs.withColumn(both, self._apply(Codec.round_trip, text_or_empty(), result_type))
+            .withColumns({name: F.col(both)[name] for name in _ROUND_TRIP})
+            .drop(both)
+        )

@@ -7,7 +7,7 @@ from itertools import cycle, islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobgauge.llm.byte_bpe import ByteBpe, packed_ids
+from jobgauge.llm.byte_bpe import ByteBpe
 from jobgauge.llm.credentials import with_credentials
 from jobgauge.llm.decontamination import flag_contaminated
 from jobgauge.llm.documents import read_corpus_table, text_or_empty
@@ -124,10 +124,10 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of byte-level tokens, and digests of its ids and of their decoding."""
     tokenizer = ByteBpe(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    return tokenizer.decode(tokenizer.encode(_texts(spark, folder))).select(
+    return tokenizer.round_trip(_texts(spark, folder)).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids("token_ids"), 256).alias("ids_sha256"),
+        F.expr("octet_length(packed_ids) DIV 4 AS n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

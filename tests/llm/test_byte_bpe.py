@@ -12,7 +12,7 @@ import pytest
 import tiktoken
 from sentencepiece import SentencePieceProcessor
 
-from jobgauge.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, packed_ids
+from jobgauge.llm.byte_bpe import SPLIT_PATTERN, ByteBpe
 from jobgauge.llm.piece_model import read_ranks, serialize_model, spell, unspell
 from tests.llm.corpus import BLANKS, assert_passed_through, bag, documents, prose
 
@@ -94,12 +94,13 @@ def test_columns_pass_through_and_texts_are_encoded_once_without_a_shuffle(spark
     docs = documents(spark, [(1, "abc"), (2, None)])
     encoded = tokenizer.encode(docs.selectExpr("*", "'mine' AS token_ids"))
     assert_passed_through(tokenizer.decode(encoded), "token_ids", "decoded")
-    expected = Counter([(struct.pack("<2I", 70_000, 99),), (b"",)])
-    assert bag(encoded, packed_ids("token_ids")) == expected
+    assert_passed_through(tokenizer.round_trip(docs), "packed_ids", "decoded")
+    expected = Counter([(struct.pack("<2I", 70_000, 99), b"abc"), (b"", b"")])
+    assert bag(tokenizer.round_trip(docs), "packed_ids", "decoded") == expected
 
-    both = tokenizer.decode(tokenizer.encode(spark.range(3).selectExpr("string(id) AS text")))
-    plan = both.select("decoded", packed_ids("token_ids"))._jdf.queryExecution().executedPlan()
-    assert plan.toString().count("run(") == 2 and "Exchange" not in plan.toString()
+    both = tokenizer.round_trip(spark.range(3).selectExpr("string(id) AS text"))
+    plan = both._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("run(") == 1 and "Exchange" not in plan
     assert tokenizer.decode(tokenizer.encode(documents(spark, []))).collect() == []
 
 
