@@ -1,75 +1,129 @@
-"""Postings condensed into weighted cells, so that many filters can be applied to them cheaply.
+"""Postings condensed into the cells that some filters can tell apart, and measured from those.
 
-Rows that no filter can tell apart share a cell. An id whose rows all lie in one cell passes or
-fails a filter as a whole, so such ids need only be counted. The others keep their id, and each of
-them still counts once in a group, however many of its cells are kept.
+The ends of the filters' ranges cut salary, experience and date into intervals, so the number of
+cells depends on the filters and not on the postings. Three tables describe them, each keyed by no
+more than it needs: their sums, the histograms behind their medians, and bitmaps of what has to be
+counted once however many cells hold it.
+
+An id whose rows are all alike passes or fails a filter as a whole, and is simply summed. The few
+others are *split*: they are numbered, and counted through bitmaps.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobgauge.analysis.filters import AXES, Filters, coordinates
 from jobgauge.analysis.market import Market
 from jobgauge.analysis.measures import (
     Measure,
     Median,
     Postings,
+    Total,
     finish,
     median_input,
     named_parts,
     per_posting,
 )
+from jobgauge.operators.bitmaps import MEMBER_COUNT, merge_words, pack_members
 from jobgauge.operators.joins import lookup_join
-from jobgauge.operators.order_statistics import doubled_medians
+from jobgauge.operators.numbering import unique_ids
 from jobgauge.schema import CATEGORY_NAME, POSTING_ID
+from jobgauge.session import run_together
 from jobgauge.sources.scratch import materialize
 
+CELL = ("group", *AXES)
+
 
-def posting_variants(postings: DataFrame, by: Sequence[str], *values: Column) -> DataFrame:
-    """One row per id and combination of ``by``, with its ``copies`` and the aggregated ``values``.
+def posting_variants(market: Market, by: Sequence[str], *values: Column) -> DataFrame:
+    """A row per categorised id, place on the axes and ``by``, with its ``copies`` and ``values``.
 
-    ``split_id`` is the id if it has several such rows, and else null.
+    ``names`` has the category name of each of its links, sorted. ``split`` is a number of its own
+    if the id has several such rows, and else null.
     """
-    copies = F.count("*").alias("copies")
-    variants = materialize(postings.groupBy(POSTING_ID, *by).agg(copies, *values))
-    split = variants.groupBy(POSTING_ID).count().where("count > 1")
-    split = materialize(split.selectExpr(POSTING_ID, f"{POSTING_ID} AS split_id"))
-    return lookup_join(variants, split, POSTING_ID, "left")
+    placed = market.postings.withColumns(coordinates()).groupBy(POSTING_ID, *AXES, *by)
+    variants = materialize(placed.agg(F.count("*").alias("copies"), *values))
+    split = variants.groupBy(POSTING_ID).count().where("count > 1").drop("count")
+    ids = market.links.name_lists().join(unique_ids(split, "split"), POSTING_ID, "left")
+    return materialize(lookup_join(variants, ids, POSTING_ID).drop(POSTING_ID))
+
+
+def by_kind(rows: DataFrame, columns: Mapping[str, str], output: str) -> DataFrame:
+    """Each row once per named SQL expression that isn't null there: its ``kind`` and value."""
+    listed = ", ".join(f"'{name}', bigint({value})" for name, value in columns.items())
+    stacked = rows.selectExpr("*", f"stack({len(columns)}, {listed}) AS (kind, {output})")
+    return stacked.where(F.isnotnull(output))
 
 
 class Cells:
-    """The cells of a market for some measures. Filters may read the category and columns ``by``."""
+    """The cells of a market under some filters, for some measures. Totals are of whole numbers."""
 
-    def __init__(self, market: Market, by: Sequence[str], measures: Mapping[str, Measure]):
+    def __init__(self, market: Market, filters: Filters, measures: Mapping[str, Measure]):
         self._measures, self._parts = measures, named_parts(measures)
-        self._inputs = {n: median_input(p) for p, n in self._parts.items() if isinstance(p, Median)}
-        self._additive = {n: p for p, n in self._parts.items() if n not in self._inputs}
-
-        alike = [*by, *self._inputs]
-        values = (per_posting(part).alias(name) for name, part in self._additive.items())
-        variants = posting_variants(market.postings.withColumns(self._inputs), alike, *values)
+        self._counts, self._totals, self._medians = (
+            {name: part for part, name in self._parts.items() if isinstance(part, kind)}
+            for kind in (Postings, Total, Median)
+        )
+        for name, median in self._medians.items():
+            market = market.with_column(name, median_input(median))
+        values = [per_posting(part).alias(n) for n, part in (self._counts | self._totals).items()]
+        self._boxes, variants = run_together(
+            market.sparkSession,
+            lambda: filters.by_category(market.links.categories),
+            lambda: posting_variants(market, list(self._medians), *values),
+        )
         # Two category ids with one name double a posting's sums, but don't make it two postings.
-        pairs = market.links.attach(variants).groupBy(POSTING_ID, "split_id", CATEGORY_NAME, *alike)
-        per_id = pairs.agg(*self._sums(counted_once=F.lit(True)))
-        self.rows = per_id.groupBy("split_id", CATEGORY_NAME, *alike).agg(*self._sums())
-
-    def _sums(self, counted_once: Column | None = None) -> list[Column]:
-        def total(name: str) -> Column:
-            if counted_once is not None and isinstance(self._additive.get(name), Postings):
-                summed = F.coalesce(F.sum(name), F.lit(0))
-                return F.when(counted_once, F.least(summed, F.lit(1))).otherwise(summed)
-            return F.sum(name)
-
-        return [total(name).alias(name) for name in ("copies", *self._additive)]
-
-    def summarize(self, kept: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The measures per group of ``keys``, from some of the ``rows``, which are read once."""
-        reduced = materialize(kept.groupBy(*keys, "split_id", *self._inputs).agg(*self._sums()))
-        per_id = reduced.groupBy(*keys, "split_id").agg(*self._sums(F.isnotnull("split_id")))
-        groups = per_id.groupBy(*keys).agg(*self._sums())
-        if inputs := {name: F.col(name) for name in self._inputs}:
-            medians = doubled_medians(reduced, keys, inputs, weight="copies")
-            groups = groups.join(medians, list(keys), "left")
-        columns = (finish(m, self._parts).alias(name) for name, m in self._measures.items())
-        return groups.select(*keys, *columns)
+        pairs = variants.selectExpr("*", "posexplode(names) AS (link, group)")
+        pairs = pairs.withColumn("is_first", F.expr("NOT group <=> get(names, link - 1)"))
+        self._pairs = self._boxes.snap(pairs.drop("names", "link"))
+
+    def sums(self) -> DataFrame:
+        """Per cell, its ``copies``, its unsplit ids, and each total with the values that it has."""
+        unsplit = "count_if(is_first AND split IS NULL AND {0} IS NOT NULL) AS {0}"
+        return self._pairs.groupBy(*CELL).agg(
+            *(F.sum(name).alias(name) for name in ("copies", *self._totals)),
+            *(F.count(name).alias(f"{name}_values") for name in self._totals),
+            *(F.expr(unsplit.format(name)) for name in self._counts),
+        )
+
+    def histograms(self) -> DataFrame:
+        """Per cell and median, the ``copies`` of each ``value``."""
+        values = by_kind(self._pairs, {name: name for name in self._medians}, "value")
+        return values.groupBy(*CELL, "kind", "value").agg(F.sum("copies").alias("copies"))
+
+    def split_ids(self) -> DataFrame:
+        """Per cell and count of postings, a bitmap of the split ids that it has."""
+        counted = {name: f"IF({name} IS NULL, NULL, split)" for name in self._counts}
+        members = by_kind(self._pairs.where("split IS NOT NULL"), counted, "member")
+        return pack_members(members, [*CELL, "kind"])
+
+    def _measure_sums(self) -> DataFrame:
+        cells = self.sums()
+        return self._boxes.sums(cells, cells.drop(*CELL).columns)
+
+    def _measure_medians(self) -> DataFrame:
+        middles = self._boxes.doubled_medians(self.histograms()).groupBy("group", "box")
+        own = "max(IF(kind = '{0}', middles, NULL)) AS {0}"
+        return middles.agg(*(F.expr(own.format(name)) for name in self._medians))
+
+    def _measure_split_ids(self) -> DataFrame:
+        words = merge_words(self._boxes.members(self.split_ids()), ["group", "box", "kind"])
+        own = f"sum(IF(kind = '{{0}}', {MEMBER_COUNT}, 0)) AS {{0}}_split"
+        return words.groupBy("group", "box").agg(*(F.expr(own.format(n)) for n in self._counts))
+
+    def summarize(self) -> DataFrame:
+        """The measures per ``filter_id`` and category in which that filter keeps a posting."""
+        steps = [self._measure_sums]
+        steps += [self._measure_medians] if self._medians else []
+        steps += [self._measure_split_ids] if self._counts else []
+        answers = run_together(self._pairs.sparkSession, *steps)
+        groups = reduce(lambda left, right: left.join(right, ["group", "box"], "left"), answers)
+        whole = {name: f"{name} + coalesce({name}_split, 0)" for name in self._counts}
+        whole |= {name: f"IF({name}_values > 0, {name}, NULL)" for name in self._totals}
+        return groups.withColumns({name: F.expr(sql) for name, sql in whole.items()}).select(
+            F.col("box").alias("filter_id"),
+            F.col("group").alias(CATEGORY_NAME),
+            *(finish(measure, self._parts).alias(name) for name, measure in self._measures.items()),
+        )

@@ -43,13 +43,17 @@ class CategoryLinks:
         """``attach`` for rows that are already reduced to a few per id, so that no id is hot."""
         return self.attach(ids, hot={})
 
-    def name_sets(self) -> DataFrame:
-        """Per linked id, its distinct category ``names`` as a sorted array."""
+    def name_lists(self) -> DataFrame:
+        """Per linked id, the category ``names`` of its links as a sorted array."""
         return (
             lookup_join(self.bridge, self.categories, "category_id")
             .groupBy(POSTING_ID)
-            .agg(F.sort_array(F.collect_set(CATEGORY_NAME)).alias("names"))
+            .agg(F.sort_array(F.collect_list(CATEGORY_NAME)).alias("names"))
         )
 
+    def name_sets(self) -> DataFrame:
+        """``name_lists`` with each name once."""
+        return self.name_lists().withColumn("names", F.array_distinct("names"))
+
     def _ids(self) -> DataFrame:
         return self.bridge.drop("category_order")

@@ -1,7 +1,5 @@
 """Headline numbers, the choices that the category filter offers, and what filters hide."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,22 +19,24 @@ def category_names(market: Market) -> DataFrame:
     return with_position(names, [CATEGORY_NAME])
 
 
-def headline_numbers(pairs: DataFrame, companies: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per group, the distinct postings, category names and known employers, and the date span.
+def dataset_summary(
+    market: Market, companies: DataFrame, selection: Selection | None = None
+) -> DataFrame:
+    """One row with the distinct postings, category names and known employers, and the date span.
 
-    A pair has the dates ``earliest`` and ``latest``, and may stand for some ``unnamed_postings``
-    instead of having an id. The three distinct counts share one pass. Employer names are looked up
-    after it, when only one row per employer is left.
+    Uncategorised postings count only without a selection. The three distinct counts share one
+    pass. Employer names are looked up after it, when only one row per employer is left.
     """
+    pairs = market.select(selection).pairs() if selection else market.pairs(keep_uncategorised=True)
     counted = [POSTING_ID, CATEGORY_NAME, "company_id"]
     span = [F.min("earliest").alias("earliest"), F.max("latest").alias("latest")]
     return (
-        pairs.groupingSets([[*keys, column] for column in counted], *keys, *counted)
-        .agg(F.expr(f"IF(grouping({POSTING_ID}) = 0, sum(unnamed_postings), 0) AS unnamed"), *span)
-        .groupBy(*keys, CATEGORY_NAME, "company_id")
-        .agg((F.count(POSTING_ID) + F.sum("unnamed")).alias("postings"), *span)
+        pairs.selectExpr("*", "new_posting_date AS earliest", "new_posting_date AS latest")
+        .groupingSets([[column] for column in counted], *counted)
+        .agg(*span)
+        .groupBy(CATEGORY_NAME, "company_id")
+        .agg(F.count(POSTING_ID).alias("postings"), *span)
         .join(companies, "company_id", "left")
-        .groupBy(*keys)
         .agg(
             F.coalesce(F.sum("postings"), F.lit(0)).alias("total_unique_job_postings"),
             F.count(CATEGORY_NAME).alias("total_categories"),
@@ -47,15 +47,6 @@ def headline_numbers(pairs: DataFrame, companies: DataFrame, keys: Sequence[str]
     )
 
 
-def dataset_summary(
-    market: Market, companies: DataFrame, selection: Selection | None = None
-) -> DataFrame:
-    """One row of ``headline_numbers``. Uncategorised postings count only without a selection."""
-    pairs = market.select(selection).pairs() if selection else market.pairs(keep_uncategorised=True)
-    dates = "new_posting_date AS earliest", "new_posting_date AS latest"
-    return headline_numbers(pairs.selectExpr("*", *dates, "0 AS unnamed_postings"), companies)
-
-
 def filter_losses(market: Market, selection: Selection) -> DataFrame:
     """Per category, the postings that a selection's ranges hide, together and each on its own.
 

@@ -1,7 +1,7 @@
 """Reports for a whole table of saved dashboard settings at once.
 
-The settings stay a table. Selections with equal filters are computed once, and the postings are
-condensed into cells before they meet, by an equi-join, the filters that name their category.
+The settings stay a table. Selections with equal filters are computed once, and no filter meets a
+posting: it is answered from cells, which the ends of all filters' ranges cut out.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,10 +10,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobgauge.analysis.cells import Cells, posting_variants
+from jobgauge.analysis.cells import Cells
+from jobgauge.analysis.filters import SELECTION_ID, Filters
+from jobgauge.analysis.headline_cells import HeadlineCells
 from jobgauge.analysis.market import Market
 from jobgauge.analysis.measures import Measure, Median, Total
-from jobgauge.analysis.overview import HEADLINE_COUNTS, headline_numbers
+from jobgauge.analysis.overview import HEADLINE_COUNTS
 from jobgauge.analysis.profile import Profile
 from jobgauge.analysis.reports import IS_LISTED, TOP_LISTS, TopList
 from jobgauge.analysis.scores import (
@@ -24,67 +26,10 @@ from jobgauge.analysis.scores import (
     Score,
     large_enough,
 )
-from jobgauge.analysis.selection import unknown_or_between
-from jobgauge.operators.joins import lookup_join
 from jobgauge.operators.top_k import with_position
 from jobgauge.operators.unions import union_all
-from jobgauge.schema import CATEGORY_NAME, POSTING_ID
-from jobgauge.sources.scratch import materialize, materialized
-
-SELECTION_ID = "selection_id"
-
-_FILTERED_COLUMNS = ("average_salary", "minimum_years_experience", "new_posting_date")
-_RANGES = ("salary", "experience", "date")
-_RANGE_ENDS = [f"{name}_{end}" for name in _RANGES for end in ("from", "to")]
-
-
-class Filters:
-    """The distinct filters of some selections, each known by its least selection as ``filter_id``.
-
-    The ranges work as in ``Selection``; with ``dated=False`` the date range is ignored.
-    """
-
-    def __init__(self, selections: DataFrame, dated: bool = True):
-        self._dated = dated
-        ends = [end for end in _RANGE_ENDS if dated or not end.startswith("date")]
-        names = F.sort_array(F.array_distinct("category_names")).alias("category_names")
-        spelled = selections.select(SELECTION_ID, F.struct(names, *ends).alias("filter"))
-        least = F.min(SELECTION_ID).alias("filter_id")
-        distinct = materialize(spelled.groupBy("filter").agg(least))
-        self._users = spelled.join(distinct, "filter").drop("filter")
-        # A filter subscribes to the topic "=<name>" for each of its names, or else to "*".
-        named = "transform(category_names, name -> '=' || name)"
-        topics = f"IF(size(category_names) = 0, array('*'), {named})"
-        self._subscriptions = distinct.select("filter_id", "filter.*").selectExpr(
-            "*", f"explode({topics}) AS topic"
-        )
-
-    def match(self, rows: DataFrame, names: Column) -> DataFrame:
-        """Each row once for every filter that keeps it, with ``filter_id`` and ``kept_names``.
-
-        ``names`` is a row's array of distinct category names. It is offered under all their topics
-        and under "*", and answers a filter only under the first that they share.
-        """
-        topics = F.array_append(F.transform(names, lambda name: F.concat(F.lit("="), name)), "*")
-        offers = rows.where(F.size(names) > 0).withColumn("topic", F.explode(topics))
-        takes_all = F.col("topic") == "*"
-        kept_names = F.when(takes_all, names).otherwise(F.array_intersect(names, "category_names"))
-        passes = (
-            unknown_or_between("average_salary", F.col("salary_from"), F.col("salary_to"))
-            & unknown_or_between(
-                "minimum_years_experience", F.col("experience_from"), F.col("experience_to")
-            )
-            & (takes_all | (F.col("topic") == F.concat(F.lit("="), F.get(kept_names, 0))))
-        )
-        if self._dated:
-            in_range = F.col("new_posting_date").between(F.col("date_from"), F.col("date_to"))
-            passes = (F.isnull("date_from") | F.isnull("date_to") | in_range) & passes
-        matches = lookup_join(offers, self._subscriptions, "topic").where(passes)
-        return matches.select("filter_id", kept_names.alias("kept_names"), *rows.columns)
-
-    def hand_out(self, results: DataFrame) -> DataFrame:
-        """Results by ``filter_id``, repeated for each selection that has the filter."""
-        return lookup_join(self._users, results, "filter_id").drop("filter_id")
+from jobgauge.schema import CATEGORY_NAME
+from jobgauge.sources.scratch import materialized
 
 
 def threshold_of(score: Score) -> Column:
@@ -95,9 +40,8 @@ def threshold_of(score: Score) -> Column:
 @materialized
 def _measure(selections: DataFrame, market: Market, measures: Mapping[str, Measure]) -> DataFrame:
     """The measures per selection and category, beside the selection's length and thresholds."""
-    filters, cells = Filters(selections), Cells(market, _FILTERED_COLUMNS, measures)
-    kept = filters.match(cells.rows, F.array(CATEGORY_NAME))
-    measured = filters.hand_out(cells.summarize(kept, ["filter_id", CATEGORY_NAME]))
+    filters = Filters(selections)
+    measured = filters.hand_out(Cells(market, filters, measures).summarize())
     settings = selections.select(SELECTION_ID, "top_n", *map(threshold_of, SCORES))
     return measured.join(settings, SELECTION_ID)
 
@@ -111,22 +55,8 @@ def selection_profile(
 
 @materialized
 def _summaries(selections: DataFrame, market: Market, companies: DataFrame) -> DataFrame:
-    filters, alike = Filters(selections), ["company_id", *_FILTERED_COLUMNS]
-    variants = posting_variants(market.postings, alike)
-    named = lookup_join(variants, market.links.name_sets(), POSTING_ID)
-    cells = named.groupBy("split_id", "names", *alike).count()
-    kept = (
-        filters.match(cells, F.col("names"))
-        .groupBy("filter_id", "split_id", "company_id", "kept_names")
-        .agg(
-            F.expr("IF(split_id IS NULL, sum(count), 0) AS ids"),
-            F.min("new_posting_date").alias("earliest"),
-            F.max("new_posting_date").alias("latest"),
-        )
-        .selectExpr("*", f"posexplode(kept_names) AS (place, {CATEGORY_NAME})")
-        .selectExpr("*", f"split_id AS {POSTING_ID}", "IF(place = 0, ids, 0) AS unnamed_postings")
-    )
-    numbers = filters.hand_out(headline_numbers(kept, companies, ["filter_id"]))
+    filters = Filters(selections)
+    numbers = filters.hand_out(HeadlineCells(market, companies, filters).summarize())
     return (
         selections.select(SELECTION_ID)
         .join(numbers, SELECTION_ID, "left")
@@ -149,9 +79,10 @@ def selection_shortage_metrics(market: Market, selections: DataFrame) -> DataFra
 
 def categories_included(market: Market, selections: DataFrame) -> DataFrame:
     """Per selection and score, the categories over the threshold, and those with all inputs."""
-    # It only matters whether a median exists, which a sum tells at a fraction of the cost.
+    # It only matters whether a median exists, which a count tells at a fraction of the cost.
+    counted = "IF({} IS NULL, NULL, 1)"
     inputs = {
-        name: Total(f"bigint({measure.expression})") if isinstance(measure, Median) else measure
+        name: Total(counted.format(measure.expression)) if isinstance(measure, Median) else measure
         for name, measure in (OPPORTUNITY.inputs | SHORTAGE.inputs).items()
     }
     counts = []

@@ -3,15 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobgauge.analysis.filters import SELECTION_ID
 from jobgauge.analysis.market import Market
 from jobgauge.analysis.profile import Profile
 from jobgauge.analysis.reports import TOP_LISTS, TopList
-from jobgauge.analysis.saved_selections import (
-    SELECTION_ID,
-    listed_per_selection,
-    selection_profile,
-    threshold_of,
-)
+from jobgauge.analysis.saved_selections import listed_per_selection, selection_profile, threshold_of
 from jobgauge.analysis.scores import SCORES, Score
 from jobgauge.operators.top_k import with_position
 from jobgauge.schema import CATEGORY_NAME

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobgauge.analysis.filters import SELECTION_ID
 from jobgauge.analysis.market import Market
-from jobgauge.analysis.saved_selections import SELECTION_ID, selection_rankings
+from jobgauge.analysis.saved_selections import selection_rankings
 from jobgauge.loading.merge import merge_updates
 from jobgauge.plans.warehouse import keep_with_warehouse, rebuild_warehouse
 from jobgauge.schema import CATEGORY_NAME

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -29,5 +30,6 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps side by side, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        outcomes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = (inheritable_thread_target(spark)(step) for step in steps)
+        outcomes = [pool.submit(copy_context().run, step) for step in inheriting]
         return [outcome.result() for outcome in outcomes]

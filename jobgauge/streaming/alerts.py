@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobgauge.analysis.saved_selections import SELECTION_ID, Filters
+from jobgauge.analysis.filters import SELECTION_ID, Filters
 from jobgauge.loading.normalize import extract_categories, with_stored_names
 from jobgauge.operators.joins import lookup_join
 from jobgauge.schema import CATEGORY_NAME, POSTING_ID, Tables
@@ -41,7 +41,7 @@ def _new_offers(items: DataFrame, warehouse: Tables) -> DataFrame:
 def _add_alerts(warehouse: Tables, filters: Filters, store: TableStore, items: DataFrame) -> None:
     offers = materialize(_new_offers(materialize(items, store.spark), warehouse))
     matches = filters.hand_out(
-        filters.match(offers, F.array(CATEGORY_NAME))
+        filters.match(offers)
         .groupBy("filter_id", POSTING_ID)
         .agg(F.min("source_order").alias("first_source_order"))
     )
