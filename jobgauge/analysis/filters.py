@@ -14,6 +14,7 @@ from jobgauge.sources.scratch import materialize
 
 SELECTION_ID = "selection_id"
 AXES = ("cents", "years", "day")
+EVERYTHING = "*"
 
 _RANGE_ENDS = [f"{name}_{end}" for name in ("salary", "experience", "date") for end in ("from", "to")]
 # Undated postings lie before all days, where only a filter without a date range reaches.
@@ -77,8 +78,8 @@ class Filters:
         return Boxes(rows, AXES, self._count)
 
     def together(self) -> Boxes:
-        """All filters as boxes of one group, the empty text."""
-        return self._boxes(self._distinct, "''")
+        """All filters as boxes of the one group ``EVERYTHING``."""
+        return self._boxes(self._distinct, f"'{EVERYTHING}'")
 
     def by_category(self, categories: DataFrame) -> Boxes:
         """A group for each category name, with a box for each filter that admits it."""

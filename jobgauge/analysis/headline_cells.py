@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobgauge.analysis.cells import CELL, by_kind, posting_variants
-from jobgauge.analysis.filters import AXES, Filters
+from jobgauge.analysis.filters import AXES, EVERYTHING, Filters
 from jobgauge.analysis.market import Market
 from jobgauge.operators.bitmaps import (
     GREATEST_MEMBER,
@@ -35,12 +35,12 @@ class HeadlineCells:
     """The cells of a market under some filters, with what the headline numbers need."""
 
     def __init__(self, market: Market, companies: DataFrame, filters: Filters):
-        self._filters = filters
+        self._filters, market = filters, market.with_column("group", F.lit(EVERYTHING))
         self._boxes, self._employers, self._variants = run_together(
             market.sparkSession,
             lambda: filters.by_category(market.links.categories),
             lambda: _numbered_employers(companies),
-            lambda: posting_variants(market, ["company_id", "new_posting_date"]),
+            lambda: posting_variants(market, ["group", "company_id", "new_posting_date"]),
         )
 
     def bitmaps(self) -> DataFrame:
@@ -70,7 +70,7 @@ class HeadlineCells:
 
     def _unsplit_ids(self) -> DataFrame:
         # The grid of all filters condenses the postings before they fan out to the lists.
-        unsplit = self._variants.where("split IS NULL").selectExpr("'' AS group", "names", *AXES)
+        unsplit = self._variants.where("split IS NULL").select("names", *CELL)
         name_set = F.to_json("names").alias("name_set")
         together, by_list, lists = run_together(
             unsplit.sparkSession,

@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from jobgauge.operators.joins import lookup_join
 from jobgauge.operators.prefix_sums import box_sums, matrix
@@ -152,12 +154,13 @@ class Boxes:
         # The names differ, since Spark can't tell apart equal columns on both sides of a cogroup.
         renamed = {name: f"own_{name}" for name in task}
         cells = copied.withColumnsRenamed(renamed).groupBy(*renamed.values())
+        schema = StructType.fromDDL(f"{boxes.schema.toDDL()}, {added}")
+        nothing = to_arrow_schema(schema).empty_table()
 
         def run(own: pa.Table, block: pa.Table) -> pa.Table:
-            return answer(axes, own, block)
+            return answer(axes, own, block) if len(block) else nothing
 
-        together = cells.cogroup(boxes.groupBy(*task))
-        return together.applyInArrow(run, f"{boxes.schema.toDDL()}, {added}")
+        return cells.cogroup(boxes.groupBy(*task)).applyInArrow(run, schema)
 
     def _slab_sums(self, slabs: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
         added = ", ".join(f"{name} long" for name in columns)
