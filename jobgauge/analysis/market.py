@@ -10,6 +10,7 @@ from jobgauge.analysis.measures import Measure, summarize
 from jobgauge.analysis.selection import Selection, default_selection, filter_postings
 from jobgauge.operators.joins import HotKeys, left_join_each, lookup_join
 from jobgauge.schema import CATEGORY_NAME, LABEL_NAMES, POSTING_ID, TYPED_COLUMNS, Tables
+from jobgauge.sources.store import TableStore
 from jobgauge.sources.tables import open_tables
 
 MARKET_TABLES = ("job_posting", "job_category", "category")
@@ -20,16 +21,20 @@ class Market:
     """Postings and their links, kept apart so that each report joins only what it needs.
 
     Categories are told apart by name: ids that share a name merge, and a posting counts in full
-    toward each of its categories.
+    toward each of its categories. If the postings are stored ``by_month``, a selection with dates
+    opens only those months' files.
     """
 
     postings: DataFrame
     links: CategoryLinks
+    by_month: bool = False
 
     @classmethod
     def of(cls, tables: Tables) -> "Market":
         """The whole market of a warehouse."""
-        return cls(tables["job_posting"], CategoryLinks(tables["job_category"], tables["category"]))
+        by_month = isinstance(tables, TableStore) and tables.is_by_month("job_posting")
+        links = CategoryLinks(tables["job_category"], tables["category"])
+        return cls(tables["job_posting"], links, by_month)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Market":
@@ -49,7 +54,7 @@ class Market:
     def select(self, selection: Selection) -> "Market":
         """The part that passes a user's filters, which are applied ahead of every join."""
         links = self.links.only(selection.category_filter()) if selection.categories else self.links
-        return Market(self.postings.where(selection.posting_filter()), links)
+        return replace(self.where(selection.posting_filter(self.by_month)), links=links)
 
     def select_default(self) -> "Market":
         """The part that an untouched dashboard shows. This reads the value ranges right away."""

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobgauge.schema import CATEGORY_NAME
+from jobgauge.sources.months import in_months_of
 
 # By default, monthly pay and years of experience above these are taken for entry mistakes.
 SALARY_CAP = 30_000
@@ -37,8 +38,8 @@ class Selection:
     experience: tuple[int, int] | None = None
     dates: tuple[date | None, date | None] | None = None
 
-    def posting_filter(self) -> Column:
-        """The tests on a posting's own columns."""
+    def posting_filter(self, by_month: bool = False) -> Column:
+        """The tests on a posting's own columns, and on its folder if it is stored ``by_month``."""
         passes = F.lit(True)
         if self.salary:
             passes &= unknown_or_between("average_salary", *self.salary)
@@ -48,6 +49,8 @@ class Selection:
             # A date object can't be handed to Spark if a typing mistake put it before year 1000.
             ends = (F.lit(day.isoformat()).cast("date") for day in self.dates)
             passes &= F.col("new_posting_date").between(*ends)
+            if by_month:
+                passes &= in_months_of(*self.dates)
         return passes
 
     def category_filter(self) -> Column:

@@ -2,19 +2,21 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from jobgauge.analysis.market import Market, posting_categories
 from jobgauge.analysis.scores import shortage_metrics
+from jobgauge.analysis.selection import Selection
 from jobgauge.loading.normalize import build_lookups, category_tables, check_export, job_postings
 from jobgauge.loading.warehouse_quality import table_row_counts
 from jobgauge.schema import POSTING_ID, POSTING_PARTNERS, WAREHOUSE_TABLES, Tables
 from jobgauge.session import run_together
 from jobgauge.sources.csv_export import read_raw_csv
 from jobgauge.sources.store import TableStore
-from jobgauge.sources.tables import open_store, open_tables, write_tables
+from jobgauge.sources.tables import open_store, open_tables, posting_hot_keys, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -31,14 +33,19 @@ class BuildReport:
     row_counts: dict[str, int]
 
 
-def open_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def open_warehouse(
+    spark: SparkSession, folder: str, dates: tuple[date, date] | None = None
+) -> dict[str, DataFrame]:
     """A warehouse's tables and two views, which SQL can then use by name.
 
-    No table is read or written: the views salt the hot keys noted by the last build or merge.
+    With ``dates``, they hold only the postings of those days, and other months are never opened.
+    The views salt the hot keys that the last build or merge noted, so opening reads no table. Only
+    where none are noted, as in a plain folder, are the two join columns sampled.
     """
     stored = open_tables(spark, folder, *WAREHOUSE_TABLES)
-    tables, hot = dict(stored), stored.hot_keys("job_posting")
-    market = Market.of(tables).with_hot_ids(hot.get(POSTING_ID, {}))
+    hot = posting_hot_keys(stored)
+    market = Market.of(stored).select(Selection(dates=dates)).with_hot_ids(hot[POSTING_ID])
+    tables = dict(stored) | {"job_posting": market.postings}
     views = posting_categories(tables, hot=hot), shortage_metrics(market)
     relations = tables | dict(zip(VIEWS, views))
     for name, rows in relations.items():
@@ -64,9 +71,7 @@ def rebuild_warehouse(raw: DataFrame, folder: str) -> dict[str, DataFrame]:
 
     def write_postings() -> None:
         lookups = build_lookups(stored)
-        # In date order, a date filter can skip whole row groups.
-        postings = job_postings(stored, lookups).sortWithinPartitions("new_posting_date")
-        store.replace_all({"job_posting": postings, **lookups})
+        store.replace_all({"job_posting": job_postings(stored, lookups), **lookups})
 
     def write_categories() -> None:
         store.replace_all(category_tables(stored))

@@ -20,6 +20,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isDirectory(location)
+
+
+def is_same_place(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two paths are the same once they are written in full."""
+    resolved = _resolve(spark, path), _resolve(spark, other)
+    first, second = (file_system.makeQualified(location) for file_system, location in resolved)
+    return first.equals(second)
+
+
 def matching_names(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The names of the files and folders that match a glob pattern, in descending order."""
     file_system, location = _resolve(spark, pattern)

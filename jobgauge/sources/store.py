@@ -4,37 +4,39 @@ Every write goes to a new folder, ``<table>/<write id>/``. It becomes visible wh
 file that lists the current paths of all tables appears in ``_versions/``. A job that stops midway
 has therefore changed nothing, and running reports keep the version they opened. Nothing is ever
 overwritten or deleted here. One job at a time may write to a folder.
+
+Postings lie one level deeper, in ``<table>/write=<write id>/stored_month=<month>/``.
 """
 
-import json
 import uuid
 from collections.abc import Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobgauge.operators.joins import HotKeys, find_hot_keys, lookup_join
 from jobgauge.schema import Tables
 from jobgauge.session import run_together
 from jobgauge.sources import files
+from jobgauge.sources.months import DATED_BY, MONTH, laid_out_by_month
+from jobgauge.sources.versions import newest_version, publish_version
 
 
 class TableStore(Mapping[str, DataFrame]):
-    """The newest published tables of a folder, plus the changes made through this object."""
+    """The newest published tables of a folder, plus the changes made through this object.
+
+    ``notes`` holds small values that jobs want published in the same step as their tables.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.version = 0
-        self.batch_id: int | None = None
-        self._tables: dict[str, dict] = {}
-        newest = next(files.matching_names(spark, f"{self.folder}/_versions/*.json"), None)
-        if newest:
-            listing = json.loads(files.read_text(spark, f"{self.folder}/_versions/{newest}"))
-            self.version = int(newest.removesuffix(".json"))
-            self.batch_id = listing["batch_id"]
-            self._tables = listing["tables"]
+        self.version, listing = newest_version(spark, self.folder)
+        self.batch_id: int | None = listing.get("batch_id")
+        self.notes: dict[str, object] = listing.get("notes", {})
+        self._tables: dict[str, dict] = listing.get("tables", {})
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name, self.paths(name))
@@ -52,6 +54,10 @@ class TableStore(Mapping[str, DataFrame]):
         """The folders and files that make up a table, relative to the store."""
         return list(self._tables[name]["paths"])
 
+    def is_by_month(self, name: str) -> bool:
+        """Whether a filter on a table can also test ``MONTH``, to skip whole folders."""
+        return self._tables[name].get("by_month", False)
+
     def hot_keys(self, name: str) -> dict[str, HotKeys]:
         """By column, the hot keys that were noted for a table since it was last written."""
         return {column: dict(keys) for column, keys in self._tables[name].get("hot", {}).items()}
@@ -72,7 +78,7 @@ class TableStore(Mapping[str, DataFrame]):
         in_use = {path.split("/")[1] for name in self for path in self.paths(name)}
         return [
             f"{self.folder}/{name}/{write_id}"
-            for name in self
+            for name in sorted({*self, *self.notes.get("dropped", ())})
             for write_id in files.matching_names(self.spark, f"{self.folder}/{name}/*")
             if write_id not in in_use
         ]
@@ -89,6 +95,12 @@ class TableStore(Mapping[str, DataFrame]):
         """Add ``rows`` to a table, which is created if need be."""
         self._write(name, rows, kept=self.paths(name) if name in self else [])
 
+    def drop(self, *names: str) -> None:
+        """Take tables off the list. Their files stay, as those of older versions do."""
+        for name in names:
+            del self._tables[name]
+        self.notes["dropped"] = sorted({*self.notes.get("dropped", ()), *names})
+
     def replace_keys(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows that match the one column of ``keys``, and add ``rows``.
 
@@ -97,13 +109,15 @@ class TableStore(Mapping[str, DataFrame]):
         table = self[name]
         (key,) = keys.columns
         hot = find_hot_keys(table, keys, key)
-        matches = lookup_join(table.select(key, "_metadata.file_name"), keys, key, "left_semi", hot)
-        stale = {row.file_name for row in matches.select("file_name").distinct().collect()}
+        depth = 3 if self.is_by_month(name) else 2
+        file = F.substring_index("_metadata.file_path", "/", -depth).alias("_file")
+        matches = lookup_join(table.select(key, file), keys, key, "left_semi", hot)
+        stale = {row["_file"] for row in matches.select("_file").distinct().collect()}
 
         kept, rewritten = [], []
         for address in sorted(table.inputFiles()):
-            *_, write_id, file_name = address.split("/")
-            (rewritten if file_name in stale else kept).append(f"{name}/{write_id}/{file_name}")
+            path = "/".join(address.split("/")[-depth:])
+            (rewritten if path in stale else kept).append(f"{name}/{path}")
         if rewritten:
             survivors = lookup_join(self._read(name, rewritten), keys, key, "left_anti", hot)
             rows = rows.unionByName(survivors)
@@ -112,17 +126,25 @@ class TableStore(Mapping[str, DataFrame]):
     def publish(self, batch_id: int | None = None) -> None:
         """Show all changes to new readers at once. A stream also records the batch it reached."""
         batch_id = self.batch_id if batch_id is None else batch_id
-        listing = json.dumps({"batch_id": batch_id, "tables": self._tables})
-        path = f"{self.folder}/_versions/{self.version + 1:010d}.json"
-        files.create_text(self.spark, path, listing)
+        listing = {"batch_id": batch_id, "notes": self.notes, "tables": self._tables}
+        publish_version(self.spark, self.folder, self.version + 1, listing)
         self.version += 1
         self.batch_id = batch_id
 
     def _read(self, name: str, paths: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{path}" for path in paths))
+        addresses = [f"{self.folder}/{path}" for path in paths]
+        if not self.is_by_month(name):
+            return self.spark.read.schema(schema).parquet(*addresses)
+        reader = self.spark.read.schema(schema.add("write", "string").add(MONTH, "integer"))
+        stored = reader.option("basePath", f"{self.folder}/{name}").parquet(*addresses)
+        return stored.drop("write", MONTH)
 
     def _write(self, name: str, rows: DataFrame, kept: list[str]) -> None:
-        path = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{path}")
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "paths": [*kept, path]}
+        # A table that an earlier release wrote keeps its layout until it is replaced.
+        by_month = self.is_by_month(name) if kept else DATED_BY.get(name) in rows.columns
+        path = f"{name}/{'write=' * by_month}{uuid.uuid4().hex}"
+        arranged = laid_out_by_month(rows, DATED_BY[name]) if by_month else rows
+        arranged.write.parquet(f"{self.folder}/{path}", partitionBy=MONTH if by_month else None)
+        schema = rows.schema.jsonValue()
+        self._tables[name] = {"schema": schema, "paths": [*kept, path], "by_month": by_month}

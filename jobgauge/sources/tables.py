@@ -4,7 +4,8 @@ from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobgauge.schema import TABLE_SCHEMAS, Tables
+from jobgauge.operators.joins import HotKeys, find_hot_keys
+from jobgauge.schema import POSTING_PARTNERS, TABLE_SCHEMAS, Tables
 from jobgauge.sources import files
 from jobgauge.sources.scratch import scratch_folder
 from jobgauge.sources.store import TableStore
@@ -40,6 +41,19 @@ class ParquetFolder(Mapping[str, DataFrame]):
         return {}
 
 
+def posting_hot_keys(tables: TableStore | ParquetFolder) -> dict[str, HotKeys]:
+    """By column, the postings' hot keys: as noted by the last build or merge, or else sampled now.
+
+    Nothing is sampled for a partner that is small enough to be broadcast.
+    """
+    noted = tables.hot_keys("job_posting")
+    return noted | {
+        column: find_hot_keys(tables["job_posting"], tables[partner], column)
+        for column, partner in POSTING_PARTNERS.items()
+        if column not in noted
+    }
+
+
 def _require(tables: Tables, folder: str, names: Sequence[str]) -> None:
     if not any(tables):
         raise FileNotFoundError(f"No warehouse at {folder}; build one with `jobgauge build`")
