@@ -1,7 +1,7 @@
 """Reading the list of categories that an export packs into one text cell.
 
-Well-formed JSON, which is nearly every cell, is read by ``from_json`` inside the JVM. Only the
-rest (Python literals, lists with broken elements, junk) has its text sent to Python.
+JSON, which is nearly every cell, is read inside the JVM: the export's usual spelling by patterns,
+and any other as a variant. Only the rows with another cell (Python literals, junk) pass Python.
 """
 
 import ast
@@ -16,11 +16,16 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_INTEGER_TEXT = re.compile(r"\s*[+-]?[0-9]+\s*")
+from jobgauge.functions.text import strip_white_space
+
+_INTEGER = r"[+-]?[0-9]+"
 _ITEMS_TYPE = "array<struct<id:int,category:string>>"
 _ITEMS_ARROW_TYPE = pa.list_(pa.struct({"id": pa.int32(), "category": pa.string()}))
 
+# The usual cell is a list of just ids and names, in which no name needs an escape.
+_USUAL_ITEM = r'\{"id": ?(0|[1-9][0-9]{0,8}+), ?"category": ?"([^"\\\x00-\x1F]*+)"\}'
+_USUAL_CELL = rf"\A\[(?:{_USUAL_ITEM}(?:, ?{_USUAL_ITEM})*+)?\]\z"
+
 # The helpers below travel with the task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -35,7 +40,7 @@ def _elements(cell: str) -> list:
 
 def _item(element: object) -> tuple[int, str] | None:
     match element:
-        case {"id": str() as text} if not _INTEGER_TEXT.fullmatch(text):
+        case {"id": str() as text} if not re.fullmatch(_INTEGER, text.strip()):
             return None
         case {"id": int() | float() | str() as number, "category": name} if name is not None:
             with suppress(ValueError, OverflowError):
@@ -45,7 +50,7 @@ def _item(element: object) -> tuple[int, str] | None:
     return None
 
 
-def _read_irregular_cells(cells: pa.Array) -> pa.Array:
+def _read_literals(cells: pa.Array) -> pa.Array:
     encoded = cells.dictionary_encode()
     with warnings.catch_warnings():
         warnings.simplefilter("ignore")
@@ -56,8 +61,38 @@ def _read_irregular_cells(cells: pa.Array) -> pa.Array:
     return pa.array(items, _ITEMS_ARROW_TYPE).take(encoded.indices)
 
 
-def _is_complete(element: Column) -> Column:
-    return element["id"].isNotNull() & element["category"].isNotNull()
+def _read_usual(cell: Column) -> Column:
+    ids, names = (F.regexp_extract_all(cell, F.lit(_USUAL_ITEM), group) for group in (1, 2))
+    return F.arrays_zip(ids, names).cast(_ITEMS_TYPE)
+
+
+def _json_values(cell: Column) -> Column:
+    """The comma-separated values of a cell as variants, or null. Spark refuses repeated keys."""
+    # Alone, the parser would stop after the first value and overlook whatever follows.
+    wrapped = F.concat(F.lit("["), strip_white_space(cell), F.lit("]"))
+    return F.try_variant_get(F.try_parse_json(wrapped), "$", "array<variant>")
+
+
+def _json_item(element: Column) -> Column:
+    def field(name: str, kind: str) -> Column:
+        return F.try_variant_get(element, f"$.{name}", kind)
+
+    text = strip_white_space(field("id", "string"))
+    number = F.when(F.schema_of_variant(field("id", "variant")) != "STRING", field("id", "double"))
+    number = number.when(text.rlike(rf"\A{_INTEGER}\z"), text.try_cast("double"))
+    return F.struct(number.try_cast("int").alias("id"), field("category", "string").alias("category"))
+
+
+def _is_complete(item: Column) -> Column:
+    return item["id"].isNotNull() & item["category"].isNotNull()
+
+
+def _read_json(cell: Column) -> Column:
+    def elements(value: Column) -> Column:
+        return F.coalesce(F.try_variant_get(value, "$", "array<variant>"), F.array(value))
+
+    listed = F.flatten(F.transform(_json_values(cell), elements))
+    return F.filter(F.transform(listed, _json_item), _is_complete)
 
 
 def with_category_items(rows: DataFrame) -> DataFrame:
@@ -66,16 +101,13 @@ def with_category_items(rows: DataFrame) -> DataFrame:
     An item is an object with a 32-bit ``id`` (a fraction is cut off, integer text is accepted)
     and a ``category``. A lone object counts as a list of one, a broken element doesn't take its
     siblings with it, and an unreadable cell gives an empty array. Works on streams too.
+
+    ``rows`` are scanned twice, once for the cells that the JVM reads and once for the others.
     """
-    parsed = F.col("items")
-    # Of a repeated key the last value counts, but ``from_json`` may keep an earlier one.
-    has_single_ids = F.regexp_count("categories", F.lit('"id"')) == F.size(parsed)
-    regular = F.when(F.forall(parsed, _is_complete) & has_single_ids, parsed)
-    irregular = F.arrow_udf(_read_irregular_cells, _ITEMS_TYPE)(
-        F.when(parsed.isNull(), F.col("categories"))
-    )
-    return (
-        rows.withColumn("items", F.from_json("categories", _ITEMS_TYPE, _STRICT_JSON))
-        .withColumn("items", regular)
-        .withColumn("items", F.coalesce(parsed, irregular, F.array()))
-    )
+    cell = F.coalesce("categories", F.lit("[]"))
+    is_usual = cell.rlike(_USUAL_CELL)
+    is_json = F.when(is_usual, True).otherwise(F.array_size(_json_values(cell)).eqNullSafe(1))
+    in_jvm = F.when(is_usual, _read_usual(cell)).otherwise(_read_json(cell))
+    in_python = F.arrow_udf(_read_literals, _ITEMS_TYPE)(cell)
+    json_rows = rows.where(is_json).withColumn("items", in_jvm)
+    return json_rows.union(rows.where(~is_json).withColumn("items", in_python))

@@ -155,3 +155,22 @@ def test_category_cells(spark):
 def test_a_cut_off_cell_gives_no_items_wherever_it_ends(spark):
     whole = json.dumps([{"id": 12, "category": "A", "tags": [1]}, {"category": "B", "id": 34}])
     assert not any(read_cells(spark, [whole[:end] for end in range(len(whole))]).values())
+
+
+def test_json_reads_like_the_same_value_as_a_python_literal(spark):
+    ids = [0, 7, -0.0, 2.9, 1e3, 1e30, 999_999_999, 2**31 - 1, 2**31, 10**40, None, [1], {}]
+    ids += ["8", "\u3000-08\n", "1e3", "2.0", "", "\u0663", "9" * 30, -(2**31) - 0.5]
+    names = ["A", " \\ \" / \t", "\N{GRINNING FACE}", "", 12, None, '{"id":1,"category":"B"}']
+    values = [{"id": number, "category": name} for number in ids for name in names]
+    values += [[5, value, [value], json.dumps(value), None, value] for value in values[:20]]
+    values += [[value, values[0]] for value in values[: len(ids) * len(names)]]
+    as_literals = read_cells(spark, list(map(repr, values)))
+    for options in ({}, {"separators": (",", ":"), "ensure_ascii": False}, {"indent": 1}):
+        as_json = read_cells(spark, [json.dumps(value, **options) for value in values])
+        assert list(as_json.values()) == list(as_literals.values())
+
+
+def test_very_long_cells_and_several_values_in_one(spark):
+    item = '{"id":1,"category":"A"}'
+    long, several = f"[{','.join([item] * 50_000)}]", f"{item},{item}"
+    assert read_cells(spark, [long, several]) == {long: [(1, "A")] * 50_000, several: []}

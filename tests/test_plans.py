@@ -1,7 +1,9 @@
 """The properties of physical plans that decide whether a job survives on large tables."""
 
+import json
 import re
 from datetime import date
+from itertools import count
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -10,12 +12,15 @@ from jobgauge.analysis.market import Market
 from jobgauge.analysis.reports import top_categories_by_postings
 from jobgauge.analysis.selection import Selection
 from jobgauge.definitions import definition
+from jobgauge.loading.merge import merge_updates
 from jobgauge.named_queries import NAMED_QUERIES
 from jobgauge.operators import joins
 from jobgauge.plans.dashboard import refresh_dashboard
 from jobgauge.plans.warehouse import open_warehouse, rebuild_warehouse
-from jobgauge.sources.tables import read_table
+from jobgauge.schema import WAREHOUSE_TABLES
+from jobgauge.sources.tables import open_tables, read_table, write_tables
 from tests.comparing import assert_matches_sql
+from tests.samples import table, tuples
 
 
 def executed_plan(frame) -> str:
@@ -94,16 +99,57 @@ def test_top_rows_per_category_are_cut_before_the_shuffle(plan_of):
 
 
 @pytest.mark.parametrize("name", ["shortage_metrics_filtered", "dataset_summary_filtered"])
-def test_saved_selections_meet_cells_in_one_equi_join(plan_of, written_plans, name):
+def test_saved_selections_meet_no_posting_or_cell_in_a_join(plan_of, written_plans, name):
     plans = "\n".join([plan_of(name), *written_plans])
     assert not re.search("NestedLoop|Cartesian", plans)
-    assert len(re.findall(r"Join \[topic", plans)) == 1
-
-
-def test_each_category_cell_is_read_once_and_without_a_shuffle(plan_of):
-    plan = plan_of("extract_categories")
-    assert plan.count("from_json(") == plan.count("ArrowEvalPython") == 1
-    assert not shuffle_keys(plan)
+    assert not re.search(r"Join .*(_start|_stop|_from|_to)#", plans)
+
+
+def test_category_cells_are_read_without_a_shuffle_and_json_without_python(session, sample_folder):
+    def is_json(cell: str | None) -> bool:
+        try:
+            json.loads("[]" if cell is None else cell.strip())
+        except ValueError:
+            return False
+        return True
+
+    items = NAMED_QUERIES["extract_categories"](session, sample_folder)
+    plan = executed_plan(items)
+    assert plan.count("ArrowEvalPython") == 1 and not shuffle_keys(plan)
+    nodes = (items._jdf.queryExecution().executedPlan().p(place) for place in count())
+    in_python = next(node for node in nodes if node.nodeName() == "ArrowEvalPython")
+    raw = read_table(session, sample_folder, "jobs_raw").where("metadata_jobpostid IS NOT NULL")
+    others = [cell for (cell,) in raw.select("categories").collect() if not is_json(cell)]
+    assert in_python.longMetric("pythonNumRowsReceived").value() == len(others) > 0
+
+
+def test_a_date_filter_opens_only_its_months_also_after_a_merge(session, sample_folder, tmp_path):
+    tables = open_tables(session, sample_folder)
+    folder = write_tables(session, {n: tables[n] for n in WAREHOUSE_TABLES}, str(tmp_path)).folder
+    days = date(2024, 1, 20), date(2024, 2, 10)
+    months = r"PartitionFilters: \[[^\]]*month#\d+ >= 202401\), \(stored_month#\d+ <= 202402\)"
+    for merged in (False, True):
+        if merged:
+            merge_updates(tables["job_updates"], folder, links=False)
+        selected = Market.open(session, folder).select(Selection(dates=days))
+        assert re.search(months, executed_plan(top_categories_by_postings(selected)))
+        open_warehouse(session, folder, days)
+        assert re.search(months, executed_plan(session.sql("SELECT * FROM posting_categories")))
+        unpruned = read_table(session, folder, "job_posting")
+        assert selected.postings.columns == unpruned.columns == tables["job_posting"].columns
+        in_range = unpruned.where(unpruned.new_posting_date.between(*days))
+        assert tuples(selected.postings) == tuples(in_range) != []
+
+
+def test_undated_and_mistyped_postings_are_stored_and_found(session, tmp_path):
+    days = [None, date(223, 1, 1), date(1023, 5, 1), date(2024, 3, 5), date(2203, 1, 1), date.max]
+    postings = table(session, "job_posting", [{"id": "a", "posted": day} for day in days])
+    empty = {name: table(session, name, []) for name in ("job_category", "category")}
+    market = Market.of(write_tables(session, {"job_posting": postings, **empty}, str(tmp_path)))
+    assert len(list(tmp_path.glob("job_posting/*/stored_month=*"))) == 4
+    assert tuples(market.postings) == tuples(postings)
+    for day in days[1:]:
+        assert market.select(Selection(dates=(day, day))).postings.count() == 1
 
 
 def test_generated_code_for_typing_is_short_enough_for_the_jit_compiler(spark, sample_folder):
@@ -132,6 +178,16 @@ class TestWithoutBroadcasts:
         assert ["company_id", "_salt"] in shuffle_keys(plan)
         assert ["job_post_id", "_salt"] in shuffle_keys(plan)
 
+    def test_the_view_of_a_plain_folder_is_salted_too(self, spark_at_scale, awkward_folder):
+        spark_at_scale.conf.set("spark.sql.maxMetadataStringLength", "5000")
+        view = open_warehouse(spark_at_scale, awkward_folder)["posting_categories"]
+        assert_matches_sql(view, definition("posting_categories"), awkward_folder)
+        one_day = "SELECT * FROM posting_categories WHERE new_posting_date = '2024-03-04'"
+        plan = executed_plan(spark_at_scale.sql(one_day))
+        assert "EqualTo(new_posting_date,2024-03-04)" in plan
+        assert ["company_id", "_salt"] in shuffle_keys(plan)
+        assert ["job_post_id", "_salt"] in shuffle_keys(plan)
+
     def test_cleaning_losses_shuffles_no_whole_row(
         self, spark_at_scale, awkward_folder, written_plans, monkeypatch
     ):
