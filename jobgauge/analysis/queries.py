@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobgauge.analysis import (
     breakdowns,
+    competition,
     confidence,
     cube,
     employers,
@@ -328,3 +329,8 @@ def approx_rolling_employers(spark: SparkSession, folder: str) -> DataFrame:
 def approx_frequent_titles(spark: SparkSession, folder: str) -> DataFrame:
     """The titles on at least 0.2% of all postings, with estimated counts."""
     return sketches.approx_frequent_titles(_postings(spark, folder))
+
+
+def competing_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """For each offer, the other employers' that were open when it appeared, and that paid more."""
+    return competition.competing_offers(Market.open(spark, folder))

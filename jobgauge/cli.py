@@ -11,10 +11,13 @@ from pyspark.sql import SparkSession
 from jobgauge.analysis.reports import TOP_N
 from jobgauge.analysis.scores import MIN_POSTINGS
 from jobgauge.analysis.selection import Selection
+from jobgauge.analysis.selection_dashboards import DIRECTIONS, REPORTS
 from jobgauge.loading.merge import merge_updates
 from jobgauge.named_queries import NAMED_QUERIES
+from jobgauge.plans.archive import archive_expired
 from jobgauge.plans.dashboard import refresh_dashboard
 from jobgauge.plans.market_report import build_market_report
+from jobgauge.plans.publishing import publish_clean_export
 from jobgauge.plans.warehouse import (
     build_warehouse,
     keep_with_warehouse,
@@ -31,6 +34,7 @@ from jobgauge.streaming.runner import read_arrivals
 log = logging.getLogger(__name__)
 
 _SHOWN_ROWS = 100
+_DASHBOARD_CHOICES = ("report", "sort_key", "direction")
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> Tables:
@@ -47,6 +51,18 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> Tables:
     return {}
 
 
+def _archive(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    """Move the postings that expired before a day from a warehouse into an archive."""
+    archive_expired(spark, args.warehouse, args.archive, args.before)
+    return {}
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    """Write a warehouse as a clean CSV export, and print the folder of its files."""
+    print(publish_clean_export(spark, args.warehouse, args.export))
+    return {}
+
+
 def _catalog(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """List a warehouse's tables, views, columns and sizes."""
     return {"catalog": warehouse_catalog(spark, args.warehouse).orderBy("relation_name", "ordinal")}
@@ -60,7 +76,7 @@ def _superseded(spark: SparkSession, args: argparse.Namespace) -> Tables:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Run Spark SQL on a warehouse's tables and views."""
-    open_warehouse(spark, args.warehouse)
+    open_warehouse(spark, args.warehouse, args.dates)
     return {"result": spark.sql(args.statement)}
 
 
@@ -92,10 +108,13 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> Tables:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Run one of the ready-made queries."""
+    choices = {name: choice for name in _DASHBOARD_CHOICES if (choice := getattr(args, name))}
+    if choices and args.name != "selection_dashboards":
+        raise ValueError("--report, --sort-key and --direction go with selection_dashboards")
     given = {"filter_selections": args.selections, "job_updates": args.updates}
     if tables := {name: spark.read.parquet(path) for name, path in given.items() if path}:
         keep_with_warehouse(spark, args.warehouse, **tables)
-    return {args.name: NAMED_QUERIES[args.name](spark, args.warehouse)}
+    return {args.name: NAMED_QUERIES[args.name](spark, args.warehouse, **choices)}
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> Tables:
@@ -145,19 +164,27 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--max-fields", type=int, default=MAX_FIELDS, metavar="N")
 
     command(_merge, "updates", "warehouse", shows_tables=False)
+    archive = command(_archive, "warehouse", "archive", shows_tables=False)
+    archive.add_argument("--before", type=date.fromisoformat, required=True, metavar="DAY")
+    command(_publish, "warehouse", "export", shows_tables=False)
     command(_catalog, "warehouse")
     command(_superseded, "warehouse", shows_tables=False)
-    command(_sql, "warehouse", "statement")
+
+    span = {"nargs": 2, "metavar": ("FROM", "TO")}
+    sql = command(_sql, "warehouse", "statement")
+    sql.add_argument("--dates", type=date.fromisoformat, help="open only these days", **span)
 
     query = command(_query, "warehouse")
     query.add_argument("name", choices=NAMED_QUERIES, metavar="name")
     for option, what in (("--selections", "saved selections"), ("--updates", "update rows")):
         query.add_argument(option, metavar="PARQUET", help=f"first keep these {what} with it")
+    query.add_argument("--report", choices=REPORTS, metavar="NAME", help="only this dashboard table")
+    query.add_argument("--sort-key", metavar="COLUMN", help="dashboard tables only in this order")
+    query.add_argument("--direction", choices=DIRECTIONS, help="and only in this direction")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in NAMED_QUERIES.items())
 
     threshold = {"type": int, "default": MIN_POSTINGS, "metavar": "N"}
-    span = {"nargs": 2, "metavar": ("FROM", "TO")}
     order = {"nargs": 2, "metavar": ("REPORT", "COLUMN"), "action": "append", "default": []}
     dashboard = command(_dashboard, "warehouse")
     dashboard.add_argument("--category", dest="categories", metavar="NAME", action="append")

@@ -13,6 +13,7 @@ from jobgauge.models import (
     rivals,
     salaries,
     segments,
+    waiting_times,
 )
 from jobgauge.sources.tables import open_tables, read_table
 
@@ -61,3 +62,8 @@ def forecast_category_demand(spark: SparkSession, folder: str) -> DataFrame:
 def title_role_families(spark: SparkSession, folder: str) -> DataFrame:
     """Demand, pay and shortage per occupation found in the titles."""
     return occupations.title_role_families(Market.open(spark, folder))
+
+
+def time_to_enough_applicants(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category and age, the share of postings with as many applications as vacancies."""
+    return waiting_times.time_to_enough_applicants(read_table(spark, folder, "job_updates"))

@@ -1,16 +1,25 @@
 """The whole jobs as functions of a session and a folder of tables, which they never change."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobgauge.analysis.market import Market
 from jobgauge.analysis.scores import shortage_ranking
 from jobgauge.loading.normalize import category_tables, cleaned, identified
-from jobgauge.plans import warehouse
+from jobgauge.plans import publishing, warehouse
+from jobgauge.plans.archive import archive_expired
 from jobgauge.plans.dashboard import refresh_dashboard
 from jobgauge.plans.market_report import build_market_report
 from jobgauge.schema import POSTING_ID, TYPED_COLUMNS, WAREHOUSE_TABLES
+from jobgauge.sources.csv_export import read_raw_csv
+from jobgauge.sources.scratch import scratch_folder
 from jobgauge.sources.tables import read_table, working_copy
 
+# The half-yearly runs that ``archive_expired_postings`` makes unless it is given others.
+ARCHIVE_CUTOFFS = (date(2023, 7, 1), date(2024, 1, 1))
+
 
 def rebuild_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """The posting-category view of a copy of the warehouse after it is rebuilt from the export."""
@@ -39,3 +48,25 @@ def raw_to_shortage_ranking(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_table(spark, folder, warehouse.RAW_TABLE)
     postings = identified(raw).select(POSTING_ID, *cleaned(*TYPED_COLUMNS))
     return shortage_ranking(Market.of({"job_posting": postings, **category_tables(raw)}))
+
+
+def publish_clean_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse as the records of a clean CSV export, read back from a scratch folder."""
+    export = scratch_folder(spark)
+    publishing.publish_clean_export(spark, folder, export)
+    return read_raw_csv(spark, export).drop("source_order")
+
+
+def archive_expired_postings(
+    spark: SparkSession, folder: str, cutoffs: Sequence[date] = ARCHIVE_CUTOFFS
+) -> DataFrame:
+    """The posting-category views of a copy of the warehouse and of the archive made from it."""
+    live, archive = working_copy(spark, folder, *WAREHOUSE_TABLES), scratch_folder(spark)
+    for cutoff in cutoffs:
+        archive_expired(spark, live, archive, cutoff)
+
+    def view(side: str, own_folder: str) -> DataFrame:
+        rows = warehouse.open_warehouse(spark, own_folder)["posting_categories"]
+        return rows.selectExpr(f"'{side}' AS store", "*")
+
+    return view("live", live).union(view("archive", archive))

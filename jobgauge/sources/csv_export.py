@@ -1,5 +1,6 @@
-"""Reading a full export from CSV files."""
+"""Reading a full export from CSV files, and publishing one."""
 
+import uuid
 from collections.abc import Mapping
 from itertools import accumulate
 
@@ -8,6 +9,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobgauge.sources.files import is_folder
+from jobgauge.sources.versions import newest_version, publish_version
+
 # The parser reserves room for this many fields, and gives up on a file with a longer record.
 MAX_FIELDS = 1_000_000
 
@@ -90,13 +94,31 @@ def read_raw_csv(
     "first seen" rules of cleaning depend on it.
 
     Quoted fields may span lines, so each file is read by one task. If none does,
-    ``multiline=False`` reads a large file in parallel.
+    ``multiline=False`` reads a large file in parallel. Of a folder that ``publish_csv`` wrote to,
+    only the current export is read.
     """
     if len(sep) != 1:
         raise ValueError("The field separator must be a single character")
+    if is_folder(spark, path) and (current := newest_version(spark, path)[1].get("export")):
+        path = f"{path}/{current}"
     sizes = _file_sizes(spark, path)
     reader = spark.read.options(**_OPTIONS)
     scan = reader.csv(path, sep=sep, multiLine=multiline, maxColumns=max_fields)
     if "source_order" in map(str.lower, scan.columns):
         raise ValueError(f"The export at {path} has a column named source_order, which is reserved")
     return _with_source_order(scan, sizes)
+
+
+def publish_csv(records: DataFrame, folder: str) -> str:
+    """Make text ``records`` the export of a folder, and return the subfolder that holds its files.
+
+    Each file has a header. All are written before they take the place of the folder's earlier
+    export in one step, so a stop midway leaves that one whole. Earlier files are never deleted.
+    """
+    spark, folder, current = records.sparkSession, folder.rstrip("/"), f"export-{uuid.uuid4().hex}"
+    version, listing = newest_version(spark, folder)
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    writer = records.write.options(**_OPTIONS, **untrimmed)
+    writer.csv(f"{folder}/{current}", quoteAll=True, emptyValue="")
+    publish_version(spark, folder, version + 1, listing | {"export": current})
+    return f"{folder}/{current}"

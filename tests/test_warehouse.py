@@ -275,6 +275,9 @@ def test_a_warehouse_built_from_csv_serves_selections_and_streams(spark, export,
     choices = {"report": "top_categories_by_vacancies", "direction": "asc"}
     vacancies = dashboards(spark, folder, chosen, **choices)
     assert [row[2:] for row in tuples(vacancies)] == [("total_vacancies", "asc", 1, "IT", 2)]
+    options = "--report top_categories_by_vacancies --direction asc --output".split()
+    main(["query", folder, "selection_dashboards", *options, output])
+    assert tuples(read_table(spark, output, "selection_dashboards")) == tuples(vacancies)
     with pytest.raises(ValueError, match="doesn't offer"):
         dashboards(spark, folder, report="salary_by_category", sort_key="demand_score")
 
