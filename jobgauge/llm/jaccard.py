@@ -37,12 +37,13 @@ class Threshold:
 def verified_pairs(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
     """The ``pairs`` (``node``, ``other``) whose ``sets`` (``node``, ``tokens``) are similar.
 
-    Further columns of ``sets`` come along, those of the second set as ``other_<name>``.
+    Further columns of ``sets`` come along, those of the second set as ``other_<name>``. If one is
+    ``size``, the tokens may leave out those that no other set has.
     """
+    if "size" not in sets.columns:
+        sets = sets.withColumn("size", F.size("tokens").cast("long"))
     renamed = {name: f"other_{name}" for name in sets.columns} | {"node": "other"}
     both = lookup_join(lookup_join(pairs, sets, "node"), sets.withColumnsRenamed(renamed), "other")
-    overlap, size, other_size = (
-        F.size(tokens).cast("long")
-        for tokens in (F.array_intersect("tokens", "other_tokens"), "tokens", "other_tokens")
-    )
-    return both.where(threshold.is_met(overlap, size, other_size)).drop("tokens", "other_tokens")
+    overlap = F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
+    is_similar = threshold.is_met(overlap, F.col("size"), F.col("other_size"))
+    return both.where(is_similar).drop("tokens", "other_tokens")

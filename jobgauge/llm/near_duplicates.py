@@ -2,7 +2,7 @@
 
 Groups need only enough links to be connected, not all of them. So the texts that share a signature
 are first compared with just one of them, the pivot, which joins a family of near copies in one
-comparison per member. After that, only candidates from different groups are verified.
+comparison per member. ``family_links`` then finds what still connects the families.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -15,6 +15,7 @@ from jobgauge.llm.documents import (
     text_or_empty,
     unused_name,
 )
+from jobgauge.llm.family_links import family_links
 from jobgauge.llm.jaccard import Threshold, verified_pairs
 from jobgauge.llm.shingle_signatures import signed_texts
 from jobgauge.operators.graphs import connected_components
@@ -28,18 +29,9 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _links(met: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Filter and verify pairs of postings, given as the structs ``one`` and ``other``."""
-    candidates = met.where(threshold.is_within_reach(F.col("one"), F.col("other"))).selectExpr(
-        "greatest(one.node, other.node) AS node", "least(one.node, other.node) AS other"
-    )
-    similar = verified_pairs(materialize(candidates.distinct()), sets, threshold)
-    return similar.select("node", "other")
-
-
 @materialized
-def _postings_with_pivots(signed: DataFrame) -> DataFrame:
-    """Each posting (``one``) with the pivot of its signature (``other``), which has no own row.
+def _pivot_links(signed: DataFrame, threshold: Threshold) -> DataFrame:
+    """The texts (``node``) that are similar to a pivot (``other``), and that signature's ``members``.
 
     The pivot has the fewest rarer shingles. In a family of edited copies that is the original.
     """
@@ -49,37 +41,39 @@ def _postings_with_pivots(signed: DataFrame) -> DataFrame:
     pivots = postings.groupBy("signature").agg(
         F.min("one").alias("other"), F.count("*").alias("members")
     )
-    shared = materialize(pivots.where("members > 1"))
-    return lookup_join(postings, shared, "signature").where("one.node <> other.node")
-
+    candidates = (
+        lookup_join(postings, materialize(pivots.where("members > 1")), "signature")
+        .where("one.node <> other.node")
+        .where(threshold.is_within_reach(F.col("one"), F.col("other")))
+        .groupBy(F.col("one.node").alias("node"), F.col("other.node").alias("other"))
+        .agg(F.max("members").alias("members"))
+    )
+    sets = signed.select("node", "size", "tokens")
+    return verified_pairs(materialize(candidates), sets, threshold).select(*candidates.columns)
 
-def _pairs_across_components(postings: DataFrame, components: DataFrame) -> DataFrame:
-    """The postings of one signature that lie in different components, as ``one`` and ``other``.
 
-    At least one of such a pair is outside the pivot's component, and only those go looking.
-    """
-    labels = components.withColumnsRenamed({"node": "pivot", "component": "pivot_component"})
-    members = postings.where("members > 2").selectExpr("signature", "one.*", "other.node AS pivot")
-    members = materialize(_with_component(members, components))
-    outsiders = lookup_join(members, labels, "pivot", "left").where(
-        "component <> coalesce(pivot_component, pivot)"
+@materialized
+def _components(signed: DataFrame, threshold: Threshold) -> DataFrame:
+    links = _pivot_links(signed, threshold)
+    known = connected_components(links)
+    # A text's family is named after the pivot of its most widely shared signature that linked it.
+    families = (
+        links.selectExpr("explode(array(node, other)) AS node", "struct(members, other) AS pivot")
+        .groupBy("node")
+        .agg(F.max("pivot")["other"].alias("family"))
     )
-    fields = F.struct("misses", "size", "node", "component")
-    probes = materialize(outsiders.select("signature", fields.alias("one")))
-    met = lookup_join(members.select("signature", fields.alias("other")), probes, "signature")
-    return met.where("one.component <> other.component")
+    labels = materialize(_with_component(families, known))
+    members = signed.join(labels, "node", "left").withColumns(
+        {name: F.coalesce(name, "node") for name in ("family", "component")}
+    )
+    return connected_components(family_links(members, threshold).union(known))
 
 
 @materialized
 def _groups_of_texts(texts: DataFrame, shingle_words: int, threshold: Threshold) -> DataFrame:
     """Per distinct text its digest, ``n_shingles`` and its group's first place (``leader``)."""
     signed = signed_texts(distinct_texts(texts).drop("copies"), shingle_words, threshold)
-    sets = signed.where("tokens IS NOT NULL").select("node", "tokens")
-    postings = _postings_with_pivots(signed)
-    families = connected_components(_links(postings, sets, threshold))
-    bridges = _links(_pairs_across_components(postings, families), sets, threshold)
-    components = connected_components(bridges.union(families.select("node", "component")))
-
+    components = _components(signed.where("tokens IS NOT NULL"), threshold)
     nodes = signed.drop("tokens", "signatures", "misses")
     labelled = materialize(_with_component(nodes, components))
     leaders = materialize(labelled.groupBy("component").agg(F.min("first").alias("leader")))

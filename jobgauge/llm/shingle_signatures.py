@@ -167,9 +167,10 @@ def _levels(cells: np.ndarray, answers: pa.Table) -> np.ndarray:
 def signed_texts(texts: DataFrame, length: int, threshold: Threshold) -> DataFrame:
     """Replace ``text``, in a table of distinct texts with unique ``node``, by what a join needs.
 
-    ``size`` is the number of distinct shingles of ``length`` words and ``tokens`` their hashes.
-    ``signatures`` and ``misses`` are those of ``signatures_of``. The three arrays are null for a
-    text with so many shingles of its own that nothing can be similar to it, as most texts have.
+    ``size`` is the number of distinct shingles of ``length`` words, and ``tokens`` are the hashes of
+    those that other texts have too. ``signatures`` and ``misses`` are those of ``signatures_of``.
+    The three arrays are null for a text with so many shingles of its own that nothing can be
+    similar to it, as most texts have.
     """
     blocks = materialize(_in_blocks(texts).withColumn("bytes", F.octet_length("text")))
     buckets = max(
@@ -186,7 +187,7 @@ def signed_texts(texts: DataFrame, length: int, threshold: Threshold) -> DataFra
         for tokens, levels in zip(sets, np.split(all_levels, np.cumsum(sizes))):
             if np.count_nonzero(levels) >= max(len(tokens) - threshold.max_misses(len(tokens)), 1):
                 signatures, misses = signatures_of(tokens, levels, threshold)
-                rows.append((tokens.view(np.int64), signatures.view(np.int64), misses))
+                rows.append((tokens[levels > 0].view(np.int64), signatures.view(np.int64), misses))
             else:
                 rows.append((None, None, None))
         signed = block.drop_columns(["text", "block"]).append_column("size", pa.array(sizes))

@@ -7,10 +7,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from jobgauge.llm import shingle_signatures
+from jobgauge.llm import family_links, jaccard, near_duplicates, shingle_signatures
 from jobgauge.llm.jaccard import Threshold
 from jobgauge.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from jobgauge.llm.shingle_signatures import signatures_of
+from jobgauge.operators.joins import lookup_join
 from tests.llm.corpus import (
     BLANKS,
     assert_passed_through,
@@ -95,6 +96,42 @@ def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
 
+def two_families(rng: random.Random, size: int, shared_words: int) -> list[tuple]:
+    """Two pages of 300 words with the same beginning, each copied with one word replaced."""
+    beginning, texts = prose(rng, shared_words, 10**9), []
+    for original in (beginning + prose(rng, 300 - shared_words, 10**9) for _ in range(2)):
+        places = rng.choices(range(300), k=size)
+        texts += [original, *([*original[:n], f"x{rng.random()}", *original[n + 1 :]] for n in places)]
+    return list(enumerate(map(" ".join, texts)))
+
+
+def test_joins_grow_in_proportion_to_families_that_are_just_too_different(spark, monkeypatch):
+    def largest_join(size: int) -> int:
+        counts = []
+
+        def counted(*sides):
+            counts.append(lookup_join(*sides).count())
+            return lookup_join(*sides)
+
+        for module in (family_links, jaccard, near_duplicates):
+            monkeypatch.setattr(module, "lookup_join", counted)
+        groups = near_duplicate_groups(documents(spark, two_families(random.Random(0), size, 266)))
+        assert bag(groups, "component_id") == {(0,): size + 1, (size + 1,): size + 1}
+        return max(counts)
+
+    assert largest_join(400) < 2.3 * largest_join(200)
+
+
+def test_the_one_link_between_two_large_families_is_found(spark, monkeypatch):
+    monkeypatch.setattr(family_links, "PASS_GROWTH", 4)
+    rows = two_families(random.Random(0), 40, 260)
+    # Without some of their own words, one member of each is just similar enough to the other.
+    rows += [(100 + n, " ".join(words(rows[n][1])[:292])) for n in (0, 41)]
+    expected = brute_force(rows, 5, 80)
+    assert {row[2] for row in expected} == {0} != {row[2] for row in brute_force(rows[:-1], 5, 80)}
+    assert bag(near_duplicate_groups(documents(spark, rows)), "*") == expected
+
+
 class TestWithShuffledAndSaltedJoins:
     def test_equals_brute_force(self, spark_at_scale, monkeypatch):
         monkeypatch.setattr(shingle_signatures, "COMBINATION_LEVELS", (2, 4))
