@@ -3,8 +3,11 @@
 Families meet as wholes, under the signatures that their members have. A member then has at most as
 many shingles in common with any text of another family as with all of them together. Copies differ
 from their original by edits of their own, so this bound is tight, and two families that are just
-not similar enough are told apart in one comparison per member. The members that remain are
-verified in passes of growing size, which end for a pair of families at its first link.
+not similar enough are told apart in one comparison per member.
+
+A member that remains meets the other family's *classes*: the texts that have one signature at one
+size and position, which pass or fail the filters together. It is verified with their texts in
+passes of growing size, which end for a pair of families at its first link.
 """
 
 from collections.abc import Iterator
@@ -33,15 +36,21 @@ def _remainders(tokens: str) -> Column:
     return F.transform(tokens, lambda token: F.pmod(token, F.lit(_REMAINDERS)).cast("int"))
 
 
+def _postings(texts: DataFrame) -> DataFrame:
+    """Each text once per ``signature``, with the overlap in ``reach`` if that is the first shared."""
+    listed = texts.selectExpr("*", "inline(arrays_zip(signatures, misses)) AS (signature, lost)")
+    return listed.selectExpr("* EXCEPT (signatures, misses, lost)", "size - lost AS reach")
+
+
 def _meetings(members: DataFrame, sizes: DataFrame, threshold: Threshold) -> DataFrame:
     """Each ``family`` with every larger ``target`` in another component that it may be linked to."""
     classes = (
-        members.select("*", F.inline(F.arrays_zip("signatures", "misses")).alias("signature", "lost"))
+        _postings(members)
         .groupBy("signature", "family", "component")
-        .agg(F.min("size").alias("size"), F.expr("max(size - lost) AS reach"))
+        .agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
     )
-    contested = classes.groupBy("signature").agg(F.expr("min(component) < max(component) AS is_open"))
-    contested = materialize(contested.where("is_open").drop("is_open"))
+    spans = classes.groupBy("signature").agg(F.expr("min(component) < max(component) AS is_open"))
+    contested = materialize(spans.where("is_open").drop("is_open"))
     classes = lookup_join(lookup_join(classes, contested, "signature"), sizes, "family")
     described = F.struct("members", "family", "component", "size", "reach")
     classes = materialize(classes.select("signature", described.alias("one")))
@@ -87,39 +96,60 @@ def _pools(members: DataFrame) -> DataFrame:
     return merged(merged(own).repartition("family"))
 
 
-def _probes(members: DataFrame, sizes: DataFrame, threshold: Threshold) -> DataFrame:
-    """Each ``node`` and its ``family`` with the ``target`` families that its bound leaves open."""
+def _undecided(members: DataFrame, threshold: Threshold) -> DataFrame:
+    """Each member with the ``target`` families that its most possible ``overlap`` leaves open."""
+    extent = F.count("*").alias("members"), F.min("size").alias("least_size")
+    sizes = materialize(members.groupBy("family").agg(*extent))
     meetings = materialize(_meetings(members, sizes, threshold))
-    targets = materialize(meetings.selectExpr("target AS family").distinct())
+    targets = meetings.selectExpr("target AS family").distinct()
     pools = _pools(lookup_join(members, targets, "family", "left_semi")).join(sizes, "family")
-    asking = lookup_join(members.select("node", "family", "size", "tokens"), meetings, "family")
+    asking = lookup_join(members, meetings, "family")
     met = lookup_join(asking, materialize(pools.withColumnRenamed("family", "target")), "target")
-    overlap = (F.size("tokens") - F.size(F.array_except(_remainders("tokens"), "pool"))).cast("long")
+    overlap = F.size("tokens").cast("long") - F.size(F.array_except(_remainders("tokens"), "pool"))
     is_open = threshold.is_met(overlap, F.col("size"), F.greatest("least_size", overlap))
-    return met.where(is_open).select("node", "family", "target", "members")
+    kept = asking.drop("tokens", "component").columns
+    return met.where(is_open).select(*kept, overlap.alias("overlap"))
+
+
+def _probes(undecided: DataFrame, partners: DataFrame, threshold: Threshold) -> DataFrame:
+    """Each ``node`` with every ``class`` of its targets that passes the filters, and its ``count``."""
+    classes = partners.groupBy("list", "class", F.struct("size", "reach").alias("other")).count()
+    asking = _postings(undecided).withColumn("list", F.xxhash64("target", "signature"))
+    overlap = F.least("overlap", "reach", "other.reach")
+    return (
+        lookup_join(asking, materialize(classes), "list")
+        .where(threshold.is_met(overlap, F.col("size"), F.col("other.size")))
+        .select("node", "family", "target", "class", "count")
+    )
 
 
 @materialized
 def family_links(members: DataFrame, threshold: Threshold) -> DataFrame:
-    """The pairs of families (``node``, ``other``) of different components that have similar members.
+    """The pairs of families (``node``, ``other``) in different components that have similar texts.
 
     ``members`` are rows of ``signed_texts`` with a ``family`` and the ``component`` that it is in.
     """
     members = materialize(members.drop("first", "digest", "check"))
-    extent = F.count("*").alias("members"), F.min("size").alias("least_size")
-    sizes = materialize(members.groupBy("family").agg(*extent))
-    partners = lookup_join(members, sizes, "family").selectExpr(
-        "node AS other", "family AS target", "pmod(xxhash64(node), members) AS turn"
+    undecided = materialize(_undecided(members, threshold))
+    targets = undecided.selectExpr("target AS family").distinct()
+    partners = _postings(lookup_join(members, targets, "family", "left_semi")).withColumns(
+        {
+            "list": F.xxhash64("family", "signature"),
+            "class": F.xxhash64("family", "signature", "size", "reach"),
+        }
     )
-    sets, pair = members.select("node", "size", "tokens"), ["family", "target"]
+    sets, pair = members.select("node", "family", "size", "tokens"), ["family", "target"]
 
-    probes, waiting = materialize_and_count(_probes(members, sizes, threshold))
+    probes, waiting = materialize_and_count(_probes(undecided, partners, threshold))
     found, done = [probes.limit(0).select(*pair)], 0
     while waiting:
-        reach = max(done, 1) * PASS_GROWTH
-        pairs = lookup_join(partners.where(F.col("turn").between(done, reach - 1)), probes, "target")
-        similar = verified_pairs(materialize(pairs.select("node", "other", *pair)), sets, threshold)
-        found.append(materialize(similar.select(*pair).distinct()))
-        unsettled = probes.where(F.col("members") > reach).join(found[-1], pair, "left_anti")
-        (probes, waiting), done = materialize_and_count(unsettled), reach
+        stop = max(done, 1) * PASS_GROWTH
+        asked = lookup_join(partners, probes.select("class", "count").distinct(), "class")
+        due = asked.where(F.pmod(F.xxhash64("node"), "count").between(done, stop - 1))
+        pairs = lookup_join(probes, due.selectExpr("class", "node AS other"), "class")
+        pairs = materialize(pairs.select("node", "other").distinct())
+        similar = verified_pairs(pairs, sets, threshold).select("family", "other_family")
+        found.append(materialize(similar.toDF(*pair).distinct()))
+        unsettled = probes.where(F.col("count") > stop).join(found[-1], pair, "left_anti")
+        (probes, waiting), done = materialize_and_count(unsettled), stop
     return union_all(found).toDF("node", "other")
