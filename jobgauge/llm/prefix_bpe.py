@@ -9,10 +9,12 @@ therefore needs only its last token and its count, and costs a few lookups.
 import json
 import unicodedata
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, reduce
+from functools import cached_property, lru_cache, reduce
+from itertools import combinations, groupby
 from os.path import commonprefix
+from typing import NamedTuple
 
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 # How the supported tokenizers cut lower-cased text into pieces, which are encoded separately.
 _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
@@ -22,14 +24,42 @@ _CACHE_SIZE = 2**18
 # A row of the table is (tokens if the text ends here, tokens if the piece goes on, the last of
 # those tokens, the last byte, the row before). A piece starts with a row that has no token.
 Row = tuple
-# What the piece so far is: (its row, its class of characters, the contraction that it may become).
-State = tuple[Row, str, tuple[str, int] | None]
+# What the piece so far is: (its row, its class of characters, the contraction that it may become,
+# the tokens that come before those counted in the rows).
+State = tuple[Row, str, tuple[str, int] | None, int]
+
+# Fewer accents of one combining class than this can merge into their letter.
+_MERGING_ACCENTS = 4
+
+
+class _Pile(NamedTuple):
+    """The accents of one combining class on one letter but the first few, as (last, the others).
+
+    Normalising keeps them as they are, but may put later accents in front of them. So for each
+    context that they have followed, ``counted`` has how far they were counted, and the state then.
+    """
+
+    accents: tuple
+    counted: dict[tuple, tuple[tuple, State]]
+
+
+class _Cluster(NamedTuple):
+    """The ``state`` after a letter's accents so far, and what is needed when one more comes."""
+
+    state: State
+    before: State
+    text: str
+    piles: dict[int, _Pile]
 
 
 def _new_piece(tokens: int) -> Row:
     return tokens, tokens, "", "", None
 
 
+def _after_tokens(tokens: int) -> State:
+    return _new_piece(0), "single", None, tokens
+
+
 def check_supported(definition: str) -> None:
     """Raise ``ValueError`` unless this tokenizer file is byte-level BPE with word-end marks."""
     settings = json.loads(definition)
@@ -55,6 +85,13 @@ class PrefixCounter:
         self._normalize = lru_cache(_CACHE_SIZE)(library.normalizer.normalize_str)
         self._fits = lru_cache(_CACHE_SIZE)(self._stay_apart)
         self._traits = lru_cache(_CACHE_SIZE)(self._class_and_bytes)
+        self._accents = lru_cache(_CACHE_SIZE)(_accents)
+
+    @cached_property
+    def _token_parts(self) -> set[str]:
+        """Every run of bytes inside a token that could hold part of an accent."""
+        tokens = (token for token in self._vocabulary if not token.isascii())
+        return {token[a:b] for token in tokens for a, b in combinations(range(len(token) + 1), 2)}
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether BPE encodes the bytes of these two tokens as just these two."""
@@ -89,12 +126,12 @@ class PrefixCounter:
         return "letter" if is_letter else "sign", self._split(character)[0][0]
 
     def _add_character(self, state: State, character: str) -> State:
-        row, previous_class, contraction = state
+        row, previous_class, contraction, earlier = state
         own_class, own_bytes = self._traits(character)
         if contraction:
             spelled, before = contraction[0] + character, contraction[1]
             if spelled in _CONTRACTIONS:
-                return reduce(self._add_byte, spelled, _new_piece(before)), "single", None
+                return reduce(self._add_byte, spelled, _new_piece(before)), "single", None, earlier
             contraction = (spelled, before) if len(spelled) < 3 else None
         if own_class != previous_class or own_class == "single":
             row = _new_piece(row[0])
@@ -102,36 +139,94 @@ class PrefixCounter:
                 contraction = character, row[0]
         for byte in own_bytes:
             row = self._add_byte(row, byte)
-        return row, own_class, contraction
+        return row, own_class, contraction, earlier
+
+    def _add_text(self, state: State, text: Iterable[str]) -> State:
+        return reduce(self._add_character, text, state)
+
+    def _order_of(self, character: str) -> int:
+        return next((order for order, _ in self._accents(character)), 0)
+
+    def _context(self, row: Row) -> tuple:
+        """All that later bytes can see of a piece: its last rows, as far as a token could span."""
+        seen, spanned, count = [row[2]], row[3], row[1]
+        while row[4] and spanned in self._token_parts:
+            row = row[4]
+            seen.append((spanned, row[2], row[1] - count))
+            spanned = row[3] + spanned
+        return tuple(seen)
+
+    def _add_pile(self, state: State, pile: _Pile) -> tuple[State, _Pile]:
+        context, count = self._context(state[0]), state[0][1]
+        done, own = pile.counted.get(context, ((), (*state[:3], -count)))
+        missing, accents = [], pile.accents
+        while accents is not done:
+            accent, accents = accents
+            missing.append(accent)
+        own = self._add_text(own, reversed(missing))
+        counted = pile.counted | {context: (pile.accents, own)}
+        return (*own[:3], own[3] + state[3] + count), _Pile(pile.accents, counted)
+
+    def _add_accent(self, cluster: _Cluster, order: int, accent: str) -> _Cluster:
+        state, text, piles = cluster.before, cluster.text, dict(cluster.piles)
+        if order in piles or list(map(self._order_of, text)).count(order) >= _MERGING_ACCENTS:
+            accents, counted = piles.get(order, ((), {}))
+            piles[order] = _Pile((accent, accents), counted)
+        else:
+            text += accent
+        runs = [(own, list(run)) for own, run in groupby(self._normalize(text), self._order_of)]
+        last_of = {own: place for place, (own, _) in enumerate(runs)}
+        for place, (own, run) in enumerate(runs):
+            state = self._add_text(state, run)
+            if own in piles and place == last_of[own]:
+                state, piles[own] = self._add_pile(state, piles[own])
+        return _Cluster(state, cluster.before, text, piles)
+
+    def _add(self, cluster: _Cluster, character: str) -> _Cluster:
+        """One more character, which may change how those before it are normalised."""
+        before, text = cluster.state, character
+        if character >= "\u0300" and _may_combine(character):
+            if accents := self._accents(character):
+                return reduce(lambda so_far, own: self._add_accent(so_far, *own), accents, cluster)
+            apart = self._normalize(cluster.text) + self._normalize(character)
+            if self._normalize(cluster.text + character) != apart:
+                before, text = cluster.before, cluster.text + character
+        return _Cluster(self._add_text(before, self._normalize(text)), before, text, {})
 
     def count(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """Each word with its token counts after 0, 1, 2, ... characters.
 
         The words are taken in sorted order, so that the rows of a common prefix are filled once.
         """
-        start = _new_piece(0), "single", None
-        # Per prefix: its state, and the state before its last letter together with that letter
-        # and its accents, since one more accent may change how all of them are normalised.
-        trail, counts, previous = [(start, start, "")], [0], ""
+        trail, counts, previous = [_Cluster(_after_tokens(0), _after_tokens(0), "", {})], [0], ""
         for word in sorted(words):
             shared, previous = len(commonprefix((previous, word))), word
             del trail[shared + 1 :], counts[shared + 1 :]
             specials = [token for token in self._special_tokens if token in word]
-            state, anchor, cluster = trail[-1]
             for character in word[shared:]:
-                if character < "\u0300" or not _may_combine(character):
-                    anchor, cluster = state, ""
-                cluster += character
-                state = reduce(self._add_character, self._normalize(cluster), anchor)
+                cluster = self._add(trail[-1], character)
                 for token in specials:
                     if word.endswith(token, 0, len(counts)):
-                        state = _new_piece(counts[-len(token)] + 1), "single", None
-                        anchor, cluster = state, ""
-                trail.append((state, anchor, cluster))
-                counts.append(state[0][0])
+                        state = _after_tokens(counts[-len(token)] + 1)
+                        cluster = _Cluster(state, state, "", {})
+                trail.append(cluster)
+                counts.append(cluster.state[3] + cluster.state[0][0])
             yield word, counts.copy()
 
 
 def _may_combine(character: str) -> bool:
     """Marks, and the vowels and finals of Hangul, can merge with what precedes them."""
     return unicodedata.category(character)[0] == "M" or "\u1160" <= character <= "\u11ff"
+
+
+def _accents(character: str) -> list[tuple[int, str]]:
+    """The marks that a character stands for, with their combining classes, if all get reordered.
+
+    The library is asked, since it doesn't know the marks of recent Unicode versions.
+    """
+    decompose = normalizers.NFD().normalize_str
+    marks = decompose(character)
+    # These two have the highest and the lowest class, and swap places across any accent.
+    if decompose(f"\u0345{marks}\u0334")[-1] != "\u0345":
+        return []
+    return [(unicodedata.combining(mark), mark) for mark in marks]

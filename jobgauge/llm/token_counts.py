@@ -7,7 +7,8 @@ put together from those of its words, which each worker fills once and remembers
 
 The tokenizer is a ``tokenizers`` JSON file of byte-level BPE with word-end marks. No begin or end
 token is counted, and the string of a special token inside a text counts as that one token. A null
-text counts as empty, a long one is counted whole, and each row is handled on its own.
+text counts as empty, a long one is counted whole, and each row is handled on its own. An empty
+table stays empty.
 """
 
 import operator

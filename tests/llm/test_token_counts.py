@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -52,6 +53,33 @@ def test_every_prefix_is_counted_as_if_encoded_alone(path, encoded_length, monke
             assert table.tolist() == [encoded_length(text[:n]) for n in range(len(text) + 1)], text
 
 
+# Accents of several combining classes, some that decompose, and marks that block reordering.
+MARKS = "\u0301\u0302\u0308\u0313\u0323\u0332\u0334\u0336\u0344\u0345\u0327\u0f73\u0e48\u064e"
+BLOCKING_MARKS = "\u034f\u0489\u1df6\u09be\u0dcf\u0dca\u1161\u11a8\ufe0f"
+
+
+def test_every_prefix_of_heaped_accents_is_counted_exactly(path, encoded_length):
+    rng, builder = random.Random(0), PrefixTables(Path(path).read_text(encoding="utf-8"))
+
+    def heaped() -> str:
+        marks = rng.sample(MARKS, rng.randrange(1, 5)) * 9 + rng.sample(BLOCKING_MARKS, 1)
+        letter = rng.choice([*"aE\u0130\u03b1\u1f82\u1ec7\u09c7\u0dd9\u1100=' 1", "<|endoftext|>"])
+        return letter + "".join(rng.choices(marks, k=rng.randrange(40)))
+
+    texts = [heaped() + heaped() + rng.choice(["", "!", "s"]) for _ in range(600)]
+    for text, table in zip(texts, builder.tables(pa.array(texts)), strict=True):
+        assert table.tolist() == [encoded_length(text[:n]) for n in range(len(text) + 1)], ascii(text)
+
+
+@pytest.mark.parametrize("marks", ["\u0301", MARKS, "\u0489", "\u0336\u0332"])
+def test_50000_marks_on_one_letter_take_seconds(path, encoded_length, marks):
+    builder = PrefixTables(Path(path).read_text(encoding="utf-8"))
+    text, started = "e" + "".join(random.Random(0).choices(marks, k=50_000)), time.process_time()
+    (table,) = builder.tables(pa.array([text]))
+    assert time.process_time() - started < 60
+    assert [table[n] for n in (777, 50_001)] == [encoded_length(text[:n]) for n in (777, 50_001)]
+
+
 def test_odd_rows_are_counted_whole(spark, path, encoded_length):
     long_text = " ".join(prose(random.Random(0), 100_000))
     rows = [(1, long_text), (2, "a" * 20_000), (3, "it's" * 5000 + "e\u0301" * 5000), *BLANKS]
