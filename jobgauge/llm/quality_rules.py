@@ -33,6 +33,7 @@ class Rule:
     If the ratio counts occurrences, ``step`` is SQL for what one of them adds to it. Quartiles say
     nothing about what most peers lack, and peers without any symbol mustn't rule out the first one.
     Where occurrences vary in size, ``by_chance`` is SQL for the peers whose ratio is still chance.
+    ``noise`` is SQL for how much chance alone moves the ratio, however alike the peers are.
     """
 
     name: str
@@ -40,10 +41,12 @@ class Rule:
     step: str | None = None
     two_sided: bool = False
     by_chance: str | None = None
+    noise: str | None = None
 
 
 RULES = (
-    Rule("word_length", "word_chars / n_words", two_sided=True),
+    # The noise is the standard error of a mean of words that differ by a letter.
+    Rule("word_length", "word_chars / n_words", two_sided=True, noise="1 / sqrt(n_words)"),
     Rule("symbols", "n_symbols / n_words", step="1 / n_words"),
     Rule("duplicate_lines", "n_dup_lines / n_lines", step="1 / (n_lines + 1)"),
     # The smallest repeat is three words, twice, but a single one may be a whole line.
@@ -60,12 +63,14 @@ RULES = (
 class Fences:
     """Limits lie ``width`` interquartile ranges outside the quartiles.
 
+    Where quartiles tie or nearly so, the median peer's noise takes the place of their range.
     For a rule with a step, up to ``width`` occurrences count as chance. Its limit is at least the
     ``tail`` quantile of the peers that have no more than that, and at least the median peer's step.
     A document breaks it by having more than ``width`` occurrences too many.
 
-    A language and source with fewer than ``min_peers`` distinct texts takes the limits of its whole
-    language, and failing that of the corpus. Quartiles are off by 1 / ``accuracy`` in rank at most.
+    A language and source with fewer than ``min_peers`` distinct texts blends its limits with those
+    of its language, by the share of texts that it lacks, and a language likewise with those of the
+    corpus. Quartiles are off by 1 / ``accuracy`` in rank at most.
     """
 
     rules: Sequence[Rule] = RULES
@@ -139,8 +144,12 @@ def adaptive_limits(statistics: DataFrame, fences: Fences = Fences()) -> DataFra
     def fence(rule: Rule) -> Column:
         ratio = F.expr(rule.ratio)
         quartiles = F.percentile_approx(ratio, [0.25, 0.75], fences.accuracy)
-        margin = fences.width * (quartiles[1] - quartiles[0])
-        low = quartiles[0] - margin if rule.two_sided else F.lit(float("-inf"))
+        spread = quartiles[1] - quartiles[0]
+        if rule.noise:
+            noise = F.percentile_approx(F.expr(rule.noise), 0.5, fences.accuracy)
+            spread = F.greatest(spread, noise)
+        margin = fences.width * spread
+        low = quartiles[0] - margin if rule.two_sided else F.lit(None).cast("double")
         high = quartiles[1] + margin
         if rule.step:
             step = F.when(F.col("n_words") >= MIN_WORDS, F.expr(rule.step))
@@ -150,20 +159,27 @@ def adaptive_limits(statistics: DataFrame, fences: Fences = Fences()) -> DataFra
             high = F.greatest(high, tail, F.percentile_approx(step, 0.5, fences.accuracy))
         return F.struct(low.alias("low"), high.alias("high")).alias(rule.name)
 
+    def blended(wider: Column) -> Column:
+        def limit(rule: Rule, end: str) -> Column:
+            own = F.col("limits")[rule.name][end]
+            return (own + (1 - F.col("trust")) * (wider[rule.name][end] - own)).alias(end)
+
+        pairs = {rule.name: (limit(rule, "low"), limit(rule, "high")) for rule in fences.rules}
+        return F.struct(*(F.struct(*ends).alias(name) for name, ends in pairs.items()))
+
     texts = statistics.where("n_words > 0").drop("key", "doc_id").distinct()
     sketched = materialize(
         texts.rollup(*_PEERS).agg(
             F.grouping_id().alias("merged"),
-            (F.count("*") >= fences.min_peers).alias("is_large"),
+            F.least(F.count("*") / fences.min_peers, F.lit(1.0)).alias("trust"),
             F.struct(*map(fence, fences.rules)).alias("limits"),
         )
     ).withColumn("language", _peer_group("lang"))
-    languages = sketched.where("merged = 1 AND is_large")
-    of_language = languages.selectExpr("language", "limits AS wider")
     of_corpus = sketched.where("merged = 3").select("limits").scalar()
-    chosen = F.coalesce(F.when(F.col("is_large"), F.col("limits")), "wider", of_corpus)
-    own = sketched.where("merged = 0")
-    return lookup_join(own, of_language, "language", "left").select(*_PEERS, chosen.alias("limits"))
+    languages = sketched.where("merged = 1").withColumn("wider", of_corpus)
+    of_language = languages.select("language", blended(F.col("wider")).alias("wider"))
+    own = lookup_join(sketched.where("merged = 0"), of_language, "language")
+    return own.select(*_PEERS, blended(F.col("wider")).alias("limits"))
 
 
 @materialized
@@ -196,7 +212,7 @@ def quality_verdicts(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
     short or mostly repeats (``base_failed``), or lies beyond a fence; one exactly on it stays.
 
     A null or empty text counts zero of everything and fails the base rule. A null language or
-    source is a group like any other. Repeated rows each get a row.
+    source is a group like any other. Repeated rows each get a row, and an empty table gives none.
     """
     return _verdicts(docs, fences).drop("key")
 

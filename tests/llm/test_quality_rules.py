@@ -4,7 +4,15 @@ import random
 import re
 from collections import Counter
 
-from jobgauge.llm.quality_rules import filter_by_quality, quality_verdicts
+import numpy as np
+import pytest
+
+from jobgauge.llm.quality_rules import (
+    adaptive_limits,
+    filter_by_quality,
+    quality_verdicts,
+    text_statistics,
+)
 from tests.llm.corpus import BLANKS, assert_passed_through, bag, documents, prose, words
 
 
@@ -53,6 +61,9 @@ def test_margins_come_from_the_peers(spark):
     rows += [(0, page(550 + n), "en", "varied") for n in range(90)]
     rows += [(0, page(300, 3, 9, size=50), "en", "varied") for _ in range(10)]
     rows += [(0, page(repeats=14 * (n < 5)), "en", "footers") for n in range(100)]
+    # With tied quartiles, one more letter is still chance, but one more per word is not.
+    rows += [(0, page(600 + (n == 0)), "fi", "tied") for n in range(81)]
+    rows.append((7, page(letters=700), "fi", "tied"))
     probes = [page(letters=700), page(letters=500), page(symbols=8), page(repeats=15)]
     probes += [page(symbols=1, repeats=3), page(30_000, symbols=10, size=5000)]
     for source in ("even", "varied"):
@@ -60,7 +71,29 @@ def test_margins_come_from_the_peers(spark):
 
     kept = filter_by_quality(documents(spark, rows))
     rejected = Counter((row[0], row[3]) for row in rows) - bag(kept, "doc_id", "source")
-    assert rejected == Counter((n, "even") for n in (1, 2, 3, 4))
+    assert rejected == Counter((n, "even") for n in (1, 2, 3, 4)) + Counter([(7, "tied")])
+
+
+def test_word_length_limits_equal_blended_fences_of_exact_quartiles(spark):
+    rng = random.Random(0)
+    sizes = {("en", "large"): 301, ("en", "nearly"): 49, ("en", "small"): 5, ("de", "small"): 21}
+    rows = [
+        (0, " ".join(prose(rng, rng.randrange(60, 200), 10 ** rng.randrange(4, 6 + n))), *peers)
+        for n, (peers, size) in enumerate(sizes.items())
+        for _ in range(size)
+    ]
+
+    def limits(*peers: str) -> np.ndarray:
+        own = np.array([counts(row[1])[:2] for row in rows if row[2 : 2 + len(peers)] == peers])
+        low, high = np.quantile(own[:, 1] / own[:, 0], [0.25, 0.75], method="inverted_cdf")
+        spread = max(high - low, np.quantile(own[:, 0] ** -0.5, 0.5, method="inverted_cdf"))
+        fence, trust = np.array([low - 3 * spread, high + 3 * spread]), min(len(own) / 50, 1)
+        return trust * fence + (1 - trust) * limits(*peers[:-1]) if peers else fence
+
+    found = adaptive_limits(text_statistics(documents(spark, rows))).collect()
+    assert {row[:2] for row in found} == set(sizes)
+    for row in found:
+        assert tuple(row.limits.word_length) == pytest.approx(limits(*row[:2]))
 
 
 class TestWithShuffledAndSaltedJoins:
