@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobgauge.llm.arrays import bounded_batches
-from jobgauge.llm.documents import annotate, document_key, without
+from jobgauge.llm.documents import WORD, annotate, document_key, without
 from jobgauge.llm.edit_search import build_index, search
 from jobgauge.llm.words import BARE, split_words
 from jobgauge.operators.unions import union_all
@@ -84,6 +84,16 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> DataF
     )
 
 
+def with_long_lines(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
+    """Each item, and under its id also each of its lines that has at least ``min_words`` words.
+
+    In documents that have lost lines, such a line may be all that is left of an item.
+    """
+    lines = F.split("text", "\n")
+    long = F.filter(lines, lambda line: F.regexp_count(line, F.lit(WORD)) >= min_words)
+    return benchmark.withColumn("text", F.explode(F.array_union(F.array("text"), long)))
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
 ) -> DataFrame:
@@ -94,7 +104,8 @@ def find_leaks(
     punctuation read as white space. Every window of every text is searched, however long it is.
 
     Null texts and texts without words match nothing, on either side. Any other item counts, however
-    short. Repeated documents and items are reported once, and null ids like any others.
+    short. Repeated documents and items are reported once, and null ids like any others. If either
+    table is empty, so is the result.
     """
     return _leaks(docs, benchmark, tolerance).drop("key")
 
