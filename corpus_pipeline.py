@@ -2,53 +2,70 @@
 
 Each stage is a function of a session, the documents that the stage before kept, and the folder of
 tables. Its result is written as Parquet to the shared folder, and read again by the next.
+
+In every stage, texts of any length are read whole, and an empty table gives an empty one. Extra
+columns pass through whatever their names, up to the last stage, which ignores them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobgauge.llm.decontamination import decontaminate
+from jobgauge.llm.decontamination import decontaminate, with_long_lines
 from jobgauge.llm.documents import WORD, read_corpus_table, unused_name
 from jobgauge.llm.line_dedup import remove_similar_lines
 from jobgauge.llm.mixing import Mixture
 from jobgauge.llm.near_duplicates import drop_near_duplicates
-from jobgauge.llm.quality_rules import filter_by_quality
+from jobgauge.llm.quality_rules import MIN_WORDS, filter_by_quality
 from jobgauge.llm.queries import MIX_RECIPE, rotating_weights
 from jobgauge.sources.scratch import materialize, release
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive or unlike their peers; null and empty ones too."""
+    """Drop documents that are short, repetitive or unlike their peers; null and empty ones too.
+
+    A document exactly on a limit stays, and repeated rows stay or go together.
+    """
     return filter_by_quality(docs)
 
 
 def drop_similar_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that resemble an earlier one, and drop the documents that lose all their words.
+    """Remove lines that resemble an earlier one, and drop the documents that become too short.
 
+    Of equal lines the first stays, by document id. Repeated rows get the same result, and
     ``n_chars`` follows a shortened text. A null or empty text has nothing to lose, and stays.
     """
     removed = unused_name()
     is_shortened = F.col(removed) > 0
     return (
         remove_similar_lines(docs, count_as=removed)
-        .where(~is_shortened | F.col("text").rlike(WORD))
+        .where(~is_shortened | (F.regexp_count("text", F.lit(WORD)) >= MIN_WORDS))
         .withColumn("n_chars", F.when(is_shortened, F.length("text")).otherwise(F.col("n_chars")))
         .drop(removed)
     )
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of near duplicates, and one of repeated rows. Empty texts stay."""
+    """Keep the least id of each group of near duplicates, and one of repeated rows.
+
+    Between equal ids a hash of the row decides. Null and empty texts stay.
+    """
     return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the folder's benchmark. Null and empty texts stay."""
-    return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop documents that hold an item of the folder's benchmark, or one of its long lines.
+
+    Lines count since an earlier stage may have removed the rest of an item. Null and empty texts
+    stay, and repeated rows stay or go together.
+    """
+    return decontaminate(docs, with_long_lines(read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into shards of fixed-length blocks. Texts without words add nothing."""
+    """Pack the documents into shards of fixed-length blocks. Texts without words add nothing.
+
+    A null source is a source of its own, and seeded hashes decide the order, so reruns agree.
+    """
     return Mixture(docs, rotating_weights, MIX_RECIPE).blocks()
 
 
