@@ -51,6 +51,22 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert {n for block in blocks for n in block.doc_ids} <= set(ids)
 
 
+def test_neither_the_rest_of_an_item_nor_a_stub_reaches_the_mix(spark, tmp_path):
+    rng = random.Random(0)
+    question, answer, stub, *texts = (
+        " ".join(prose(rng, length, 10**9)) for length in (10, 25, 49, 90, 90, 90, 60_000)
+    )
+    rows = [
+        (1, f"{texts[0]}\n{question}"),
+        (2, f"{texts[1]}\n{question}\n{answer}"),
+        (3, f"{texts[0]}\n{stub}"),
+        *enumerate(texts[2:], start=4),
+    ]
+    folder = write_folder(spark, tmp_path, rows, [(1, f"{question}\n{answer}")])
+    blocks = corpus_pipeline.run(spark, folder).collect()
+    assert {n for block in blocks for n in block.doc_ids} == {1, 4, 5}
+
+
 def test_an_empty_corpus_gives_no_blocks(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [])).collect() == []
 
