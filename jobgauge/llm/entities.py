@@ -6,13 +6,13 @@ to the same thing. A surrogate is drawn for the value, and then written the way
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from jobgauge.llm.documents import let, matches
-from jobgauge.llm.names import SCRIPTS, TITLES, Script
+from jobgauge.llm.names import SCRIPTS, Script
 
 _MAILBOX = r"[\p{LC}\d._%+-]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
@@ -26,11 +26,12 @@ _NUMBERS = {
         r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){7,12})(?!\d)"
     ),
 }
-_NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++){0,3}(?!\p{L})"
-# A phone number is known by this many last digits, so that a country code may be left out.
-_SUBSCRIBER_DIGITS = 10
-# After this many colliding candidates a format counts as crowded, and is widened.
-_CROWDED_AFTER = 64
+# The start of an international number that is its country code, of one, two or three digits.
+_COUNTRY_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+# The kinds of given names.
+_GENDERS = ("female", "male", "unknown")
+# A made-up given name has this many letters before its ending, and a widened text this many more.
+_EXTRA_LETTERS = 6
 
 
 def _pick(choices: Column, *randomness: Column) -> Column:
@@ -62,9 +63,8 @@ def _with_case_of(mention: Column, letters: Column) -> Column:
 
 
 def _with_layout_of(mention: Column, digits: Column) -> Column:
-    own = _digits(mention)
-    all_digits = F.concat(F.left(own, F.length(own) - F.length(digits)), digits)
-    return interleave(F.split(mention, r"\d"), _characters(all_digits))
+    written = F.right(digits, F.length(_digits(mention)))
+    return interleave(F.split(mention, r"\d"), _characters(written))
 
 
 def interleave(gaps: Column, fillings: Column) -> Column:
@@ -73,117 +73,130 @@ def interleave(gaps: Column, fillings: Column) -> Column:
 
 
 class Entities:
-    """E-mail and IP addresses; phone, card and national id numbers; and names in some scripts.
+    """E-mail and IP addresses; phone, card and national id numbers; and names in some scripts."""
 
-    A name is a known given name or a title, with up to two capitalised words after it. Each word
-    of it is a mention, and so is that word wherever else it stands in the same text.
-    """
-
-    def __init__(self, scripts: Sequence[Script] = SCRIPTS, titles: str = TITLES):
-        self._scripts = scripts
-        self._genders = [names for script in scripts for names in (script.female, script.male)]
-        self._given = [name for names in self._genders for name in names.known.split()]
-        self._title = rf"(?:{'|'.join(titles.split())})\.?"
+    def __init__(self, scripts: Sequence[Script] = SCRIPTS):
+        self.scripts = scripts
         endings = [ending for script in scripts for ending in script.surname_endings.split()]
         self._ending = rf"(?<=..)(?:{'|'.join(endings) or '(?!)'})$"
 
     def pattern(self, text: Column) -> Column:
-        """The regular expression that finds the mentions in this particular text."""
-        opening = rf"{self._title}(?= \p{{Lu}})|(?:{'|'.join(self._given)})(?!\p{{L}})"
-        names = matches(text, rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{opening})(?: {_NAME}){{0,2}}")
-        words = F.array_distinct(matches(F.array_join(names, " "), r"\S+"))
-        words = F.sort_array(F.filter(words, lambda word: ~word.rlike(f"^{self._title}$")), False)
-
-        def any_of(found: Column) -> Column:
-            template = r"(?=\p{Lu})(?<!\p{L})(?:%s)(?!\p{L})"
-            listed = F.format_string(template, F.array_join(found, "|"))
-            return F.when(F.size(found) > 0, listed)
-
+        """The regular expression that finds a text's addresses and numbers."""
         numbers = rf"(?=[\d+(])(?<!\w)(?:{'|'.join(_NUMBERS.values())})"
-        return F.concat_ws(
-            "|", F.when(text.contains("@"), _EMAIL), F.lit(numbers), let(words, any_of)
-        )
+        return F.when(text.contains("@"), f"{_EMAIL}|{numbers}").otherwise(numbers)
 
     def kind(self, mention: Column) -> Column:
-        """What a mention is."""
+        """What a match of ``pattern`` is."""
         kind = F.when(mention.contains("@"), "email")
         for name, pattern in _NUMBERS.items():
             kind = kind.when(mention.rlike(f"^{pattern}$"), name)
-        return kind.when(mention.isin(self._given), "given_name").otherwise("surname")
+        return kind
 
     def value(self, kind: Column, mention: Column) -> Column:
-        """What a mention refers to."""
-        # Of a short number, the first digit stays out too: it belongs to the country code.
-        international = F.regexp_replace(mention, r"^\+\d", "")
+        """What a mention refers to. A phone number without a country code is North American."""
+        digits = _digits(mention)
         return (
-            F.when(kind == "phone", F.right(_digits(international), F.lit(_SUBSCRIBER_DIGITS)))
-            .when(kind.isin("card", "national_id"), _digits(mention))
+            F.when((kind == "phone") & ~mention.startswith("+"), F.lpad(digits, 11, "1"))
+            .when(kind.isin("phone", "card", "national_id"), digits)
             .when(kind == "surname", F.regexp_replace(F.lower(mention), self._ending, ""))
             .otherwise(F.lower(mention))
         )
 
-    def _respelled(self, text: Column, seed: Column) -> Column:
-        """Other digits for digits, pronounceable letters of the same script for letters."""
-
-        def replace(character: Column, place: Column) -> Column:
-            def letters(script: Script) -> Column:
-                return F.when(place % 2 == 0, script.consonants).otherwise(script.vowels)
-
-            alphabet = F.when(character.rlike(r"\d"), string.digits)
-            for script in self._scripts:
-                is_own = character.rlike(rf"\p{{Is{script.name}}}")
-                alphabet = alphabet.when(is_own, letters(script))
-            alphabet = alphabet.when(character.rlike(r"\p{L}"), letters(self._scripts[0]))
-            return _pick(_characters(alphabet.otherwise(character)), seed, place)
-
-        return F.array_join(F.transform(_characters(text), replace), "")
-
-    def candidate(self, kind: Column, value: Column, attempt: Column, seed: Column) -> Column:
-        """A possible surrogate for a value, drawn by ``seed``, or null if this draw is unfit."""
-        widening = F.floor(attempt / _CROWDED_AFTER).cast("int")
-        kept_end = F.when(kind == "email", F.regexp_extract(value, r"\.[^.]+$", 0)).otherwise("")
-        can_grow = kind.isin("email", "surname")
-        extension = F.when(can_grow, F.repeat(F.left(value, F.lit(1)), widening))
-        free = F.concat_ws("", extension, F.left(value, F.length(value) - F.length(kept_end)))
-
-        def octet(old: Column, place: Column) -> Column:
-            width = F.when(widening == 0, F.length(old))
-            low = F.coalesce(F.lit([1, 10, 100])[width - 1], F.lit(1))
-            high = F.coalesce(F.lit([10, 100, 255])[width - 1], F.lit(255))
-            return (low + F.pmod(F.xxhash64(seed, place), high - low)).cast("string")
-
-        def by_kind(respelled: Column) -> Column:
-            # A card keeps its network, and passes the Luhn check exactly if the original does.
-            body = F.concat(F.left(value, F.lit(1)), respelled.substr(F.lit(3), F.length(value)))
-            check = F.pmod(_luhn_sum(value) - _luhn_sum(F.concat(body, F.lit("0"))), F.lit(10))
-            return (
-                F.when(kind == "card", F.concat(body, check.cast("string")))
-                .when(kind != "surname", F.concat(respelled, kept_end))
-                .when(~respelled.rlike(self._ending), respelled)
-            )
+    def _by_script(self, text: Column, choose: Callable[[Script], Column]) -> Column:
+        """What ``choose`` gives for the script that a text starts in, or else for the first."""
+        own = (F.when(text.rlike(rf"^\p{{Is{s.name}}}"), choose(s)) for s in self.scripts[1:])
+        return F.coalesce(*own, choose(self.scripts[0]))
+
+    def _letters(self, text: Column) -> Column:
+        """Per character, what may stand there: digits, or pronounceable letters of its script."""
 
-        pool = F.coalesce(
-            *(
-                F.when(value.isin(names.known.lower().split()), names.stand_ins.lower())
-                for names in self._genders
+        def alphabet(character: Column, place: Column) -> Column:
+            letters = self._by_script(
+                character, lambda own: F.when(place % 2 == 0, own.consonants).otherwise(own.vowels)
             )
+            others = F.when(character.rlike(r"\d"), string.digits).otherwise(character)
+            return _characters(F.when(character.rlike(r"\p{L}"), letters).otherwise(others))
+
+        return F.transform(_characters(text), alphabet)
+
+    def format(self, kind: Column, value: Column, is_widened: Column) -> Column:
+        """The choices for each part of a surrogate. Numbers have no wider format.
+
+        A phone number keeps its country code, a card its network, an address its top-level domain.
+        """
+        start = F.when(kind == "phone", _COUNTRY_CODE).when(kind == "card", "^.").otherwise("^")
+        end = F.when(kind == "email", r"\.[^.]+$").when(kind == "card", ".$").otherwise("$")
+        kept_start, kept_end = (F.concat_ws("", F.regexp_substr(value, p)) for p in (start, end))
+        middle = F.regexp_replace(value, F.concat_ws("|", start, end), F.lit(""))
+        extra = F.repeat(F.left(value, F.lit(1)), _EXTRA_LETTERS)
+        free = (
+            F.when(kind.isin(*_GENDERS), F.repeat(extra, 1 + is_widened.cast("int")))
+            .when(is_widened & kind.isin("email", "surname"), F.concat(extra, middle))
+            .otherwise(middle)
         )
-        draws = F.sequence(F.lit(0), widening)
-        parts = F.transform(draws, lambda draw: _pick(F.split(pool, " "), seed, draw))
-        octets = F.transform(F.split(value, r"\."), octet)
-        return (
-            F.when(kind == "given_name", F.array_join(parts, "-"))
-            .when(kind == "ip_address", F.array_join(octets, "."))
-            .otherwise(let(self._respelled(free, seed), by_kind))
-        )
+        # A card's last digit is computed from the others.
+        kept_end = F.when(kind == "card", "").otherwise(kept_end)
+        spelt = F.array_prepend(self._letters(free), F.array(kept_start))
+
+        def octets(old: Column) -> Column:
+            width = F.length(old) - 1
+            alike = F.sequence(F.lit([1, 10, 100])[width], F.lit([9, 99, 254])[width])
+            numbers = F.when(is_widened, F.sequence(F.lit(1), F.lit(254))).otherwise(alike)
+            return numbers.cast("array<string>")
+
+        address = F.when(kind == "ip_address", F.transform(F.split(value, r"\."), octets))
+        return address.otherwise(F.array_append(spelt, F.array(kept_end)))
+
+    def fits(self, kind: Column, value: Column, choices: Column) -> Column:
+        """Whether a real value is itself one of the surrogates that a ``format`` allows."""
+        quoted = F.transform(choices, lambda own: F.array_join(own, r"\E|\Q"))
+        dotted, plain = (F.array_join(quoted, rf"\E){gap}(\Q") for gap in (r"\.", ""))
+        body = F.when(kind == "ip_address", dotted).otherwise(plain)
+        check_digit = F.when(kind == "card", ".").otherwise("")
+        return F.rlike(value, F.format_string(r"^(\Q%s\E)%s$", body, check_digit))
+
+    def _given_name(self, kind: Column, value: Column, turn: Column, attempt: Column, stem: Column):
+        """Every stand-in of its script and gender, from ``turn`` on, and then made-up names."""
+
+        def choose(script: Script) -> Column:
+            is_female = (kind == "female") | ((kind == "unknown") & (turn % 2 == 0))
+            female, male = (
+                F.struct(F.lit(own.stand_ins.lower().split()), F.lit(own.ending))
+                for own in (script.female, script.male)
+            )
+            return F.when(is_female, female).otherwise(male)
+
+        def name(own: Column) -> Column:
+            pool, ending = own["col1"], own["col2"]
+            stand_in = pool[F.pmod(F.shiftright(turn, 1) + attempt, F.size(pool))]
+            return F.when(attempt < F.size(pool), stand_in).otherwise(F.concat(stem, ending))
+
+        return let(self._by_script(value, choose), name)
+
+    def candidate(
+        self, kind: Column, value: Column, choices: Column, attempt: Column, seed: Column
+    ) -> Column:
+        """A possible surrogate in a ``format``, drawn by ``seed``, or null if that is unfit."""
+
+        def finished(parts: Column) -> Column:
+            drawn = F.array_join(parts, "")
+            # A card passes the Luhn check exactly if the original does.
+            check = F.pmod(_luhn_sum(value) - _luhn_sum(F.concat(drawn, F.lit("0"))), F.lit(10))
+            given_name = self._given_name(kind, value, F.xxhash64(seed), attempt, drawn)
+            return (
+                F.when(kind == "ip_address", F.array_join(parts, "."))
+                .when(kind == "card", F.concat(drawn, check.cast("string")))
+                .when(kind.isin(*_GENDERS), given_name)
+                .when((kind != "surname") | ~drawn.rlike(self._ending), drawn)
+            )
+
+        return let(F.transform(choices, lambda own, n: _pick(own, seed, attempt, n)), finished)
 
     def written_like(self, kind: Column, mention: Column, surrogate: Column) -> Column:
         """A surrogate with the mention's case, separators, country code or gendered ending."""
         ending = F.when(kind == "surname", F.regexp_extract(mention, self._ending, 0))
-        capitalised = F.translate(F.initcap(F.translate(surrogate, "-", " ")), " ", "-")
         return (
-            F.when(kind == "ip_address", surrogate)
-            .when(kind.isin(*_NUMBERS), _with_layout_of(mention, surrogate))
-            .when(kind == "given_name", capitalised)
-            .otherwise(F.concat_ws("", _with_case_of(mention, surrogate), ending))
+            F.when(kind == "email", _with_case_of(mention, surrogate))
+            .when(kind.isin("phone", "card", "national_id"), _with_layout_of(mention, surrogate))
+            .otherwise(F.concat_ws("", surrogate, ending))
         )

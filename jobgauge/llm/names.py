@@ -5,10 +5,14 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class GivenNames:
-    """Given names of one gender, parted by spaces: those looked for, and others to put in place."""
+    """Given names of one gender, parted by spaces: those looked for, and others to put in place.
+
+    When no stand-in is free any more, names are made up that have this gender's ``ending``.
+    """
 
     known: str
     stand_ins: str
+    ending: str
 
 
 @dataclass(frozen=True)
@@ -23,8 +27,20 @@ class Script:
     surname_endings: str = ""
 
 
-# Words that announce a name.
-TITLES = "Mr Mrs Ms Mx Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora Г-н Г-жа"
+# Words that announce a name, by the gender that they tell.
+TITLES = {
+    "female": "Mrs Ms Miss Frau Mme Mlle Madame Sra Señora Г-жа",
+    "male": "Mr Sir Herr Monsieur Sr Señor Г-н",
+    "unknown": "Mx Dr Prof",
+}
+# Words that join two people's names, and words inside one name.
+CONJUNCTIONS = "and or & und oder et y и"
+PARTICLES = "al bin da de del der di la van von"
+# Words that often start a sentence and are never a name, even if a corpus is too small to show it.
+FUNCTION_WORDS = (
+    "the this that these those and but or if when in on at of for from with as by it its we you "
+    "they she his her our your is are was were please der die das und les une et los las"
+)
 
 # Common given names that aren't also ordinary words.
 SCRIPTS = (
@@ -38,6 +54,7 @@ SCRIPTS = (
             "Abigail Agnes Beatrice Bianca Camille Cecilia Daniela Edith Eleanor Fiona Gloria "
             "Greta Harriet Ingrid Irene Judith Lucia Lydia Miriam Nadine Paula Rosalind Sylvia "
             "Tabitha Ursula Valerie Wanda Yvonne",
+            "lia",
         ),
         male=GivenNames(
             "Andrew Antonio Bob Carlos Charles Christopher Daniel David François George Hans James "
@@ -45,6 +62,7 @@ SCRIPTS = (
             "Adrian Albert Bernard Bruno Cedric Conrad Dominic Edgar Felix Gilbert Gregory Harold "
             "Hugo Isaac Jerome Julius Leonard Marcus Nathan Norbert Oliver Patrick Quentin Rupert "
             "Samuel Tobias Vincent Walter",
+            "bert",
         ),
     ),
     Script(
@@ -54,10 +72,12 @@ SCRIPTS = (
         female=GivenNames(
             "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
             "Алина Валентина Галина Дарья Жанна Зоя Ксения Лариса Нина Полина Тамара",
+            "лина",
         ),
         male=GivenNames(
             "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей",
             "Антон Борис Вадим Глеб Денис Егор Кирилл Леонид Олег Степан Фёдор",
+            "слав",
         ),
         surname_endings="ов ова ев ева ин ина ский ская",
     ),
@@ -68,10 +88,12 @@ SCRIPTS = (
         female=GivenNames(
             "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία",
             "Αντιγόνη Δέσποινα Ευγενία Θεοδώρα Ιωάννα Καλλιόπη Χριστίνα",
+            "νία",
         ),
         male=GivenNames(
             "Γιάννης Γιώργος Δημήτρης Κώστας Νίκος",
             "Ανδρέας Βασίλης Θανάσης Μανώλης Παύλος Σπύρος Στέφανος",
+            "νός",
         ),
         surname_endings="όπουλος οπούλου ίδης ίδου άκης άκη",
     ),

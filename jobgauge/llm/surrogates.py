@@ -1,8 +1,8 @@
 """Replacing personal data by keyed surrogates, so that texts stay natural and consistent.
 
 Unlike a mask such as <EMAIL>, a surrogate looks like what it replaces. The same entity gets the
-same surrogate everywhere, and different entities never share one. Everything here runs on built-in
-functions.
+same surrogate everywhere, and different entities never share one, nor get another's real value.
+Everything here runs on built-in functions.
 """
 
 import hashlib
@@ -10,29 +10,45 @@ import hashlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobgauge.llm.documents import annotate, document_key, let
+from jobgauge.llm.documents import annotate, document_key, let, matches
 from jobgauge.llm.entities import Entities, interleave
+from jobgauge.llm.people import NAME_WORD, name_mentions
 from jobgauge.operators.joins import lookup_join
 from jobgauge.operators.unions import union_all
-from jobgauge.sources.scratch import materialize, materialize_and_count, materialized
+from jobgauge.sources.scratch import materialize, materialize_and_count, materialized, release
 
 # How many candidates an entity tries in each pass. Nearly all keep their first.
-_ATTEMPTS_PER_PASS = (1, 7, 24, *[32] * 29)
-# From this pass on a format counts as nearly used up, and other entities' values may be handed out.
-_CROWDED_PASS = 8
+_ATTEMPTS_PER_PASS = (1, *[32] * 16, *[512] * 24, *[8192] * 24)
+
+
+def _with_formats(values: DataFrame, entities: Entities) -> DataFrame:
+    """Add ``is_widened``: whether a format can't hold both its real values and their surrogates."""
+    kind, value, choices = F.col("kind"), F.col("value"), F.col("choices")
+    described = materialize(
+        values.withColumn("choices", entities.format(kind, value, F.lit(False))).select(
+            *values.columns,
+            F.xxhash64(kind, choices).alias("format"),
+            F.aggregate(choices, F.lit(1.0), lambda room, own: room * F.size(own)).alias("room"),
+            (1 + entities.fits(kind, value, choices).cast("int")).alias("need"),
+        )
+    )
+    loads = described.groupBy("format").agg(F.expr("sum(need) > min(room) AS is_widened"))
+    flagged = lookup_join(described, materialize(loads.where("is_widened")), "format", "left")
+    return flagged.select(*values.columns, F.isnotnull("is_widened").alias("is_widened"))
 
 
-def _candidates(pending: DataFrame, attempts: range, secret: str, entities: Entities) -> DataFrame:
-    """The candidates of these attempts. Each is drawn by a nested, keyed hash of its entity."""
+def _candidates(pending: DataFrame, count: int, secret: str, entities: Entities) -> DataFrame:
+    """Each entity's next candidates, which are drawn by a nested, keyed hash of it."""
     inner, outer = (hashlib.sha256(f"{side}:{secret}".encode()).hexdigest() for side in "io")
-    kind, value, attempt = F.col("kind"), F.col("value"), F.col("attempt")
-    seed = F.sha2(F.concat_ws(":", F.lit(inner), attempt, "entity"), 256)
-    seed = F.sha2(F.concat(F.lit(outer), seed), 256)
-    drawn = let(seed, lambda fixed: entities.candidate(kind, value, attempt, fixed))
+    kind, value, tried = F.col("kind"), F.col("value"), F.col("tried")
+    seed = F.sha2(F.concat(F.lit(outer), F.sha2(F.concat(F.lit(inner), "entity"), 256)), 256)
+    drawn = entities.candidate(kind, value, F.col("choices"), F.col("attempt"), F.col("seed"))
+    choices = entities.format(kind, value, F.col("is_widened"))
     return (
-        pending.withColumn("attempt", F.explode(F.lit(list(attempts))))
-        .withColumn("surrogate", F.explode(F.array_compact(F.array(drawn))))
-        .where("surrogate <> value")
+        pending.withColumns({"seed": seed, "choices": choices})
+        .withColumn("attempt", F.explode(F.sequence(tried, tried + count - 1)))
+        .select("entity", "attempt", F.explode_outer(F.array(drawn)).alias("surrogate"))
+        .dropna()
     )
 
 
@@ -40,72 +56,99 @@ def _assign(values: DataFrame, secret: str, entities: Entities) -> DataFrame:
     """Give each distinct ``entity`` (with ``kind`` and ``value``) a ``surrogate`` of its own.
 
     An entity claims its first candidate that is neither handed out nor a real value of the corpus.
-    If several claim the same one, the least entity gets it and the others try again.
+    If several claim the same one, the least entity gets it and the others go on from there.
     """
-    real = values.selectExpr("value AS surrogate")
-    settled = [values.limit(0).selectExpr("entity", "value AS surrogate")]
-    pending, tried = values, 0
-    for number, count in enumerate(_ATTEMPTS_PER_PASS):
-        taken = union_all(settled).select("surrogate")
-        reserved = taken.union(real) if number < _CROWDED_PASS else taken
-        claims = (
-            _candidates(pending, range(tried, tried + count), secret, entities)
-            .join(reserved, "surrogate", "left_anti")
+    pending = _with_formats(values, entities).withColumn("tried", F.lit(0))
+    real = pending.selectExpr("entity", "value AS surrogate")
+    settled = []
+    for count in _ATTEMPTS_PER_PASS:
+        claims = materialize(
+            _candidates(pending, count, secret, entities)
+            .join(union_all([real, *settled]).select("surrogate"), "surrogate", "left_anti")
             .groupBy("entity")
-            .agg(F.min_by("surrogate", "attempt").alias("surrogate"))
+            .agg(F.expr("min_by(surrogate, attempt) AS surrogate"), F.min("attempt").alias("last"))
         )
         winners = claims.groupBy("surrogate").agg(F.min("entity").alias("entity"))
-        settled.append(materialize(winners))
-        pending, left = materialize_and_count(pending.join(settled[-1], "entity", "left_anti"))
+        settled.append(materialize(winners.select("entity", "surrogate")))
+        losers = pending.join(settled[-1], "entity", "left_anti").join(claims, "entity", "left")
+        tried = F.coalesce(F.col("last") + 1, F.col("tried") + count)
+        pending, left = materialize_and_count(losers.withColumn("tried", tried)[pending.columns])
+        release(claims)
         if not left:
             return union_all(settled)
-        tried += count
     raise RuntimeError(f"{left} entities found no free surrogate; their format is used up")
 
 
 @materialized
 def _replacements(docs: DataFrame, secret: str, entities: Entities) -> DataFrame:
-    """Per document with personal data, the ``replacements`` of its mentions, in order."""
+    """Per document with personal data, a map of its ``names`` and the other ``replacements``."""
     text, kind, mention = F.col("text"), F.col("kind"), F.col("mention")
+    texts = docs.select(document_key().alias("key"), "text")
     found = F.posexplode(F.regexp_extract_all(text, entities.pattern(text), 0))
+    names = name_mentions(texts, entities.scripts).withColumnRenamed("value", "mention")
     mentions = materialize(
-        docs.select(document_key().alias("key"), "text")
-        .select("key", found.alias("number", "mention"))
+        texts.select("key", found.alias("number", "mention"))
         .withColumn("kind", entities.kind(mention))
+        .unionByName(names, allowMissingColumns=True)
         .withColumn("value", entities.value(kind, mention))
         .withColumn("entity", F.concat_ws(":", "kind", "value"))
     )
-    values = materialize(mentions.select("entity", "kind", "value").distinct())
-    written = entities.written_like(kind, mention, F.col("surrogate"))
-    in_order = F.sort_array(F.collect_set(F.struct("number", written.alias("text"))))
+    values = mentions.select("entity", "kind", "value").distinct()
+    is_name, written = F.isnull("number"), F.col("written")
+    in_order = F.sort_array(F.collect_set(F.when(~is_name, F.struct("number", written))))
+    by_word = F.map_from_entries(F.collect_set(F.when(is_name, F.struct(mention, written))))
     return (
         lookup_join(mentions, _assign(values, secret, entities), "entity")
+        .withColumn("written", entities.written_like(kind, mention, F.col("surrogate")))
         .groupBy("key")
-        .agg(in_order["text"].alias("replacements"))
+        .agg(in_order["written"].alias("replacements"), by_word.alias("names"))
     )
 
 
+def _rewritten(text: Column, names: Column) -> Column:
+    """A text with other ``names``, capitalised or in capitals like the words that they replace."""
+
+    def replaced(word: Column) -> Column:
+        def cased(name: Column) -> Column:
+            parts = F.transform(F.split(name, r"(?<=['’-])"), lambda part: F.initcap(part))
+            return F.when(word == F.upper(word), F.upper(name)).otherwise(F.array_join(parts, ""))
+
+        return F.coalesce(let(names[F.lower(word)], cased), word)
+
+    renamed = interleave(F.split(text, NAME_WORD), F.transform(matches(text, NAME_WORD), replaced))
+    return F.when(F.size(names) > 0, renamed).otherwise(text)
+
+
 def replace_personal_data(
     docs: DataFrame, secret: str, entities: Entities = Entities()
 ) -> DataFrame:
     """Put surrogates for all personal data in ``text``, and add ``n_replaced``.
 
     Given names keep their gender and script, surnames their script and gendered ending, numbers and
-    addresses their format. The same corpus and ``secret`` always give the same result. Whoever can
-    read the secret, or the job's query plans, can test guesses at the originals.
+    addresses their format. A word of a name is replaced wherever its document has it capitalised or
+    in capitals. Where a format has too few values for all its entities, addresses and surnames get
+    a longer one, and numbers raise ``RuntimeError``.
+
+    The same corpus and ``secret`` always give the same result. Whoever can read the secret, or the
+    job's query plans, can test guesses at the originals.
 
     A null or empty text, and any without personal data, comes back as it is; a text of any length
-    is read whole. No row is dropped, and repeated rows all get the same result.
+    is read whole. No row is dropped, repeated rows get the same result, and an empty table stays
+    empty.
     """
     if not secret:
         raise ValueError("Surrogates need a secret")
 
     def outputs(found: Column) -> dict[str, Column]:
-        text, replacements = F.col("text"), found["replacements"]
-        rewritten = interleave(F.split(text, entities.pattern(text)), replacements)
+        text, replacements, names = F.col("text"), found["replacements"], found["names"]
+        gaps = F.split(text, entities.pattern(text))
+        rewritten = interleave(F.transform(gaps, lambda gap: _rewritten(gap, names)), replacements)
+        words = matches(F.array_join(gaps, " "), NAME_WORD)
+        named = F.filter(words, lambda word: F.map_contains_key(names, F.lower(word)))
+        count = F.size(replacements) + F.when(F.size(names) > 0, F.size(named)).otherwise(0)
         return {
             "text": F.when(found.isNull(), text).otherwise(rewritten),
-            "n_replaced": F.coalesce(F.array_size(replacements), F.lit(0)).cast("long"),
+            "n_replaced": F.when(found.isNull(), 0).otherwise(count).cast("long"),
         }
 
     return annotate(docs, _replacements(docs, secret, entities), outputs)

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from jobgauge.llm.names import SCRIPTS
+from jobgauge.llm.names import SCRIPTS, GivenNames
 from jobgauge.llm.surrogates import replace_personal_data
 from tests.llm.corpus import BLANKS, assert_passed_through, documents
 
@@ -17,10 +17,17 @@ TEXTS = {
     "card": "4111 1111 1111 1111 or 4111111111111111 or 5111111111111112 or 078-05-1120",
     "names": "Maria O'Neil met Dr. John Smith. Smith greeted Ms. O'Neil, and Maria left.",
     "scripts": "Иван Петров и Анна Петрова; Ελένη Παπαδοπούλου",
+    "titled": "Mrs. Olivia Wilson and Mr. Kevin Brown arrived, all brown, brown and brown.",
+    "untitled": "Kevin Brown met Priya Sharma and Mohammed Ali and Olivia Wilson in Hong Kong.",
+    "capitals": "Mary Smith wrote. MARY SMITH signed.",
+    "ordinary": "Thanks John The meeting is over. The end. Hi Anna Come, come and come.",
+    "five words": "Juan Ignacio Gómez de la Torre Blanco came with Dr. J. R. Okafor-Lee.",
+    "countries": "+44 20 7946 0958 or +49 20 7946 0958 or +1 207 946 0958",
     "long": "word " * 200_000 + "zoë.k7@mail.example.org",
     "clean": CLEAN,
     # Crowded formats, in which first candidates are bound to collide.
     "addresses": " ".join(f"1.{a}.{b}.{c}" for a in range(9) for b in range(9) for c in range(9)),
+    "short": ", ".join(f"Mr. {first}{second}" for first in "KLNPV" for second in "aeiouyhjkqvwxz"),
     "women": ", ".join(LATIN.female.known.split()),
 }
 
@@ -30,6 +37,15 @@ def passes_luhn(number: str) -> bool:
     return sum(digits[::2] + [sum(divmod(2 * digit, 10)) for digit in digits[1::2]]) % 10 == 0
 
 
+def has_gender(name: str, names: GivenNames) -> bool:
+    return name in names.stand_ins.split() or name.endswith(names.ending)
+
+
+def kept_words(replaced: dict[str, str], name: str) -> str:
+    pairs = zip(TEXTS[name].split(), replaced[name].split(), strict=True)
+    return " ".join(old for old, new in pairs if old == new)
+
+
 def shape(text: str) -> str:
     classes = {"9": str.isdigit, "A": str.isupper, "a": str.islower}
     return "".join(next((mark for mark, has in classes.items() if has(c)), c) for c in text)
@@ -98,6 +114,34 @@ def test_surrogates_are_distinct_and_never_real(replaced, name):
     assert len(surrogates) == len(originals) and not surrogates & originals
 
 
+def test_names_are_learnt_from_titles_and_from_their_company(replaced):
+    pattern = r"Mrs\. ((\w+) \w+) and Mr\. ((\w+) \w+) arrived, all brown, brown and brown\."
+    woman, her_name, man, his_name = re.fullmatch(pattern, replaced["titled"]).groups()
+    assert has_gender(her_name, LATIN.female) and has_gender(his_name, LATIN.male)
+    pattern = rf"{man} met \w+ \w+ and \w+ \w+ and {woman} in Hong Kong\."
+    assert re.fullmatch(pattern, replaced["untitled"])
+    assert kept_words(replaced, "untitled") == "met and and in Hong Kong."
+
+
+def test_names_are_replaced_whole_and_in_capitals_but_ordinary_words_stay(replaced):
+    first, again = re.fullmatch(r"(.+) wrote\. (.+) signed\.", replaced["capitals"]).groups()
+    assert first.istitle() and again == first.upper() and "SMITH" not in again
+    assert kept_words(replaced, "five words") == "de la came with Dr. J. R."
+    expected = "Thanks The meeting is over. The end. Hi Come, come and come."
+    assert kept_words(replaced, "ordinary") == expected
+
+
+def test_equal_numbers_of_different_countries_are_different_entities(replaced):
+    numbers = [re.sub(r"\D", "", number) for number in replaced["countries"].split("or")]
+    assert [number[:-10] for number in numbers] == ["44", "49", "1"]
+    assert len({number[-10:] for number in numbers} - {"2079460958"}) == 3
+
+
+def test_only_a_format_that_is_too_small_is_widened(replaced):
+    assert {len(name) for name in re.findall(r"Mr\. (\w+)", replaced["short"])} == {8}
+    assert len(set(replaced["short"].split(", "))) == 70
+
+
 def test_the_secret_decides_the_surrogates(spark, replaced):
     docs = documents(spark, [(7, TEXTS["mail"])])
     assert replace_personal_data(docs, "one secret").first().text == replaced["mail"]
