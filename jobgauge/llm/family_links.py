@@ -37,26 +37,30 @@ def _remainders(tokens: str) -> Column:
 
 
 def _postings(texts: DataFrame) -> DataFrame:
-    """Each text once per ``signature``, with the overlap in ``reach`` if that is the first shared."""
+    """Each text once per ``signature``, with its ``class`` and the overlap still in ``reach``."""
     listed = texts.selectExpr("*", "inline(arrays_zip(signatures, misses)) AS (signature, lost)")
-    return listed.selectExpr("* EXCEPT (signatures, misses, lost)", "size - lost AS reach")
+    return listed.selectExpr(
+        "* EXCEPT (signatures, misses, lost)",
+        "size - lost AS reach",
+        "xxhash64(family, signature, size, lost) AS class",
+    )
 
 
-def _meetings(members: DataFrame, sizes: DataFrame, threshold: Threshold) -> DataFrame:
-    """Each ``family`` with every larger ``target`` in another component that it may be linked to."""
-    classes = (
-        _postings(members)
+def _meetings(classes: DataFrame, sizes: DataFrame, threshold: Threshold) -> DataFrame:
+    """Each ``family`` with every larger ``target`` of another component that it may link to."""
+    spans = classes.groupBy("signature").agg(F.expr("min(component) < max(component) AS is_open"))
+    contested = materialize(spans.where("is_open").drop("is_open"))
+    wholes = (
+        lookup_join(classes, contested, "signature")
         .groupBy("signature", "family", "component")
         .agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
     )
-    spans = classes.groupBy("signature").agg(F.expr("min(component) < max(component) AS is_open"))
-    contested = materialize(spans.where("is_open").drop("is_open"))
-    classes = lookup_join(lookup_join(classes, contested, "signature"), sizes, "family")
     described = F.struct("members", "family", "component", "size", "reach")
-    classes = materialize(classes.select("signature", described.alias("one")))
+    wholes = lookup_join(wholes, sizes, "family").select("signature", described.alias("one"))
+    wholes = materialize(wholes)
     overlap = F.least("one.reach", "other.reach")
     return (
-        lookup_join(classes, classes.withColumnRenamed("one", "other"), "signature")
+        lookup_join(wholes, wholes.withColumnRenamed("one", "other"), "signature")
         .where("one < other AND one.component <> other.component")
         .where(threshold.is_met(overlap, F.col("one.size"), F.col("other.size")))
         .selectExpr("one.family AS family", "other.family AS target")
@@ -96,11 +100,11 @@ def _pools(members: DataFrame) -> DataFrame:
     return merged(merged(own).repartition("family"))
 
 
-def _undecided(members: DataFrame, threshold: Threshold) -> DataFrame:
+def _undecided(members: DataFrame, classes: DataFrame, threshold: Threshold) -> DataFrame:
     """Each member with the ``target`` families that its most possible ``overlap`` leaves open."""
     extent = F.count("*").alias("members"), F.min("size").alias("least_size")
     sizes = materialize(members.groupBy("family").agg(*extent))
-    meetings = materialize(_meetings(members, sizes, threshold))
+    meetings = materialize(_meetings(classes, sizes, threshold))
     targets = meetings.selectExpr("target AS family").distinct()
     pools = _pools(lookup_join(members, targets, "family", "left_semi")).join(sizes, "family")
     asking = lookup_join(members, meetings, "family")
@@ -111,13 +115,15 @@ def _undecided(members: DataFrame, threshold: Threshold) -> DataFrame:
     return met.where(is_open).select(*kept, overlap.alias("overlap"))
 
 
-def _probes(undecided: DataFrame, partners: DataFrame, threshold: Threshold) -> DataFrame:
-    """Each ``node`` with every ``class`` of its targets that passes the filters, and its ``count``."""
-    classes = partners.groupBy("list", "class", F.struct("size", "reach").alias("other")).count()
+def _probes(undecided: DataFrame, classes: DataFrame, threshold: Threshold) -> DataFrame:
+    """Each ``node`` with the classes of its targets that pass the filters, and their ``count``."""
+    listed = classes.selectExpr(
+        "xxhash64(family, signature) AS list", "class", "count", "struct(size, reach) AS other"
+    )
     asking = _postings(undecided).withColumn("list", F.xxhash64("target", "signature"))
     overlap = F.least("overlap", "reach", "other.reach")
     return (
-        lookup_join(asking, materialize(classes), "list")
+        lookup_join(asking.drop("class"), listed, "list")
         .where(threshold.is_met(overlap, F.col("size"), F.col("other.size")))
         .select("node", "family", "target", "class", "count")
     )
@@ -130,21 +136,17 @@ def family_links(members: DataFrame, threshold: Threshold) -> DataFrame:
     ``members`` are rows of ``signed_texts`` with a ``family`` and the ``component`` that it is in.
     """
     members = materialize(members.drop("first", "digest", "check"))
-    undecided = materialize(_undecided(members, threshold))
-    targets = undecided.selectExpr("target AS family").distinct()
-    partners = _postings(lookup_join(members, targets, "family", "left_semi")).withColumns(
-        {
-            "list": F.xxhash64("family", "signature"),
-            "class": F.xxhash64("family", "signature", "size", "reach"),
-        }
-    )
+    postings = _postings(members)
+    alike = postings.groupBy("class", "signature", "family", "component", "size", "reach")
+    classes = materialize(alike.count())
+    undecided = materialize(_undecided(members, classes, threshold))
     sets, pair = members.select("node", "family", "size", "tokens"), ["family", "target"]
 
-    probes, waiting = materialize_and_count(_probes(undecided, partners, threshold))
+    probes, waiting = materialize_and_count(_probes(undecided, classes, threshold))
     found, done = [probes.limit(0).select(*pair)], 0
     while waiting:
         stop = max(done, 1) * PASS_GROWTH
-        asked = lookup_join(partners, probes.select("class", "count").distinct(), "class")
+        asked = lookup_join(postings, probes.select("class", "count").distinct(), "class")
         due = asked.where(F.pmod(F.xxhash64("node"), "count").between(done, stop - 1))
         pairs = lookup_join(probes, due.selectExpr("class", "node AS other"), "class")
         pairs = materialize(pairs.select("node", "other").distinct())

@@ -31,7 +31,7 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 @materialized
 def _pivot_links(signed: DataFrame, threshold: Threshold) -> DataFrame:
-    """The texts (``node``) that are similar to a pivot (``other``), and that signature's ``members``.
+    """The texts (``node``) similar to a pivot (``other``), with that signature's ``members``.
 
     The pivot has the fewest rarer shingles. In a family of edited copies that is the original.
     """

@@ -167,8 +167,8 @@ def _levels(cells: np.ndarray, answers: pa.Table) -> np.ndarray:
 def signed_texts(texts: DataFrame, length: int, threshold: Threshold) -> DataFrame:
     """Replace ``text``, in a table of distinct texts with unique ``node``, by what a join needs.
 
-    ``size`` is the number of distinct shingles of ``length`` words, and ``tokens`` are the hashes of
-    those that other texts have too. ``signatures`` and ``misses`` are those of ``signatures_of``.
+    ``size`` is the number of distinct shingles of ``length`` words, and ``tokens`` are the hashes
+    of those that other texts have too. ``signatures`` and ``misses`` come from ``signatures_of``.
     The three arrays are null for a text with so many shingles of its own that nothing can be
     similar to it, as most texts have.
     """

@@ -101,7 +101,8 @@ def two_families(rng: random.Random, size: int, shared_words: int) -> list[tuple
     beginning, texts = prose(rng, shared_words, 10**9), []
     for original in (beginning + prose(rng, 300 - shared_words, 10**9) for _ in range(2)):
         places = rng.choices(range(300), k=size)
-        texts += [original, *([*original[:n], f"x{rng.random()}", *original[n + 1 :]] for n in places)]
+        texts.append(original)
+        texts += [[*original[:n], f"x{rng.random()}", *original[n + 1 :]] for n in places]
     return list(enumerate(map(" ".join, texts)))
 
 
