@@ -31,7 +31,7 @@ _SCOPES = {"market": "'*'", "own": "string(company_id)"}
 def _offers(market: Market) -> DataFrame:
     """Each offer in each category, with its ``first`` and ``last`` day.
 
-    Only days on which something is posted are counted, so a mistyped year doesn't make a long offer.
+    Only days on which something is posted count, so a mistyped year doesn't make a long offer.
     """
     postings = market.postings.where(_IS_OFFER)
     days = postings.selectExpr("stack(2, new_posting_date, 1, expiry_date, 0) AS (day, opens)")

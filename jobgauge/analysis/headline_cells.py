@@ -84,7 +84,7 @@ class HeadlineCells:
         return by_list.sums(cells, ["unsplit_ids"]).drop("group")
 
     def summarize(self) -> DataFrame:
-        """Per ``filter_id`` that keeps a posting: distinct ids, categories and employers, and dates."""
+        """Per ``filter_id`` that keeps anything: its ids, categories, employers and date span."""
         spark = self._variants.sparkSession
         members, unsplit = run_together(spark, self._distinct_members, self._unsplit_ids)
         return members.join(unsplit, "box", "left").selectExpr(

@@ -2,7 +2,8 @@ WITH offers AS (
     SELECT row_number() OVER () AS offer, *
     FROM job_posting
     JOIN (
-        SELECT DISTINCT job_post_id, category_name FROM job_category JOIN category USING (category_id)
+        SELECT DISTINCT job_post_id, category_name
+        FROM job_category JOIN category USING (category_id)
     ) USING (job_post_id)
     WHERE company_id IS NOT NULL
       AND minimum_years_experience IS NOT NULL

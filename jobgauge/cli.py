@@ -178,7 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=NAMED_QUERIES, metavar="name")
     for option, what in (("--selections", "saved selections"), ("--updates", "update rows")):
         query.add_argument(option, metavar="PARQUET", help=f"first keep these {what} with it")
-    query.add_argument("--report", choices=REPORTS, metavar="NAME", help="only this dashboard table")
+    query.add_argument("--report", choices=REPORTS, metavar="NAME", help="one dashboard table")
     query.add_argument("--sort-key", metavar="COLUMN", help="dashboard tables only in this order")
     query.add_argument("--direction", choices=DIRECTIONS, help="and only in this direction")
     query.formatter_class = argparse.RawDescriptionHelpFormatter

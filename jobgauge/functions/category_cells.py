@@ -80,7 +80,8 @@ def _json_item(element: Column) -> Column:
     text = strip_white_space(field("id", "string"))
     number = F.when(F.schema_of_variant(field("id", "variant")) != "STRING", field("id", "double"))
     number = number.when(text.rlike(rf"\A{_INTEGER}\z"), text.try_cast("double"))
-    return F.struct(number.try_cast("int").alias("id"), field("category", "string").alias("category"))
+    name = field("category", "string")
+    return F.struct(number.try_cast("int").alias("id"), name.alias("category"))
 
 
 def _is_complete(item: Column) -> Column:

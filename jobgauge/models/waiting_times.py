@@ -33,7 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def waiting_intervals(updates: DataFrame) -> DataFrame:
-    """Per category, the ``postings`` that had enough applications ``after`` one age and ``by`` another.
+    """Per category, the ``postings`` that got enough ``after`` one age and ``by`` another.
 
     ``by`` is the least age, in days since the first posting, at which a reading had enough, and
     ``after`` the greatest before it at which one had not. An id counts in all its categories.

@@ -62,8 +62,11 @@ def _contents(
         yield some, holds
 
 
-def _add_sums(columns: Sequence[str], axes: Sequence[str], cells: pa.Table, boxes: pa.Table):
-    points, values, (starts, stops) = matrix(cells, axes), matrix(cells, columns), _ends(boxes, axes)
+def _add_sums(
+    columns: Sequence[str], axes: Sequence[str], cells: pa.Table, boxes: pa.Table
+) -> pa.Table:
+    points, values = matrix(cells, axes), matrix(cells, columns)
+    starts, stops = _ends(boxes, axes)
     flags = 1 << np.arange(len(axes))
     patterns, sums = _known(cells, axes) @ flags, 0
     # Cells that lack some coordinates form a grid of the other axes.
@@ -146,7 +149,7 @@ class Boxes:
     def _ask(
         self, slabs: DataFrame, boxes: DataFrame, keys: Sequence[str], answer: Callable, added: str
     ) -> DataFrame:
-        """Let ``answer`` add some columns to each block of ``boxes``, from the slab that it faces."""
+        """Let ``answer`` add columns to each block of ``boxes``, from the slab that it faces."""
         axes, blocks = self._axes, max(math.ceil(self._most / BLOCK_BOXES), 1)
         task = [*keys, "slab", "block"]
         boxes = boxes.withColumn("block", F.pmod(F.xxhash64("box"), F.lit(blocks)).cast("int"))
@@ -162,7 +165,9 @@ class Boxes:
 
         return cells.cogroup(boxes.groupBy(*task)).applyInArrow(run, schema)
 
-    def _slab_sums(self, slabs: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    def _slab_sums(
+        self, slabs: DataFrame, keys: Sequence[str], columns: Sequence[str]
+    ) -> DataFrame:
         added = ", ".join(f"{name} long" for name in columns)
         return self._ask(slabs, self._facing(slabs, keys), keys, partial(_add_sums, columns), added)
 

@@ -36,7 +36,8 @@ def _from_other_slabs(slabs: DataFrame, axes: Sequence[str], values: Sequence[st
     own = lookup_join(slabs, touching.select("group"), "group", "left_semi", hot={})
     own = materialize(own.groupBy(*point, "slab").agg(*sums))
     everywhere = lookup_join(own.select(*point).distinct(), touching, "group", hot={})
-    filled = own.unionByName(everywhere, allowMissingColumns=True).groupBy(*point, "slab").agg(*sums)
+    filled = own.unionByName(everywhere, allowMissingColumns=True)
+    filled = filled.groupBy(*point, "slab").agg(*sums)
 
     in_order = Window.partitionBy(*point).orderBy("slab")
     so_far = {name: F.sum(name).over(in_order) for name in values}
@@ -69,7 +70,7 @@ def _answer(slab: pa.Table, axes: Sequence[str], values: Sequence[str]) -> pa.Ta
 def dominance_sums(
     rows: DataFrame, axes: Sequence[str], compared: str, values: Sequence[str]
 ) -> DataFrame:
-    """Add ``all_<value>`` and ``greater_<value>`` to rows that differ in group, axes or ``compared``.
+    """Add ``all_<value>`` and ``greater_<value>``. Rows differ in group, axes or ``compared``.
 
     The first sums up the rows of the same ``group`` that are at most as large on all ``axes``, the
     row itself included, and the second those of them that are greater in ``compared``. No column

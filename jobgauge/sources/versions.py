@@ -1,4 +1,4 @@
-"""The numbered JSON files in a folder's ``_versions/``, of which the newest says what is current."""
+"""The numbered JSON files in a folder's ``_versions/``, of which the newest is current."""
 
 import json
 

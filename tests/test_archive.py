@@ -72,8 +72,8 @@ def test_a_stop_loses_and_repeats_nothing(spark, live, archive, monkeypatch, ste
         patch.setattr(TableStore, "publish", publish_or_stop)
         archive_expired(spark, live, archive, APRIL)
     # Before the rerun, a merge brings the archived id back with a row of its own.
-    again = table(spark, "job_updates", [{"id": "old", "company": "Other", "expires": "2024-01-01"}])
-    merge_updates(again, live, links=False)
+    again = {"id": "old", "company": "Other", "expires": "2024-01-01"}
+    merge_updates(table(spark, "job_updates", [again]), live, links=False)
     archive_expired(spark, live, archive, APRIL)
     assert ids(spark, archive) == ["old old old", "old old"]
     assert ids(spark, live) == ["Old new open open", "Old open orphan"]

@@ -58,7 +58,7 @@ class TestWithManySlabsAndBlocks:
     @staticmethod
     def case():
         rng = random.Random(0)
-        groups, places = ["hot"] * 6 + ["cold", "", "without boxes"], [*range(-8, 30), None, None]
+        groups, places = ["hot"] * 6 + ["cold", "", "no boxes"], [*range(-8, 30), None, None]
         points = [
             {
                 "group": rng.choice(groups),
@@ -75,7 +75,7 @@ class TestWithManySlabsAndBlocks:
             named = {f"{a}_{end}": v for a in AXES for end, v in zip(("start", "stop"), ends[a])}
             return {"group": group, "box": number, **named}
 
-        asked = [box(group, n) for group in ("hot", "cold", "", "without points") for n in range(40)]
+        asked = [box(group, n) for group in ("hot", "cold", "", "no points") for n in range(40)]
         contents = defaultdict(list)
         for own in asked:
             for point in filter(lambda point: holds(own, point), points):

@@ -61,8 +61,9 @@ def test_there_are_far_fewer_cells_than_pairs(spark, sample_folder):
 @pytest.fixture(scope="module")
 def many_employers(spark) -> tuple[Market, Filters]:
     """5,000 postings that all differ in employer and pay, under two filters on pay."""
+    january = [date(2024, 1, day) for day in range(1, 32)]
     postings = [
-        {"id": str(n), "company": n, "salary": n, "years": n % 9, "posted": date(2024, 1, 1 + n % 31)}
+        {"id": str(n), "company": n, "salary": n, "years": n % 9, "posted": january[n % 31]}
         for n in range(5000)
     ]
     ranges = enumerate([(1000, 2999), (2000, 3999)])
