@@ -196,7 +196,8 @@ def with_credentials(
     reported; a weak one only if it is linked and not the very text of a strong one.
 
     Each kind is matched leftmost and without overlaps, over the whole text. A null or empty text
-    gets an empty array. No row is dropped, and repeated rows all get the same result.
+    gets an empty array. No row is dropped, and repeated rows all get the same result. An empty
+    table stays empty.
     """
     return annotate(
         docs,

@@ -5,6 +5,7 @@ A document has an integer ``doc_id`` and a ``text``; some operators also read ``
 id and a hash of the content. Rows with the same key are one document and get the same result. Keys
 also order the corpus: by id, null last, and then by that hash. Other columns pass through
 untouched, unless they have the name of an operator's output, which then replaces them.
+Every operator turns an empty table into an empty result with its usual columns.
 """
 
 import uuid

@@ -109,7 +109,7 @@ def remove_similar_lines(
 
     Lines without words always stay, so null and empty texts come back as they are, and a text of
     any length is read whole. No row is dropped: a document that loses everything has an empty text,
-    and repeated rows all get the same result.
+    and repeated rows all get the same result. An empty table stays empty.
     """
 
     def outputs(found: Column) -> dict[str, Column]:

@@ -107,7 +107,7 @@ def near_duplicate_groups(
     similarity is at least ``similarity``, and a group is all that links connect. No link is missed.
 
     A null text, or one without words, has no shingles and is a group of its own. Repeated rows
-    each get a row. A group's id is null only if all its members' ids are.
+    each get a row, and an empty table gives none. A group's id is null only if all its ids are.
     """
     return _memberships(docs, shingle_words, similarity).selectExpr(
         "place.doc_id AS doc_id", "n_shingles", "leader.doc_id AS component_id"

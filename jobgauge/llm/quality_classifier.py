@@ -119,7 +119,7 @@ def quality_scores(
     contradict each other or that have no document are ignored; without any, all scores are 0.5.
 
     A null text counts as empty and null metadata as a value of its own. Texts of any length are
-    read whole. Repeated rows each get a row, but count as one example.
+    read whole. Repeated rows each get a row, but count as one example. An empty table gives none.
     """
     features = materialize(_features(docs))
     known = (

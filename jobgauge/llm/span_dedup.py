@@ -159,7 +159,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     that a document repeats within itself is therefore removed too.
 
     Null and empty texts, and those too short for a run, come back as they are; a text of any
-    length is read whole. No row is dropped, and repeated rows all get the same result.
+    length is read whole. No row is dropped, and repeated rows all get the same result. An empty
+    table stays empty.
     """
 
     def outputs(found: Column) -> dict[str, Column]:
