@@ -25,6 +25,8 @@ _ITEMS_ARROW_TYPE = pa.list_(pa.struct({"id": pa.int32(), "category": pa.string(
 # The usual cell is a list of just ids and names, in which no name needs an escape.
 _USUAL_ITEM = r'\{"id": ?(0|[1-9][0-9]{0,8}+), ?"category": ?"([^"\\\x00-\x1F]*+)"\}'
 _USUAL_CELL = rf"\A\[(?:{_USUAL_ITEM}(?:, ?{_USUAL_ITEM})*+)?\]\z"
+# Before the first string, JSON can have no single quote, parenthesis or semicolon.
+_SURELY_NO_JSON = r"""\A[^"'(;]*+['(;]"""
 
 # The helpers below travel with the task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -70,7 +72,9 @@ def _json_values(cell: Column) -> Column:
     """The comma-separated values of a cell as variants, or null. Spark refuses repeated keys."""
     # Alone, the parser would stop after the first value and overlook whatever follows.
     wrapped = F.concat(F.lit("["), strip_white_space(cell), F.lit("]"))
-    return F.try_variant_get(F.try_parse_json(wrapped), "$", "array<variant>")
+    # A failing parse costs an exception, so the usual kinds of other cells aren't even tried.
+    parsed = F.when(~cell.rlike(_SURELY_NO_JSON), F.try_parse_json(wrapped))
+    return F.try_variant_get(parsed, "$", "array<variant>")
 
 
 def _json_item(element: Column) -> Column:
