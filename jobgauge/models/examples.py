@@ -29,7 +29,8 @@ _TOLERANCE = 1e-6
 MAX_PASSES = 2000
 
 # Every term is hashed to a weight. There are enough weights that few terms share one, up to a
-# model of 32 MB; beyond that more of them share, but each still counts.
+# model of 32 MB; beyond that more of them share, but each still counts. Employers, whose number
+# grows with the data, are no terms: their effects are kept in tables.
 _WEIGHTS_PER_TERM = 8
 _MAX_WEIGHTS = 2**22
 _MIN_ROWS_PER_TASK = 20_000
@@ -81,6 +82,17 @@ def role_terms() -> Column:
     )
 
 
+def _merged(training: DataFrame, by_mean: bool) -> DataFrame:
+    """Rows with the same terms as one with a ``count``, per label or with their mean label.
+
+    A sum of squared errors has the same minimum for the means.
+    """
+    bags = training.withColumn("terms", F.sort_array(F.array_distinct("terms")))
+    if by_mean:
+        return bags.groupBy("terms").agg(F.avg("label").alias("label"), F.count("*").alias("count"))
+    return bags.groupBy("terms", "label").count()
+
+
 def fit_on_terms(
     regression: LinearRegression | LogisticRegression,
     training: DataFrame,
@@ -98,12 +110,9 @@ def fit_on_terms(
     )
     # Equal rows are merged, and the others get a layout that only they decide.
     partitions = int(training.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    examples = (
-        training.groupBy("terms", "label")
-        .count()
-        .repartition(min(math.ceil(rows / _MIN_ROWS_PER_TASK), partitions), "terms", "label")
-        .sortWithinPartitions(F.xxhash64("terms", "label"))
-    )
+    tasks = min(math.ceil(rows / _MIN_ROWS_PER_TASK), partitions)
+    examples = _merged(training, by_mean=isinstance(regression, LinearRegression))
+    examples = examples.repartition(tasks, "terms").sortWithinPartitions("terms", "label")
     model = regression.setParams(
         weightCol="count",
         regParam=penalty / rows,

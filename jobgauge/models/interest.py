@@ -43,11 +43,11 @@ def _area_under_roc(tested: DataFrame) -> float | None:
 def low_interest_risk(market: Market, held_out_from: date = HELD_OUT_FROM) -> Fit:
     """Each held-out id's risk of too few applications, with the area under the ROC curve.
 
-    A logistic regression sees only what is known when a posting is placed: the role, the employer,
-    and bands of its pay, vacancies and running time. An id gets the mean log-odds of its rows.
+    A logistic regression sees only what is known when a posting is placed: the role, and bands of
+    its pay, vacancies and running time. Each employer's effect, one penalised Newton step from
+    there, is added from a table. An id gets the mean log-odds of its rows.
     """
     offer = fact_terms(
-        company="company_id",
         vacancies="floor(3 * log2(number_of_vacancies))",
         pay=f"IF({USABLE_SALARY}, floor(4 * log2(average_salary)), NULL)",
         days_open="floor(log2(datediff(expiry_date, new_posting_date)))",
@@ -58,6 +58,7 @@ def low_interest_risk(market: Market, held_out_from: date = HELD_OUT_FROM) -> Fi
         split_postings(market, held_out_from).select(
             POSTING_ID,
             "held_out",
+            "company_id",
             F.concat(role_terms(), offer).alias("terms"),
             F.expr(label).alias("label"),
         ),
@@ -69,9 +70,13 @@ def low_interest_risk(market: Market, held_out_from: date = HELD_OUT_FROM) -> Fi
         return Fit(unknown.distinct(), _METRIC, None)
 
     model = fit_on_terms(LogisticRegression(family="binomial"), training, training_rows, _PENALTY)
-    log_odds = F.avg(vector_to_array(F.col("rawPrediction"))[1])
-    risk = (1 / (1 + F.exp(-log_odds))).alias("risk")
-    risks = materialize(model.transform(held_out).groupBy(POSTING_ID).agg(risk))
+    chance, role = (vector_to_array(F.col(name))[1] for name in ("probability", "rawPrediction"))
+    effect = F.sum(F.col("label") - chance) / (F.sum(chance * (1 - chance)) + _PENALTY)
+    effects = model.transform(training).groupBy("company_id").agg(effect.alias("effect"))
+    effects = materialize(effects)
+    log_odds = F.avg(role + F.coalesce("effect", F.lit(0.0)))
+    scored = model.transform(lookup_join(held_out, effects, "company_id", "left"))
+    risks = materialize(scored.groupBy(POSTING_ID).agg((1 / (1 + F.exp(-log_odds))).alias("risk")))
     area = _area_under_roc(lookup_join(held_out.where("label IS NOT NULL"), risks, POSTING_ID))
-    release(examples)
+    release(examples, effects)
     return Fit(risks, _METRIC, area)
