@@ -66,6 +66,7 @@ class Cells:
             {name: part for part, name in self._parts.items() if isinstance(part, kind)}
             for kind in (Postings, Total, Median)
         )
+        market = market.select(filters.hull())
         for name, median in self._medians.items():
             market = market.with_column(name, median_input(median))
         values = [per_posting(part).alias(n) for n, part in (self._counts | self._totals).items()]

@@ -2,10 +2,10 @@
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from jobgauge.analysis.selection import unknown_or_between
+from jobgauge.analysis.selection import Selection, unknown_or_between
 from jobgauge.functions.arithmetic import to_cents
 from jobgauge.operators.boxes import Boxes
 from jobgauge.operators.joins import lookup_join
@@ -71,12 +71,21 @@ class Filters:
         self._subscriptions = self._distinct.selectExpr("*", f"explode({topics}) AS topic")
 
     @cached_property
-    def _count(self) -> int:
-        return self._distinct.count()
+    def _extent(self) -> Row:
+        """The number of filters and of those without dates, and the outermost end of each range."""
+        ends = (f"{'min' if 'from' in end else 'max'}({end}) AS {end}" for end in _RANGE_ENDS)
+        undated = "count_if(date_from IS NULL OR date_to IS NULL) AS undated"
+        return self._distinct.selectExpr("count(*) AS filters", undated, *ends).first()
+
+    def hull(self) -> Selection:
+        """The narrowest ranges that contain those of all filters, to be applied at the scan."""
+        spans = [(self._extent[f"{name}_from"], self._extent[f"{name}_to"]) for name in _RANGES]
+        salary, experience, dates = (None if None in span else span for span in spans)
+        return Selection((), salary, experience, None if self._extent.undated else dates)
 
     def _boxes(self, filters: DataFrame, group: str) -> Boxes:
         rows = filters.selectExpr(f"{group} AS group", "filter_id AS box", *_ranges())
-        return Boxes(rows, AXES, self._count)
+        return Boxes(rows, AXES, self._extent.filters)
 
     def together(self) -> Boxes:
         """All filters as boxes of the one group ``EVERYTHING``."""

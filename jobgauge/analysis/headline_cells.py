@@ -35,7 +35,8 @@ class HeadlineCells:
     """The cells of a market under some filters, with what the headline numbers need."""
 
     def __init__(self, market: Market, companies: DataFrame, filters: Filters):
-        self._filters, market = filters, market.with_column("group", F.lit(EVERYTHING))
+        self._filters = filters
+        market = market.select(filters.hull()).with_column("group", F.lit(EVERYTHING))
         self._boxes, self._employers, self._variants = run_together(
             market.sparkSession,
             lambda: filters.by_category(market.links.categories),

@@ -18,6 +18,7 @@ from jobgauge.operators import joins
 from jobgauge.plans.dashboard import refresh_dashboard
 from jobgauge.plans.warehouse import open_warehouse, rebuild_warehouse
 from jobgauge.schema import WAREHOUSE_TABLES
+from jobgauge.sources.months import DATED_BY
 from jobgauge.sources.tables import open_tables, read_table, write_tables
 from tests.comparing import assert_matches_sql
 from tests.samples import table, tuples
@@ -141,6 +142,31 @@ def test_a_date_filter_opens_only_its_months_also_after_a_merge(session, sample_
         assert tuples(selected.postings) == tuples(in_range) != []
 
 
+def test_saved_selections_open_only_the_months_that_some_ask_for(session, tmp_path, written_plans):
+    days = [date(2024, month, 5) for month in range(1, 7)]
+    tables = {
+        "job_posting": [{"id": str(day), "posted": day} for day in days],
+        "job_category": [(str(day), 1, 1) for day in days],
+        "category": [(1, "Law")],
+        "filter_selections": [(n, [], 0, 9, 0, 9, days[n], days[3], 5, 0, 0) for n in (1, 2)],
+    }
+    write_tables(session, {n: table(session, n, rows) for n, rows in tables.items()}, str(tmp_path))
+    metrics = NAMED_QUERIES["shortage_metrics_filtered"](session, str(tmp_path))
+    assert tuples(metrics, "selection_id", "total_job_postings") == [(1, 3), (2, 2)]
+    (scan,) = [plan for plan in written_plans if "/job_posting/" in plan]
+    assert re.search(r"PartitionFilters: [^\]]* >= 202402[^\]]* <= 202404", scan)
+
+
+def test_postings_stored_without_months_stay_so_in_a_merge(session, tmp_path, monkeypatch):
+    postings = table(session, "job_posting", [{"id": n, "posted": date(2024, 3, 5)} for n in "ab"])
+    with monkeypatch.context() as patch:
+        patch.delitem(DATED_BY, "job_posting")
+        store = write_tables(session, {"job_posting": postings}, str(tmp_path))
+    changed = postings.where("job_post_id = 'a'")
+    store.replace_keys("job_posting", changed.select("job_post_id"), changed)
+    assert not store.is_by_month("job_posting") and tuples(store["job_posting"]) == tuples(postings)
+
+
 def test_undated_and_mistyped_postings_are_stored_and_found(session, tmp_path):
     days = [None, date(223, 1, 1), date(1023, 5, 1), date(2024, 3, 5), date(2203, 1, 1), date.max]
     postings = table(session, "job_posting", [{"id": "a", "posted": day} for day in days])
