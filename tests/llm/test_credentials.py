@@ -2,8 +2,11 @@
 
 import random
 import re
+from bisect import bisect
 
-from jobgauge.llm.credentials import REACH, with_credentials
+import regex
+
+from jobgauge.llm.credentials import DETECTORS, REACH, with_credentials
 from tests.llm.corpus import BLANKS, assert_passed_through, documents
 
 ACCESS, RANDOM, HEX = "AKIA" + "MADEUP00" * 2, "madeUp0" * 6, "0123abcd" * 4
@@ -63,5 +66,38 @@ def test_weak_parts_are_reported_only_with_a_complement_in_reach(spark):
     } == expected
 
 
+def linked_parts(text: str, reach: int) -> set[tuple]:
+    """(kind, start, end, linked_to), by comparing every two candidates of a text."""
+    breaks = [match.start() for match in re.finditer(r"\n[ \t\r]*(\n\s*|\[[^\]\n]+\])", text)]
+    parts = [
+        (detector, *match.span(detector.group))
+        for detector in DETECTORS
+        for match in regex.finditer(detector.pattern, text, regex.ASCII)
+        if len(match[detector.group]) >= detector.min_length
+    ]
+    strong, found = {part[1:] for part in parts if part[0].strong}, set()
+    for detector, start, end in parts:
+        partners = [
+            (gap, other_start)
+            for other, other_start, other_end in parts
+            if 0 <= (gap := max(start - other_end, other_start - end)) <= reach
+            and (detector.role == "secret") != (other.role == "secret")
+            and bisect(breaks, start) == bisect(breaks, other_start)
+        ]
+        if detector.strong or (partners and (start, end) not in strong):
+            found.add((detector.kind, start, end, min(partners, default=(0, None))[1]))
+    return found
+
+
+def test_links_equal_a_comparison_of_all_candidates(spark):
+    rng = random.Random(0)
+    pieces = [ACCESS, RANDOM, HEX, "user=bob", "pwd=hunter2", "password: hunter2", "10.0.0.7"]
+    pieces += ["db://me:pw@db.example.org", "host=example.org", "\n", "\n\n", "\n[a]", "é" * 13]
+    texts = [" ".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(300)]
+    for row in with_credentials(documents(spark, enumerate(texts)), reach=30).collect():
+        found = {(part.kind, part.start, part.end, part.linked_to) for part in row.credentials}
+        assert found == linked_parts(row.text, 30)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert with_credentials(documents(spark, [])).collect() == []

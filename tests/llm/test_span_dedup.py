@@ -2,8 +2,13 @@
 
 import random
 from collections import Counter
+from itertools import compress
+
+import pyarrow as pa
+import pytest
 
 from jobgauge.llm.span_dedup import SpanRule, remove_repeated_spans
+from jobgauge.llm.words import CASELESS, split_words
 from tests.llm.corpus import (
     BLANKS,
     assert_passed_through,
@@ -15,6 +20,14 @@ from tests.llm.corpus import (
 )
 
 
+def cores(spoken: list[str], length: int) -> list[slice]:
+    """Of every ``length`` words, the two thirds that start at the least hash."""
+    hashes = split_words(pa.array([" ".join(spoken)]), CASELESS).hashes.astype("int32")
+    windows = (range(first, first + length // 3 + 1) for first in range(len(spoken) - length + 1))
+    starts = {min(window, key=hashes.__getitem__) for window in windows}
+    return [slice(start, start + length - length // 3) for start in sorted(starts)]
+
+
 def brute_force(ordered: list[tuple], rule: SpanRule) -> dict:
     """The words that stay of each text, in which every sentence ends with a full stop."""
     seen, results = set(), {}
@@ -28,8 +41,13 @@ def brute_force(ordered: list[tuple], rule: SpanRule) -> dict:
                 if len(run) >= rule.sentences and size >= rule.min_bytes and run in seen:
                     removed.update(range(start, stop))
                 seen.add(run)
-        kept = [word for n, own in enumerate(sentences) if n not in removed for word in own]
-        results[doc_id, text] = doc_id, tuple(kept)
+        spoken = [word for sentence in sentences for word in sentence]
+        stays = [n not in removed for n, sentence in enumerate(sentences) for _ in sentence]
+        for core in cores(spoken, rule.passage_words) if rule.passage_words else ():
+            if tuple(spoken[core]) in seen:
+                stays[core] = [False] * len(spoken[core])
+            seen.add(tuple(spoken[core]))
+        results[doc_id, text] = doc_id, tuple(compress(spoken, stays))
     return results
 
 
@@ -70,7 +88,8 @@ def test_an_empty_table_stays_empty(spark):
 
 
 class TestWithShuffledAndSaltedJoins:
-    def test_equals_brute_force(self, spark_at_scale):
+    @pytest.mark.parametrize("rule", [SpanRule(), SpanRule(passage_words=None)])
+    def test_equals_brute_force(self, spark_at_scale, rule):
         rng = random.Random(0)
         pool = [" ".join(prose(rng, rng.choice([1, 1, 2, 4, 9, 40]))) + "." for _ in range(80)]
 
@@ -80,7 +99,7 @@ class TestWithShuffledAndSaltedJoins:
 
         rows = [(rng.choice([n, n, n // 2, None]), text()) for n in range(120)]
         rows += rows[:5] + BLANKS
-        docs, rule = documents(spark_at_scale, rows), SpanRule(passage_words=None)
+        docs = documents(spark_at_scale, rows)
         expected = brute_force(in_corpus_order(docs), rule)
         shortened = remove_repeated_spans(docs, rule).collect()
         result = [(row.doc_id, tuple(words(row.text))) for row in shortened]
