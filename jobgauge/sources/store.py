@@ -71,17 +71,22 @@ class TableStore(Mapping[str, DataFrame]):
         }
 
     def superseded_folders(self) -> list[str]:
-        """The write folders that no current table uses: those of older versions and stopped jobs.
+        """The folders that no current table uses: stopped or replaced writes, or months of one.
 
         They can be deleted when no job is writing here and none still reads an older version.
         """
-        in_use = {path.split("/")[1] for name in self for path in self.paths(name)}
-        return [
-            f"{self.folder}/{name}/{write_id}"
-            for name in sorted({*self, *self.notes.get("dropped", ())})
-            for write_id in files.matching_names(self.spark, f"{self.folder}/{name}/*")
-            if write_id not in in_use
-        ]
+        current = {path for name in self for path in self.paths(name)}
+        in_use = {"/".join(path.split("/")[:depth]) for path in current for depth in (2, 3)}
+
+        def unused(parent: str, pattern: str) -> Iterator[str]:
+            for name in files.matching_names(self.spark, f"{self.folder}/{parent}/{pattern}"):
+                if (path := f"{parent}/{name}") not in in_use:
+                    yield f"{self.folder}/{path}"
+                elif path not in current:
+                    yield from unused(path, f"{MONTH}=*")
+
+        names = sorted({*self, *self.notes.get("dropped", ())})
+        return [folder for name in names for folder in unused(name, "*")]
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""

@@ -60,7 +60,7 @@ def test_there_are_far_fewer_cells_than_pairs(spark, sample_folder):
 
 @pytest.fixture(scope="module")
 def many_employers(spark) -> tuple[Market, Filters]:
-    """5,000 postings that all differ in employer and pay, under two filters on pay."""
+    """5,000 postings that all differ in employer and pay, and two filters that cut three cells."""
     january = [date(2024, 1, day) for day in range(1, 32)]
     postings = [
         {"id": str(n), "company": n, "salary": n, "years": n % 9, "posted": january[n % 31]}
@@ -74,14 +74,14 @@ def many_employers(spark) -> tuple[Market, Filters]:
 
 def test_cells_follow_the_filters_and_medians_keep_their_values_apart(many_employers):
     cells = Cells(*many_employers, SHORTAGE_MEASURES)
-    assert tuples(cells.sums(), "copies") == [(1000,)] * 5
-    assert cells.histograms().count() == 5000
+    assert tuples(cells.sums(), "copies") == [(1000,)] * 3
+    assert cells.histograms().count() == 3000
 
 
 def test_cells_do_not_multiply_by_employer(spark, many_employers):
     whole, filters = many_employers
     companies = table(spark, "company", [(n, f"Firm {n}") for n in range(5000)])
     cells = HeadlineCells(whole, companies, filters)
-    assert len(tuples(cells.bitmaps().where("kind = 'employer'"), *CELL)) == 5
+    assert len(tuples(cells.bitmaps().where("kind = 'employer'"), *CELL)) == 3
     month = date(2024, 1, 1), date(2024, 1, 31)
     assert tuples(cells.summarize()) == [(n, 2000, 1, 2000, *month) for n in range(2)]
