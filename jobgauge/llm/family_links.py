@@ -143,12 +143,13 @@ def family_links(members: DataFrame, threshold: Threshold) -> DataFrame:
     sets, pair = members.select("node", "family", "size", "tokens"), ["family", "target"]
 
     probes, waiting = materialize_and_count(_probes(undecided, classes, threshold))
+    asked = lookup_join(postings, probes.select("class", "count").distinct(), "class")
+    turn = "pmod(xxhash64(node), count) AS turn"
+    partners = materialize(asked.selectExpr("class", "node AS other", turn))
     found, done = [probes.limit(0).select(*pair)], 0
     while waiting:
         stop = max(done, 1) * PASS_GROWTH
-        asked = lookup_join(postings, probes.select("class", "count").distinct(), "class")
-        due = asked.where(F.pmod(F.xxhash64("node"), "count").between(done, stop - 1))
-        pairs = lookup_join(probes, due.selectExpr("class", "node AS other"), "class")
+        pairs = lookup_join(probes, partners.where(F.col("turn").between(done, stop - 1)), "class")
         pairs = materialize(pairs.select("node", "other").distinct())
         similar = verified_pairs(pairs, sets, threshold).select("family", "other_family")
         found.append(materialize(similar.toDF(*pair).distinct()))
