@@ -26,6 +26,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def in_full(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI, with the scheme of its file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def is_same_place(spark: SparkSession, path: str, other: str) -> bool:
     """Whether two paths are the same once they are written in full."""
     resolved = _resolve(spark, path), _resolve(spark, other)

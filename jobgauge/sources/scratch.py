@@ -93,6 +93,21 @@ def materialize_and_count(frame: DataFrame, condition: str = "true") -> tuple[Da
     return stored, stored.where(condition).count()
 
 
+def copy_to_executors(frame: DataFrame) -> list[str]:
+    """Write ``frame`` as Parquet files that every executor copies to its own disk.
+
+    Tasks find them by passing the returned names to ``SparkFiles.get``, and unlike a broadcast can
+    read them bit by bit. They last as long as the application, since a new executor fetches them.
+    """
+    spark = frame.sparkSession
+    folder = f"{files.make_temporary_folder(spark, _shared_folder(spark))}/rows"
+    frame.write.parquet(folder)
+    names = list(files.matching_names(spark, f"{folder}/*.parquet"))
+    for name in names:
+        spark.sparkContext.addFile(files.in_full(spark, f"{folder}/{name}"))
+    return names
+
+
 def release(*frames: DataFrame) -> None:
     """Free the space of results of ``materialize`` that nothing will read again."""
     for frame in frames:
