@@ -1,27 +1,34 @@
 """Finding and removing documents that contain a benchmark item, even an edited one.
 
-The items are hashed and broadcast, and every task searches its own documents, so the search
-shuffles no text. A benchmark too large for one broadcast is searched for shard by shard.
+Tasks index the benchmark in shards of a bounded size, and every executor keeps the indexes on its
+disk. Each task then splits its own documents into words and holds them against one shard after the
+other. So the corpus is read once, however large the benchmark, and the search shuffles no text.
 """
 
 import math
-from collections.abc import Iterator
+import pickle
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobgauge.llm.arrays import bounded_batches
 from jobgauge.llm.documents import WORD, annotate, document_key, without
 from jobgauge.llm.edit_search import build_index, search
-from jobgauge.llm.words import BARE, split_words
-from jobgauge.operators.unions import union_all
-from jobgauge.sources.scratch import materialize, materialized
+from jobgauge.llm.words import BARE, Words, split_words
+from jobgauge.sources.scratch import copy_to_executors, materialize, materialized
 
-# One broadcast holds the index of about this much benchmark text.
+# A task holds the index of about this much benchmark text at a time.
 SHARD_BYTES = 2**22
+# It loads each shard once for about this many words of its documents.
+BLOCK_WORDS = 2**21
 
+_STORED_ROW_BYTES = 2**18
 # An item's hashes take as much room as this many more bytes of its text would.
 _ITEM_OVERHEAD_BYTES = 64
 _MATCH_COLUMNS = ("edits", "first_word", "end_word")
@@ -43,40 +50,73 @@ class Tolerance:
             raise ValueError(f"Not a usable tolerance: {self}")
 
 
-def _shards(benchmark: DataFrame) -> Iterator[pa.Table]:
+def _index_files(benchmark: DataFrame, tolerance: Tolerance) -> list[str]:
+    """Index every shard in a task of its own, and send the indexes to all executors."""
     lowered = benchmark.where("text IS NOT NULL").select("item_id", F.lower("text").alias("text"))
     items = materialize(lowered.distinct())
     size = items.agg(F.sum(F.octet_length("text") + _ITEM_OVERHEAD_BYTES)).first()[0] or 1
     count = math.ceil(size / SHARD_BYTES)
-    for shard in range(count):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), count) == shard).toArrow()
 
-
-def _copies(texts: DataFrame, items: pa.Table, id_type: str, tolerance: Tolerance) -> DataFrame:
-    index = build_index(items["text"], tolerance.edit_share, tolerance.recall)
-    shard = texts.sparkSession.sparkContext.broadcast((index, items["item_id"].combine_chunks()))
+    def indexed(shard: pa.Table) -> pa.Table:
+        index = build_index(shard["text"], tolerance.edit_share, tolerance.recall)
+        stored = pickle.dumps((index, shard["item_id"].combine_chunks()))
+        starts = range(0, len(stored), _STORED_ROW_BYTES)
+        parts = [stored[start : start + _STORED_ROW_BYTES] for start in starts]
+        return pa.table({"shard": pa.repeat(shard["shard"][0], len(parts)), "part": parts})
+
+    sharded = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), count))
+    shards = sharded.repartition(count, "shard").groupBy("shard")
+    return copy_to_executors(shards.applyInArrow(indexed, "shard long, part binary"))
+
+
+def _indexes(names: Iterable[str]) -> Iterator[tuple[dict, pa.Array]]:
+    """Each shard's index and item ids in turn, from the executor's own disk."""
+    for name in names:
+        with pq.ParquetFile(SparkFiles.get(name), buffer_size=_STORED_ROW_BYTES) as stored:
+            rows = stored.iter_batches(batch_size=1, use_threads=False)
+            for _, parts in groupby(rows, key=lambda row: row["shard"][0].as_py()):
+                yield pickle.loads(b"".join(row["part"][0].as_py() for row in parts))
+
+
+def _blocks(
+    batches: Iterator[pa.RecordBatch], limit: int
+) -> Iterator[list[tuple[pa.RecordBatch, Words]]]:
+    """The rows with words in the place of their texts, about ``limit`` words and rows at a time."""
+    block, size = [], 0
+    for batch in bounded_batches(batches):
+        words = split_words(batch["text"], BARE)
+        block.append((batch.drop_columns("text"), words))
+        size += len(words.hashes) + len(batch)
+        if size >= limit:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
+def _copies(texts: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
+    names, block_words = _index_files(benchmark, tolerance), BLOCK_WORDS
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own_index, item_ids = shard.value
-        for batch in bounded_batches(batches):
-            if found := list(search(own_index, split_words(batch["text"], BARE))):
-                rows, numbers, *match = (pa.array(column, pa.int64()) for column in zip(*found))
-                columns = {name: batch[name].take(rows) for name in ("key", "doc_id")}
-                columns |= {"item_id": item_ids.take(numbers), **dict(zip(_MATCH_COLUMNS, match))}
-                yield pa.record_batch(columns)
-
-    fields = [texts.drop("text").schema.toDDL(), f"item_id {id_type}"]
+        for block in _blocks(batches, block_words):
+            for index, item_ids in _indexes(names):
+                for batch, words in block:
+                    if found := list(search(index, words)):
+                        rows, items, *match = (pa.array(part, pa.int64()) for part in zip(*found))
+                        yield pa.record_batch(
+                            [*batch.take(rows).columns, item_ids.take(items), *match],
+                            [*batch.schema.names, "item_id", *_MATCH_COLUMNS],
+                        )
+
+    fields = [texts.drop("text").schema.toDDL(), benchmark.select("item_id").schema.toDDL()]
     fields += [f"{name} long" for name in _MATCH_COLUMNS]
-    copies = materialize(texts.mapInArrow(scan, ", ".join(fields)))
-    shard.destroy()
-    return copies
+    return texts.mapInArrow(scan, ", ".join(fields))
 
 
 @materialized
 def _leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
     texts = docs.select(document_key().alias("key"), "doc_id", F.lower("text").alias("text"))
-    id_type = benchmark.select("item_id").dtypes[0][1]
-    copies = union_all(_copies(texts, items, id_type, tolerance) for items in _shards(benchmark))
+    copies = _copies(texts, benchmark, tolerance)
     return (
         copies.groupBy("key", "doc_id", "item_id")
         .agg(F.min(F.struct(*_MATCH_COLUMNS)).alias("closest"))

@@ -94,6 +94,25 @@ def test_copies_are_located_in_odd_rows_and_across_shards(spark, monkeypatch):
     assert bag(leaks, "*") == Counter(expected)
 
 
+def test_a_benchmark_of_many_shards_reads_the_documents_once(spark, monkeypatch):
+    rng, rows_read = random.Random(0), spark.sparkContext.accumulator(0)
+    items = [prose(rng, 20, 10**6) for _ in range(200)]
+    texts = [prose(rng, 30) + edited(rng, item, 4) for item in items]
+    docs = documents(spark, enumerate(map(" ".join, texts)), clashing=False)
+    suite = benchmark(spark, *enumerate(map(" ".join, items)))
+    in_one_shard = bag(find_leaks(docs, suite), "*")
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(decontamination, "SHARD_BYTES", 6000)
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 1)
+    assert bag(find_leaks(docs.mapInArrow(counted, docs.schema), suite), "*") == in_one_shard
+    assert rows_read.value == len(texts) and len(in_one_shard) >= 0.98 * len(texts)
+
+
 def test_only_the_contaminated_row_of_an_id_goes(spark):
     docs = documents(spark, [(1, ITEM), (1, "clean"), (None, ITEM), *BLANKS])
     kept = decontaminate(docs, benchmark(spark, (1, ITEM)))
