@@ -15,7 +15,8 @@ from jobgauge.llm.documents import (
     text_digest,
 )
 from jobgauge.llm.jaccard import Threshold, verified_pairs
-from jobgauge.llm.line_prefixes import open_postings
+from jobgauge.llm.line_lists import match_in_lists
+from jobgauge.llm.line_prefixes import open_postings, ordered_tokens, token_order
 from jobgauge.operators.joins import join_in_place, lookup_join
 from jobgauge.sources.scratch import materialize, materialized
 
@@ -31,33 +32,16 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _all_candidates(postings: DataFrame, probes: DataFrame, threshold: Threshold) -> DataFrame:
-    """Pair each probe with every line of no higher rank in its list that passes the filters."""
-    one, other = F.col("one"), F.col("other")
-    met = lookup_join(
-        postings.select("token", F.struct("*").alias("other")),
-        probes.select("token", F.struct("*").alias("one")),
-        "token",
-    )
-    halves = ("low_bits", "high_bits")
-    apart = sum(F.bit_count(one[bits].bitwiseXOR(other[bits])) for bits in halves)
-    overlap = F.shiftright(one["size"] + other["size"] - apart, 1)
-    return met.where(
-        (other["rank"] <= one["rank"])
-        & (other["node"] != one["node"])
-        & threshold.is_within_reach(one, other)
-        & threshold.is_met(overlap, one["size"], other["size"])
-    ).select(one["node"].alias("node"), other["node"].alias("other"))
-
-
 def _later_matches(lines: DataFrame, threshold: Threshold) -> DataFrame:
     """The nodes of the distinct lines that are similar to an earlier one.
 
     One match is enough to remove a line, so each first tries only its most promising partner per
     list. That settles nearly all of a group of near copies with one comparison each. Only the lines
-    that are left are compared with all their candidates.
+    that are left go on to look through their lists.
     """
-    postings = materialize(open_postings(lines.select("node", "first.key.rank", "text"), threshold))
+    order = token_order(lines)
+    ranked = lines.select("node", "first.key.rank", "text")
+    postings = materialize(open_postings(ranked, order, threshold))
     caseless = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     tokens = F.array_distinct(matches(caseless, WORD)).alias("tokens")
     involved = join_in_place(lines, postings.select("node").distinct(), "node")
@@ -67,10 +51,12 @@ def _later_matches(lines: DataFrame, threshold: Threshold) -> DataFrame:
         similar = verified_pairs(materialize(pairs.distinct()), sets, threshold)
         return similar.selectExpr("IF(first > other_first, node, other) AS node").distinct()
 
+    def tokens_of(nodes: DataFrame) -> DataFrame:
+        return ordered_tokens(involved.join(materialize(nodes), "node", "left_semi"), order)
+
     promising = postings.where("partner IS NOT NULL").selectExpr("node", "partner AS other")
     settled = materialize(later_of_similar(promising))
-    probes = materialize(postings.join(settled, "node", "left_anti"))
-    return settled.union(later_of_similar(_all_candidates(postings, probes, threshold))).distinct()
+    return match_in_lists(postings.drop("partner"), settled, threshold, later_of_similar, tokens_of)
 
 
 @materialized

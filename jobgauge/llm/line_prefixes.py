@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,10 @@ COUNT_CELLS = 2**20
 # The list of a token is split into pieces of about this many lines at most.
 PIECE_LINES = 4096
 
+# The lengths of lists are estimated from a sample with this many lines of a full piece.
+_SAMPLED_PER_PIECE = 16
+# Each list beyond the longest so many has under a millionth of the postings, and is screened whole.
+_MAX_SPLIT_LISTS = 2**20
 _POSTINGS_PER_BUCKET = 200_000
 _PAIRS_AT_ONCE = 2**18
 # A sort key holds the line's number in its batch, then the token's frequency level, then the token.
@@ -68,12 +73,37 @@ def _count_tokens(lines: DataFrame) -> np.ndarray:
     return counts
 
 
-def _postings(batch: pa.RecordBatch, levels: np.ndarray, threshold: Threshold) -> np.ndarray:
-    """One record for each prefix token of each line. Every line must have a word."""
-    keys = _token_sets(batch["text"])
-    keys |= levels[keys & (COUNT_CELLS - 1)].astype(np.int64) << _LEVEL_SHIFT
+def token_order(lines: DataFrame) -> Broadcast:
+    """The order of tokens: each cell's frequency ``levels``, and the total number of ``tokens``."""
+    counts = _count_tokens(lines)
+    levels = np.minimum(2 * np.log2(counts + 1), 127).astype(np.uint8)
+    order = {"levels": levels, "tokens": int(counts.sum())}
+    return lines.sparkSession.sparkContext.broadcast(order)
+
+
+def _rare_first(lines: pa.Array, order: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of each line's tokens from rare to common, and the bounds of the lines."""
+    keys = _token_sets(lines)
+    keys |= order.value["levels"][keys & (COUNT_CELLS - 1)].astype(np.int64) << _LEVEL_SHIFT
     keys.sort()
-    bounds = np.append(np.flatnonzero(run_starts(keys >> _LINE_SHIFT)), len(keys))
+    return keys, np.append(np.flatnonzero(run_starts(keys >> _LINE_SHIFT)), len(keys))
+
+
+def ordered_tokens(lines: DataFrame, order: Broadcast) -> DataFrame:
+    """Each ``node`` with the hashes of its ``tokens``, in the order that its postings count in."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches):
+            keys, bounds = _rare_first(batch["text"], order)
+            tokens = pa.ListArray.from_arrays(bounds.astype(np.int32), keys & _TOKEN_MASK)
+            yield pa.record_batch({"node": batch["node"], "tokens": tokens})
+
+    return lines.select("node", "text").mapInArrow(listed, "node long, tokens array<long>")
+
+
+def _postings(batch: pa.RecordBatch, order: Broadcast, threshold: Threshold) -> np.ndarray:
+    """One record for each prefix token of each line. Every line must have a word."""
+    keys, bounds = _rare_first(batch["text"], order)
     sizes = np.diff(bounds)
     prefix_sizes = threshold.max_misses(sizes) + 1
     prefixes = ranges(bounds[:-1], prefix_sizes)
@@ -96,9 +126,36 @@ def _postings(batch: pa.RecordBatch, levels: np.ndarray, threshold: Threshold) -
     return postings
 
 
-def _piece_ids(postings: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+def _split_lists(lines: DataFrame, order: Broadcast, threshold: Threshold) -> np.ndarray:
+    """Two rows: the sorted tokens whose lists are too long for one piece, and their pieces.
+
+    The sample decides only where lines meet, never which.
+    """
+
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches):
+            tokens = _postings(batch, order, threshold)["token"]
+            yield pa.record_batch({"token": tokens.astype(np.int64)})
+
+    share = min(_SAMPLED_PER_PIECE / PIECE_LINES, 1.0)
+    lengths = lines.sample(share, seed=0).mapInArrow(prefixes, "token long").groupBy("token")
+    lists = lengths.agg(F.ceil(F.count("*") / (share * PIECE_LINES)).alias("pieces"))
+    longest = lists.where("pieces > 1").orderBy(F.desc("pieces"), "token").limit(_MAX_SPLIT_LISTS)
+    split = materialize(longest).toArrow().sort_by("token")
+    return np.array([column.to_numpy() for column in split.columns], np.uint32)
+
+
+def _pieces(tokens: np.ndarray, split: np.ndarray) -> np.ndarray:
+    """The number of pieces that each token's list has."""
+    if not split.size:
+        return np.ones(len(tokens), np.uint32)
+    nearest, pieces = split.take(np.searchsorted(split[0], tokens), axis=1, mode="clip")
+    return np.where(nearest == tokens, pieces, 1)
+
+
+def _piece_ids(postings: np.ndarray, split: np.ndarray) -> np.ndarray:
     """For each posting, a 32-bit name of its piece of its token's list."""
-    salts = scramble(postings["node"]) % pieces[postings["token"] & (COUNT_CELLS - 1)]
+    salts = scramble(postings["node"]) % _pieces(postings["token"], split)
     return postings["token"] + salts.astype(np.uint32)
 
 
@@ -126,11 +183,11 @@ def _surviving_pairs(
         yield one[passes], other[passes], apart[passes].astype(np.int64)
 
 
-def _screen(records: np.ndarray, pieces: np.ndarray, threshold: Threshold) -> pa.Table:
-    keys = _piece_ids(records, pieces).astype(np.int64) << 31 | records["size"]
+def _screen(records: np.ndarray, split: np.ndarray, threshold: Threshold) -> pa.Table:
+    keys = _piece_ids(records, split).astype(np.int64) << 31 | records["size"]
     order = np.argsort(keys)
     postings = {name: records[name].astype(np.int64)[order] for name in _POSTING.names}
-    is_open = pieces[postings["token"] & (COUNT_CELLS - 1)] > 1
+    is_open = _pieces(postings["token"], split) > 1
     nobody = np.iinfo(np.int64).max
     closest = np.full(len(order), nobody)
     for one, other, apart in _surviving_pairs(postings, keys[order], threshold):
@@ -144,31 +201,28 @@ def _screen(records: np.ndarray, pieces: np.ndarray, threshold: Threshold) -> pa
     return pa.table(columns | {"partner": pa.array(partners, mask=closest == nobody)})
 
 
-def open_postings(lines: DataFrame, threshold: Threshold) -> DataFrame:
+def open_postings(lines: DataFrame, order: Broadcast, threshold: Threshold) -> DataFrame:
     """From distinct ``lines`` (``node``, ``rank``, ``text``) to the postings that may yet match.
 
     These passed the filters with some other line, or are in a list that was split and so haven't
     met all of it. ``partner`` is the most promising line of no higher rank, if there is one.
     """
     spark = lines.sparkSession
-    counts = _count_tokens(lines)
-    levels = np.minimum(2 * np.log2(counts + 1), 127).astype(np.uint8)
-    pieces = (counts // PIECE_LINES + 1).astype(np.uint32)
-    tables = spark.sparkContext.broadcast({"levels": levels, "pieces": pieces})
+    split = spark.sparkContext.broadcast(_split_lists(lines, order, threshold))
     buckets = max(
-        threshold.max_misses(int(counts.sum())) // _POSTINGS_PER_BUCKET,
+        threshold.max_misses(order.value["tokens"]) // _POSTINGS_PER_BUCKET,
         int(spark.conf.get("spark.sql.shuffle.partitions")),
     )
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
-            postings = _postings(batch, tables.value["levels"], threshold)
-            targets = _piece_ids(postings, tables.value["pieces"]) % buckets
-            order = np.argsort(targets.astype(np.min_scalar_type(buckets)), kind="stable")
-            yield pa.record_batch(pack(targets[order], postings=postings.take(order)))
+            postings = _postings(batch, order, threshold)
+            targets = _piece_ids(postings, split.value) % buckets
+            places = np.argsort(targets.astype(np.min_scalar_type(buckets)), kind="stable")
+            yield pa.record_batch(pack(targets[places], postings=postings.take(places)))
 
     def screen(bucket: pa.Table) -> pa.Table:
-        return _screen(unpack(bucket["postings"], _POSTING)[0], tables.value["pieces"], threshold)
+        return _screen(unpack(bucket["postings"], _POSTING)[0], split.value, threshold)
 
     posted = lines.mapInArrow(post, "bucket long, postings binary")
     return posted.groupBy("bucket").applyInArrow(screen, _SCREENED)

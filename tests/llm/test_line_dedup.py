@@ -3,11 +3,13 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 
-from jobgauge.llm import line_prefixes
+from jobgauge.llm import line_lists, line_prefixes
 from jobgauge.llm.line_dedup import remove_similar_lines
+from jobgauge.operators.joins import lookup_join
 from tests.llm.corpus import (
     BLANKS,
     assert_passed_through,
@@ -66,6 +68,45 @@ def test_an_empty_table_stays_empty(spark):
     assert remove_similar_lines(documents(spark, [])).collect() == []
 
 
+def test_joins_grow_in_proportion_to_the_lines_of_a_template(spark, monkeypatch):
+    monkeypatch.setattr(line_prefixes, "PIECE_LINES", 8)
+
+    def largest_join(size: int) -> int:
+        counts = []
+
+        def counted(*sides):
+            counts.append(lookup_join(*sides).count())
+            return lookup_join(*sides)
+
+        monkeypatch.setattr(line_lists, "lookup_join", counted)
+        rng, seen, rows, expected = random.Random(0), set(), [], []
+        for n in range(size):
+            fields = [f"{name}{rng.randrange(120)}" for name in "wxyz"]
+            # Two of these lines are similar if three of their four fields agree.
+            triples = set(combinations(fields, 3))
+            rows.append((n, "posted by {} in {} on {} at {}".format(*fields)))
+            expected.append((n, int(not seen.isdisjoint(triples))))
+            seen |= triples
+        result = remove_similar_lines(documents(spark, rows, clashing=False))
+        assert bag(result, "doc_id", "lines_removed") == Counter(expected)
+        return max(counts)
+
+    assert largest_join(8000) < min(2.5 * largest_join(4000), 20 * 8000)
+
+
+@pytest.mark.parametrize("similarity", ["0.8", "0.5"])
+def test_longer_keys_lose_no_match(spark, monkeypatch, similarity):
+    monkeypatch.setattr(line_prefixes, "PIECE_LINES", 1)
+    monkeypatch.setattr(line_lists, "PAIRS_PER_POSTING", 0)
+    monkeypatch.setattr(line_lists, "KEY_TOKENS", 4)
+    rng = random.Random(1)
+    rows = [(n, " ".join(prose(rng, rng.randrange(1, 12), 40))) for n in range(600)]
+    docs = documents(spark, rows)
+    expected = brute_force(rows, Fraction(similarity))
+    result = remove_similar_lines(docs, float(similarity))
+    assert bag(result, "doc_id", "text", "lines_removed") == Counter(expected.values())
+
+
 class TestWithShuffledAndSaltedJoins:
     @pytest.mark.parametrize(("similarity", "piece_lines"), [("0.8", 4096), ("0.55", 8)])
     def test_equals_brute_force(self, spark_at_scale, monkeypatch, similarity, piece_lines):
