@@ -5,9 +5,9 @@ first, and equal turns by role and text. A null role or text reads as empty, a r
 initial, and all rows without a ``conv_id`` are one conversation. Texts of any length are read
 whole, but the parser sees just one symbol per row.
 
-No task holds a whole conversation. Rows are numbered in sorted ranges, and parsed in segments of a
-bounded length. Where a conversation has several, their passages are composed up a tree, and the
-winning route is handed down again.
+A conversation of one segment is repaired in one shuffle. No task holds a longer one: its rows are
+numbered in sorted ranges and parsed segment by segment, the segments' passages are composed up a
+tree, and the winning route is handed down again. Both ways share the parser and its results.
 """
 
 import hashlib
@@ -16,7 +16,7 @@ from functools import partial
 from itertools import accumulate, groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobgauge.llm.documents import WORD, text_or_empty
@@ -36,6 +36,8 @@ from jobgauge.sources.scratch import materialize, materialize_and_count, materia
 
 # This many rows make a segment, and this many segments or groups of them make a group.
 FAN_IN = 512
+# The texts of a segment travel together if they have no more bytes than this.
+SEGMENT_BYTES = 2**20
 
 FAULTS = ("blank", "duplicate", "truncated")
 _LEGAL_NEIGHBOURS = ("su", "ua", "au")
@@ -46,60 +48,85 @@ _EDITS_PER_ROW = 8
 _TOPS = {"entry": pa.int32(), "exit": pa.int32(), "cost": pa.int64()}
 _TOPS_DDL = "entry: int, exit: int, cost: long"
 _PART = ["conversation", "part"]
+_FACTS = ["number", "role", "text", "fault", "clashes", "gap", "row"]
+# A step of a passage: its row, its number among that row's, its edit and the role that it gives.
+_STEP = """struct(
+    place AS place,
+    step + 1 - array_position(passage.rows, place) AS step,
+    substr(passage.audit, step + 1, 1) AS edit,
+    substr(passage.roles, step + 1, 1) AS given)"""
 
 
-def _numbered(turns: DataFrame) -> DataFrame:
-    """Each ``row``, whole, with its ``conversation`` and its ``number`` there, from 1."""
+def _keyed(turns: DataFrame) -> DataFrame:
+    """Each ``row``, whole, with its ``conversation`` and its ``order`` there."""
     role = F.coalesce("role", F.lit(""))
     # Equal rows can stand in any order; their input partition spreads them over several ranges.
     order = F.struct("turn", role.alias("role"), text_or_empty().alias("text"))
     rest = F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in turns.drop("text").columns))
     tie_break = F.xxhash64(rest.cast("string")).alias("rest"), F.spark_partition_id().alias("salt")
-    keyed = turns.select(
+    return turns.select(
         F.to_json(F.struct("conv_id")).alias("conversation"),
         F.struct(order.alias("own"), *tie_break).alias("order"),
         rest.alias("row"),
     )
+
+
+def _by_length(turns: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The keyed rows of the conversations that fit one segment, and of the others, if any."""
+    keyed = _keyed(turns)
+    is_long = f"count(*) > {FAN_IN} OR sum(octet_length(order.own.text)) > {SEGMENT_BYTES}"
+    sizes = keyed.groupBy("conversation").agg(F.expr(is_long).alias("is_long"))
+    long, long_ones_exist = materialize_and_count(sizes.where("is_long").drop("is_long"))
+    if not long_ones_exist:
+        return keyed, None
+    among_long = partial(lookup_join, keyed, long, "conversation")
+    return among_long("left_anti"), among_long("left_semi")
+
+
+def _numbered(keyed: DataFrame) -> DataFrame:
+    """Each ``row`` with its ``number`` in its conversation, from 1."""
     numbered = dense_ids(keyed, "order", "number", within=["conversation"])
     return materialize(numbered.select("conversation", "number", "order.own.*", "row"))
 
 
-def _diagnosed(numbered: DataFrame) -> DataFrame:
-    """Per row, without its text: ``fault``, whether it ``closes``, and how it meets the next."""
+def _traits() -> list[Column]:
+    """What the diagnosis needs to know of a row's own role and text."""
     last_sign = F.right(F.btrim("text", F.lit(_ASCII_SPACE)), F.lit(1))
-    rows = materialize(
-        numbered.select(
-            "conversation",
-            "number",
-            "turn",
-            F.left("role", F.lit(1)).alias("initial"),
-            F.sha2(F.to_json(F.struct("conversation", "role", "text")), 256).alias("content"),
-            F.col("text").rlike(WORD).alias("has_words"),
-            last_sign.isin(".", "!", "?").alias("is_finished"),
-        )
+    return [
+        F.left("role", F.lit(1)).alias("initial"),
+        F.col("text").rlike(WORD).alias("has_words"),
+        last_sign.isin(".", "!", "?").alias("is_finished"),
+    ]
+
+
+def _findings() -> list[Column]:
+    """A row's ``fault``, whether it ``closes``, and how it meets the next."""
+    fault = (
+        F.when(~F.col("has_words"), "blank")
+        .when(F.col("first") < F.col("number"), "duplicate")
+        .when(~F.col("is_finished"), "truncated")
     )
+    return [
+        fault.alias("fault"),
+        F.isnull("next_initial").alias("closes"),
+        (~F.concat("initial", "next_initial").isin(*_LEGAL_NEIGHBOURS)).alias("clashes"),
+        F.expr("greatest(cast(next_turn AS decimal(20)) - turn - 1, 0) AS gap"),
+    ]
+
+
+def _diagnosed(numbered: DataFrame) -> DataFrame:
+    """The findings of each row, without its text."""
+    content = F.sha2(F.to_json(F.struct("conversation", "role", "text")), 256).alias("content")
+    rows = materialize(numbered.select("conversation", "number", "turn", content, *_traits()))
     contents = rows.groupBy("content").agg(F.min("number").alias("first"), F.count("*").alias("n"))
     repeated = materialize(contents.where("n > 1").drop("n"))
     following = rows.selectExpr(
         "conversation", "number - 1 AS number", "initial AS next_initial", "turn AS next_turn"
     )
-    fault = (
-        F.when(~F.col("has_words"), "blank")
-        .when(F.col("first") < F.col("number"), "duplicate")
-        .when(~F.col("is_finished"), "truncated")
-    )
     return (
         lookup_join(rows, repeated, "content", "left")
         .join(following, ["conversation", "number"], "left")
-        .select(
-            "conversation",
-            "number",
-            "initial",
-            fault.alias("fault"),
-            F.isnull("next_initial").alias("closes"),
-            (~F.concat("initial", "next_initial").isin(*_LEGAL_NEIGHBOURS)).alias("clashes"),
-            F.expr("greatest(cast(next_turn AS decimal(20)) - turn - 1, 0) AS gap"),
-        )
+        .select("conversation", "number", "initial", *_findings())
     )
 
 
@@ -132,22 +159,31 @@ def _in_order(order: str, value: Column) -> Column:
     return F.sort_array(F.collect_list(F.struct(order, value.alias("value"))))["value"]
 
 
-def _segments(diagnosed: DataFrame, costs: Costs) -> DataFrame:
-    """Each ``part`` of a conversation, from 0, with its ``passages`` and whether it ``closes``."""
+def _symbol() -> Column:
+    """A diagnosed row as the parser reads it."""
     initial, fault = F.col("initial"), F.col("fault")
     role = F.when(initial.isin(*ROLES), initial).otherwise(OTHER_ROLE)
     symbol = F.when(fault.isNull(), role).when(fault == "truncated", F.concat(role, F.lit("~")))
     begin, end = F.when(F.col("number") == 1, BEGIN), F.when(F.col("closes"), END)
-    symbols = _in_order("number", F.concat_ws(" ", begin, symbol.otherwise(UNUSABLE), end))
+    return F.concat_ws(" ", begin, symbol.otherwise(UNUSABLE), end)
+
+
+def _passages(symbols: Column, costs: Costs) -> Column:
+    """The best ways through a segment, given the array of its symbols."""
     passages = f"array<struct<{_TOPS_DDL}, audit: string, roles: string, rows: array<int>>>"
 
     def parse(shapes: pa.Array) -> pa.Array:
         return _parse(costs, shapes)
 
+    return F.arrow_udf(parse, passages)(F.array_join(symbols, " "))
+
+
+def _segments(diagnosed: DataFrame, costs: Costs) -> DataFrame:
+    """Each ``part`` of a conversation, from 0, with its ``passages`` and whether it ``closes``."""
     return (
         diagnosed.groupBy("conversation", F.expr(f"(number - 1) DIV {FAN_IN} AS part"))
-        .agg(F.max("closes").alias("closes"), F.array_join(symbols, " ").alias("passages"))
-        .withColumn("passages", F.arrow_udf(parse, passages)("passages"))
+        .agg(F.max("closes").alias("closes"), _in_order("number", _symbol()).alias("passages"))
+        .withColumn("passages", _passages(F.col("passages"), costs))
     )
 
 
@@ -176,42 +212,75 @@ def _chosen(parts: DataFrame) -> DataFrame:
     return whole.union(pieces.join(choices, _PART).selectExpr(*_PART, "passages[choice]"))
 
 
-@materialized
-def _edits(turns: DataFrame, costs: Costs) -> DataFrame:
-    """Each ``edit`` with the ``role`` and ``text`` that it leaves, and the ``row`` beside it."""
-    numbered = _numbered(turns)
-    diagnosed = materialize(_diagnosed(numbered))
-    steps = (
-        _chosen(_segments(diagnosed, costs))
-        .selectExpr(*_PART, "passage", "posexplode(passage.rows) AS (step, place)")
-        .selectExpr(
-            "conversation",
-            f"part * {FAN_IN} + place + 1 AS number",
-            "step + 1 - array_position(passage.rows, place) AS step",
-            "substr(passage.audit, step + 1, 1) AS edit",
-            "substr(passage.roles, step + 1, 1) AS given",
-        )
-    )
-    edit, place = F.col("edit"), ["conversation", "number"]
+def _applied(step: Column, turn: Column, costs: Costs) -> Column:
+    """A step's ``edit``, the ``role`` and ``text`` that it leaves, and the ``row`` beside it."""
+    edit = step["edit"]
     own = partial(F.when, edit != "I")
     names = F.map_from_arrays(F.lit(list(ROLES)), F.lit(list(ROLES.values())))
-    staying = F.when(F.col("fault") == "truncated", costs.truncated).otherwise(0)
+    staying = F.when(turn["fault"] == "truncated", costs.truncated).otherwise(0)
     cost = F.when(edit == "I", costs.insert).when(edit == "D", costs.delete)
     cost = cost.when(edit == "R", costs.rerole + staying).otherwise(staying)
-    return (
-        steps.join(diagnosed, place)
-        .join(numbered, place)
+    return F.struct(
+        (turn["number"].cast("long") * _EDITS_PER_ROW + step["step"]).alias("position"),
+        edit.alias("edit"),
+        cost.cast("long").alias("cost"),
+        F.coalesce(F.when(edit.isin("I", "R"), names[step["given"]]), turn["role"]).alias("role"),
+        own(turn["text"]).otherwise("").alias("text"),
+        *(own(turn[name]).alias(name) for name in ("fault", "clashes", "gap")),
+        turn["row"].alias("row"),
+    )
+
+
+def _short_edits(keyed: DataFrame, costs: Costs) -> DataFrame:
+    """Each conversation of one segment with the array of its ``edits``."""
+    in_order = Window.partitionBy("conversation").orderBy("turn", "role", "text", "rest")
+    alike = Window.partitionBy("conversation", "role", "text")
+    diagnosed = (
+        keyed.select("conversation", "order.own.*", "order.rest", "row")
+        .select("*", *_traits())
         .select(
-            "conversation",
-            (F.col("number") * _EDITS_PER_ROW + F.col("step")).alias("position"),
-            "edit",
-            cost.cast("long").alias("cost"),
-            F.coalesce(F.when(edit.isin("I", "R"), names[F.col("given")]), "role").alias("role"),
-            own(F.col("text")).otherwise("").alias("text"),
-            *(own(F.col(name)).alias(name) for name in ("fault", "clashes", "gap")),
-            "row",
+            "*",
+            F.row_number().over(in_order).alias("number"),
+            F.lead("initial").over(in_order).alias("next_initial"),
+            F.lead("turn").over(in_order).alias("next_turn"),
         )
+        .withColumn("first", F.min("number").over(alike))
+        .select("*", *_findings())
+    )
+    facts = F.struct(*_FACTS, _symbol().alias("symbol"))
+    turns = F.array_sort(F.collect_list(facts), lambda one, other: one["number"] - other["number"])
+    steps = F.expr(f"transform(passage.rows, (place, step) -> {_STEP})")
+    edits = F.transform(steps, lambda step: _applied(step, F.get("turns", step["place"]), costs))
+    return (
+        diagnosed.groupBy("conversation")
+        .agg(turns.alias("turns"))
+        .withColumn("passage", _passages(F.col("turns.symbol"), costs)[0])
+        .select("conversation", edits.alias("edits"))
+    )
+
+
+@materialized
+def _long_edits(keyed: DataFrame, costs: Costs) -> DataFrame:
+    """The edits of conversations of any length."""
+    numbered = _numbered(keyed)
+    diagnosed = materialize(_diagnosed(numbered))
+    number = f"part * {FAN_IN} + place + 1 AS number"
+    steps = (
+        _chosen(_segments(diagnosed, costs))
+        .selectExpr(*_PART, "passage", "posexplode(passage.rows) AS (step, place)")
+        .selectExpr("conversation", number, f"{_STEP} AS step")
     )
+    place = ["conversation", "number"]
+    edit = _applied(F.col("step"), F.struct(*_FACTS), costs).alias("applied")
+    applied = steps.join(diagnosed, place).join(numbered, place).select("conversation", edit)
+    return applied.select("conversation", "applied.*")
+
+
+@materialized
+def _edits(turns: DataFrame, costs: Costs) -> DataFrame:
+    short, long = _by_length(turns)
+    edits = _short_edits(short, costs).select("conversation", F.inline_outer("edits"))
+    return edits if long is None else edits.union(_long_edits(long, costs))
 
 
 def repair_log(turns: DataFrame, costs: Costs = Costs()) -> DataFrame:
@@ -272,16 +341,27 @@ def _transcripts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(map(list, zip(*done))), names)
 
 
-def repair_report(turns: DataFrame, costs: Costs = Costs()) -> DataFrame:
-    """Per ``conv_id``, what was wrong with it and what ``repair_log`` did about that.
+def _short_reports(repaired: DataFrame) -> DataFrame:
+    def total(name: str, kind: str) -> Column:
+        zero = F.lit(0).cast(kind)
+        return F.aggregate(F.array_compact(f"edits.{name}"), zero, lambda so_far, n: so_far + n)
 
-    ``gaps`` counts the missing turn numbers between its least and greatest (null beyond 64 bits),
-    three columns the rows with each fault, and ``illegal`` the neighbours other than system-user,
-    user-assistant and assistant-user. ``audit`` lists the edits, and ``repaired_sha256`` is the
-    digest of the repaired ``role:text`` lines. A digest can only be computed in order, so for these
-    two columns a conversation streams through one task.
-    """
-    edits = _edits(turns, costs)
+    def count(condition: str) -> Column:
+        return F.expr(f"bigint(size(filter(edits, own -> own.{condition})))")
+
+    lines = F.expr("transform(edits, own -> IF(own.edit = 'D', NULL, own.role || ':' || own.text))")
+    return repaired.select(
+        F.expr("edits[0].row.conv_id AS conv_id"),
+        total("gap", "decimal(38)").try_cast("long").alias("gaps"),
+        *(count(f"fault = '{fault}'").alias(fault) for fault in FAULTS),
+        count("clashes").alias("illegal"),
+        total("cost", "long").alias("cost"),
+        F.array_join("edits.edit", "").alias("audit"),
+        F.sha2(F.array_join(lines, "\n"), 256).alias("repaired_sha256"),
+    )
+
+
+def _long_reports(edits: DataFrame) -> DataFrame:
     counts = edits.groupBy("conversation", "row.conv_id").agg(
         F.sum("gap").try_cast("long").alias("gaps"),
         *(F.count_if(F.col("fault") == fault).alias(fault) for fault in FAULTS),
@@ -295,3 +375,17 @@ def repair_report(turns: DataFrame, costs: Costs = Costs()) -> DataFrame:
         .mapInArrow(_transcripts, "conversation string, audit string, repaired_sha256 string")
     )
     return counts.join(transcripts, "conversation").drop("conversation")
+
+
+def repair_report(turns: DataFrame, costs: Costs = Costs()) -> DataFrame:
+    """Per ``conv_id``, what was wrong with it and what ``repair_log`` did about that.
+
+    ``gaps`` counts the missing turn numbers between its least and greatest (null beyond 64 bits),
+    three columns the rows with each fault, and ``illegal`` the neighbours other than system-user,
+    user-assistant and assistant-user. ``audit`` lists the edits, and ``repaired_sha256`` is the
+    digest of the repaired ``role:text`` lines. A digest can only be computed in order, so for these
+    two columns a long conversation streams through one task.
+    """
+    short, long = _by_length(turns)
+    reports = _short_reports(_short_edits(short, costs))
+    return reports if long is None else reports.unionByName(_long_reports(_long_edits(long, costs)))

@@ -4,7 +4,7 @@ import hashlib
 import heapq
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise, product
 
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from jobgauge.llm import conversations
 from jobgauge.llm.conversations import repair_conversations, repair_log, repair_report
 from jobgauge.llm.role_grammar import BEGIN, END, ROLES, Costs, compose, parse_segment
+from jobgauge.sources.scratch import materialize
 from tests.llm.corpus import words
 
 SCHEMA = pa.schema(
@@ -157,6 +158,20 @@ def test_a_worked_example(spark):
     ]
 
 
+def test_short_conversations_equal_the_search_after_one_shuffle(spark):
+    rows = random_turns(random.Random(2))
+    report = repair_report(materialize(table(spark, rows)))
+    assert report._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {row[0]: row[1:] for row in report.collect()} == plain_reports(rows)
+
+
+def test_the_log_is_the_same_whether_texts_travel_together_or_not(spark, monkeypatch):
+    turns = table(spark, random_turns(random.Random(3))).selectExpr("*", "map('a', turn) AS tags")
+    together = Counter(repair_log(turns).collect())
+    monkeypatch.setattr(conversations, "SEGMENT_BYTES", 20)
+    assert Counter(repair_log(turns).collect()) == together
+
+
 def test_an_empty_table_has_nothing_to_repair(spark):
     assert repair_report(table(spark, [])).collect() == []
 
