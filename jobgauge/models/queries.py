@@ -45,8 +45,8 @@ def employer_pay_premiums(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def employer_rivals(spark: SparkSession, folder: str) -> DataFrame:
-    """For each employer, five others that advertise a very similar mix of titles."""
-    return rivals.employer_rivals(read_table(spark, folder, "job_posting"))
+    """For each employer, five with a similar mix of titles: at least 90% as close as the best."""
+    return rivals.employer_rivals(read_table(spark, folder, "job_posting"), closeness=0.9)
 
 
 def like_for_like_pay_index(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,7 @@ from jobgauge.models.pay_premiums import employer_pay_premiums
 from jobgauge.models.rivals import employer_rivals
 from jobgauge.models.salaries import estimate_salaries
 from jobgauge.models.segments import employer_segments
+from jobgauge.operators.joins import lookup_join
 from tests.comparing import connect
 from tests.samples import market, table, tuples
 
@@ -288,6 +289,27 @@ def test_rivals_are_nearly_the_closest_and_their_similarity_is_exact(sample, sam
     assert (found.similarity.sum() >= 0.9 * best.sum()).mean() >= 0.99
     assert found.similarity.sum().to_numpy() == pytest.approx(best.sum().to_numpy())
 
+    rough = employer_rivals(sample.postings, closeness=0.9).toPandas().merge(pairs)
+    assert rough.similarity.to_numpy() == pytest.approx(rough.cosine.to_numpy())
+    assert (rough.groupby("company_id").cosine.sum() >= 0.9 * best.sum() - 1e-9).all()
+
+
+def test_employers_do_not_all_meet_under_titles_that_everyone_has(spark, monkeypatch):
+    meetings = []
+
+    def counted(left, right, key):
+        if key == "signature":
+            meetings.append(left.join(right, key).count())
+        return lookup_join(left, right, key)
+
+    monkeypatch.setattr("jobgauge.models.rivals.lookup_join", counted)
+    titles = {n: ["cook", "nurse"] if n % 2 else ["cook", f"trade {n // 4}"] for n in range(2000)}
+    rows = [(f"{n}-{k}", n, title) for n, own in titles.items() for k, title in enumerate(own)]
+    postings = spark.createDataFrame(rows, "job_post_id string, company_id long, title string")
+    sums = employer_rivals(postings).toPandas().groupby("company_id").similarity.sum()
+    assert sums.to_numpy() == pytest.approx([1 + 4 * 0.5, 5] * 1000)
+    assert sum(meetings) <= 2 * len(titles)
+
 
 def test_the_closest_rival_is_found_though_it_is_no_titles_champion(spark):
     titles = {0: ["cook", "nurse"], 1: ["cook", "nurse"]}
