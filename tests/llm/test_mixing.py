@@ -1,11 +1,14 @@
 """The mix: exact totals, true permutations, and blocks that lead back to their documents."""
 
+import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from jobgauge.llm.documents import document_key
 from jobgauge.llm.mixing import Mixture, Recipe, capped_targets, permute, shard_counts
 from tests.llm.corpus import BLANKS, bag, documents
 
@@ -79,6 +82,20 @@ class TestWithShuffledJoins:
             block.doc_ids == [0] for block in blocks
         )
 
+    def test_blocks_equal_slices_of_each_source_written_out_whole(self, spark, mixture, rows):
+        lot = F.xxhash64(document_key("source"), F.lit(RECIPE.seed)).alias("lot")
+        drawn = documents(spark, rows).select("source", "text", lot).collect()
+        counts = Counter(doc.source for doc in drawn)
+        piles = {source: math.ceil(math.sqrt(count)) for source, count in counts.items()}
+        streams = defaultdict(list)
+        for doc in sorted(drawn, key=lambda doc: (doc.lot % piles[doc.source], doc.lot)):
+            streams[doc.source] += (doc.text or "").split()
+        names, expected = dict(mixture.sources.select("source_id", "source").collect()), {}
+        for shard, slot, source_id, _, block, n_words in mixture.slots.collect():
+            start = block * RECIPE.block_words
+            expected[shard, slot] = streams[names[source_id]][start : start + n_words]
+        assert {block[:2]: block.text.split() for block in mixture.blocks().collect()} == expected
+
     def test_reruns_agree_whatever_the_order_of_rows(self, spark, mixture, rows):
         again = Mixture(documents(spark, rows[::-1]), WEIGHTS, RECIPE)
         assert bag(again.usage(), "*") == bag(mixture.usage(), "*")
