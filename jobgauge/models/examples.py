@@ -1,14 +1,9 @@
 """What the posting models share: a split by date, and a posting described as a bag of terms."""
 
 import logging
-import math
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +18,6 @@ log = logging.getLogger(__name__)
 # Postings from this day on are kept out of training, to measure a model on what came after it.
 HELD_OUT_FROM = date(2024, 4, 1)
 
-# A linear fit ends when a pass improves the loss by less than this share. It fails, rather than
-# return a rough model, if that takes more passes than allowed.
-_TOLERANCE = 1e-6
-MAX_PASSES = 2000
-
-# Every term is hashed to a weight. There are enough weights that few terms share one, up to a
-# model of 32 MB; beyond that more of them share, but each still counts. Employers, whose number
-# grows with the data, are no terms: their effects are kept in tables.
-_WEIGHTS_PER_TERM = 8
-_MAX_WEIGHTS = 2**22
-_MIN_ROWS_PER_TASK = 20_000
-
 
 @dataclass(frozen=True)
 class Fit:
@@ -80,46 +63,3 @@ def role_terms() -> Column:
             level="position_level_id", type="employment_type_id", years="minimum_years_experience"
         ),
     )
-
-
-def _merged(training: DataFrame, by_mean: bool) -> DataFrame:
-    """Rows with the same terms as one with a ``count``, per label or with their mean label.
-
-    A sum of squared errors has the same minimum for the means.
-    """
-    bags = training.withColumn("terms", F.sort_array(F.array_distinct("terms")))
-    if by_mean:
-        return bags.groupBy("terms").agg(F.avg("label").alias("label"), F.count("*").alias("count"))
-    return bags.groupBy("terms", "label").count()
-
-
-def fit_on_terms(
-    regression: LinearRegression | LogisticRegression,
-    training: DataFrame,
-    rows: int,
-    penalty: float,
-) -> PipelineModel:
-    """Fit ``label`` on all ``terms`` of so many rows, with a ridge worth ``penalty`` rows."""
-    terms = training.selectExpr("explode(terms) AS term")
-    weights = _WEIGHTS_PER_TERM * terms.agg(F.approx_count_distinct("term")).first()[0]
-    hashing = HashingTF(
-        numFeatures=min(2 ** weights.bit_length(), _MAX_WEIGHTS),
-        binary=True,
-        inputCol="terms",
-        outputCol="features",
-    )
-    # Equal rows are merged, and the others get a layout that only they decide.
-    partitions = int(training.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(math.ceil(rows / _MIN_ROWS_PER_TASK), partitions)
-    examples = _merged(training, by_mean=isinstance(regression, LinearRegression))
-    examples = examples.repartition(tasks, "terms").sortWithinPartitions("terms", "label")
-    model = regression.setParams(
-        weightCol="count",
-        regParam=penalty / rows,
-        standardization=False,
-        tol=_TOLERANCE,
-        maxIter=MAX_PASSES,
-    ).fit(hashing.transform(examples))
-    if model.summary.totalIterations >= MAX_PASSES:
-        raise RuntimeError(f"The regression did not converge in {MAX_PASSES} passes")
-    return PipelineModel([hashing, model])

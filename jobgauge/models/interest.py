@@ -2,21 +2,13 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobgauge.analysis.market import Market
 from jobgauge.analysis.selection import USABLE_SALARY
-from jobgauge.models.examples import (
-    HELD_OUT_FROM,
-    Fit,
-    fact_terms,
-    fit_on_terms,
-    role_terms,
-    split_postings,
-)
+from jobgauge.models.examples import HELD_OUT_FROM, Fit, fact_terms, role_terms, split_postings
+from jobgauge.models.term_regression import LOGISTIC, fit_on_terms
 from jobgauge.operators.joins import lookup_join
 from jobgauge.operators.order_statistics import DOUBLED_RANK, ranked_values
 from jobgauge.schema import POSTING_ID
@@ -69,13 +61,13 @@ def low_interest_risk(market: Market, held_out_from: date = HELD_OUT_FROM) -> Fi
         unknown = held_out.selectExpr(POSTING_ID, "double(NULL) AS risk")
         return Fit(unknown.distinct(), _METRIC, None)
 
-    model = fit_on_terms(LogisticRegression(family="binomial"), training, training_rows, _PENALTY)
-    chance, role = (vector_to_array(F.col(name))[1] for name in ("probability", "rawPrediction"))
+    model = fit_on_terms(training, LOGISTIC, _PENALTY)
+    chance = 1 / (1 + F.exp(-F.col("score")))
     effect = F.sum(F.col("label") - chance) / (F.sum(chance * (1 - chance)) + _PENALTY)
-    effects = model.transform(training).groupBy("company_id").agg(effect.alias("effect"))
+    effects = model.with_scores(training).groupBy("company_id").agg(effect.alias("effect"))
     effects = materialize(effects)
-    log_odds = F.avg(role + F.coalesce("effect", F.lit(0.0)))
-    scored = model.transform(lookup_join(held_out, effects, "company_id", "left"))
+    log_odds = F.avg(F.col("score") + F.coalesce("effect", F.lit(0.0)))
+    scored = model.with_scores(lookup_join(held_out, effects, "company_id", "left"))
     risks = materialize(scored.groupBy(POSTING_ID).agg((1 / (1 + F.exp(-log_odds))).alias("risk")))
     area = _area_under_roc(lookup_join(held_out.where("label IS NOT NULL"), risks, POSTING_ID))
     release(examples, effects)

@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobgauge.analysis.market import Market
 from jobgauge.analysis.selection import USABLE_SALARY
-from jobgauge.models.examples import HELD_OUT_FROM, Fit, fit_on_terms, role_terms, split_postings
+from jobgauge.models.examples import HELD_OUT_FROM, Fit, role_terms, split_postings
+from jobgauge.models.term_regression import SQUARED, fit_on_terms
 from jobgauge.operators.joins import lookup_join
 from jobgauge.schema import POSTING_ID
 from jobgauge.sources.scratch import materialize, materialize_and_count, release
@@ -48,12 +48,12 @@ def estimate_salaries(market: Market, held_out_from: date = HELD_OUT_FROM) -> Fi
         unknown = wanted.selectExpr(POSTING_ID, "held_out", "double(NULL) AS estimated_salary")
         return Fit(unknown.distinct(), _METRIC, None)
 
-    model = fit_on_terms(LinearRegression(solver="l-bfgs"), training, training_rows, _SHRINKAGE)
-    premium = F.expr(f"sum(label - prediction) / (count(*) + {_SHRINKAGE}) AS premium")
-    premiums = materialize(model.transform(training).groupBy("company_id").agg(premium))
-    estimate = "greatest(round(exp(avg(prediction + coalesce(premium, 0))), 2), 0.01D)"
+    model = fit_on_terms(training, SQUARED, _SHRINKAGE)
+    premium = F.expr(f"sum(label - score) / (count(*) + {_SHRINKAGE}) AS premium")
+    premiums = materialize(model.with_scores(training).groupBy("company_id").agg(premium))
+    estimate = "greatest(round(exp(avg(score + coalesce(premium, 0))), 2), 0.01D)"
     estimates = materialize(
-        model.transform(lookup_join(wanted, premiums, "company_id", "left"))
+        model.with_scores(lookup_join(wanted, premiums, "company_id", "left"))
         .groupBy(POSTING_ID, "held_out")
         .agg(F.expr(f"{estimate} AS estimated_salary"))
     )

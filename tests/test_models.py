@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobgauge.analysis.market import Market
 from jobgauge.definitions import expand
-from jobgauge.models import examples, segments
+from jobgauge.models import segments, term_regression
 from jobgauge.models.categories import predict_categories
 from jobgauge.models.forecast import forecast_category_demand
 from jobgauge.models.interest import low_interest_risk
@@ -145,7 +145,7 @@ def test_a_rare_word_and_a_rare_employer_count_among_thousands_of_terms(spark):
 
 def test_fits_that_do_not_converge_are_errors(spark, awkward_folder, monkeypatch):
     source = Market.open(spark, awkward_folder)
-    monkeypatch.setattr(examples, "MAX_PASSES", 1)
+    monkeypatch.setattr(term_regression, "MAX_PASSES", 1)
     monkeypatch.setattr(segments, "MAX_PASSES", 1)
     monkeypatch.setattr(segments, "MAX_STARTS", 1)
     with pytest.raises(RuntimeError, match="did not converge"):
