@@ -320,6 +320,21 @@ def test_the_closest_rival_is_found_though_it_is_no_titles_champion(spark):
     assert sorted(map(tuple, closest)) == [(0, 1, 1, pytest.approx(1)), (1, 1, 0, pytest.approx(1))]
 
 
+def test_rivals_stay_exact_when_large_employers_are_split_into_runs(spark, monkeypatch):
+    monkeypatch.setattr("jobgauge.models.rivals.TITLES_PER_RUN", 6)
+    monkeypatch.setattr("jobgauge.models.rivals._CHAMPIONS_PER_RIVAL", 2)
+    monkeypatch.setattr("jobgauge.models.rivals._SHORTLIST_PER_RIVAL", 1)
+    rng = np.random.default_rng(0)
+    titles = [rng.integers(30, size=rng.integers(2, 40)) for _ in range(200)]
+    rows = [(f"{n}-{k}", n, f"job {t}") for n, own in enumerate(titles) for k, t in enumerate(own)]
+    postings = spark.createDataFrame(rows, "job_post_id string, company_id long, title string")
+    counts = np.array([np.bincount(own, minlength=30) for own in titles])
+    profiles = counts / np.linalg.norm(counts, axis=1, keepdims=True)
+    closest = (profiles @ profiles.T - np.eye(len(titles))).max(axis=1)
+    found = employer_rivals(postings, n=1).toPandas().sort_values("company_id")
+    assert found.similarity.to_numpy() == pytest.approx(closest)
+
+
 def test_role_families_are_few_and_cover_the_postings(sample, truth):
     families = title_role_families(sample).toPandas()
     assert families.role_family.is_unique
