@@ -5,8 +5,9 @@ import pytest
 
 from jobgauge.llm import quality_classifier
 from jobgauge.llm.documents import read_corpus_table
-from jobgauge.llm.logistic import fit, log_odds
+from jobgauge.llm.logistic import fit, log_odds, probability
 from jobgauge.llm.quality_classifier import CoTraining, quality_scores
+from jobgauge.llm.quality_views import view_matrix
 from tests.llm.corpus import BLANKS, documents
 
 BRIEF = CoTraining(exchanges=1)
@@ -16,6 +17,42 @@ def labelled(spark, *rows: tuple):
     return spark.createDataFrame(rows, "doc_id long, quality int")
 
 
+def co_trained(views: list[np.ndarray], given: dict[int, int], exchanges: int) -> np.ndarray:
+    """The content, page and blended score of each row, teaching row by row in one process."""
+    good, bad = sum(given.values()), len(given) - sum(given.values())
+    soft = np.array([(good + 1) / (good + 2) if y else 1 / (bad + 2) for y in given.values()])
+    scores = np.full((len(views[0]), 3), 0.5)
+    for _ in range(exchanges + 1):
+        unseen, odds = [], []
+        for own, (features, penalty) in enumerate(zip(views, (0.03, 0.5))):
+            lessons = dict(given)
+            for row, (pupil, teacher) in enumerate(scores[:, [own, 1 - own]]):
+                if (teacher >= 0.95 and pupil > 0.05) or (teacher <= 0.05 and pupil < 0.95):
+                    lessons.setdefault(row, round(teacher))
+            targets = np.array(list(lessons.values()), float)
+            weights, left_out = fit(features[list(lessons)], targets, penalty)
+            slope, shift = fit(left_out[: len(given), None], soft, 0.1)[0]
+            unseen.append(slope * left_out[: len(given)] + shift)
+            odds.append(slope * log_odds(features, weights) + shift)
+        odds.append(log_odds(np.column_stack(odds), fit(np.column_stack(unseen), soft, 0.1)[0]))
+        scores = probability(np.column_stack(odds))
+    return scores
+
+
+def test_scores_equal_co_training_in_one_process(spark, sample_folder):
+    docs, labels = (read_corpus_table(spark, sample_folder, n) for n in ("documents", "labels"))
+    features = quality_classifier._features(docs).toArrow().sort_by("doc_id")
+    views = [view_matrix(features, view) for view in ("content", "page")]
+    row_of = {doc_id: row for row, doc_id in enumerate(features["doc_id"].to_pylist())}
+    shown = labels.where("doc_id % 2 = 0")
+    given = {row_of[label.doc_id]: label.quality for label in shown.collect()}
+    expected = co_trained(views, given, exchanges=2)
+
+    found = quality_scores(docs, shown, plan=CoTraining(exchanges=2)).orderBy("doc_id")
+    assert np.array([row[1:4] for row in found.collect()]) == pytest.approx(expected, abs=0.005)
+    assert np.abs(expected - co_trained(views, given, exchanges=0)).max() > 0.05
+
+
 def test_left_out_scores_are_close_to_those_of_refitted_models():
     rng = np.random.default_rng(0)
     features = rng.normal(size=(80, 10))
