@@ -2,7 +2,7 @@
 
 What is an unusual share of symbols, or an unusual word length, depends on where a text comes from.
 So each limit is a Tukey fence around the quartiles of the document's peers. The quartiles come from
-mergeable sketches (Greenwald and Khanna, 2001) that every task fills for its own rows, so a source
+sketches that every task fills for its own rows and that are merged bucket by bucket, so a source
 may be of any size. Unlike a cut at a fixed percentile, a fence rejects nothing in a clean source.
 Everything here runs on built-in functions.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobgauge.llm.documents import WORD, document_key, let, matches, text_or_empty, without
+from jobgauge.llm.quantile_sketches import by_group, quantile, roll_up, sketch, value_count
 from jobgauge.operators.joins import lookup_join
 from jobgauge.sources.scratch import materialize, materialized
 
@@ -70,7 +71,7 @@ class Fences:
 
     A language and source with fewer than ``min_peers`` distinct texts blends its limits with those
     of its language, by the share of texts that it lacks, and a language likewise with those of the
-    corpus. Quartiles are off by 1 / ``accuracy`` in rank at most.
+    corpus. Quantiles are off by a share of about 1 / ``accuracy`` at most.
     """
 
     rules: Sequence[Rule] = RULES
@@ -135,6 +136,20 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     ).select("key", "doc_id", *_PEERS, "digest", "n_symbols", "words.*", "lines.*")
 
 
+def _measures(rule: Rule, width: float) -> dict[str, Column]:
+    """What is sketched for a rule, by name. A null stays out of its sketch."""
+    ratio = F.expr(rule.ratio)
+    measures = {rule.name: ratio}
+    if rule.noise:
+        measures[f"{rule.name} noise"] = F.expr(rule.noise)
+    if rule.step:
+        step = F.when(F.col("n_words") >= MIN_WORDS, F.expr(rule.step))
+        has_few = F.rint(ratio / step) <= width
+        by_chance = step.isNotNull() & F.expr(rule.by_chance) if rule.by_chance else has_few
+        measures |= {f"{rule.name} step": step, f"{rule.name} chance": F.when(by_chance, ratio)}
+    return measures
+
+
 def adaptive_limits(statistics: DataFrame, fences: Fences = Fences()) -> DataFrame:
     """Per ``lang`` and ``source`` that has words, the ``limits`` (``low``, ``high``) of each rule.
 
@@ -142,21 +157,16 @@ def adaptive_limits(statistics: DataFrame, fences: Fences = Fences()) -> DataFra
     """
 
     def fence(rule: Rule) -> Column:
-        ratio = F.expr(rule.ratio)
-        quartiles = F.percentile_approx(ratio, [0.25, 0.75], fences.accuracy)
-        spread = quartiles[1] - quartiles[0]
+        lower, upper = quantile(rule.name, 0.25), quantile(rule.name, 0.75)
+        spread = upper - lower
         if rule.noise:
-            noise = F.percentile_approx(F.expr(rule.noise), 0.5, fences.accuracy)
-            spread = F.greatest(spread, noise)
+            spread = F.greatest(spread, quantile(f"{rule.name} noise", 0.5))
         margin = fences.width * spread
-        low = quartiles[0] - margin if rule.two_sided else F.lit(None).cast("double")
-        high = quartiles[1] + margin
+        low = lower - margin if rule.two_sided else F.lit(None).cast("double")
+        high = upper + margin
         if rule.step:
-            step = F.when(F.col("n_words") >= MIN_WORDS, F.expr(rule.step))
-            has_few = F.rint(ratio / step) <= fences.width
-            by_chance = step.isNotNull() & F.expr(rule.by_chance) if rule.by_chance else has_few
-            tail = F.percentile_approx(F.when(by_chance, ratio), fences.tail, fences.accuracy)
-            high = F.greatest(high, tail, F.percentile_approx(step, 0.5, fences.accuracy))
+            tail = quantile(f"{rule.name} chance", fences.tail)
+            high = F.greatest(high, tail, quantile(f"{rule.name} step", 0.5))
         return F.struct(low.alias("low"), high.alias("high")).alias(rule.name)
 
     def blended(wider: Column) -> Column:
@@ -168,14 +178,17 @@ def adaptive_limits(statistics: DataFrame, fences: Fences = Fences()) -> DataFra
         return F.struct(*(F.struct(*ends).alias(name) for name, ends in pairs.items()))
 
     texts = statistics.where("n_words > 0").drop("key", "doc_id").distinct()
+    measures = {"texts": F.lit(1)}
+    for rule in fences.rules:
+        measures |= _measures(rule, fences.width)
+    sketches = roll_up(sketch(texts, _PEERS, measures, fences.accuracy), _PEERS)
     sketched = materialize(
-        texts.rollup(*_PEERS).agg(
-            F.grouping_id().alias("merged"),
-            F.least(F.count("*") / fences.min_peers, F.lit(1.0)).alias("trust"),
+        by_group(sketches, [*_PEERS, "merged"]).agg(
+            F.least(value_count("texts") / fences.min_peers, F.lit(1.0)).alias("trust"),
             F.struct(*map(fence, fences.rules)).alias("limits"),
         )
     ).withColumn("language", _peer_group("lang"))
-    of_corpus = sketched.where("merged = 3").select("limits").scalar()
+    of_corpus = sketched.where("merged = 2").select("limits").scalar()
     languages = sketched.where("merged = 1").withColumn("wider", of_corpus)
     of_language = languages.select("language", blended(F.col("wider")).alias("wider"))
     own = lookup_join(sketched.where("merged = 0"), of_language, "language")
