@@ -149,11 +149,15 @@ class Entities:
 
     def fits(self, kind: Column, value: Column, choices: Column) -> Column:
         """Whether a real value is itself one of the surrogates that a ``format`` allows."""
-        quoted = F.transform(choices, lambda own: F.array_join(own, r"\E|\Q"))
-        dotted, plain = (F.array_join(quoted, rf"\E){gap}(\Q") for gap in (r"\.", ""))
-        body = F.when(kind == "ip_address", dotted).otherwise(plain)
-        check_digit = F.when(kind == "card", ".").otherwise("")
-        return F.rlike(value, F.format_string(r"^(\Q%s\E)%s$", body, check_digit))
+
+        def after(rest: Column, own: Column) -> Column:
+            width = F.length(own[0])
+            return F.when(F.array_contains(own, F.left(rest, width)), F.substr(rest, width + 1))
+
+        octets = F.zip_with(choices, F.split(value, r"\."), lambda own, n: F.array_contains(own, n))
+        check_digits = (kind == "card").cast("int")
+        is_spelt = F.length(F.aggregate(choices, value, after)).eqNullSafe(check_digits)
+        return F.when(kind == "ip_address", F.array_min(octets)).otherwise(is_spelt)
 
     def _given_name(self, kind: Column, value: Column, turn: Column, attempt: Column, stem: Column):
         """Every stand-in of its script and gender, from ``turn`` on, and then made-up names."""

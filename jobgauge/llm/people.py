@@ -28,7 +28,8 @@ NAME_WORD = (
     r"(?:\p{Lu}['’])?\p{Lu}\p{L}++(?:-\p{Lu}\p{L}++)*+"
 )
 # Initials and particles may stand between the words of a name. They are left as they are.
-_GAP = rf" (?:\p{{Lu}}\. |{_any_of(PARTICLES)} )*"
+# The repeat is possessive: Java would recurse for each turn of a plain one, and overflow its stack.
+_GAP = rf" (?:\p{{Lu}}\. |{_any_of(PARTICLES)} )*+"
 _RUN = rf"{NAME_WORD}(?:{_GAP}{NAME_WORD})*+"
 _TITLED_RUN = rf"(?:(?=\p{{Lu}})(?<!\p{{L}}){_TITLE}\.?{_GAP})?{_RUN}"
 _AND = rf",? {_any_of(CONJUNCTIONS)} "

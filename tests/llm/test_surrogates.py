@@ -148,5 +148,21 @@ def test_the_secret_decides_the_surrogates(spark, replaced):
     assert replace_personal_data(docs, "another").first().text != replaced["mail"]
 
 
+@pytest.mark.parametrize("filler", ["de la ", "J. "])
+def test_any_number_of_particles_or_initials_may_follow_a_capitalised_word(spark, filler):
+    gap = filler * 20_000
+    docs = documents(spark, [(1, f"Refrain {gap}end"), (2, f"Maria {gap}Blanco")])
+    plain, named = sorted(replace_personal_data(docs, "one secret").collect())
+    assert (plain.text, plain.n_replaced) == (f"Refrain {gap}end", 0)
+    given_name, surname = named.text.split(f" {gap}")
+    assert has_gender(given_name, LATIN.female) and surname != "Blanco" and named.n_replaced == 2
+
+
+def test_a_very_long_address_is_replaced_whole(spark):
+    address = "ba" * 5_000 + "@example.org"
+    row = replace_personal_data(documents(spark, [(1, address)]), "one secret").first()
+    assert row.n_replaced == 1 and row.text != address and shape(row.text) == shape(address)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert replace_personal_data(documents(spark, []), "one secret").collect() == []
