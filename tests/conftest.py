@@ -47,6 +47,22 @@ def empty_folder(spark, tmp_path_factory) -> str:
     return write_tables({}, tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def shuffled_by(spark):
+    """Runs a job, and returns its result with the number of bytes that it shuffled."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    def run(job) -> tuple:
+        before = so_far()
+        return job(), so_far() - before
+
+    return run
+
+
 @pytest.fixture(scope="class")
 def spark_at_scale(spark):
     """A session that plans as it would for huge tables: no broadcasts, and hot keys salted."""
