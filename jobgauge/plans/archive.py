@@ -12,7 +12,7 @@ from collections import Counter
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobgauge.operators.joins import lookup_join
@@ -20,8 +20,8 @@ from jobgauge.operators.unions import union_all
 from jobgauge.schema import LOOKUPS, POSTING_ID, POSTING_PARTNERS, WAREHOUSE_TABLES
 from jobgauge.session import run_together
 from jobgauge.sources import files
-from jobgauge.sources.scratch import materialize_and_count, short_lived_scratch
-from jobgauge.sources.store import TableStore
+from jobgauge.sources.scratch import materialize, materialize_and_count, short_lived_scratch
+from jobgauge.sources.store import FILE, TableStore
 from jobgauge.sources.tables import open_store
 
 log = logging.getLogger(__name__)
@@ -29,12 +29,17 @@ log = logging.getLogger(__name__)
 # The tables whose rows move, each with its outbox, and those that both sides hold whole.
 _OUTBOXES = {"job_posting": "outgoing_job_posting", "job_category": "outgoing_job_category"}
 _SHARED = ("category", *LOOKUPS)
+# A moved row is written twice and then kept for good, so it pays to pack it tightly.
+_COMPRESSION = "zstd"
+
+
+def _is_over(cutoff: date) -> Column:
+    return F.isnotnull("expiry_date") & (F.col("expiry_date") < F.lit(str(cutoff)).cast("date"))
 
 
 def expired_ids(postings: DataFrame, cutoff: date) -> DataFrame:
     """The ids all of whose rows expired before ``cutoff``. A row without that date never does."""
-    is_over = F.col("expiry_date") < F.lit(cutoff.isoformat()).cast("date")
-    expired = F.every(is_over.eqNullSafe(True)).alias("expired")
+    expired = F.every(_is_over(cutoff)).alias("expired")
     return postings.groupBy(POSTING_ID).agg(expired).where("expired").drop("expired")
 
 
@@ -57,10 +62,36 @@ def _lookups_changed(live: TableStore, archive: TableStore) -> bool:
     return 1 in found
 
 
-def _fill_outbox(live: TableStore, ids: DataFrame) -> None:
+def _parted_postings(postings: DataFrame, ids: DataFrame, cutoff: date) -> list[DataFrame]:
+    """The rows of the expired ``ids``, and the others.
+
+    A row's own date decides, unless another row of its id holds it back. Only those exceptions are
+    joined, so that whole postings needn't be shuffled to meet the ids.
+    """
+    over = postings.where(_is_over(cutoff))
+    held_back = lookup_join(over.select(POSTING_ID), ids, POSTING_ID, "left_anti")
+    held_back = materialize(held_back.distinct())
+    leaving, held = (lookup_join(over, held_back, POSTING_ID, how) for how in ("anti", "semi"))
+    return [leaving, postings.where(~_is_over(cutoff)).unionByName(held)]
+
+
+def _parted_links(links: DataFrame, ids: DataFrame) -> list[DataFrame]:
+    """The links of the expired ``ids``, and the others, from a single join."""
+    marks = ids.withColumn("goes", F.lit(True))
+    marked = materialize(lookup_join(links, marks, POSTING_ID, "left"))
+    return [marked.where(test).drop("goes") for test in ("goes", "goes IS NULL")]
+
+
+def _fill_outbox(live: TableStore, ids: DataFrame, cutoff: date) -> None:
+    parted = {
+        "job_posting": partial(_parted_postings, cutoff=cutoff),
+        "job_category": _parted_links,
+    }
+
     def move(name: str) -> None:
-        live.replace(_OUTBOXES[name], lookup_join(live[name], ids, POSTING_ID, "left_semi"))
-        live.replace_keys(name, ids, live[name].limit(0))
+        leaving, staying = parted[name](live.with_files(name), ids)
+        live.replace(_OUTBOXES[name], leaving.drop(FILE))
+        live.remove_rows(name, leaving, staying)
 
     run_together(live.spark, *(partial(move, name) for name in _OUTBOXES))
     live.note_hot_keys("job_posting", POSTING_PARTNERS)
@@ -76,7 +107,7 @@ def _deliver(live: TableStore, archive: TableStore) -> dict[str, int]:
     if parcel not in received:
         archive.replace_all({name: live[name] for name in _SHARED})
         for name, outbox in _OUTBOXES.items():
-            archive.append(name, live[outbox])
+            archive.append(name, live[outbox], clustered=live.is_by_month(name))
         archive.note_hot_keys("job_posting", POSTING_PARTNERS)
         archive.notes["received"] = [*received, parcel]
         archive.publish()
@@ -97,12 +128,13 @@ def archive_expired(
     if files.is_same_place(spark, folder, archive_folder):
         raise ValueError("A warehouse can't be its own archive")
     live, archive = open_store(spark, folder, *WAREHOUSE_TABLES), TableStore(spark, archive_folder)
+    live.compression = archive.compression = _COMPRESSION
     is_behind = _lookups_changed(live, archive)
     moved = Counter(_deliver(live, archive))
     with short_lived_scratch(spark):
         ids, count = materialize_and_count(expired_ids(live["job_posting"], cutoff))
         if count or (is_behind and not moved):
-            _fill_outbox(live, ids)
+            _fill_outbox(live, ids, cutoff)
     moved.update(_deliver(live, archive))
     log.info("Archived %d postings and %d links", *(moved[name] for name in _OUTBOXES))
     return {name: moved[name] for name in _OUTBOXES}

@@ -14,15 +14,17 @@ MONTH = "stored_month"
 _FIRST, _LAST = 199912, 205001
 
 
-def laid_out_by_month(rows: DataFrame, dated_by: str) -> DataFrame:
+def laid_out_by_month(rows: DataFrame, dated_by: str, clustered: bool = False) -> DataFrame:
     """The rows with their ``MONTH``, null if undated, arranged for a partitioned write.
 
     Rebalancing gives each month a few files of even size, however large it is. Inside a file, the
-    order lets a filter skip row groups as well.
+    order lets a filter skip row groups as well. Rows that are ``clustered`` by month already, as
+    those read from monthly files are, make few files anyway and aren't shuffled.
     """
     month = f"year({dated_by}) * 100 + month({dated_by})"
     clamped = F.when(F.isnotnull(dated_by), F.expr(f"least(greatest({month}, {_FIRST}), {_LAST})"))
-    balanced = rows.withColumn(MONTH, clamped).hint("rebalance", MONTH)
+    dated = rows.withColumn(MONTH, clamped)
+    balanced = dated if clustered else dated.hint("rebalance", MONTH)
     return balanced.sortWithinPartitions(MONTH, dated_by)
 
 

@@ -23,11 +23,15 @@ from jobgauge.sources import files
 from jobgauge.sources.months import DATED_BY, MONTH, laid_out_by_month
 from jobgauge.sources.versions import newest_version, publish_version
 
+# The column in which ``with_files`` tells where a row is stored.
+FILE = "_file"
+
 
 class TableStore(Mapping[str, DataFrame]):
     """The newest published tables of a folder, plus the changes made through this object.
 
     ``notes`` holds small values that jobs want published in the same step as their tables.
+    ``compression`` is the Parquet codec of new files, if not the session's.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -36,6 +40,7 @@ class TableStore(Mapping[str, DataFrame]):
         self.version, listing = newest_version(spark, self.folder)
         self.batch_id: int | None = listing.get("batch_id")
         self.notes: dict[str, object] = listing.get("notes", {})
+        self.compression: str | None = None
         self._tables: dict[str, dict] = listing.get("tables", {})
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -54,6 +59,11 @@ class TableStore(Mapping[str, DataFrame]):
         """The folders and files that make up a table, relative to the store."""
         return list(self._tables[name]["paths"])
 
+    def with_files(self, name: str) -> DataFrame:
+        """A table with the ``FILE`` of each row."""
+        file = F.substring_index("_metadata.file_path", "/", -self._depth(name))
+        return self[name].withColumn(FILE, file)
+
     def is_by_month(self, name: str) -> bool:
         """Whether a filter on a table can also test ``MONTH``, to skip whole folders."""
         return self._tables[name].get("by_month", False)
@@ -96,9 +106,9 @@ class TableStore(Mapping[str, DataFrame]):
         """``replace`` several tables at the same time."""
         run_together(self.spark, *(partial(self.replace, *table) for table in tables.items()))
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to a table, which is created if need be."""
-        self._write(name, rows, kept=self.paths(name) if name in self else [])
+    def append(self, name: str, rows: DataFrame, clustered: bool = False) -> None:
+        """Add ``rows``, maybe ``clustered`` by month, to a table, which is created if need be."""
+        self._write(name, rows, self.paths(name) if name in self else [], clustered)
 
     def drop(self, *names: str) -> None:
         """Take tables off the list. Their files stay, as those of older versions do."""
@@ -114,20 +124,22 @@ class TableStore(Mapping[str, DataFrame]):
         table = self[name]
         (key,) = keys.columns
         hot = find_hot_keys(table, keys, key)
-        depth = 3 if self.is_by_month(name) else 2
-        file = F.substring_index("_metadata.file_path", "/", -depth).alias("_file")
-        matches = lookup_join(table.select(key, file), keys, key, "left_semi", hot)
-        stale = {row["_file"] for row in matches.select("_file").distinct().collect()}
-
-        kept, rewritten = [], []
-        for address in sorted(table.inputFiles()):
-            path = "/".join(address.split("/")[-depth:])
-            (rewritten if path in stale else kept).append(f"{name}/{path}")
+        matches = lookup_join(self.with_files(name).select(key, FILE), keys, key, "left_semi", hot)
+        kept, rewritten = self._split_files(name, matches)
         if rewritten:
             survivors = lookup_join(self._read(name, rewritten), keys, key, "left_anti", hot)
             rows = rows.unionByName(survivors)
         self._write(name, rows.select(*table.columns), kept)
 
+    def remove_rows(self, name: str, leaving: DataFrame, staying: DataFrame) -> None:
+        """Of a table ``with_files``, given in two parts, keep only the ``staying`` one.
+
+        Only the files that hold a ``leaving`` row are rewritten.
+        """
+        kept, rewritten = self._split_files(name, leaving)
+        is_stale = F.col(FILE).isin([path.removeprefix(f"{name}/") for path in rewritten])
+        self._write(name, staying.where(is_stale).select(*self[name].columns), kept, clustered=True)
+
     def publish(self, batch_id: int | None = None) -> None:
         """Show all changes to new readers at once. A stream also records the batch it reached."""
         batch_id = self.batch_id if batch_id is None else batch_id
@@ -136,6 +148,18 @@ class TableStore(Mapping[str, DataFrame]):
         self.version += 1
         self.batch_id = batch_id
 
+    def _depth(self, name: str) -> int:
+        return 3 if self.is_by_month(name) else 2
+
+    def _split_files(self, name: str, rows: DataFrame) -> tuple[list[str], list[str]]:
+        """The paths of a table's files that are the ``FILE`` of none of ``rows``, and of some."""
+        stale = {row[FILE] for row in rows.select(FILE).distinct().collect()}
+        kept, rewritten = [], []
+        for address in sorted(self[name].inputFiles()):
+            path = "/".join(address.split("/")[-self._depth(name) :])
+            (rewritten if path in stale else kept).append(f"{name}/{path}")
+        return kept, rewritten
+
     def _read(self, name: str, paths: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
         addresses = [f"{self.folder}/{path}" for path in paths]
@@ -145,11 +169,12 @@ class TableStore(Mapping[str, DataFrame]):
         stored = reader.option("basePath", f"{self.folder}/{name}").parquet(*addresses)
         return stored.drop("write", MONTH)
 
-    def _write(self, name: str, rows: DataFrame, kept: list[str]) -> None:
+    def _write(self, name: str, rows: DataFrame, kept: list[str], clustered: bool = False) -> None:
         # A table that an earlier release wrote keeps its layout until it is replaced.
         by_month = self.is_by_month(name) if kept else DATED_BY.get(name) in rows.columns
         path = f"{name}/{'write=' * by_month}{uuid.uuid4().hex}"
-        arranged = laid_out_by_month(rows, DATED_BY[name]) if by_month else rows
-        arranged.write.parquet(f"{self.folder}/{path}", partitionBy=MONTH if by_month else None)
+        arranged = laid_out_by_month(rows, DATED_BY[name], clustered) if by_month else rows
+        writer = arranged.write.partitionBy(MONTH) if by_month else arranged.write
+        writer.parquet(f"{self.folder}/{path}", compression=self.compression)
         schema = rows.schema.jsonValue()
         self._tables[name] = {"schema": schema, "paths": [*kept, path], "by_month": by_month}

@@ -4,9 +4,11 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobgauge.cli import main
 from jobgauge.loading.merge import merge_updates
+from jobgauge.operators import joins
 from jobgauge.plans.archive import archive_expired
 from jobgauge.plans.publishing import publish_clean_export
 from jobgauge.plans.warehouse import build_warehouse, open_warehouse
@@ -80,6 +82,25 @@ def test_a_stop_loses_and_repeats_nothing(spark, live, archive, monkeypatch, ste
     assert tuples(read_table(spark, archive, "company")) == [(7, "Acme, Ltd"), (8, "Other")]
 
 
+def test_postings_are_not_shuffled_to_meet_the_expired_ids(
+    spark, live, archive, monkeypatch, shuffled_by
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "TINY_TABLE_BYTES", 5000)
+    # Made-up titles of 1,024 characters that don't compress, so that they outweigh all else.
+    title = "array_join(transform(sequence(1, 16), n -> sha2(concat(id, '-', n), 256)), '')"
+    cells = {"job_post_id": F.expr("string(id)"), "title": F.expr(title)}
+    stored = read_table(spark, live, "job_posting")
+    added = spark.range(5000).crossJoin(stored.where("job_post_id = 'Old'")).withColumns(cells)
+    write_tables(spark, {"job_posting": stored.unionByName(added.drop("id"))}, live)
+
+    moved, shuffled = shuffled_by(lambda: archive_expired(session, live, archive, MAY))
+    assert moved == {"job_posting": 5003, "job_category": 3}
+    assert ids(spark, live) == ["new open open", "open orphan"]
+    assert 0 < shuffled < 5000 * 1024 / 4
+
+
 def test_an_archive_whose_ids_mean_something_else_is_refused(spark, live, archive):
     assert archive_expired(spark, live, archive, MARCH) == {"job_posting": 0, "job_category": 0}
     write_tables(spark, {"company": table(spark, "company", [(7, "Renumbered")])}, live)
