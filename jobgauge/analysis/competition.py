@@ -1,6 +1,6 @@
 """How an offer looked to applicants on its first day, beside all others that were open to them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobgauge.analysis.market import Market
@@ -11,7 +11,9 @@ from jobgauge.schema import CATEGORY_NAME, POSTING_ID
 from jobgauge.sources.scratch import materialize, materialized
 
 # Time is cut into periods of this many posting days. An offer enters each that it is open in.
-PERIOD_DAYS = 32
+PERIOD_DAYS = 128
+# The day of an offer that was posted in an earlier period.
+_EARLIER = -1
 
 _YEARS, _SALARY = "minimum_years_experience", "average_salary"
 _SHOWN = ("company_id", "new_posting_date", _YEARS, _SALARY)
@@ -25,7 +27,7 @@ _COUNTS = {
     "better_paid_vacancies": "greater_vacancies",
 }
 # Competitors are the whole market's offers less the employer's own.
-_SCOPES = {"market": "'*'", "own": "string(company_id)"}
+_SCOPES = {"own": ["company_id"], "market": []}
 
 
 def _offers(market: Market) -> DataFrame:
@@ -48,26 +50,14 @@ def _offers(market: Market) -> DataFrame:
     )
 
 
-def _group(scope: str, day: str) -> Column:
-    return F.expr(f"concat_ws(':', {day} DIV {PERIOD_DAYS}, {scope}, {CATEGORY_NAME})")
-
-
-def _changes(offers: DataFrame) -> DataFrame:
-    """Per scope, category, period, day, experience and pay, how the open offers changed."""
+def _in_periods(offers: DataFrame) -> DataFrame:
+    """Each offer in each ``period`` that it is open in, from a ``day`` and maybe ``until`` one."""
     periods = f"sequence(first DIV {PERIOD_DAYS}, last DIV {PERIOD_DAYS})"
-    moves = f"stack(2, greatest(first, period * {PERIOD_DAYS}), 1, last + 1, -1) AS (day, sign)"
-    in_period = (F.col("day") % PERIOD_DAYS).alias("day")
-    return (
-        offers.selectExpr("*", f"explode({periods}) AS period")
-        .selectExpr("*", moves)
-        .where(f"day DIV {PERIOD_DAYS} = period")
-        .selectExpr("*", f"explode(array({', '.join(_SCOPES.values())})) AS scope")
-        .groupBy(_group("scope", "day").alias("group"), in_period, _YEARS, _SALARY)
-        .agg(
-            F.sum("sign").alias("offers"),
-            F.expr("sum(sign * vacancies) AS vacancies"),
-            F.expr("bool_or(day = first) AS is_asked"),
-        )
+    return offers.selectExpr("*", f"explode({periods}) AS period").selectExpr(
+        "* EXCEPT (first, last)",
+        f"IF(first DIV {PERIOD_DAYS} = period, first % {PERIOD_DAYS}, {_EARLIER}) AS day",
+        f"IF(last DIV {PERIOD_DAYS} = period, last % {PERIOD_DAYS}, NULL) AS until",
+        "1 AS offers",
     )
 
 
@@ -80,18 +70,13 @@ def competing_offers(market: Market) -> DataFrame:
     strictly more are ``better_paid_offers``, with ``better_paid_vacancies`` openings. Repeated rows
     each get a row and each compete. All three counts are exact.
     """
-    offers = materialize(_offers(market))
-    sums = dominance_sums(_changes(offers), ["day", _YEARS], _SALARY, ["offers", "vacancies"])
-
-    def point(group: Column | str, day: Column | str) -> Column:
-        return F.concat_ws(":", day, _YEARS, _SALARY, group)
-
-    answers = sums.where("is_asked").select(point("group", "day"), F.struct(*_COUNTS.values()))
-    answers = materialize(answers.toDF("point", "sums"))
-    first_day = F.col("first") % PERIOD_DAYS
-    asking = offers.withColumns(
-        {f"{name}_point": point(_group(sql, "first"), first_day) for name, sql in _SCOPES.items()}
-    )
-    by_scope = {f"{name}_point": answers.toDF(f"{name}_point", name) for name in _SCOPES}
-    counts = (f"market.{total} - own.{total} AS {name}" for name, total in _COUNTS.items())
-    return left_join_each(asking, by_scope).selectExpr(POSTING_ID, CATEGORY_NAME, *_SHOWN, *counts)
+    counted = offers = _in_periods(materialize(_offers(market)))
+    axes, values = ["day", _YEARS], ["offers", "vacancies"]
+    for scope, columns in _SCOPES.items():
+        within = ["period", CATEGORY_NAME, *columns]
+        sums = dominance_sums(counted, axes, _SALARY, values, within, "until", outline=offers)
+        names = {total: f"{scope}_{total}" for total in _COUNTS.values()}
+        counted = sums.withColumnsRenamed(names).drop("all_vacancies")
+    counts = (f"market_{total} - own_{total} AS {name}" for name, total in _COUNTS.items())
+    posted = counted.where(F.col("day") != _EARLIER)
+    return posted.selectExpr(POSTING_ID, CATEGORY_NAME, *_SHOWN, *counts)

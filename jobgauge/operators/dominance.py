@@ -1,8 +1,9 @@
 """For every row, sums over the rows of its group that don't exceed it on some axes.
 
-As a join on inequalities, that would cost the square of a group's size. Here the sorted rows are
-cut into slabs, and each is answered from its own prefix sums. Where a group spans several slabs,
-the others reach each of them as one row per point of the axes, which must thus have few values.
+As a join on inequalities, that would cost the square of a group's size. Here each row is shuffled
+once, to a slab that is answered from its own prefix sums. Small groups share a slab. A large one is
+cut into levels of the compared column, and its other levels reach each as one row per point of the
+axes, which must thus have few values. The sample that places the cuts decides only where rows go.
 """
 
 import sys
@@ -10,79 +11,160 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobgauge.operators import slabs
 from jobgauge.operators.joins import lookup_join
 from jobgauge.operators.prefix_sums import matrix, prefix_sums
-from jobgauge.operators.slabs import in_slabs
-from jobgauge.sources.scratch import materialize
+from jobgauge.sources.scratch import materialize, materialize_and_count
 
-# The places of the rows that stand for all earlier slabs, and for all later ones.
-_EARLIER, _LATER = -1, 2**63 - 1
+_SAMPLES_PER_SLAB = 32
 
 # The helpers below travel with the task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _from_other_slabs(slabs: DataFrame, axes: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """For each slab, its groups' sums per point in all earlier slabs, and in all later ones."""
-    edges = F.array_distinct(F.array(F.min("group"), F.max("group"))).alias("groups")
-    touching = slabs.groupBy("slab").agg(edges).select("slab", F.explode("groups").alias("group"))
-    touching = materialize(touching)
-    point = ["group", *axes]
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in values]
-    own = lookup_join(slabs, touching.select("group"), "group", "left_semi", hot={})
-    own = materialize(own.groupBy(*point, "slab").agg(*sums))
-    everywhere = lookup_join(own.select(*point).distinct(), touching, "group", hot={})
-    filled = own.unionByName(everywhere, allowMissingColumns=True)
-    filled = filled.groupBy(*point, "slab").agg(*sums)
-
-    in_order = Window.partitionBy(*point).orderBy("slab")
-    so_far = {name: F.sum(name).over(in_order) for name in values}
-    total = {name: F.sum(name).over(Window.partitionBy(*point)) for name in values}
-    sides = {
-        _EARLIER: [(so_far[name] - F.col(name)).alias(name) for name in values],
-        _LATER: [(total[name] - so_far[name]).alias(name) for name in values],
-    }
-    rows = (F.struct(F.expr(f"{place}L AS place"), *side) for place, side in sides.items())
-    both = filled.select(*point, "slab", F.array(*rows).alias("sides"))
-    return both.select(*point, "slab", F.inline("sides"))
+def _cuts(rows: DataFrame, within: Sequence[str], compared: str) -> tuple[DataFrame, int]:
+    """Per large group (``_lot``), the sorted values that part it; and how many slabs all fill."""
+    sample = rows.select(F.xxhash64(*within).alias("_lot"), compared)
+    sample, count = materialize_and_count(sample.sample(_SAMPLES_PER_SLAB / slabs.SLAB_ROWS, 0))
+    cuts = (
+        sample.withColumn("_n", F.row_number().over(Window.partitionBy("_lot").orderBy(compared)))
+        .where(F.col("_n") % _SAMPLES_PER_SLAB == 0)
+        .groupBy("_lot")
+        .agg(F.sort_array(F.collect_list(compared)).alias("_cuts"))
+    )
+    return materialize(cuts), count // _SAMPLES_PER_SLAB + 1
+
+
+def _with_levels(rows: DataFrame, cuts: DataFrame, within: Sequence[str], compared: str):
+    """Add ``_level``, which rises with ``compared`` and is null in a group without cuts.
 
+    A value that fills several slabs is a level of its own. None of its rows is greater than
+    another, so they can be dealt to its ``_pieces`` at will.
+    """
+    longest = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
+    placed = lookup_join(rows.withColumn("_lot", F.xxhash64(*within)), cuts, "_lot", "left")
+    placed = placed.withColumns({"_below": F.lit(0), "_up_to": F.lit(0)})
+    # Two binary searches count the cuts below a row's value, and those up to it.
+    for step in (2**digit for digit in reversed(range(longest.bit_length()))):
+        placed = placed.withColumns(
+            {
+                n: F.expr(f"{n} + IF(get(_cuts, {n} + {step - 1}) {test} `{compared}`, {step}, 0)")
+                for n, test in (("_below", "<"), ("_up_to", "<="))
+            }
+        )
+    return placed.selectExpr(
+        "* EXCEPT (_lot, _cuts, _below, _up_to)",
+        "IF(_cuts IS NULL, NULL, 2 * _below + int(_up_to - _below > 1)) AS _level",
+        "greatest(_up_to - _below, 1) AS _pieces",
+    )
+
+
+def _level_sums(
+    rows: DataFrame,
+    within: Sequence[str],
+    axes: Sequence[str],
+    values: Sequence[str],
+    until: str | None,
+) -> DataFrame:
+    """For each piece of a level, its group's sums per point: of all levels, and of greater ones."""
+    level, point = [*within, "_level", "_pieces"], [*within, *axes]
+    end = f"`{until}` + 1L" if until else "NULL"
+    moves = F.expr(f"stack(2, bigint(`{axes[0]}`), 1L, {end}, -1L) AS (`{axes[0]}`, _sign)")
+    own = materialize(
+        rows.where("_level IS NOT NULL")
+        .select(*level, moves, *axes[1:], *values)
+        .dropna(subset=axes[0])
+        .groupBy(*level, *axes)
+        .agg(*(F.sum(F.col("_sign") * F.col(name)).alias(name) for name in values))
+    )
+    everywhere = own.select(*point).distinct().join(own.select(*level).distinct(), list(within))
+    filled = own.unionByName(everywhere, allowMissingColumns=True)
 
-def _answer(slab: pa.Table, axes: Sequence[str], values: Sequence[str]) -> pa.Table:
-    groups = slab["group"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
-    points, weights = matrix(slab, [*axes, "place"]), matrix(slab, values)
-    is_own = ~np.isin(points[:, -1], (_EARLIER, _LATER))
-    corners, both = points[is_own] + ([1] * len(axes) + [0]), (groups, groups[is_own])
+    whole = Window.partitionBy(*point)
+    above = whole.orderBy(F.desc("_level")).rangeBetween(Window.unboundedPreceding, -1)
     sums = {
-        "all": prefix_sums(points[:, :-1], weights, corners[:, :-1], both),
-        "greater": prefix_sums(points, weights, corners, both),
+        f"{scope}_{name}": F.sum(name).over(window)
+        for scope, window in (("all", whole), ("greater", above))
+        for name in values
     }
-    answered = slab.filter(is_own).drop_columns(["place", "slab"])
-    for scope, columns in sums.items():
-        for name, column in zip(values, columns.T):
-            answered = answered.append_column(f"{scope}_{name}", pa.array(column))
-    return answered
+    piece = F.expr("explode(sequence(0, _pieces - 1)) AS _piece")
+    return filled.withColumns(sums).where(F.isnull(values[0])).select(*level, *axes, *sums, piece)
+
+
+def _answer(
+    slab: pa.Table,
+    within: Sequence[str],
+    axes: Sequence[str],
+    compared: str,
+    values: Sequence[str],
+    until: str | None,
+) -> pa.Table:
+    groups = np.zeros(len(slab), np.int64)
+    for name in (*within, "_level", "_piece"):
+        codes = slab[name].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+        groups = np.unique(groups * len(slab) + codes, return_inverse=True)[1]
+    is_own = slab[compared].is_valid().to_numpy()
+    answered = slab.filter(is_own)
+    # The greatest value has place 1, and the sums of greater levels come before it.
+    places = np.zeros(len(slab), np.int64)
+    places[is_own] = pc.rank(answered[compared], "descending", tiebreaker="dense").to_numpy()
+    points = np.column_stack([matrix(slab, axes), places])
+    corners = points[is_own] + ([1] * len(axes) + [0])
+
+    # A row that ends is taken back by a second point, just beyond its end.
+    ending = slab[until].is_valid().to_numpy() if until else np.zeros(len(slab), bool)
+    ends = np.column_stack([matrix(slab, [until or axes[0]]) + 1, points[:, 1:]])[ending]
+    points, both = np.vstack([points, ends]), (np.append(groups, groups[ending]), groups[is_own])
+
+    own, is_uncut = matrix(slab, values), slab["_level"].is_null().to_numpy()[:, None]
+    for scope, weights, seen in (("all", own * is_uncut, -1), ("greater", own, None)):
+        names = [f"{scope}_{name}" for name in values]
+        weights = weights + matrix(slab, names)
+        weights = np.vstack([weights, -weights[ending]])
+        sums = prefix_sums(points[:, :seen], weights, corners[:, :seen], both)
+        for name, column in zip(names, sums.T):
+            answered = answered.drop_columns(name).append_column(name, pa.array(column))
+    return answered.drop_columns(["_level", "_piece", "_slab"])
 
 
 def dominance_sums(
-    rows: DataFrame, axes: Sequence[str], compared: str, values: Sequence[str]
+    rows: DataFrame,
+    axes: Sequence[str],
+    compared: str,
+    values: Sequence[str],
+    within: Sequence[str] = ("group",),
+    until: str | None = None,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``all_<value>`` and ``greater_<value>``. Rows differ in group, axes or ``compared``.
+    """Add ``all_<value>`` and ``greater_<value>``. Rows may repeat, and other columns are kept.
+
+    The first sums up the rows of the same group (``within``) that are at most as large on all
+    ``axes``, the row itself included, and the second those of them that are greater in
+    ``compared``. None of these columns may be null, and ``axes`` and ``values`` are whole numbers.
+    A row counts only as far along the first axis as its column ``until`` says, unless that is null.
 
-    The first sums up the rows of the same ``group`` that are at most as large on all ``axes``, the
-    row itself included, and the second those of them that are greater in ``compared``. No column
-    may be null, and ``axes`` and ``values`` are whole numbers.
+    The rows are read three times. If they are costly to make, ``outline`` gives the same rows, with
+    just the columns named here, for two of these.
     """
-    # Of rows that tie in ``compared``, an earlier one is then larger on an axis, and doesn't count.
-    slabs = in_slabs(rows, "group", *map(F.desc, (compared, *axes)))
-    added = [f"{scope}_{name} long" for scope in ("all", "greater") for name in values]
-    widened = slabs.unionByName(_from_other_slabs(slabs, axes, values), allowMissingColumns=True)
-    schema = ", ".join([widened.drop("place", "slab").schema.toDDL(), *added])
+    outline = rows if outline is None else outline
+    cuts, slab_count = _cuts(outline, within, compared)
+    others = _level_sums(_with_levels(outline, cuts, within, compared), within, axes, values, until)
+    piece = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), "_pieces")
+    dealt = (
+        _with_levels(rows, cuts, within, compared)
+        .withColumn("_piece", piece)
+        .unionByName(others, allowMissingColumns=True)
+        .withColumn("_slab", F.pmod(F.xxhash64(*within, "_level", "_piece"), F.lit(slab_count)))
+        .drop("_pieces")
+    )
 
     def answer(slab: pa.Table) -> pa.Table:
-        return _answer(slab, axes, values)
+        return _answer(slab, within, axes, compared, values, until)
 
-    return widened.groupBy("slab").applyInArrow(answer, schema)
+    schema = dealt.drop("_level", "_piece", "_slab").schema
+    return dealt.groupBy("_slab").applyInArrow(answer, schema)

@@ -133,3 +133,20 @@ class TestWithManySlabsAndBlocks:
 
         found = dominance_sums(frame(spark_at_scale, rows), ["x", "y"], "pay", ["n"])
         assert tuples(found) == sorted(map(expected, rows))
+
+    def test_dominance_sums_of_rows_that_end_repeat_and_tie(self, spark_at_scale):
+        rng = random.Random(2)
+        groups, pays = ["hot"] * 9 + ["small"], [7] * 20 + list(range(25))
+        keys = [tuple(map(rng.choice, (groups, range(6), range(3), pays))) for _ in range(300)] * 2
+        rows = [dict(zip(("group", "x", "y", "pay"), key), n=rng.randrange(3)) for key in keys]
+        rows = [row | {"end": rng.choice([None, row["x"], row["x"] + 2])} for row in rows]
+
+        def expected(row: dict) -> tuple:
+            own = [other for other in rows if other["group"] == row["group"]]
+            seen = [other for other in own if other["x"] <= row["x"] and other["y"] <= row["y"]]
+            seen = [other for other in seen if other["end"] is None or row["x"] <= other["end"]]
+            greater = sum(other["n"] for other in seen if other["pay"] > row["pay"])
+            return *row.values(), sum(other["n"] for other in seen), greater
+
+        found = dominance_sums(frame(spark_at_scale, rows), ["x", "y"], "pay", ["n"], until="end")
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(map(expected, rows), key=str)
