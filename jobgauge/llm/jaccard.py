@@ -1,5 +1,6 @@
 """The arithmetic of a Jaccard threshold, in whole numbers, for arrays and columns alike."""
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -34,16 +35,19 @@ class Threshold:
         return self.is_met(overlap, one["size"], other["size"])
 
 
-def verified_pairs(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
+def verified_pairs(
+    pairs: DataFrame, sets: DataFrame, threshold: Threshold, listed: Callable[[str], Column] = F.col
+) -> DataFrame:
     """The ``pairs`` (``node``, ``other``) whose ``sets`` (``node``, ``tokens``) are similar.
 
     Further columns of ``sets`` come along, those of the second set as ``other_<name>``. If one is
-    ``size``, the tokens may leave out those that no other set has.
+    ``size``, the tokens may leave out those that no other set has. They may then also travel in
+    another form than an array, into which ``listed`` turns their column after the joins.
     """
     if "size" not in sets.columns:
         sets = sets.withColumn("size", F.size("tokens").cast("long"))
     renamed = {name: f"other_{name}" for name in sets.columns} | {"node": "other"}
     both = lookup_join(lookup_join(pairs, sets, "node"), sets.withColumnsRenamed(renamed), "other")
-    overlap = F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
+    overlap = F.size(F.array_intersect(listed("tokens"), listed("other_tokens"))).cast("long")
     is_similar = threshold.is_met(overlap, F.col("size"), F.col("other_size"))
     return both.where(is_similar).drop("tokens", "other_tokens")

@@ -1,19 +1,14 @@
 """Removing every line that closely resembles an earlier line of the corpus."""
 
 import string
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobgauge.llm.documents import (
-    WORD,
-    annotate,
-    distinct_texts,
-    document_key,
-    let,
-    matches,
-    text_digest,
-)
+from jobgauge.llm.arrays import bounded_batches
+from jobgauge.llm.documents import annotate, distinct_texts, document_key, let, text_digest
 from jobgauge.llm.jaccard import Threshold, verified_pairs
 from jobgauge.llm.line_lists import match_in_lists
 from jobgauge.llm.line_prefixes import open_postings, ordered_tokens, token_order
@@ -27,13 +22,34 @@ def _lines(docs: DataFrame) -> DataFrame:
     return (
         docs.select(document_key().alias("key"), "text")
         .select("key", numbered)
-        .where(F.btrim("text", F.lit(string.whitespace)) != "")
+        .where(F.ltrim("text", F.lit(string.whitespace)) != "")
         .select("text", F.struct("key", "number").alias("place"))
     )
 
 
+def _word_sets(lines: DataFrame) -> DataFrame:
+    """Each line's ``node`` and ``first`` place, its distinct ``tokens``, and their ``size``.
+
+    The tokens are one string with spaces between, which is far cheaper to store and shuffle than
+    an array of strings.
+    """
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches):
+            # Unlike strings, bytes know only A-Z as capitals and only ASCII white space.
+            encoded = batch["text"].cast(pa.large_binary()).to_pylist()
+            words = (dict.fromkeys(line.lower().split()) for line in encoded)
+            tokens, sizes = zip(*((b" ".join(own), len(own)) for own in words))
+            found = {"tokens": pa.array(tokens, batch["text"].type), "size": pa.array(sizes)}
+            yield pa.record_batch({"node": batch["node"], "first": batch["first"], **found})
+
+    texts = lines.select("node", "first", "text")
+    shape = texts.selectExpr("node", "first", "text AS tokens", "bigint(NULL) AS size")
+    return texts.mapInArrow(sets, shape.schema)
+
+
 def _later_matches(lines: DataFrame, threshold: Threshold) -> DataFrame:
-    """The nodes of the distinct lines that are similar to an earlier one.
+    """The nodes and digests of the distinct lines that are similar to an earlier one.
 
     One match is enough to remove a line, so each first tries only its most promising partner per
     list. That settles nearly all of a group of near copies with one comparison each. Only the lines
@@ -42,13 +58,12 @@ def _later_matches(lines: DataFrame, threshold: Threshold) -> DataFrame:
     order = token_order(lines)
     ranked = lines.select("node", "first.key.rank", "text")
     postings = materialize(open_postings(ranked, order, threshold))
-    caseless = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    tokens = F.array_distinct(matches(caseless, WORD)).alias("tokens")
     involved = join_in_place(lines, postings.select("node").distinct(), "node")
-    sets = materialize(involved.select("node", "first", tokens))
+    sets = materialize(_word_sets(involved))
 
     def later_of_similar(pairs: DataFrame) -> DataFrame:
-        similar = verified_pairs(materialize(pairs.distinct()), sets, threshold)
+        distinct = materialize(pairs.distinct())
+        similar = verified_pairs(distinct, sets, threshold, lambda tokens: F.split(tokens, " "))
         return similar.selectExpr("IF(first > other_first, node, other) AS node").distinct()
 
     def tokens_of(nodes: DataFrame) -> DataFrame:
@@ -56,7 +71,10 @@ def _later_matches(lines: DataFrame, threshold: Threshold) -> DataFrame:
 
     promising = postings.where("partner IS NOT NULL").selectExpr("node", "partner AS other")
     settled = materialize(later_of_similar(promising))
-    return match_in_lists(postings.drop("partner"), settled, threshold, later_of_similar, tokens_of)
+    found = match_in_lists(
+        postings.drop("partner"), settled, threshold, later_of_similar, tokens_of
+    )
+    return involved.join(found, "node", "left_semi").select("node", "digest", "check")
 
 
 @materialized
@@ -65,8 +83,8 @@ def _redundant_lines(docs: DataFrame, threshold: Threshold) -> DataFrame:
     lines = materialize(distinct_texts(_lines(docs)))
     matched = _later_matches(lines, threshold).withColumn("matched", F.lit(True))
     return (
-        lines.join(matched, "node", "left")
-        .where("matched OR copies > 1")
+        lines.where("copies > 1")
+        .join(matched, ["node", "digest", "check"], "full")
         .selectExpr("digest", "check AS expected_check", "IF(matched, NULL, first) AS stay")
     )
 

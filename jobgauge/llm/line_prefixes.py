@@ -6,10 +6,11 @@ There the length filter, the positional filter and a bitmap filter (Sandes et al
 nearly all pairs without their tokens. None of the three rules out a similar pair.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +30,11 @@ PIECE_LINES = 4096
 _SAMPLED_PER_PIECE = 16
 # Each list beyond the longest so many has under a millionth of the postings, and is screened whole.
 _MAX_SPLIT_LISTS = 2**20
+_CELLS_PER_BUCKET = 2**10
 _POSTINGS_PER_BUCKET = 200_000
 _PAIRS_AT_ONCE = 2**18
+# Splitting this much text at a time keeps the working arrays small enough for memory to be reused.
+_BYTES_AT_ONCE = 2**18
 # A sort key holds the line's number in its batch, then the token's frequency level, then the token.
 _LEVEL_SHIFT, _LINE_SHIFT = 42, 49
 _TOKEN_MASK = 2**_LEVEL_SHIFT - 1
@@ -50,27 +54,51 @@ _SCREENED = ", ".join(f"{name} long" for name in (*_POSTING.names, "partner"))
 
 def _token_sets(lines: pa.Array) -> np.ndarray:
     """The sorted keys, without levels, of the distinct tokens of each line."""
-    words = split_words(lines, CASELESS)
-    keys = words.owners() << _LINE_SHIFT | words.hashes.view(np.int64) & _TOKEN_MASK
-    keys.sort()
-    return keys[run_starts(keys)]
+
+    def of_part(part: slice) -> np.ndarray:
+        words = split_words(lines[part], CASELESS)
+        numbers = words.owners() + part.start
+        keys = numbers << _LINE_SHIFT | words.hashes.view(np.int64) & _TOKEN_MASK
+        keys.sort()
+        return keys[run_starts(keys)]
+
+    parts = chunks(pc.binary_length(lines).to_numpy(), _BYTES_AT_ONCE)
+    return np.concatenate([of_part(part) for part in parts])
+
+
+def _packed_counts(counts: np.ndarray) -> pa.RecordBatch:
+    """The cells that aren't zero and their counts, with one row per bucket of cells."""
+    cells = np.flatnonzero(counts).astype(np.uint32)
+    return pa.record_batch(pack(cells // _CELLS_PER_BUCKET, cells=cells, lines=counts[cells]))
+
+
+def _summed_counts(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    """The count of every cell, added up over rows made by ``_packed_counts``."""
+    counts = np.zeros(COUNT_CELLS, np.int64)
+    for batch in batches:
+        np.add.at(counts, unpack(batch["cells"], np.uint32)[0], unpack(batch["lines"], np.int64)[0])
+    return counts
 
 
 def _count_tokens(lines: DataFrame) -> np.ndarray:
-    """For each cell, in how many lines its tokens occur."""
+    """For each cell, in how many lines its tokens occur.
+
+    Every task fills a large share of the cells, so a row per cell would far outnumber the lines.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNT_CELLS, np.int64)
         for batch in bounded_batches(batches):
-            cells = _token_sets(batch["text"]) & (COUNT_CELLS - 1)
-            counts += np.bincount(cells, minlength=COUNT_CELLS)
-        yield pa.record_batch({"cell": np.flatnonzero(counts), "lines": counts[counts > 0]})
+            np.add.at(counts, _token_sets(batch["text"]) & (COUNT_CELLS - 1), 1)
+        yield _packed_counts(counts)
 
-    partial = lines.select("text").mapInArrow(count, "cell long, lines long")
-    totals = materialize(partial.groupBy("cell").agg(F.sum("lines").alias("lines"))).toArrow()
-    counts = np.zeros(COUNT_CELLS, np.int64)
-    counts[totals["cell"].to_numpy()] = totals["lines"].to_numpy()
-    return counts
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _packed_counts(_summed_counts(batches))
+
+    packed = "bucket long, cells binary, lines binary"
+    partial = lines.select("text").mapInArrow(count, packed)
+    totals = materialize(partial.repartition("bucket").mapInArrow(merge, packed))
+    return _summed_counts(totals.toArrow().to_batches())
 
 
 def token_order(lines: DataFrame) -> Broadcast:

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from jobgauge.llm.arrays import GOLDEN, bounds_of, scramble
@@ -58,11 +59,18 @@ def _hash_words(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     return hashes
 
 
+def _spaced(encoded: pa.Array | pa.ChunkedArray) -> pa.Buffer:
+    """All texts one after the other, with a space between neighbours."""
+    texts = encoded.combine_chunks() if isinstance(encoded, pa.ChunkedArray) else encoded
+    one_list = pa.LargeListArray.from_arrays([0, len(texts)], texts)
+    return pc.binary_join(one_list, pa.scalar(b" ", texts.type))[0].as_buffer()
+
+
 def split_words(texts: pa.Array | pa.ChunkedArray, reading: bytes) -> Words:
     """Find the words of UTF-8 texts and give each a 64-bit hash. A null text has no words."""
-    encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-    data = b" ".join([b"", *encoded, b" " * 8])
-    origins = 1 + bounds_of(np.fromiter(map(len, encoded), np.int64) + 1)
+    encoded = texts.cast(pa.large_binary()).fill_null(b"")
+    data = b" ".join([b"", _spaced(encoded), b" " * 8])
+    origins = 1 + bounds_of(pc.binary_length(encoded).to_numpy() + 1)
     as_read = data.translate(reading)
     inside = np.frombuffer(as_read, np.uint8) != ord(" ")
     edges = np.flatnonzero(inside[1:] != inside[:-1])

@@ -5,10 +5,13 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from jobgauge.llm import line_lists, line_prefixes
 from jobgauge.llm.line_dedup import remove_similar_lines
+from jobgauge.llm.words import CASELESS, split_words
 from jobgauge.operators.joins import lookup_join
 from tests.llm.corpus import (
     BLANKS,
@@ -68,6 +71,38 @@ def test_an_empty_table_stays_empty(spark):
     assert remove_similar_lines(documents(spark, [])).collect() == []
 
 
+def test_only_ascii_separates_words_and_has_capitals(spark):
+    # Made-up lines, with separators and letters that Unicode treats differently from ASCII.
+    lines = []
+    for n, gap in enumerate(" \t\v\f\r\x00\x1c\x85\xa0\u2003"):
+        lines += [f"a{n} b{n} c{n}", f"{gap}C{n}{gap}{gap}b{n} A{n} a{n}{gap}", gap, gap]
+    shared = [f"w{n}" for n in range(790)]
+    for letter in "äÄ":
+        lines.append(" ".join([*shared, *(f"{letter}{n}" for n in range(100))]))
+    rows = list(enumerate(lines))
+    expected = brute_force(rows, Fraction("0.8"))
+    result = remove_similar_lines(documents(spark, rows))
+    assert bag(result, "doc_id", "text", "lines_removed") == Counter(expected.values())
+
+
+def test_tokens_are_counted_exactly_without_a_row_for_each(spark, monkeypatch):
+    rng, cells = random.Random(2), line_prefixes.COUNT_CELLS
+    texts = [" ".join(prose(rng, 60, 10**7)) for _ in range(4000)]
+    lines = documents(spark, enumerate(texts), clashing=False)
+    map_in_arrow, rows_made = type(lines).mapInArrow, []
+
+    def counted(*arguments):
+        rows_made.append(map_in_arrow(*arguments).count())
+        return map_in_arrow(*arguments)
+
+    monkeypatch.setattr(type(lines), "mapInArrow", counted)
+    found = split_words(pa.array(texts), CASELESS)
+    distinct = set(zip(found.owners().tolist(), found.hashes.tolist()))
+    expected = np.bincount([token % cells for _, token in distinct], minlength=cells)
+    assert np.array_equal(line_prefixes._count_tokens(lines), expected)
+    assert max(rows_made) < len(texts)
+
+
 def test_joins_grow_in_proportion_to_the_lines_of_a_template(spark, monkeypatch):
     monkeypatch.setattr(line_prefixes, "PIECE_LINES", 8)
 
