@@ -12,7 +12,7 @@ from collections import Counter
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobgauge.operators.joins import lookup_join
@@ -38,9 +38,13 @@ def _is_over(cutoff: date) -> Column:
 
 
 def expired_ids(postings: DataFrame, cutoff: date) -> DataFrame:
-    """The ids all of whose rows expired before ``cutoff``. A row without that date never does."""
-    expired = F.every(_is_over(cutoff)).alias("expired")
-    return postings.groupBy(POSTING_ID).agg(expired).where("expired").drop("expired")
+    """The ids with a row that expired before ``cutoff``. A row without that date never does.
+
+    An id is ``held_back`` unless all of its rows have expired.
+    """
+    expired = F.some(_is_over(cutoff)).alias("expired")
+    held_back = F.some(~_is_over(cutoff)).alias("held_back")
+    return postings.groupBy(POSTING_ID).agg(expired, held_back).where("expired").drop("expired")
 
 
 def _lookups_changed(live: TableStore, archive: TableStore) -> bool:
@@ -63,64 +67,74 @@ def _lookups_changed(live: TableStore, archive: TableStore) -> bool:
 
 
 def _parted_postings(postings: DataFrame, ids: DataFrame, cutoff: date) -> list[DataFrame]:
-    """The rows of the expired ``ids``, and the others.
+    """The rows of the expired ``ids`` that aren't held back, and the others.
 
     A row's own date decides, unless another row of its id holds it back. Only those exceptions are
     joined, so that whole postings needn't be shuffled to meet the ids.
     """
-    over = postings.where(_is_over(cutoff))
-    held_back = lookup_join(over.select(POSTING_ID), ids, POSTING_ID, "left_anti")
-    held_back = materialize(held_back.distinct())
+    over, current = postings.where(_is_over(cutoff)), postings.where(~_is_over(cutoff))
+    held_back, count = materialize_and_count(ids.where("held_back").select(POSTING_ID))
+    if not count:
+        return [over, current]
     leaving, held = (lookup_join(over, held_back, POSTING_ID, how) for how in ("anti", "semi"))
-    return [leaving, postings.where(~_is_over(cutoff)).unionByName(held)]
+    return [leaving, current.unionByName(held)]
 
 
 def _parted_links(links: DataFrame, ids: DataFrame) -> list[DataFrame]:
-    """The links of the expired ``ids``, and the others, from a single join."""
-    marks = ids.withColumn("goes", F.lit(True))
-    marked = materialize(lookup_join(links, marks, POSTING_ID, "left"))
+    """The links of the expired ``ids`` that aren't held back, and the others, from a single join.
+
+    An id has one link per category at most, so the links needn't be sampled for hot ids.
+    """
+    marks = ids.where("NOT held_back").select(POSTING_ID, F.lit(True).alias("goes"))
+    marked = materialize(lookup_join(links, marks, POSTING_ID, "left", hot={}))
     return [marked.where(test).drop("goes") for test in ("goes", "goes IS NULL")]
 
 
-def _fill_outbox(live: TableStore, ids: DataFrame, cutoff: date) -> None:
+def _fill_outbox(live: TableStore, ids: DataFrame, cutoff: date) -> dict[str, int]:
+    """Move the leaving rows to the outbox. That write also counts them and lists their files."""
     parted = {
         "job_posting": partial(_parted_postings, cutoff=cutoff),
         "job_category": _parted_links,
     }
 
-    def move(name: str) -> None:
+    def move(name: str) -> int:
         leaving, staying = parted[name](live.with_files(name), ids)
+        written = Observation()
+        leaving = leaving.observe(
+            written, F.count("*").alias("rows"), F.collect_set(FILE).alias("files")
+        )
         live.replace(_OUTBOXES[name], leaving.drop(FILE))
-        live.remove_rows(name, leaving, staying)
+        live.remove_rows(name, written.get["files"], staying)
+        return written.get["rows"]
 
-    run_together(live.spark, *(partial(move, name) for name in _OUTBOXES))
+    counts = run_together(live.spark, *(partial(move, name) for name in _OUTBOXES))
     live.note_hot_keys("job_posting", POSTING_PARTNERS)
     live.publish()
+    return dict(zip(_OUTBOXES, counts))
 
 
-def _deliver(live: TableStore, archive: TableStore) -> dict[str, int]:
-    """Empty the outbox into the archive, if there is one. Returns the rows that it held."""
+def _deliver(live: TableStore, archive: TableStore, is_behind: bool) -> None:
+    """Empty the outbox, if there is one, into the archive, with the lookups if it ``is_behind``."""
     if _OUTBOXES["job_posting"] not in live:
-        return {}
+        return
     (parcel,) = live.paths(_OUTBOXES["job_posting"])
     received = archive.notes.get("received", [])
     if parcel not in received:
-        archive.replace_all({name: live[name] for name in _SHARED})
+        if is_behind:
+            archive.replace_all({name: live[name] for name in _SHARED})
         for name, outbox in _OUTBOXES.items():
             archive.append(name, live[outbox], clustered=live.is_by_month(name))
         archive.note_hot_keys("job_posting", POSTING_PARTNERS)
         archive.notes["received"] = [*received, parcel]
         archive.publish()
-    counts = {name: live[outbox].count() for name, outbox in _OUTBOXES.items()}
     live.drop(*_OUTBOXES.values())
     live.publish()
-    return counts
 
 
 def archive_expired(
     spark: SparkSession, folder: str, archive_folder: str, cutoff: date
 ) -> dict[str, int]:
-    """Move all rows and links of the ``expired_ids``, unchanged, and return how many by table.
+    """Move all rows and links of wholly expired ids, unchanged, and return how many by table.
 
     The archive keeps what it holds, and gets the live lookups. Links without a posting stay live.
     Only live files with an expired id are rewritten, and a run with nothing to do writes nothing.
@@ -130,11 +144,13 @@ def archive_expired(
     live, archive = open_store(spark, folder, *WAREHOUSE_TABLES), TableStore(spark, archive_folder)
     live.compression = archive.compression = _COMPRESSION
     is_behind = _lookups_changed(live, archive)
-    moved = Counter(_deliver(live, archive))
+    # Only an outbox that a stopped run left has to be read for its size.
+    moved = Counter({name: live[box].count() for name, box in _OUTBOXES.items() if box in live})
+    _deliver(live, archive, is_behind)
     with short_lived_scratch(spark):
-        ids, count = materialize_and_count(expired_ids(live["job_posting"], cutoff))
-        if count or (is_behind and not moved):
-            _fill_outbox(live, ids, cutoff)
-    moved.update(_deliver(live, archive))
+        ids = materialize(expired_ids(live["job_posting"], cutoff))
+        if (is_behind and not moved) or not ids.where("NOT held_back").isEmpty():
+            moved.update(_fill_outbox(live, ids, cutoff))
+    _deliver(live, archive, is_behind)
     log.info("Archived %d postings and %d links", *(moved[name] for name in _OUTBOXES))
     return {name: moved[name] for name in _OUTBOXES}

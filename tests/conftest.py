@@ -1,6 +1,7 @@
 """The session and the data that tests share."""
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -63,6 +64,27 @@ def shuffled_by(spark):
     return run
 
 
+@pytest.fixture
+def rows_read_by(spark):
+    """Runs a job, and returns its result with the number of rows that it read from files."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def run(job) -> tuple:
+        group = uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            result = job()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = {stage for info in jobs for stage in info.stageIds}
+        store = context._jsc.sc().statusStore()
+        return result, sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    return run
+
+
 @pytest.fixture(scope="class")
 def spark_at_scale(spark):
     """A session that plans as it would for huge tables: no broadcasts, and hot keys salted."""

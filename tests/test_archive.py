@@ -101,6 +101,56 @@ def test_postings_are_not_shuffled_to_meet_the_expired_ids(
     assert 0 < shuffled < 5000 * 1024 / 4
 
 
+def test_moved_rows_are_not_read_again_for_their_number_or_files(
+    spark, live, archive, monkeypatch, rows_read_by
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "TINY_TABLE_BYTES", 5000)
+    numbers = range(5000)
+    tables = {
+        "job_posting": [{"id": f"P{n}", "posted": MARCH, "expires": MARCH} for n in numbers],
+        "job_category": [(f"P{n}", category, 1) for n in numbers for category in (1, 2)],
+    }
+    write_tables(spark, {name: table(spark, name, rows) for name, rows in tables.items()}, live)
+
+    moved, read = rows_read_by(lambda: archive_expired(session, live, archive, MAY))
+    assert moved == {"job_posting": 5000, "job_category": 10000}
+    assert 15000 < read < 5 * 15000
+
+
+def test_null_ids_repeated_links_and_untouched_files(spark, live, archive):
+    expiries = [(None, MARCH), (None, None), ("held", MARCH), ("held", MAY), ("gone", MARCH)]
+    tables = {
+        "job_posting": [{"id": name, "posted": day, "expires": day} for name, day in expiries],
+        "job_category": [(None, 1, 1), ("held", 1, 1), ("gone", 1, 1), ("gone", 1, 1)],
+    }
+    write_tables(spark, {name: table(spark, name, rows) for name, rows in tables.items()}, live)
+    before = read_table(spark, live, "job_posting").inputFiles()
+
+    assert archive_expired(spark, live, archive, APRIL) == {"job_posting": 2, "job_category": 2}
+    postings, links = (
+        [tuples(read_table(spark, side, name), "job_post_id") for side in (live, archive)]
+        for name in tables
+    )
+    assert postings == [[(None,), ("held",), ("held",)], [(None,), ("gone",)]]
+    assert links == [[(None,), ("held",)], [("gone",), ("gone",)]]
+    rewritten = set(before) - set(read_table(spark, live, "job_posting").inputFiles())
+    assert rewritten == {path for path in before if "stored_month=202403" in path}
+
+
+def test_lookups_are_copied_again_only_when_they_have_changed(spark, live, archive):
+    archive_expired(spark, live, archive, APRIL)
+    copied = open_store(spark, archive).paths("company")
+    archive_expired(spark, live, archive, MAY)
+    assert open_store(spark, archive).paths("company") == copied
+
+    companies = [(7, "Acme, Ltd"), (8, "Other")]
+    write_tables(spark, {"company": table(spark, "company", companies)}, live)
+    assert archive_expired(spark, live, archive, MAY) == {"job_posting": 0, "job_category": 0}
+    assert tuples(read_table(spark, archive, "company")) == companies
+
+
 def test_an_archive_whose_ids_mean_something_else_is_refused(spark, live, archive):
     assert archive_expired(spark, live, archive, MARCH) == {"job_posting": 0, "job_category": 0}
     write_tables(spark, {"company": table(spark, "company", [(7, "Renumbered")])}, live)
