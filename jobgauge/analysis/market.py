@@ -72,9 +72,11 @@ class Market:
         """Each posting row once for each category of its id, with that ``category_name``."""
         return self.links.attach(self.postings, "left" if keep_uncategorised else "inner")
 
-    def by_category(self, measures: Mapping[str, Measure]) -> DataFrame:
+    def by_category(
+        self, measures: Mapping[str, Measure], two_pass_medians: bool = False
+    ) -> DataFrame:
         """One row per category that has a posting, with a column for each measure."""
-        return summarize(self.postings, [CATEGORY_NAME], measures, self.links)
+        return summarize(self.postings, [CATEGORY_NAME], measures, self.links, two_pass_medians)
 
 
 def posting_categories(

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from jobgauge.analysis.links import CategoryLinks
 from jobgauge.functions.arithmetic import from_cents, safe_ratio, to_cents
-from jobgauge.operators.joins import merge_hot_copies
-from jobgauge.operators.order_statistics import doubled_medians
+from jobgauge.operators.joins import merge_hot_copies, will_broadcast
+from jobgauge.operators.order_statistics import counts_around_medians, doubled_medians
 from jobgauge.schema import POSTING_ID
 
 ENTRY_LEVEL_YEARS = 1
@@ -104,6 +104,7 @@ def summarize(
     keys: Sequence[str],
     measures: Mapping[str, Measure],
     links: CategoryLinks | None = None,
+    two_pass_medians: bool = False,
 ) -> DataFrame:
     """One row per group of the non-null ``keys``, with a column for each named measure.
 
@@ -112,7 +113,8 @@ def summarize(
     spares the distinct count a shuffle, and a much repeated id to its distinct median inputs.
 
     However many measures are asked for, one aggregation gives all counts and sums, and another
-    all medians.
+    all medians. With ``two_pass_medians`` and few categories, the medians are located first, so
+    that only the values near them are shuffled. That pays if there are several.
     """
     parts = named_parts(measures)
     medians = {part: name for part, name in parts.items() if isinstance(part, Median)}
@@ -120,7 +122,8 @@ def summarize(
 
     groups = _totals(rows, keys, additive or {POSTINGS: "_postings"}, links)
     if medians:
-        groups = groups.join(_medians(rows, keys, medians, links), list(keys), "left")
+        middles = _medians(rows, keys, medians, links, two_pass_medians)
+        groups = groups.join(middles, list(keys), "left")
     return groups.select(*keys, *(finish(m, parts).alias(name) for name, m in measures.items()))
 
 
@@ -170,7 +173,11 @@ def _totals(
 
 
 def _medians(
-    rows: DataFrame, keys: Sequence[str], parts: Mapping[Median, str], links: CategoryLinks | None
+    rows: DataFrame,
+    keys: Sequence[str],
+    parts: Mapping[Median, str],
+    links: CategoryLinks | None,
+    two_pass: bool,
 ) -> DataFrame:
     values = {name: median_input(median) for median, name in parts.items()}
     if links is None:
@@ -178,8 +185,10 @@ def _medians(
 
     hot = links.hot_ids(rows)
     merged = merge_hot_copies(rows.withColumns(values).select(POSTING_ID, *values), POSTING_ID, hot)
-    columns = {name: F.col(name) for name in values}
-    return doubled_medians(links.attach(merged, hot=hot), keys, columns, weight="copies")
+    pairs = links.attach(merged, hot=hot)
+    if two_pass and will_broadcast(links.categories):
+        pairs = counts_around_medians(pairs, keys, list(values), weight="copies")
+    return doubled_medians(pairs, keys, {name: F.col(name) for name in values}, weight="copies")
 
 
 def finish(measure: Measure, parts: Mapping[Measure, str]) -> Column:

@@ -1,6 +1,7 @@
 """One aggregation of the postings that serves many reports."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -32,7 +33,8 @@ class Profile:
 class CategoryProfile(Profile):
     """A ``Profile`` with one row per category of a market."""
 
-    def __init__(self, market: Market, *measure_sets: Measures):
-        super().__init__(market.by_category, *measure_sets)
+    def __init__(self, market: Market, *measure_sets: Measures, two_pass_medians: bool = False):
+        by_category = partial(market.by_category, two_pass_medians=two_pass_medians)
+        super().__init__(by_category, *measure_sets)
         # In one partition, the ranks and cuts of these few rows need no shuffles.
         self._rows = self._rows.coalesce(1)

@@ -40,7 +40,8 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def _will_broadcast(rows: DataFrame) -> bool:
+def will_broadcast(rows: DataFrame) -> bool:
+    """Whether a table is small enough for ``lookup_join`` to send it to every executor."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return _estimated_bytes(rows) <= max(limit, TINY_TABLE_BYTES)
 
@@ -50,7 +51,7 @@ def find_hot_keys(left: DataFrame, right: DataFrame, key: str) -> HotKeys:
 
     There are none if ``right`` is broadcast. Otherwise this reads that column right away.
     """
-    if _will_broadcast(right):
+    if will_broadcast(right):
         return {}
     sample = left.select(key).sample(SAMPLE_FRACTION, seed=0)
     counts = sample.rollup(key).agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))

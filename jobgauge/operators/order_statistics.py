@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # Bands are 0.2% wide, so all amounts of money fit into 30,000 of them.
 _BANDS_PER_E_FOLD = 512
+# The bands that only locate a median are 6% wide, so that each task has few of them to send on.
+_WIDE_BANDS_PER_E_FOLD = 16
 
 # Twice the mean of the ranks that equal values share; doubling keeps it a whole number.
 DOUBLED_RANK = "(2 * below + ties + 1)"
@@ -23,6 +25,11 @@ def partition_by(columns: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(columns)}" if columns else ""
 
 
+def _band(value: str, per_e_fold: int) -> str:
+    """The number of a value's band, which never falls as the value rises."""
+    return f"bigint(signum({value}) * floor(log1p(abs(double({value}))) * {per_e_fold}))"
+
+
 def ranked_values(
     rows: DataFrame, groups: Sequence[str], value: str, weight: str = "1"
 ) -> DataFrame:
@@ -31,7 +38,7 @@ def ranked_values(
     ``ties`` counts the group's rows with that value, ``below`` those with a smaller one, and
     ``total`` all that have a value. A row counts ``weight`` times.
     """
-    band = f"bigint(signum({value}) * floor(log1p(abs(double({value}))) * {_BANDS_PER_E_FOLD}))"
+    band = _band(value, _BANDS_PER_E_FOLD)
     counts = (
         rows.where(f"{value} IS NOT NULL")
         .groupBy(*groups, value)
@@ -92,6 +99,65 @@ def doubled_medians(
     )
 
 
+def _stacked(rows: DataFrame, values: Sequence[Column | str]) -> DataFrame:
+    """Each row once per non-null ``_value``, with that one's ``_slot`` among the ``values``."""
+    stacked = rows.select("*", F.posexplode(F.array(*values)).alias("_slot", "_value"))
+    return stacked.where("_value IS NOT NULL")
+
+
+def _middle_ranges(
+    rows: DataFrame, groups: Sequence[str], columns: Sequence[str], weight: str
+) -> DataFrame:
+    """Per group, a ``<column>_low`` and ``<column>_high`` that enclose both middle values."""
+    band = F.expr(_band("_value", _WIDE_BANDS_PER_E_FOLD)).alias("_band")
+    in_column = partition_by([*groups, "_slot"])
+    middles = (
+        _stacked(rows, columns)
+        .groupBy(*groups, "_slot", band)
+        .agg(
+            F.sum(weight).alias("ties"),
+            F.min("_value").alias("_low"),
+            F.max("_value").alias("_high"),
+        )
+        .selectExpr(
+            "*",
+            f"sum(ties) OVER ({in_column} ORDER BY _band) - ties AS below",
+            f"sum(ties) OVER ({in_column}) AS total",
+        )
+        .where(f"{_holds('(total - 1) DIV 2')} OR {_holds('total DIV 2')}")
+    )
+    return middles.groupBy(*groups).agg(
+        *(
+            F.expr(f"{extreme}(IF(_slot = {slot}, {end}, NULL)) AS {column}{end}")
+            for slot, column in enumerate(columns)
+            for extreme, end in (("min", "_low"), ("max", "_high"))
+        )
+    )
+
+
+def counts_around_medians(
+    rows: DataFrame, groups: Sequence[str], columns: Sequence[str], weight: str
+) -> DataFrame:
+    """Far fewer weighted rows, in which each group has exactly the same medians of ``columns``.
+
+    A first pass finds a narrow range around each median. The second counts a value outside of it as
+    the nearer end, which moves no middle value, so only the values inside are shuffled one by one.
+    One row per group is broadcast, so the groups must be few.
+    """
+    ranges = F.broadcast(_middle_ranges(rows, groups, columns, weight))
+    clamped = [
+        F.when(F.isnotnull(column), F.least(F.greatest(column, f"{column}_low"), f"{column}_high"))
+        for column in columns
+    ]
+    unstacked = (f"IF(_slot = {slot}, _value, NULL) AS {name}" for slot, name in enumerate(columns))
+    return (
+        _stacked(rows.join(ranges, list(groups), "left"), clamped)
+        .groupBy(*groups, "_slot", "_value")
+        .agg(F.sum(weight).alias(weight))
+        .selectExpr(*groups, *unstacked, weight)
+    )
+
+
 def percentiles(
     rows: DataFrame, groups: Sequence[str], value: str, percents: Sequence[int]
 ) -> DataFrame:

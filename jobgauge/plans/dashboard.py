@@ -90,7 +90,7 @@ def refresh_dashboard(
     measures = [report.measures for report in TOP_LISTS + SCORES]
     profile, summary = run_together(
         spark,
-        lambda: CategoryProfile(market.select(selection), *measures),
+        lambda: CategoryProfile(market.select(selection), *measures, two_pass_medians=True),
         lambda: materialize(dataset_summary(market, tables["company"], selection)),
     )
 

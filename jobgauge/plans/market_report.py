@@ -44,7 +44,9 @@ def build_market_report(
     measures = [report.measures for report in TOP_LISTS + SCORES]
     profile, summary = run_together(
         spark,
-        lambda: CategoryProfile(market, SUMMARY_MEASURES, SHORTAGE_MEASURES, *measures),
+        lambda: CategoryProfile(
+            market, SUMMARY_MEASURES, SHORTAGE_MEASURES, *measures, two_pass_medians=True
+        ),
         lambda: materialize(dataset_summary(market, tables["company"])),
     )
     uncut = {
