Shuffle postings and links once for all joins in market_report

Symptom: market_report wrote 181 MB and read 266 MB of shuffle for 0.04 GB of input.
Evidence: Totals, both median passes and the summary each joined postings with links by id, and read 63, 62, 62 and 42 MB of shuffle for it.
Fix: Partition the needed columns of both tables by id once, keep them on the executors' disks while these joins run, then free them. dashboard_refresh shares the step. With a hot id or broadcast links, the joins stay as they were.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 857 -> 837 s, shuffle 2.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 2.97 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 1309 -> 237 MB; at 6 GB of input CPU 3063 -> 2656 s, shuffle 13.97 -> 7.78 GB, spill 0.27 -> 0.00 GB, read 3.69 -> 17.81 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 1376 -> 554 MB; with hot keys, at 1 GB of input CPU 826 -> 828 s, shuffle 2.37 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 2.99 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 1309 -> 237 MB.

@@ -1,6 +1,7 @@
 """Postings together with their categories: the input of every category report."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from jobgauge.analysis.links import CategoryLinks
 from jobgauge.analysis.measures import Measure, summarize
 from jobgauge.analysis.selection import Selection, default_selection, filter_postings
-from jobgauge.operators.joins import HotKeys, left_join_each, lookup_join
+from jobgauge.operators.joins import HotKeys, left_join_each, lookup_join, partitioned_alike
 from jobgauge.schema import CATEGORY_NAME, LABEL_NAMES, POSTING_ID, TYPED_COLUMNS, Tables
 from jobgauge.sources.store import TableStore
 from jobgauge.sources.tables import open_tables
@@ -51,6 +52,15 @@ class Market:
         hot = self.links.hot_ids(self.postings) if hot is None else hot
         return replace(self, links=replace(self.links, known_hot_ids=hot))
 
+    @contextmanager
+    def partitioned_by_id(self, *columns: str) -> Iterator["Market"]:
+        """The market with only these posting columns, shuffled once for all joins in the block."""
+        hot = self.links.hot_ids(self.postings)
+        narrow = self.postings.select(POSTING_ID, *columns)
+        ids = self.links.bridge.select(POSTING_ID, "category_id")
+        with partitioned_alike(narrow, ids, POSTING_ID, hot) as (postings, bridge):
+            yield Market(postings, replace(self.links, bridge=bridge, known_hot_ids=hot))
+
     def select(self, selection: Selection) -> "Market":
         """The part that passes a user's filters, which are applied ahead of every join."""
         links = self.links.only(selection.category_filter()) if selection.categories else self.links

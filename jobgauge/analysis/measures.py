@@ -15,6 +15,7 @@ from jobgauge.functions.arithmetic import from_cents, safe_ratio, to_cents
 from jobgauge.operators.joins import merge_hot_copies, will_broadcast
 from jobgauge.operators.order_statistics import counts_around_medians, doubled_medians
 from jobgauge.schema import POSTING_ID
+from jobgauge.sources.scratch import materialize
 
 ENTRY_LEVEL_YEARS = 1
 
@@ -188,6 +189,9 @@ def _medians(
     pairs = links.attach(merged, hot=hot)
     if two_pass and will_broadcast(links.categories):
         pairs = counts_around_medians(pairs, keys, list(values), weight="copies")
+        if rows.is_cached:
+            # The ranking reads these counts twice, and Spark reuses no shuffle above a cache.
+            pairs = materialize(pairs)
     return doubled_medians(pairs, keys, {name: F.col(name) for name in values}, weight="copies")
 
 

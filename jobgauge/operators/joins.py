@@ -8,14 +8,17 @@ skew by compressed input bytes, not by the rows that a join produces.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from itertools import pairwise
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobgauge.operators.unions import union_all
+from jobgauge.session import run_together
 from jobgauge.sources.scratch import materialize, materialize_and_count, release
 
 # Each hot value of a key, which may be null, with the number of pieces to split its rows into.
@@ -102,6 +105,30 @@ def lookup_join(
     return spread.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+@contextmanager
+def partitioned_alike(
+    left: DataFrame, right: DataFrame, key: str, hot: HotKeys
+) -> Iterator[list[DataFrame]]:
+    """Both tables, shuffled and sorted by ``key`` once for all joins and groups inside the block.
+
+    They are kept on the executors' disks, and a lost part is computed again. They stay as they are
+    if ``right`` is broadcast, or if there are ``hot`` keys, each of which would fill one partition.
+    """
+    if hot or will_broadcast(right):
+        yield [left, right]
+        return
+    spark = left.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sides = [rows.repartition(partitions, key).sortWithinPartitions(key) for rows in (left, right)]
+    try:
+        # The planner knows how a kept table is partitioned only after it has been filled.
+        run_together(spark, *(rows.persist(StorageLevel.DISK_ONLY).count for rows in sides))
+        yield sides
+    finally:
+        for rows in sides:
+            rows.unpersist()
+
+
 def _with_place_in_file(rows: DataFrame) -> tuple[DataFrame, str | None]:
     """The rows with their numbers in their Parquet files, if any, and that column's name."""
     try:

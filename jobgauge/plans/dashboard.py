@@ -7,15 +7,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from jobgauge.analysis.market import MARKET_TABLES, Market
-from jobgauge.analysis.overview import category_names, dataset_summary
-from jobgauge.analysis.profile import CategoryProfile
+from jobgauge.analysis.overview import category_names
 from jobgauge.analysis.reports import TOP_LISTS, TOP_N
 from jobgauge.analysis.scores import MIN_POSTINGS, SCORES, Score, large_enough
 from jobgauge.analysis.selection import Selection, default_filter_bounds, selection_within
 from jobgauge.analysis.series import resort_top_k
-from jobgauge.plans.report_pack import Report, ReportPack, top_list_reports
-from jobgauge.session import run_together
-from jobgauge.sources.scratch import materialize
+from jobgauge.plans.report_pack import Report, ReportPack, profile_and_summary, top_list_reports
 from jobgauge.sources.tables import open_tables
 
 log = logging.getLogger(__name__)
@@ -88,10 +85,8 @@ def refresh_dashboard(
         bounds = spark.createDataFrame(bounds.toArrow())
         selection = replace(selection_within(bounds), **(selection or {}))
     measures = [report.measures for report in TOP_LISTS + SCORES]
-    profile, summary = run_together(
-        spark,
-        lambda: CategoryProfile(market.select(selection), *measures, two_pass_medians=True),
-        lambda: materialize(dataset_summary(market, tables["company"], selection)),
+    profile, summary = profile_and_summary(
+        market, tables["company"], *measures, selection=selection
     )
 
     reports = top_list_reports(profile, top_n)

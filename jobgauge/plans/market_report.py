@@ -6,8 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from jobgauge.analysis.market import MARKET_TABLES, Market
-from jobgauge.analysis.overview import dataset_summary
-from jobgauge.analysis.profile import CategoryProfile
 from jobgauge.analysis.reports import DESCENDING, TOP_LISTS, TOP_N
 from jobgauge.analysis.scores import (
     MIN_POSTINGS,
@@ -18,10 +16,8 @@ from jobgauge.analysis.scores import (
     shortage_candidates,
 )
 from jobgauge.analysis.series import rank_by
-from jobgauge.plans.report_pack import Report, ReportPack, top_list_reports
+from jobgauge.plans.report_pack import Report, ReportPack, profile_and_summary, top_list_reports
 from jobgauge.plans.warehouse import VIEWS
-from jobgauge.session import run_together
-from jobgauge.sources.scratch import materialize
 from jobgauge.sources.tables import open_tables
 
 
@@ -42,12 +38,8 @@ def build_market_report(
     tables = open_tables(spark, folder, *MARKET_TABLES, "company")
     market = Market.of(tables).with_hot_ids()
     measures = [report.measures for report in TOP_LISTS + SCORES]
-    profile, summary = run_together(
-        spark,
-        lambda: CategoryProfile(
-            market, SUMMARY_MEASURES, SHORTAGE_MEASURES, *measures, two_pass_medians=True
-        ),
-        lambda: materialize(dataset_summary(market, tables["company"])),
+    profile, summary = profile_and_summary(
+        market, tables["company"], SUMMARY_MEASURES, SHORTAGE_MEASURES, *measures
     )
     uncut = {
         "category_summary": Report(

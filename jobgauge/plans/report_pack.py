@@ -6,11 +6,28 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from jobgauge.analysis.overview import HEADLINE_COUNTS
-from jobgauge.analysis.profile import CategoryProfile
+from jobgauge.analysis.market import Market
+from jobgauge.analysis.overview import HEADLINE_COUNTS, dataset_summary
+from jobgauge.analysis.profile import CategoryProfile, Measures
 from jobgauge.analysis.reports import TOP_LISTS
+from jobgauge.analysis.selection import Selection
 from jobgauge.analysis.series import metric_series
 from jobgauge.operators.unions import union_all
+from jobgauge.session import run_together
+from jobgauge.sources.scratch import materialize
+
+# What the summary and the reports' measures read of a posting, besides its id.
+_REPORTED_COLUMNS = (
+    "company_id",
+    "new_posting_date",
+    "minimum_years_experience",
+    "number_of_vacancies",
+    "salary_minimum",
+    "salary_maximum",
+    "average_salary",
+    "total_applications",
+    "total_views",
+)
 
 
 class Report(NamedTuple):
@@ -49,6 +66,26 @@ class ReportPack:
             yield name, metric_series(*report)
 
 
+def profile_and_summary(
+    market: Market,
+    companies: DataFrame,
+    *measure_sets: Measures,
+    selection: Selection | None = None,
+) -> tuple[CategoryProfile, DataFrame]:
+    """The measures by category and the headline numbers, both stored.
+
+    Totals, medians and the summary each join postings with links, and share one shuffle of them.
+    """
+    selected = market.select(selection) if selection else market
+    with selected.partitioned_by_id(*_REPORTED_COLUMNS) as shared:
+        profile, summary = run_together(
+            market.sparkSession,
+            lambda: CategoryProfile(shared, *measure_sets, two_pass_medians=True),
+            lambda: materialize(dataset_summary(shared, companies, selection)),
+        )
+    return profile, summary
+
+
 def top_list_reports(profile: CategoryProfile, n: int) -> dict[str, Report]:
     """The five top lists, cut from a profile that has their measures."""
     return {

@@ -2,10 +2,16 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from jobgauge.analysis.measures import STANDARD_MEASURES, standard
+from jobgauge.definitions import definition
+from jobgauge.named_queries import NAMED_QUERIES
+from jobgauge.operators import joins
 from jobgauge.operators.order_statistics import counts_around_medians, doubled_medians
+from jobgauge.sources.tables import read_table
+from tests.comparing import assert_matches_sql
 from tests.samples import market, tuples
 
 # Made-up postings with repeated, null and unlinked ids, and with missing values.
@@ -60,3 +66,42 @@ def test_salaries_far_from_the_median_are_not_shuffled(spark, shuffled_by):
     )
     assert medians == expected
     assert in_two < in_one_pass / 3
+
+
+@pytest.fixture
+def session(spark, monkeypatch):
+    """Only the small lookups can be broadcast, as on a real warehouse."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "TINY_TABLE_BYTES", 5000)
+    return session
+
+
+@pytest.mark.parametrize("name", ["market_report", "dashboard_refresh"])
+def test_all_joins_share_one_scan_and_shuffle(session, sample_folder, rows_read_by, name):
+    tables = (read_table(session, sample_folder, own) for own in ("job_posting", "job_category"))
+    postings, links = (rows.count() for rows in tables)
+    charts, read = rows_read_by(lambda: NAMED_QUERIES[name](session, sample_folder))
+    assert_matches_sql(charts, definition(name), sample_folder)
+    # The sample for hot ids and the default bounds each read the postings too.
+    assert postings + links < read < 3 * postings + 2 * links
+
+
+@pytest.mark.parametrize("postings", [ODD_POSTINGS, []])
+def test_partitioning_keeps_odd_rows_and_frees_its_space(session, monkeypatch, postings):
+    monkeypatch.setattr(joins, "TINY_TABLE_BYTES", -1)
+    plain = market(session, postings, ODD_LINKS)
+    with plain.partitioned_by_id(*plain.postings.columns[1:]) as shared:
+        kept = shared.postings, shared.links.bridge
+        assert all(rows.storageLevel.useDisk and not rows.storageLevel.useMemory for rows in kept)
+        pairs = tuples(shared.pairs(keep_uncategorised=True))
+    assert pairs == tuples(plain.pairs(keep_uncategorised=True))
+    assert not any(rows.storageLevel.useDisk for rows in kept)
+
+
+def test_a_hot_id_is_not_gathered_in_one_partition(session, monkeypatch):
+    monkeypatch.setattr(joins, "TINY_TABLE_BYTES", -1)
+    skewed = market(session, ODD_POSTINGS, ODD_LINKS).with_hot_ids({"twice": 4})
+    with skewed.partitioned_by_id("average_salary") as shared:
+        plan = shared.pairs()._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan and "REPARTITION" not in plan
